@@ -1,33 +1,32 @@
-"""The log-gamma function and its derivatives for positive arguments, which Spark lacks.
+"""SQL for the log-gamma function and its derivatives at positive arguments, which Spark lacks.
 
 Each raises its argument by a recurrence and then applies the asymptotic series (Abramowitz and
 Stegun, 6.1.41, 6.3.18 and 6.4.12). The error is below 1e-6.
 """
 
-import math
+_SHIFT = 5
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-_SHIFT = 5
+def _skipped(term: str, x: str) -> str:
+    return " + ".join(term.format(f"({x} + {step})") for step in range(_SHIFT))
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: str) -> str:
     """The logarithm of the gamma function."""
-    y = x + _SHIFT
-    series = (y - 0.5) * F.log(y) - y + math.log(2 * math.pi) / 2 + y**-1 / 12 - y**-3 / 360
-    return series - sum(F.log(x + step) for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = f"({y} - 0.5D) * ln({y}) - {y} + ln(2 * pi()) / 2 + pow({y}, -1) / 12 - pow({y}, -3) / 360"
+    return f"({series} - ({_skipped('ln({})', x)}))"
 
 
-def digamma(x: Column) -> Column:
+def digamma(x: str) -> str:
     """The first derivative of :func:`log_gamma`."""
-    y = x + _SHIFT
-    series = F.log(y) - y**-1 / 2 - y**-2 / 12 + y**-4 / 120
-    return series - sum((x + step) ** -1 for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = f"ln({y}) - pow({y}, -1) / 2 - pow({y}, -2) / 12 + pow({y}, -4) / 120"
+    return f"({series} - ({_skipped('pow({}, -1)', x)}))"
 
 
-def trigamma(x: Column) -> Column:
+def trigamma(x: str) -> str:
     """The second derivative of :func:`log_gamma`."""
-    y = x + _SHIFT
-    series = y**-1 + y**-2 / 2 + y**-3 / 6 - y**-5 / 30
-    return series + sum((x + step) ** -2 for step in range(_SHIFT))
+    y = f"({x} + {_SHIFT})"
+    series = f"pow({y}, -1) + pow({y}, -2) / 2 + pow({y}, -3) / 6 - pow({y}, -5) / 30"
+    return f"({series} + {_skipped('pow({}, -2)', x)})"

@@ -103,7 +103,7 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug entries that deduplication collapses although they disagree, like 5 mg and 5 g."""
-    return raw_values.drug_dedup_conflicts(Dataset(spark, data_dir).table("staged_drugs"))
+    return raw_values.drug_dedup_conflicts(Dataset(spark, data_dir).staging(spread=True).drugs)
 
 
 def product_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,23 +12,24 @@ _WITH_MARK = "-- with:"
 
 def cross_check_sql(folder: Path = _SQL_FOLDER) -> dict[str, str]:
     """The self-contained statement of every ``.sql`` file in the folder, by job name."""
-    return {path.stem: _statement(path) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: with_shared(path.read_text("utf-8")) for path in sorted(folder.glob("*.sql"))}
 
 
-def _statement(path: Path) -> str:
+def with_shared(query: str) -> str:
+    """The query, preceded by the shared definitions that its first line names."""
     shared: dict[str, str] = {}
-    body = _read(path, shared)
+    body = _split_off_shared(query, shared)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})" if shared else body
 
 
-def _read(path: Path, shared: dict[str, str]) -> str:
-    """A file's SQL. The definitions it needs are added to ``shared``, each after its own needs."""
-    text = path.read_text(encoding="utf-8")
-    if not text.startswith(_WITH_MARK):
-        return text
-    header, body = text.split("\n", 1)
+def _split_off_shared(query: str, shared: dict[str, str]) -> str:
+    """The query's body. The definitions it needs go into ``shared``, each after its own needs."""
+    if not query.startswith(_WITH_MARK):
+        return query
+    header, body = query.split("\n", 1)
     for name in header.removeprefix(_WITH_MARK).replace(",", " ").split():
         if name not in shared:
-            shared[name] = _read(_SQL_FOLDER / "shared" / f"{name}.sql", shared)
+            definition = (_SQL_FOLDER / "shared" / f"{name}.sql").read_text("utf-8")
+            shared[name] = _split_off_shared(definition, shared)
     return body

@@ -110,5 +110,5 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Rebuild the cleaned tables and the star schema from staging, and count what they hold."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    maintenance.rebuild(warehouse, work.data.staging())
+    maintenance.rebuild(warehouse, work.data.staging(spread=True))
     return maintenance.table_sizes(warehouse)

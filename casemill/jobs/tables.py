@@ -44,7 +44,7 @@ def clean_drugs(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Rebuild the cleaned drug table: normalized names, decoded details, no repeated entries."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    single_table.refresh_cleaned_drugs(warehouse, work.data.table("staged_drugs"))
+    single_table.refresh_cleaned_drugs(warehouse, work.data.staging(spread=True).drugs)
     return warehouse.read(tables.CLEANED_DRUGS)
 
 
@@ -52,7 +52,7 @@ def clean_reactions(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Rebuild the cleaned reaction table: one row per report and normalized term."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    single_table.refresh_cleaned_reactions(warehouse, work.data.table("staged_reactions"))
+    single_table.refresh_cleaned_reactions(warehouse, work.data.staging(spread=True).reactions)
     return warehouse.read(tables.CLEANED_REACTIONS)
 
 
@@ -78,7 +78,7 @@ def fact_event_drug(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Swap drug names for dimension ids and replace each staged report's rows in the drug fact."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse(tables.DRUG_FACT, tables.DRUG_DIMENSION)
-    single_table.merge_drug_fact(warehouse, work.data.staging())
+    single_table.merge_drug_fact(warehouse, work.data.staging(spread=True))
     return warehouse.read(tables.DRUG_FACT)
 
 
@@ -88,7 +88,7 @@ def fact_event_reaction(
     """Replace each staged report's rows in the reaction fact, leaving no stale reactions."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse(tables.REACTION_FACT)
-    single_table.merge_reaction_fact(warehouse, work.data.staging())
+    single_table.merge_reaction_fact(warehouse, work.data.staging(spread=True))
     return warehouse.read(tables.REACTION_FACT)
 
 

@@ -3,14 +3,9 @@
 from pyspark.sql import SparkSession
 
 from casemill.plans.load import adopt
-from casemill.sources import warehouse as tables
-from casemill.sources.dataset import STAR_TABLE_NAMES, Dataset
+from casemill.sources.dataset import Dataset
 from casemill.sources.folder import Folder
-from casemill.sources.warehouse import Table, Warehouse
-
-_DATASET_NAMES = {table: table.name for table in tables.STAGING_TABLES} | dict(
-    zip(tables.STAR_TABLES, STAR_TABLE_NAMES.values(), strict=True)
-)
+from casemill.sources.warehouse import STAGING_TABLES, STAR_TABLES, Table, Warehouse
 
 
 class Workspace:
@@ -30,6 +25,10 @@ class Workspace:
         """The warehouse. A new one starts with copies of the dataset's ``standing`` tables."""
         warehouse = Warehouse(self.folder.child("warehouse"))
         if standing and warehouse.progress().is_empty:
-            copies = {table: self.data.table(_DATASET_NAMES[table]) for table in standing}
-            adopt(warehouse, copies, cursor)
+            offered = zip(
+                (*STAGING_TABLES, *STAR_TABLES),
+                (*self.data.staging(spread=True), *self.data.star()),
+                strict=True,
+            )
+            adopt(warehouse, {table: rows for table, rows in offered if table in standing}, cursor)
         return warehouse

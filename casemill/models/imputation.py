@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.functions.names import UNKNOWN
 from casemill.operators.clean import drug_name_counts
-from casemill.operators.spelling import with_edit_keys
+from casemill.operators.spelling import one_edit_groups
 from casemill.runtime import stored
 
 # Unseen entries that speak against any suggestion, so that thin evidence gives little confidence.
@@ -21,28 +21,22 @@ def impute_missing_substance(drugs: DataFrame) -> DataFrame:
     away vote instead. If there are none of these either, there is no suggestion.
     """
     counts = stored(drug_name_counts(drugs)).where(F.col("medicinal_product") != UNKNOWN)
-    is_labelled = F.col("active_substance") != UNKNOWN
+    is_labelled = f"active_substance <> '{UNKNOWN}'"
     labels = counts.where(is_labelled)
-    incomplete = (
-        counts.groupBy("medicinal_product")
-        .agg(
-            F.sum(F.when(~is_labelled, F.col("entries"))).alias("missing_entries"),
-            F.sum(F.when(is_labelled, F.col("entries")).otherwise(0)).alias("labelled_entries"),
-        )
-        .where("missing_entries > 0")
+    products = counts.groupBy("medicinal_product").agg(
+        F.expr(f"sum(IF({is_labelled}, 0, entries)) AS missing_entries"),
+        F.expr(f"sum(IF({is_labelled}, entries, 0)) AS labelled_entries"),
     )
-
-    unlabelled = incomplete.where("labelled_entries = 0").select("medicinal_product")
-    labelled = labels.selectExpr("medicinal_product AS neighbour").distinct()
+    member = "struct(medicinal_product AS name, labelled_entries > 0 AS labelled)"
     neighbours = (
-        with_edit_keys(unlabelled, "medicinal_product")
-        .join(with_edit_keys(labelled, "neighbour"), "edit_key")
-        .select("medicinal_product", "neighbour")
+        one_edit_groups(products, "medicinal_product", member)
+        .selectExpr("members", "explode(filter(members, m -> NOT m.labelled).name) medicinal_product")
+        .selectExpr("medicinal_product", "explode(filter(members, m -> m.labelled).name) neighbour")
         .distinct()
     )
     borrowed = neighbours.join(labels.withColumnRenamed("medicinal_product", "neighbour"), "neighbour")
     suggestions = _elect(labels, 1.0).unionByName(_elect(borrowed, _NEIGHBOUR_TRUST))
-    return incomplete.join(suggestions, "medicinal_product", "left")
+    return products.where("missing_entries > 0").join(suggestions, "medicinal_product", "left")
 
 
 def _elect(ballots: DataFrame, trust: float) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemill.analytics.exports import report_cases
 from casemill.analytics.relations import report_rows
 from casemill.functions.measures import age_in_years
-from casemill.runtime import stored_with
+from casemill.runtime import scratch_path, stored_with
 from casemill.schemas import Star
 
 _HASHED_FEATURES = 1 << 16
@@ -68,5 +68,8 @@ def score_reports(star: Star, train_before: date) -> DataFrame:
     regression = LogisticRegression(
         regParam=_PRIOR_PRECISION / seen["reports"], standardization=False, maxIter=100, tol=1e-4
     )
-    scored = regression.fit(examples.where(is_training)).transform(examples.where(~is_training))
+    # A freshly fitted model holds on to its session and cannot always be sent to tasks; a saved one can.
+    model_path = scratch_path(traits.sparkSession, "model")
+    regression.fit(examples.where(is_training)).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(examples.where(~is_training))
     return scored.select("id", "serious", vector_to_array(F.col("probability"))[1].alias("score"))

@@ -101,15 +101,13 @@ def score_pairings(pairings: DataFrame, prior: Prior) -> DataFrame:
     counts and close to the prior for small ones. ``eb05`` is the posterior's 5th percentile in a
     log-normal approximation; a value above 2 is the usual bar for a signal.
     """
-    count, expected = F.col("reports"), F.col("expected")
 
     def posterior(part: Gamma) -> Column:
-        shape, log_rate = count + part.shape, F.log(expected + part.rate)
+        shape, log_rate = f"(reports + {part.shape}D)", f"ln(expected + {part.rate}D)"
         constant = math.log(part.weight) + part.shape * math.log(part.rate) - math.lgamma(part.shape)
-        return F.struct(
-            (log_gamma(shape) - shape * log_rate + constant).alias("evidence"),
-            (digamma(shape) - log_rate).alias("mean"),
-            trigamma(shape).alias("variance"),
+        return F.expr(
+            f"struct({log_gamma(shape)} - {shape} * {log_rate} + {constant}D AS evidence,"
+            f" {digamma(shape)} - {log_rate} AS mean, {trigamma(shape)} AS variance)"
         )
 
     return (

@@ -1,8 +1,10 @@
 """Cleaning of staged rows: typing, decoding, name normalization and removal of repeated entries.
 
-Both deduplication keys include the report id, so a batch can be cleaned on its own.
+Both deduplication keys include the report id, so a batch can be cleaned on its own. To clean several
+batches side by side, name the columns that tell them apart in ``per``.
 """
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from casemill.functions import codes, names
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_partial_date
 from casemill.operators.validate import report_id
+from casemill.runtime import dealt_out
 from casemill.schemas import CLEANED_DRUGS, DRUG_NAMES, SERIOUSNESS_FLAGS
 
 # Entries that agree in the key are one drug. The unit is not in it, so 5 mg and 5 g collapse.
@@ -64,34 +67,34 @@ def _reaction_columns() -> list[Column]:
     ]
 
 
-def clean_events(valid_reports: DataFrame) -> DataFrame:
+def clean_events(valid_reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Type and decode validated report rows, one for one. Ages keep their reported unit."""
-    return valid_reports.select(_event_columns())
+    return valid_reports.select(*_event_columns(), *per)
 
 
-def typed_drugs(drugs: DataFrame) -> DataFrame:
+def typed_drugs(drugs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every staged drug row with a valid report id, cleaned but not yet deduplicated."""
-    return drugs.where(report_id().isNotNull()).select(_drug_columns())
+    return drugs.where(report_id().isNotNull()).select(*_drug_columns(), *per)
 
 
-def clean_drugs(drugs: DataFrame) -> DataFrame:
+def clean_drugs(drugs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One cleaned row per ``DRUG_KEY``: the first by ``DRUG_DETAILS``, nulls last."""
     ranking = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in DRUG_DETAILS)
     return (
-        typed_drugs(drugs)
-        .groupBy(DRUG_KEY)
+        typed_drugs(drugs, per)
+        .groupBy(*DRUG_KEY, *per)
         .agg(F.expr(f"min(struct({ranking})) AS kept"))
-        .selectExpr(*DRUG_KEY, "kept.*")
-        .selectExpr(*CLEANED_DRUGS.names)
+        .selectExpr("*", "kept.*")
+        .selectExpr(*CLEANED_DRUGS.names, *per)
     )
 
 
-def clean_reactions(reactions: DataFrame) -> DataFrame:
+def clean_reactions(reactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per report and term. The alphabetically first outcome wins, so fatal beats all."""
     return (
         reactions.where(report_id().isNotNull())
-        .select(_reaction_columns())
-        .groupBy("event_id", "reaction_name")
+        .select(*_reaction_columns(), *per)
+        .groupBy("event_id", "reaction_name", *per)
         .agg(F.min("reaction_outcome").alias("reaction_outcome"))
     )
 
@@ -101,9 +104,9 @@ def drug_name_counts(drugs: DataFrame) -> DataFrame:
 
     Raw spellings are counted first, so the name rules run once per spelling, not once per row.
     """
+    raw_names = ["medicinalproduct", "activesubstancename"]
     return (
-        drugs.groupBy("medicinalproduct", "activesubstancename")
-        .count()
+        dealt_out(drugs.groupBy(raw_names).count(), *raw_names)
         .select(*_drug_name_columns(), "count")
         .groupBy(DRUG_NAMES)
         .agg(F.sum("count").alias("entries"))

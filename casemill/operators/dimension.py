@@ -1,28 +1,35 @@
 """The insert-only drug dimension: one stable id per product and substance pair."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemill.operators.numbering import number_rows
 from casemill.schemas import DRUG_FACTS, DRUG_NAMES
 
 
-def unseen_pairs(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The distinct name pairs of cleaned ``drugs`` that the dimension lacks."""
-    return drugs.selectExpr(*DRUG_NAMES).distinct().join(dimension, DRUG_NAMES, "left_anti")
-
+def new_ingredients(drugs: DataFrame, dimension: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Dimension rows for the name pairs of cleaned ``drugs`` that the dimension lacks.
 
-def new_ingredients(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Dimension rows for the unseen pairs, numbered in name order after the greatest id in use."""
+    They are numbered in name order after the greatest id in use. If the columns ``per`` tell batches
+    apart, a pair goes to its first batch and gets the id that loading them one by one would give.
+    """
+    first_batch = F.min(F.struct(*per) if per else F.lit(0)).alias("first")
+    pairs = drugs.groupBy(DRUG_NAMES).agg(first_batch)
+    unseen = pairs.select(*[f"first.{name}" for name in per], *DRUG_NAMES).join(
+        dimension, DRUG_NAMES, "left_anti"
+    )
+    numbered = number_rows(unseen, [*per, *DRUG_NAMES], "place", start=1)
     last_id = dimension.selectExpr("coalesce(max(id), 0)").scalar()
-    numbered = number_rows(unseen_pairs(drugs, dimension), DRUG_NAMES, "place", start=1)
-    return numbered.select((last_id + numbered["place"]).alias("id"), *DRUG_NAMES)
+    return numbered.select((last_id + F.col("place")).alias("id"), *DRUG_NAMES, *per)
 
 
-def drug_facts(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
+def drug_facts(drugs: DataFrame, dimension: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Cleaned drug rows with ``drug_id`` in place of their names.
 
     Names are free text, so the dimension has no fixed size and there is no broadcast hint. Spark
     broadcasts it while it is small, and beyond that splits the partitions of common drugs.
     """
-    keyed = dimension.withColumnRenamed("id", "drug_id")
-    return drugs.join(keyed, DRUG_NAMES, "left").selectExpr(*DRUG_FACTS.names)
+    keyed = dimension.selectExpr("id AS drug_id", *DRUG_NAMES)
+    return drugs.join(keyed, DRUG_NAMES, "left").selectExpr(*DRUG_FACTS.names, *per)

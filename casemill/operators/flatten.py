@@ -1,33 +1,34 @@
-"""Flattening of nested reports into staging rows. Values stay exactly as they were sent."""
+"""Flattening of nested reports into staging rows.
+
+Values stay exactly as they were sent. Columns named in ``keep`` are carried along.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from casemill.schemas import (
-    STAGED_DRUGS,
-    STAGED_REACTIONS,
-    STAGED_REPORTS,
-    VERSION_KEY,
-    Staging,
-)
+from casemill.schemas import STAGED_DRUGS, STAGED_REACTIONS, STAGED_REPORTS, Staging
 
 
-def flatten_reports(reports: DataFrame) -> DataFrame:
+def flatten_reports(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per report with its own and its patient's fields."""
-    return reports.selectExpr("*", "patient.*").selectExpr(*STAGED_REPORTS.names)
+    return reports.selectExpr("*", "patient.*").selectExpr(*STAGED_REPORTS.names, *keep)
 
 
-def flatten_drugs(reports: DataFrame) -> DataFrame:
+def flatten_drugs(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per drug entry; a missing or empty list gives none."""
-    entries = reports.selectExpr(*VERSION_KEY, "inline(patient.drug)")
-    return entries.selectExpr("*", "activesubstance.*").selectExpr(*STAGED_DRUGS.names)
+    entries = reports.selectExpr("*", "inline(patient.drug)")
+    return entries.selectExpr("*", "activesubstance.*").selectExpr(*STAGED_DRUGS.names, *keep)
 
 
-def flatten_reactions(reports: DataFrame) -> DataFrame:
+def flatten_reactions(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per reaction entry; a missing or empty list gives none."""
-    entries = reports.selectExpr(*VERSION_KEY, "inline(patient.reaction)")
-    return entries.selectExpr(*STAGED_REACTIONS.names)
+    entries = reports.selectExpr("*", "inline(patient.reaction)")
+    return entries.selectExpr(*STAGED_REACTIONS.names, *keep)
 
 
-def flatten(reports: DataFrame) -> Staging:
+def flatten(reports: DataFrame, keep: Sequence[str] = ()) -> Staging:
     """All three staging tables, as separate branches so that drugs never multiply reactions."""
-    return Staging(flatten_reports(reports), flatten_drugs(reports), flatten_reactions(reports))
+    return Staging(
+        flatten_reports(reports, keep), flatten_drugs(reports, keep), flatten_reactions(reports, keep)
+    )

@@ -13,7 +13,7 @@ from casemill.runtime import stored, stored_with
 
 _log = logging.getLogger(__name__)
 
-_RANK_STEPS_PER_CHECK = 6
+_RANK_STEPS_PER_CHECK = 4
 _RESTING_ONE_IN = 5
 
 
@@ -65,13 +65,14 @@ def _weighted_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     same join that brings its neighbours' state.
     """
     arcs = both_ways(stored(edges.select("src", "dst", "weight")))
-    nodes, totals = stored_with(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength")),
-        nodes=F.count("*"),
-        strength=F.sum("strength"),
+    strengths = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
+    loops = strengths.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
+    arcs, totals = stored_with(
+        arcs.join(strengths, "node").unionByName(loops),
+        nodes=F.expr("count_if(node = neighbour)"),
+        strength=F.sum("weight"),
     )
-    loops = nodes.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
-    return nodes, stored(arcs.join(nodes, "node").unionByName(loops)), totals
+    return arcs.where("node = neighbour").select("node", "strength"), arcs, totals
 
 
 def page_rank(

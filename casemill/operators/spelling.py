@@ -1,24 +1,33 @@
 """Finding names that are one typing error apart without comparing names pairwise."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import shuffle_width
+from casemill.runtime import dealt_out
+
 
+def one_edit_groups(
+    rows: DataFrame, name: str, member: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Lists of ``members`` whose distinct names are all one edit apart from each other.
 
-def with_edit_keys(rows: DataFrame, name: str) -> DataFrame:
-    """Repeat every row once per ``edit_key`` of its column ``name``.
+    An edit inserts, deletes or replaces one character. Every two such names that agree in the
+    columns ``within`` share a list, and each is represented by the SQL expression ``member``.
 
-    A key stands for the text before and after one gap, which either covers a character or lies
-    between two. Two different names share a key exactly if inserting, deleting or replacing one
-    character turns one into the other. So a key has at most one name per letter of the alphabet,
-    and one more. Keys are 128-bit digests, so a name's keys grow with its length, not its square.
+    Names are grouped by the text before and after a gap, which either covers a character or lies
+    between two. So a list has at most one name per letter of the alphabet, and one more. That text
+    travels as a 128-bit hash, so the shuffle grows with a name's length, not with its square.
     """
-    before, after = f"left({name}, gap)", f"substr({name}, gap + covered + 1)"
+    around_gap = ", ".join([*within, f"left({name}, gap)", f"substr({name}, gap + covered + 1)"])
     return (
-        rows.repartition(shuffle_width(rows.sparkSession), name)
+        dealt_out(rows, name)
+        .selectExpr(name, *within, f"{member} AS member")
         .selectExpr("*", f"explode(sequence(0, 2 * length({name}))) AS slot")
         .selectExpr("*", "CAST(slot DIV 2 AS int) AS gap", "slot % 2 AS covered")
-        .withColumn("edit_key", F.expr(f"unhex(md5(concat(gap, ':', {before}, {after})))"))
-        .drop("slot", "gap", "covered")
+        .groupBy(*[F.expr(f"xxhash64({seed}, {around_gap})") for seed in (1, 2)])
+        .agg(F.expr("collect_list(member) AS members"))
+        .where("size(members) > 1")
+        .select("members")
     )

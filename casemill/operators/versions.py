@@ -1,5 +1,6 @@
 """Choosing among the versions of a report. An invalid revision never displaces a valid version."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -41,20 +42,21 @@ def feed_versions(feed: DataFrame) -> DataFrame:
     )
 
 
-def newest(versions: DataFrame) -> DataFrame:
-    """The row with the greatest ``version`` per ``id``, without that column.
+def newest(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The row with the greatest ``version`` of each ``id``, separately ``per`` further columns.
 
     This is an aggregate rather than a window, so a much revised report shrinks to one row per
     task before it is shuffled.
     """
-    content = ", ".join(name for name in versions.columns if name not in ("id", "version"))
+    key = ["id", *per]
+    content = ", ".join(name for name in versions.columns if name not in (*key, "version"))
     chosen = F.expr(f"max_by(struct({content}), version) AS chosen")
-    return versions.groupBy("id").agg(chosen).selectExpr("id", "chosen.*")
+    return versions.groupBy(key).agg(chosen).selectExpr(*key, "chosen.*")
 
 
-def current_versions(reports: DataFrame) -> DataFrame:
+def current_versions(reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The last valid staged row of every report, with its numeric ``id``."""
-    return newest(valid_versions(reports))
+    return newest(valid_versions(reports), per)
 
 
 def entries_of(entries: DataFrame, versions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from casemill.operators.manifest import (
 )
 from casemill.operators.validate import InvalidReportsError
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
-from casemill.plans.load import load_pages
+from casemill.plans.load import load_next_batches
 from casemill.runtime import checkpointed
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
@@ -26,37 +26,49 @@ from casemill.sources.warehouse import Table, Warehouse
 
 _log = logging.getLogger(__name__)
 
+# A small batch cannot keep a cluster busy, so this many are computed side by side.
+DEFAULT_BATCHES_AT_ONCE = 32
+
 
 def drain_backlog(
-    warehouse: Warehouse, landing: Folder, batch_size: int = DEFAULT_BATCH_SIZE
+    warehouse: Warehouse,
+    landing: Folder,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    strict: bool = False,
 ) -> int:
     """Load the files after the saved cursor, batch by batch, and return the number of batches.
 
     A batch and its cursor are published in one step. After a failure, call this again: it repeats
-    the unfinished batch and opens no file of a finished one. Files that land behind the cursor
-    are left to :func:`casemill.plans.load.load_unseen`.
+    the unfinished batches and opens no file of a finished one. Files that land behind the cursor
+    are left to :func:`casemill.plans.load.load_unseen`. In ``strict`` mode the first batch with an
+    invalid report raises, and neither it nor a later one is published.
     """
-    backlog = checkpointed(_pending(warehouse, landing))
-    return _load_batches(warehouse, landing, backlog, batch_size, strict=False)
+    backlog = _pending(warehouse, landing)
+    return _drain(warehouse, landing, backlog, batch_size, batches_at_once, strict)
 
 
 def _pending(warehouse: Warehouse, landing: Folder) -> DataFrame:
-    return pending_files(manifest(landing.listing()), warehouse.progress().cursor)
+    return pending_files(checkpointed(manifest(landing.listing())), warehouse.progress().cursor)
 
 
-def _load_batches(
-    warehouse: Warehouse, landing: Folder, backlog: DataFrame, batch_size: int, strict: bool
+def _drain(
+    warehouse: Warehouse,
+    landing: Folder,
+    backlog: DataFrame,
+    batch_size: int,
+    batches_at_once: int,
+    strict: bool,
 ) -> int:
-    batches = 0
-    while True:
-        batch = first_files(backlog.where(is_after(warehouse.progress().cursor)), batch_size)
-        last_file = batch.selectExpr("max_by(file_name, order)").first()[0]
-        if last_file is None:
-            return batches
-        pages = read_pages(landing, batch)
-        load_pages(warehouse, pages, cursor=last_file, strict=strict, in_order=True)
-        batches += 1
-        _log.info("Published batch %d; the cursor is now %s", batches, last_file)
+    loaded = 0
+    while not (remaining := backlog.where(is_after(warehouse.progress().cursor))).isEmpty():
+        files = assign_batches(first_files(remaining, batch_size * batches_at_once), batch_size)
+        cursors = [batch.cursor_after for batch in sorted(summarize_batches(files).collect())]
+        pages = read_pages(landing, files.select("file_name", "size", "batch_no"))
+        load_next_batches(warehouse, pages, cursors, strict)
+        loaded += len(cursors)
+        _log.info("Published %d batches so far; the cursor is now %s", loaded, cursors[-1])
+    return loaded
 
 
 def drain_strictly(
@@ -67,10 +79,11 @@ def drain_strictly(
     The failure is reported rather than raised: each batch is ``loaded``, ``failed`` or
     ``not_run``. ``published_reports`` counts the reports whose kept version came from it.
     """
-    files = assign_batches(page_files(_pending(warehouse, landing)), batch_size)
+    backlog = page_files(_pending(warehouse, landing))
+    files = assign_batches(backlog, batch_size)
     failed_reports = failed_invalid = None
     try:
-        _load_batches(warehouse, landing, files, batch_size, strict=True)
+        _drain(warehouse, landing, backlog, batch_size, DEFAULT_BATCHES_AT_ONCE, strict=True)
     except InvalidReportsError as error:
         _log.warning("The load stopped: %s", error)
         failed_reports, failed_invalid = error.reports, error.invalid_reports

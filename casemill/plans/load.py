@@ -1,12 +1,13 @@
-"""One load: JSON pages through staging and cleaning into the star schema, all or nothing."""
+"""Loading JSON pages through staging and cleaning into the star schema, all or nothing."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from casemill.operators.flatten import flatten
 from casemill.operators.manifest import unseen_files
-from casemill.operators.validate import rejected_reports, require_valid
+from casemill.operators.validate import InvalidReportsError, require_valid
 from casemill.operators.versions import current_versions, newer_than
 from casemill.plans.publish import publish
 from casemill.runtime import checkpointed, run_together
@@ -14,13 +15,13 @@ from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_reports, read_pages
-from casemill.sources.warehouse import Load, Table, Warehouse
+from casemill.sources.warehouse import Change, Table, Warehouse
 
 
-def write_all(load: Load, rows: dict[Table, DataFrame]) -> list[DataFrame]:
+def write_all(change: Change, rows: dict[Table, DataFrame]) -> list[DataFrame]:
     """Write several tables side by side and read them back."""
-    writes = [partial(load.write, table, content) for table, content in rows.items()]
-    return run_together(load.spark, *writes)
+    writes = [partial(change.write, table, content) for table, content in rows.items()]
+    return run_together(change.spark, *writes)
 
 
 def adopt(
@@ -32,53 +33,41 @@ def adopt(
     """
     if not warehouse.progress().is_empty:
         raise ValueError(f"The warehouse at {warehouse.folder.uri} is not empty.")
-    load = warehouse.begin()
-    write_all(load, standing)
-    load.commit(cursor=cursor, staging_pending=tables.STAGED_REPORTS in standing)
-
-
-def load_pages(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    *,
-    cursor: str | None = None,
-    strict: bool = False,
-    in_order: bool = False,
-) -> None:
-    """Stage parsed pages and publish the last valid version of each of their reports.
-
-    Args:
-        cursor: the file to save as the cursor, in the same step that publishes the rows.
-        strict: raise before anything is written if a report is invalid, instead of setting it
-            aside in ``silver.rejected_reports``.
-        in_order: the pages come after all loaded ones in file order. That spares the look-up
-            which otherwise keeps a late, older version from replacing a newer one.
+    change = warehouse.begin()
+    write_all(change, standing)
+    change.commit(cursor=cursor, staging_pending=tables.STAGED_REPORTS in standing)
+
+
+def _parse(pages: DataFrame, keep: Sequence[str] = ()) -> Staging:
+    """The pages' flat rows. The checkpoint lets all three tables share one pass over the JSON."""
+    return flatten(checkpointed(page_reports(pages, keep)), keep)
+
+
+def _stage(change: Change, arrived: Staging) -> Staging:
+    return Staging(*write_all(change, dict(zip(tables.STAGING_TABLES, arrived, strict=True))))
+
+
+def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> None:
+    """Load parsed pages as one batch, together with any staged rows that are still unpublished.
+
+    Pages may come in any order: a report's version is published only if it is later in file order
+    than the one that an earlier load published. Invalid reports are set aside in
+    ``silver.rejected_reports``; in ``strict`` mode they raise before anything is written.
     """
-    before = warehouse.progress()
-    arrived = flatten(checkpointed(page_reports(pages)))
+    pending = warehouse.staging() if warehouse.progress().staging_pending else None
 
     def with_pending(staged: Staging) -> Staging:
-        if not before.staging_pending:
-            return staged
-        pending = warehouse.staging()
-        return Staging(*[old.unionByName(new) for old, new in zip(pending, staged, strict=True)])
+        return Staging(*map(DataFrame.unionByName, pending, staged)) if pending else staged
 
+    arrived = _parse(pages)
     if strict:
         require_valid(with_pending(arrived).reports)
-
     # Pending staging is validated as a whole, so its rejects take the place of the earlier ones.
-    load = warehouse.begin((tables.REJECTED_REPORTS,) if before.staging_pending else ())
-    written = write_all(load, dict(zip(tables.STAGING_TABLES, arrived, strict=True)))
-    staged = with_pending(Staging(*written))
-    versions = current_versions(staged.reports)
-    if not in_order:
-        versions = newer_than(versions, load.standing(tables.REPORT_VERSIONS))
-    run_together(
-        warehouse.spark,
-        lambda: publish(load, staged, versions),
-        lambda: load.write(tables.REJECTED_REPORTS, rejected_reports(staged.reports)),
-    )
-    load.commit(cursor=cursor or before.cursor, staging_pending=False)
+    change = warehouse.begin(replacing=(tables.REJECTED_REPORTS,) if pending else ())
+    staged = with_pending(_stage(change, arrived))
+    published = change.standing(tables.REPORT_VERSIONS)
+    publish(change, staged, newer_than(current_versions(staged.reports), published))
+    change.commit(staging_pending=False)
 
 
 def load_unseen(warehouse: Warehouse, landing: Folder, strict: bool = False) -> None:
@@ -88,4 +77,34 @@ def load_unseen(warehouse: Warehouse, landing: Folder, strict: bool = False) ->
     """
     unseen = checkpointed(unseen_files(landing.listing(), warehouse.read(tables.STAGED_REPORTS)))
     if warehouse.progress().staging_pending or not unseen.isEmpty():
-        load_pages(warehouse, read_pages(landing, unseen), strict=strict)
+        load_pages(warehouse, read_pages(landing, unseen), strict)
+
+
+def load_next_batches(
+    warehouse: Warehouse, pages: DataFrame, cursors: Sequence[str], strict: bool = False
+) -> None:
+    """Load the consecutive batches that follow the cursor; the last load of a report wins.
+
+    ``pages`` carry a ``batch_no`` from 1, and ``cursors`` names the last file of each batch. The
+    batches are computed in the same Spark jobs, but each becomes a load of its own and is published
+    with its own cursor. Every table, dimension ids included, is as if they had run one by one. In
+    ``strict`` mode the batches before the first invalid one are published, and then that one raises.
+    """
+    arrived = _parse(pages, keep=["batch_no"])
+    if strict:
+        try:
+            require_valid(arrived.reports, batch="batch_no")
+        except InvalidReportsError as error:
+            _publish_batches(warehouse, arrived, cursors[: error.batch_no - 1])
+            raise
+    _publish_batches(warehouse, arrived, cursors)
+
+
+def _publish_batches(warehouse: Warehouse, arrived: Staging, cursors: Sequence[str]) -> None:
+    if not cursors:
+        return
+    change = warehouse.begin(batches=len(cursors))
+    staged = _stage(change, Staging(*[rows.where(f"batch_no <= {len(cursors)}") for rows in arrived]))
+    publish(change, staged, current_versions(staged.reports, change.batch_key))
+    for cursor in cursors:
+        change.commit(cursor=cursor)

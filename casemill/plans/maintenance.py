@@ -5,11 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.operators.validate import rejected_reports
 from casemill.operators.versions import current_versions
 from casemill.plans.load import write_all
 from casemill.plans.publish import publish
-from casemill.runtime import run_together
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.warehouse import Table, Warehouse
@@ -24,13 +22,9 @@ def rebuild(warehouse: Warehouse, staged: Staging | None = None) -> None:
     in staging are gone. ``staged`` defaults to the warehouse's own staging tables.
     """
     staged = staged or warehouse.staging()
-    load = warehouse.begin((*PUBLISHED_TABLES, tables.REPORT_VERSIONS, tables.REJECTED_REPORTS))
-    run_together(
-        warehouse.spark,
-        lambda: publish(load, staged, current_versions(staged.reports)),
-        lambda: load.write(tables.REJECTED_REPORTS, rejected_reports(staged.reports)),
-    )
-    load.commit(staging_pending=False)
+    change = warehouse.begin((*PUBLISHED_TABLES, tables.REPORT_VERSIONS, tables.REJECTED_REPORTS))
+    publish(change, staged, current_versions(staged.reports))
+    change.commit(staging_pending=False)
 
 
 def compact(warehouse: Warehouse) -> None:
@@ -39,9 +33,9 @@ def compact(warehouse: Warehouse) -> None:
     No row changes, but reads need neither many small files nor the anti-join any more.
     """
     rows = {table: warehouse.read(table).hint("rebalance") for table in tables.ALL_TABLES}
-    load = warehouse.begin(tables.ALL_TABLES)
-    write_all(load, rows)
-    load.commit()
+    change = warehouse.begin(tables.ALL_TABLES)
+    write_all(change, rows)
+    change.commit()
 
 
 def obsolete_partitions(warehouse: Warehouse) -> list[str]:
@@ -50,11 +44,12 @@ def obsolete_partitions(warehouse: Warehouse) -> list[str]:
     They are left in place for readers that started earlier; remove them once those have ended.
     """
     progress = warehouse.progress()
+    last_published = max(set(range(progress.started)) - set(progress.unfinished), default=0)
     return [
-        warehouse.partition_path(table, load_no)
+        warehouse.partition(table, load_no).uri
         for table in tables.ALL_TABLES
         for load_no in warehouse.stored_loads(table)
-        if not progress.covers(table, load_no) and load_no + 1 < progress.started
+        if not progress.covers(table, load_no) and load_no < last_published
     ]
 
 

@@ -4,42 +4,53 @@ from pyspark.sql import DataFrame
 
 from casemill.operators.clean import clean_drugs, clean_events, clean_reactions
 from casemill.operators.dimension import drug_facts, new_ingredients
+from casemill.operators.validate import rejected_reports
 from casemill.operators.versions import entries_of
-from casemill.runtime import checkpointed, run_together
-from casemill.schemas import Staging
+from casemill.runtime import run_together
+from casemill.schemas import INGREDIENTS, Staging
 from casemill.sources import warehouse as tables
-from casemill.sources.warehouse import Load
+from casemill.sources.warehouse import Change
 
 
-def replace_reports(load: Load, versions: DataFrame) -> DataFrame:
-    """Record the versions that ``load`` publishes, one per id, and read them back.
+def replace_reports(change: Change, versions: DataFrame) -> DataFrame:
+    """Record the versions that a change publishes, one per id and batch, and read them back.
 
-    This retires the earlier rows of those ids in every fact that the load writes. It goes by the
+    This retires the earlier rows of those ids in every fact that the change writes. It goes by the
     parent's id, so a revision with an empty list clears the report's old drugs or reactions too.
     """
-    return load.write(tables.REPORT_VERSIONS, versions)
+    return change.write(tables.REPORT_VERSIONS, versions)
 
 
-def extend_dimension(load: Load, drugs: DataFrame) -> DataFrame:
+def extend_dimension(change: Change, drugs: DataFrame) -> DataFrame:
     """Store ids for the unseen name pairs of cleaned ``drugs`` and return the whole dimension."""
-    standing = load.standing(tables.DRUG_DIMENSION)
-    added = load.write(tables.DRUG_DIMENSION, new_ingredients(drugs, standing))
-    return standing.unionByName(added)
+    standing = change.standing(tables.DRUG_DIMENSION)
+    added = change.write(tables.DRUG_DIMENSION, new_ingredients(drugs, standing, change.batch_key))
+    return standing.unionByName(added.selectExpr(*INGREDIENTS.names))
 
 
-def publish(load: Load, staged: Staging, versions: DataFrame) -> None:
-    """Write the cleaned and gold rows of ``versions``, each with only its own staged entries."""
-    versions = checkpointed(versions)
+def publish(change: Change, staged: Staging, versions: DataFrame) -> None:
+    """Write the cleaned and gold rows of ``versions``, and set invalid staged reports aside.
+
+    Each version gets only its own drugs and reactions.
+    """
+    per = change.batch_key
+    chosen = replace_reports(change, versions)
 
     def events() -> None:
-        load.write(tables.EVENT_FACT, load.write(tables.CLEANED_EVENTS, clean_events(versions)))
+        cleaned = change.write(tables.CLEANED_EVENTS, clean_events(chosen, per))
+        change.write(tables.EVENT_FACT, cleaned)
 
     def drugs() -> None:
-        cleaned = load.write(tables.CLEANED_DRUGS, clean_drugs(entries_of(staged.drugs, versions)))
-        load.write(tables.DRUG_FACT, drug_facts(cleaned, extend_dimension(load, cleaned)))
+        entries = entries_of(staged.drugs, chosen)
+        cleaned = change.write(tables.CLEANED_DRUGS, clean_drugs(entries, per))
+        change.write(tables.DRUG_FACT, drug_facts(cleaned, extend_dimension(change, cleaned), per))
 
     def reactions() -> None:
-        cleaned = clean_reactions(entries_of(staged.reactions, versions))
-        load.write(tables.REACTION_FACT, load.write(tables.CLEANED_REACTIONS, cleaned))
+        entries = entries_of(staged.reactions, chosen)
+        cleaned = change.write(tables.CLEANED_REACTIONS, clean_reactions(entries, per))
+        change.write(tables.REACTION_FACT, cleaned)
+
+    def rejects() -> None:
+        change.write(tables.REJECTED_REPORTS, rejected_reports(staged.reports))
 
-    run_together(load.spark, drugs, reactions, events, lambda: replace_reports(load, versions))
+    run_together(change.spark, drugs, reactions, events, rejects)

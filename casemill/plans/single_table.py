@@ -39,9 +39,9 @@ _STAGING_KEYS = {
 
 
 def _replace_tables(warehouse: Warehouse, rows: dict[Table, DataFrame], **progress: bool) -> None:
-    load = warehouse.begin(replacing=tuple(rows))
-    write_all(load, rows)
-    load.commit(**progress)
+    change = warehouse.begin(replacing=tuple(rows))
+    write_all(change, rows)
+    change.commit(**progress)
 
 
 def upsert_staging(
@@ -92,19 +92,19 @@ def _staged_names(drugs: DataFrame) -> DataFrame:
 
 def merge_dimension(warehouse: Warehouse, drugs: DataFrame) -> None:
     """Give ids to the unseen name pairs of all staged drugs, superseded versions included."""
-    load = warehouse.begin()
-    extend_dimension(load, _staged_names(drugs))
-    load.commit()
+    change = warehouse.begin()
+    extend_dimension(change, _staged_names(drugs))
+    change.commit()
 
 
 def _merge_events(warehouse: Warehouse, versions: DataFrame) -> None:
-    load = warehouse.begin()
+    change = warehouse.begin()
     run_together(
         warehouse.spark,
-        lambda: replace_reports(load, versions),
-        lambda: load.write(tables.EVENT_FACT, clean.clean_events(versions)),
+        lambda: replace_reports(change, versions),
+        lambda: change.write(tables.EVENT_FACT, clean.clean_events(versions)),
     )
-    load.commit()
+    change.commit()
 
 
 def merge_event_fact(warehouse: Warehouse, reports: DataFrame) -> None:
@@ -130,20 +130,20 @@ def merge_event_fact_guarded(warehouse: Warehouse, reports: DataFrame) -> DataFr
 
 def merge_drug_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the drug rows of every staged report with those of its current version."""
-    load = warehouse.begin()
+    change = warehouse.begin()
     versions, dimension = run_together(
         warehouse.spark,
-        lambda: replace_reports(load, current_versions(staged.reports)),
-        lambda: extend_dimension(load, _staged_names(staged.drugs)),
+        lambda: replace_reports(change, current_versions(staged.reports)),
+        lambda: extend_dimension(change, _staged_names(staged.drugs)),
     )
     cleaned = clean.clean_drugs(entries_of(staged.drugs, versions))
-    load.write(tables.DRUG_FACT, drug_facts(cleaned, dimension))
-    load.commit()
+    change.write(tables.DRUG_FACT, drug_facts(cleaned, dimension))
+    change.commit()
 
 
 def merge_reaction_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the reaction rows of every staged report with those of its current version."""
-    load = warehouse.begin()
-    versions = replace_reports(load, current_versions(staged.reports))
-    load.write(tables.REACTION_FACT, clean.clean_reactions(entries_of(staged.reactions, versions)))
-    load.commit()
+    change = warehouse.begin()
+    versions = replace_reports(change, current_versions(staged.reports))
+    change.write(tables.REACTION_FACT, clean.clean_reactions(entries_of(staged.reactions, versions)))
+    change.commit()

@@ -12,7 +12,7 @@ from casemill.functions import codes, names
 from casemill.functions.parsing import parse_number, parse_partial_date
 from casemill.operators.clean import DRUG_DETAILS, DRUG_KEY, drug_name_counts, typed_drugs
 from casemill.operators.graph import connected_components
-from casemill.operators.spelling import with_edit_keys
+from casemill.operators.spelling import one_edit_groups
 from casemill.quality.checks import union_all
 from casemill.runtime import stored
 from casemill.schemas import SERIOUSNESS_FLAGS, Staging
@@ -127,20 +127,13 @@ def product_variant_clusters(drugs: DataFrame) -> DataFrame:
 
     The product with the most entries stands for its cluster as ``canonical_product``.
     """
-    products = stored(drug_name_counts(drugs)).where(
-        f"medicinal_product <> '{names.UNKNOWN}' AND active_substance <> '{names.UNKNOWN}'"
-    )
     # Names can be long, so the graph works on their digests.
     digest = F.md5(F.to_json(F.array("active_substance", "medicinal_product")))
-    nodes = products.withColumn("node", digest)
-    scoped = nodes.select("node", F.md5("active_substance").alias("scope"), "medicinal_product")
-    links = (
-        with_edit_keys(scoped, "medicinal_product")
-        .groupBy("scope", "edit_key")
-        .agg(F.collect_list("node").alias("variants"))
-        .where("size(variants) > 1")
-        .selectExpr("array_min(variants) AS src", "explode(variants) AS dst")
+    nodes = stored(drug_name_counts(drugs).withColumn("node", digest)).where(
+        f"medicinal_product <> '{names.UNKNOWN}' AND active_substance <> '{names.UNKNOWN}'"
     )
+    variants = one_edit_groups(nodes, "medicinal_product", "node", within=["active_substance"])
+    links = variants.selectExpr("array_min(members) AS src", "explode(members) AS dst")
     members = nodes.join(connected_components(links), "node", "left").withColumn(
         "cluster", F.coalesce("component", "node")
     )

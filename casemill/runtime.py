@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +17,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets SQL users write gold.fact_event without a metastore.
     "spark.sql.globalTempDatabase": "gold",
+    # Streams remember every report, which is more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch runs the same few hundred generated classes; compile them once.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -83,6 +89,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Hash ``rows`` over :func:`shuffle_width` tasks, which adaptive execution will not merge."""
+    return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*key))
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -85,7 +85,7 @@ STAGED_REACTIONS = _struct(safetyreportid=StringType(), **_text(REACTION_FIELDS)
 REJECTED_REPORTS = _struct(
     **_text(REPORT_FIELDS + PATIENT_FIELDS), **_LINEAGE, failed_fields=ArrayType(StringType())
 )
-REPORT_VERSIONS = _struct(id=LongType(), safetyreportid=StringType(), **_LINEAGE)
+REPORT_VERSIONS = _struct(id=LongType(), **_text(REPORT_FIELDS + PATIENT_FIELDS), **_LINEAGE)
 
 EVENTS = _struct(
     id=LongType(),

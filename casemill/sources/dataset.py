@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemill import schemas
+from casemill.runtime import dealt_out
 from casemill.schemas import Staging, Star
 
 TABLE_SCHEMAS = {
@@ -40,9 +41,14 @@ class Dataset:
         reader = self.spark.read.schema(TABLE_SCHEMAS[name])
         return reader.parquet(f"{self.location}/{name}.parquet")
 
-    def staging(self) -> Staging:
-        """The staged rows that are not published yet."""
-        return Staging(*[self.table(f"staged_{part}") for part in Staging._fields])
+    def staging(self, spread: bool = False) -> Staging:
+        """The staged rows that are not published yet.
+
+        Ask to ``spread`` them ahead of costly per-row work such as cleaning. A table that comes as a
+        single file is then dealt out over all cores; any other is left as it is.
+        """
+        parts = [self.table(f"staged_{part}") for part in Staging._fields]
+        return Staging(*(map(self._spread, parts) if spread else parts))
 
     def star(self) -> Star:
         """The standing star schema."""
@@ -52,3 +58,8 @@ class Dataset:
         """The saved progress of the ``load`` or ``download`` job; all None if there is none."""
         saved = self.table("load_cursors").where(F.col("cursor_name") == name).first()
         return saved or Row(**dict.fromkeys(schemas.CURSORS.names))
+
+    def _spread(self, staged: DataFrame) -> DataFrame:
+        if len(staged.inputFiles()) > 1:
+            return staged
+        return dealt_out(staged, "source_file", "report_pos")

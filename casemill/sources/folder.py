@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casemill.runtime import scratch_path, shuffle_width
 
@@ -62,6 +63,14 @@ class Folder:
         """The folder ``name`` inside this one."""
         return Folder(self.spark, f"{self.uri}/{name}")
 
+    def exists(self) -> bool:
+        """Whether the folder is there."""
+        return self._storage.get_file_info(self._path).type == fs.FileType.Directory
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._storage.create_dir(self._path)
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         return [entry.base_name for entry in self._entries() if not entry.is_file]
@@ -74,28 +83,25 @@ class Folder:
         return self.spark.createDataFrame(pa.table({"file_name": names, "size": sizes}))
 
     def read_files(self, files: DataFrame) -> DataFrame:
-        """``file_name`` and ``body`` of the given rows of the listing; no other file is opened."""
+        """Add the ``body`` to the given rows of the listing. No other file is opened."""
         storage, path, batch_bytes = self._storage, self._path, _ARROW_BATCH_BYTES
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            names, bodies, held = [], [], 0
             for batch in batches:
-                for name in batch["file_name"].to_pylist():
+                bodies, held = [], 0
+                for done, name in enumerate(batch["file_name"].to_pylist(), start=1):
                     with storage.open_input_stream(f"{path}/{name}", compression=None) as stream:
                         bodies.append(stream.readall())
-                    names.append(name)
                     held += len(bodies[-1])
-                    if held >= batch_bytes:
-                        yield pa.record_batch({"file_name": names, "body": bodies})
-                        names, bodies, held = [], [], 0
-            if names:
-                yield pa.record_batch({"file_name": names, "body": bodies})
+                    if held >= batch_bytes or done == len(batch):
+                        rows = batch.slice(done - len(bodies), len(bodies))
+                        yield rows.append_column("body", pa.array(bodies, pa.binary()))
+                        bodies, held = [], 0
 
         return (
-            files.select("file_name")
-            .repartition(self._read_tasks(files), "file_name")
-            .mapInArrow(read, "file_name string, body binary")
-            .selectExpr("file_name", "CAST(body AS string) AS body")
+            files.repartition(self._read_tasks(files), "file_name")
+            .mapInArrow(read, StructType(list(files.schema)).add("body", "binary"))
+            .withColumn("body", F.expr("CAST(body AS string)"))
         )
 
     def write_files(self, files: DataFrame) -> None:
@@ -104,7 +110,7 @@ class Folder:
         A file gets its name only once it is complete, so a lost or repeated task does no harm.
         """
         storage, path = self._storage, self._path
-        storage.create_dir(path)
+        self.create()
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -130,7 +136,7 @@ class Folder:
 
     def save_state(self, name: str, state: dict) -> None:
         """Replace the small JSON record under ``name``; readers never see half of it."""
-        self._storage.create_dir(self._path)
+        self.create()
         draft = f"{self._path}/.{uuid.uuid4().hex}.tmp"
         with self._storage.open_output_stream(draft) as stream:
             stream.write(json.dumps(state, indent=2).encode())

@@ -1,5 +1,6 @@
 """JSON pages: each file is one object whose ``results`` array lists nested reports."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,7 @@ def read_pages(folder: Folder, files: DataFrame | None = None) -> DataFrame:
     return parse_pages(folder.read_files(page_files(folder.listing() if files is None else files)))
 
 
-def page_reports(pages: DataFrame) -> DataFrame:
+def page_reports(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One nested row per report, with its ``source_file`` and its place ``report_pos`` in it."""
-    placed = pages.selectExpr("file_name", "posexplode(results) AS (report_pos, report)")
-    return placed.selectExpr("report.*", "file_name AS source_file", "report_pos")
+    placed = pages.selectExpr("file_name", *keep, "posexplode(results) AS (report_pos, report)")
+    return placed.selectExpr("report.*", "file_name AS source_file", "report_pos", *keep)

@@ -11,6 +11,7 @@ Loading a report replaces the rows that earlier loads wrote for its id: reading
 with one anti-join. There can be one writer at a time and any number of readers.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -109,10 +110,10 @@ class Warehouse:
         """The table's published rows, now or as of an earlier progress record."""
         progress = as_of or self.progress()
         loads = [load_no for load_no in self.stored_loads(table) if progress.covers(table, load_no)]
-        rows = self._scan(table, loads)
+        rows = self.scan(table, loads)
         if table.report_key is not None and len(loads) > 1:
             reloaded = (
-                self._scan(REPORT_VERSIONS, loads[1:])
+                self.scan(REPORT_VERSIONS, loads[1:])
                 .groupBy(F.expr("id AS reloaded_id"))
                 .agg(F.expr("max(load_no) AS reloaded_in"))
             )
@@ -130,67 +131,88 @@ class Warehouse:
         progress = self.progress()
         return Staging(*[self.read(table, progress) for table in STAGING_TABLES])
 
-    def begin(self, replacing: tuple[Table, ...] = ()) -> "Load":
-        """Start the next load. The tables in ``replacing`` will hold only what it writes."""
+    def begin(self, replacing: tuple[Table, ...] = (), batches: int = 1) -> "Change":
+        """Start one load, or one for each of several ``batches`` that are computed side by side.
+
+        The tables in ``replacing`` will hold nothing of earlier loads.
+        """
         saved = self.progress()
-        running = [*saved.unfinished, saved.started]
-        self.save_progress(replace(saved, started=saved.started + 1, unfinished=running))
-        restarted = {table.full_name: saved.started for table in replacing}
-        return Load(self, replace(saved, first_load=saved.first_load | restarted))
+        loads = range(saved.started, saved.started + batches)
+        begun = replace(saved, started=loads.stop, unfinished=[*saved.unfinished, *loads])
+        self.save_progress(begun)
+        restarted = {table.full_name: loads.start for table in replacing}
+        return Change(self, loads, replace(begun, first_load=saved.first_load | restarted))
 
     def save_progress(self, progress: Progress) -> None:
         """Replace the progress record in one step."""
         self.folder.save_state(_PROGRESS_FILE, asdict(progress))
 
-    def partition_path(self, table: Table, load_no: int) -> str:
+    def table_folder(self, table: Table) -> Folder:
+        """Where a table lies."""
+        return self.folder.child(f"{table.namespace}/{table.name}")
+
+    def partition(self, table: Table, load_no: int) -> Folder:
         """Where one load's rows of a table lie."""
-        return f"{self._table_folder(table).uri}/{_PARTITION_PREFIX}{load_no}"
+        return self.table_folder(table).child(f"{_PARTITION_PREFIX}{load_no}")
 
     def stored_loads(self, table: Table) -> list[int]:
         """The loads with a partition of ``table`` on storage, published or not."""
-        names = self._table_folder(table).subfolders()
+        names = self.table_folder(table).subfolders()
         return sorted(
             int(name.removeprefix(_PARTITION_PREFIX))
             for name in names
             if name.startswith(_PARTITION_PREFIX)
         )
 
-    def _table_folder(self, table: Table) -> Folder:
-        return self.folder.child(f"{table.namespace}/{table.name}")
-
-    def _scan(self, table: Table, loads: list[int]) -> DataFrame:
+    def scan(self, table: Table, loads: Sequence[int]) -> DataFrame:
+        """All rows that the given loads wrote to a table, each with its ``load_no``."""
         reader = self.spark.read.schema(StructType(list(table.schema)).add("load_no", "integer"))
         if not loads:
             return reader.parquet().limit(0)
-        paths = [self.partition_path(table, load_no) for load_no in loads]
-        return reader.option("basePath", self._table_folder(table).uri).parquet(*paths)
+        paths = [self.partition(table, load_no).uri for load_no in loads]
+        return reader.option("basePath", self.table_folder(table).uri).parquet(*paths)
+
 
+class Change:
+    """One or more consecutive loads in the making. None is visible before its :meth:`commit`.
 
-class Load:
-    """One change to the warehouse. Nothing it writes is visible before :meth:`commit`.
+    If there are several, rows say which one they belong to by a ``batch_no`` that counts from 1.
+    ``batch_key`` then lists that column, and is otherwise empty.
 
-    A load that adds to a table with a report key must also write ``REPORT_VERSIONS``, which names
+    A change that adds to a table with a report key must also write ``REPORT_VERSIONS``, which names
     the reports whose earlier rows it replaces in that table.
     """
 
-    def __init__(self, warehouse: Warehouse, start: Progress):
+    def __init__(self, warehouse: Warehouse, loads: range, progress: Progress):
         self.spark = warehouse.spark
-        self.number = start.started
+        self.batch_key = ["batch_no"] if len(loads) > 1 else []
         self._warehouse = warehouse
-        self._start = start
+        self._loads = loads
+        self._progress = progress
 
     def standing(self, table: Table) -> DataFrame:
-        """The rows that this load builds on; none for a table that it replaces."""
-        return self._warehouse.read(table, self._start)
+        """The rows that this change builds on; none for a table that it replaces."""
+        return self._warehouse.read(table, self._progress)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store this load's rows of ``table`` and read them back."""
-        path = self._warehouse.partition_path(table, self.number)
-        rows.to(table.schema).write.parquet(path)
-        return self.spark.read.schema(table.schema).parquet(path)
+        """Store this change's rows of ``table`` and read them back."""
+        first = self._loads.start
+        for load_no in self._loads:
+            # Even a load without rows gets its partition, as it can still replace earlier rows.
+            self._warehouse.partition(table, load_no).create()
+        load_of_row = f"batch_no + {first - 1}" if self.batch_key else first
+        placed = rows.selectExpr(*table.schema.names, f"{load_of_row} AS load_no")
+        placed.write.parquet(self._warehouse.table_folder(table).uri, "append", "load_no")
+        written = self._warehouse.scan(table, self._loads)
+        return written.selectExpr(
+            *table.schema.names, *[f"load_no + 1 - {first} AS {name}" for name in self.batch_key]
+        )
 
     def commit(self, **progress: str | bool | None) -> None:
-        """Publish everything written, together with the given fields of :class:`Progress`."""
-        if self._warehouse.progress().started != self.number + 1:
-            raise ConcurrentLoadError(f"Another load began after load {self.number}.")
-        self._warehouse.save_progress(replace(self._start, started=self.number + 1, **progress))
+        """Publish the next of the loads, together with the given fields of :class:`Progress`."""
+        if self._warehouse.progress().started != self._loads.stop:
+            raise ConcurrentLoadError(f"Another run began after load {self._loads.start}.")
+        unfinished = list(self._progress.unfinished)
+        unfinished.remove(min(set(unfinished) & set(self._loads)))
+        self._progress = replace(self._progress, unfinished=unfinished, **progress)
+        self._warehouse.save_progress(self._progress)
