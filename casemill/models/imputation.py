@@ -8,11 +8,6 @@ from casemill.operators.clean import drug_name_counts
 from casemill.operators.spelling import one_edit_groups
 from casemill.runtime import stored
 
-# Unseen entries that speak against any suggestion, so that thin evidence gives little confidence.
-_DOUBT_ENTRIES = 1
-# How much less a suggestion is trusted when it comes from a similar name instead of the same one.
-_NEIGHBOUR_TRUST = 0.8
-
 
 def impute_missing_substance(drugs: DataFrame) -> DataFrame:
     """A suggested substance and its ``confidence`` for every product with entries that lack one.
@@ -27,22 +22,58 @@ def impute_missing_substance(drugs: DataFrame) -> DataFrame:
         F.expr(f"sum(IF({is_labelled}, 0, entries)) AS missing_entries"),
         F.expr(f"sum(IF({is_labelled}, entries, 0)) AS labelled_entries"),
     )
-    member = "struct(medicinal_product AS name, labelled_entries > 0 AS labelled)"
-    neighbours = (
-        one_edit_groups(products, "medicinal_product", member)
-        .selectExpr("members", "explode(filter(members, m -> NOT m.labelled).name) medicinal_product")
-        .selectExpr("medicinal_product", "explode(filter(members, m -> m.labelled).name) neighbour")
-        .distinct()
+    # One more vote against the winner, so that a single entry does not give certainty.
+    own = _elect(labels).selectExpr(
+        "medicinal_product", "predicted_substance", "votes / (all_votes + 1) AS confidence"
     )
-    borrowed = neighbours.join(labels.withColumnRenamed("medicinal_product", "neighbour"), "neighbour")
-    suggestions = _elect(labels, 1.0).unionByName(_elect(borrowed, _NEIGHBOUR_TRUST))
+    suggestions = own.unionByName(_borrow_from_neighbours(products, labels))
     return products.where("missing_entries > 0").join(suggestions, "medicinal_product", "left")
 
 
-def _elect(ballots: DataFrame, trust: float) -> DataFrame:
+def _elect(ballots: DataFrame) -> DataFrame:
     """Per product, the substance with the most entries; ties go to the least name."""
-    votes = ballots.groupBy("medicinal_product", "active_substance").agg(F.sum("entries").alias("n"))
-    return votes.groupBy("medicinal_product").agg(
-        F.expr("min_by(active_substance, struct(-n, active_substance)) AS predicted_substance"),
-        (trust * F.max("n") / (F.sum("n") + _DOUBT_ENTRIES)).alias("confidence"),
+    return (
+        ballots.groupBy("medicinal_product", "active_substance")
+        .agg(F.expr("sum(entries) AS n"))
+        .groupBy("medicinal_product")
+        .agg(
+            F.expr("min_by(active_substance, struct(-n, active_substance)) AS predicted_substance"),
+            F.expr("max(n) AS votes"),
+            F.expr("sum(n) AS all_votes"),
+        )
+    )
+
+
+def _borrow_from_neighbours(products: DataFrame, labels: DataFrame) -> DataFrame:
+    """Suggestions for the products without labels.
+
+    A name next to a common one is usually a misspelling of it, while next to a rare one it is often
+    another product. So the confidence is measured: it is how often as many votes are right about
+    the products with just one label, which are the most like those with none.
+    """
+    neighbours = (
+        one_edit_groups(products, "medicinal_product", member="medicinal_product")
+        .selectExpr("members", "explode(members) AS medicinal_product")
+        .selectExpr("medicinal_product", "explode(members) AS neighbour")
+        .where("neighbour <> medicinal_product")
+        .distinct()
+    )
+    ballots = neighbours.join(labels.toDF("neighbour", "active_substance", "entries"), "neighbour")
+    guesses = stored(
+        _elect(ballots)
+        .withColumn("strength", F.expr("floor(log2(votes))"))
+        .join(products, "medicinal_product")
+    )
+    hits = "count_if(predicted_substance = active_substance)"
+    track_record = (
+        guesses.where("labelled_entries = 1")
+        .join(labels, "medicinal_product")
+        .groupBy("strength")
+        .agg(F.expr(f"({hits} + 1) / (count(*) + 2) AS confidence"))
+    )
+    return (
+        guesses.where("labelled_entries = 0")
+        .join(track_record, "strength", "left")
+        .fillna({"confidence": 0.5})
+        .select("medicinal_product", "predicted_substance", "confidence")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.runtime import shuffle_width
+from casemill.runtime import dealt_out
 
 DEFAULT_CHUNK_SIZE = 256
 
@@ -38,17 +38,13 @@ def pairs_within(
             "greatest(chunk, other_chunk) AS high_chunk",
         )
     )
-    # A fixed width, as adaptive execution would size these tasks by their small input.
-    tiles = (
-        spread.repartition(shuffle_width(members.sparkSession), *tile)
-        .groupBy(tile)
-        .agg(
-            F.expr("collect_list(IF(chunk = low_chunk, item, NULL)) AS low_items"),
-            F.expr("collect_list(IF(chunk = high_chunk, item, NULL)) AS high_items"),
-        )
+    tiles = spread.groupBy(tile).agg(
+        F.expr("collect_list(IF(chunk = low_chunk, item, NULL)) AS low_items"),
+        F.expr("collect_list(IF(chunk = high_chunk, item, NULL)) AS high_items"),
     )
     return (
-        tiles.selectExpr(*tile, "high_items", "explode(low_items) AS one")
+        dealt_out(tiles, *tile)
+        .selectExpr(*tile, "high_items", "explode(low_items) AS one")
         .selectExpr(*tile, "one", "explode(high_items) AS other")
         .where("low_chunk < high_chunk OR one < other")
         .selectExpr(*group, "least(one, other) AS lesser", "greatest(one, other) AS greater")
@@ -72,7 +68,7 @@ def pairs_in_list(rows: DataFrame, items: str, chunk_size: int = DEFAULT_CHUNK_S
         )
     )
     return (
-        tiles.repartition(shuffle_width(rows.sparkSession), *tiles.columns)
+        dealt_out(tiles, *tiles.columns)
         .selectExpr(*kept, "high_items", "explode(low_items) AS lesser")
         .selectExpr(*kept, "lesser", "explode(high_items) AS greater")
         .where("lesser < greater")
