@@ -14,6 +14,7 @@ from casemill.analytics.relations import (
     count_by,
     reaction_mentions,
     report_rows,
+    report_substances,
     substance_mentions,
 )
 from casemill.functions.measures import age_in_years
@@ -63,7 +64,7 @@ def duplicate_case_groups(star: Star) -> DataFrame:
         variants.groupBy("event_id")
         .agg(F.count("*").alias("variants"), *[F.max(name).alias(name) for name in _CASE_FIELDS])
         .where("variants = 1")
-        .dropna()
+        .where(" AND ".join(f"{name} IS NOT NULL" for name in _CASE_FIELDS))
     )
     case = [*_CASE_FIELDS, *_HASHES]
     fingerprints = _fingerprints(_hashed(_clinical_traits(star)))
@@ -75,6 +76,20 @@ def duplicate_case_groups(star: Star) -> DataFrame:
     return repeated.selectExpr("event_id AS id", "case_id", "case_reports")
 
 
+def substance_case_counts(star: Star) -> DataFrame:
+    """Each substance's ``reports`` beside its ``cases``, in which exact duplicates count once."""
+    cases = duplicate_case_groups(star).selectExpr("id AS event_id", "case_id")
+    return (
+        report_substances(star)
+        .join(cases, "event_id", "left")
+        .groupBy("active_substance")
+        .agg(
+            F.expr("count(*) AS reports"),
+            F.expr("count_if(case_id IS NULL) + count(DISTINCT case_id) AS cases"),
+        )
+    )
+
+
 def link_near_duplicate_cases(
     star: Star, max_days_apart: int = 7, chance_link_rate: float = 0.001
 ) -> DataFrame:

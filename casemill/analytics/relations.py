@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.names import UNKNOWN
+from casemill.operators.pairs import pairs_across
 from casemill.schemas import Star
 
 
@@ -27,16 +28,17 @@ def serious_reports(star: Star) -> DataFrame:
     return report_rows(star).where("serious").select("event_id").distinct()
 
 
-def named_drugs(star: Star) -> DataFrame:
+def named_drugs(star: Star, known_only: bool = False) -> DataFrame:
     """The drug fact rows found in the dimension, with their product and substance."""
-    return star.drugs.join(star.ingredients.withColumnRenamed("id", "drug_id"), "drug_id")
+    dimension = star.ingredients.withColumnRenamed("id", "drug_id")
+    if known_only:
+        dimension = dimension.where(F.col("active_substance") != UNKNOWN)
+    return star.drugs.join(dimension, "drug_id")
 
 
 def substance_mentions(star: Star, known_only: bool = False) -> DataFrame:
     """Distinct ``event_id`` and ``active_substance``, in any role; the report need not exist."""
-    drugs = named_drugs(star).where("event_id IS NOT NULL")
-    if known_only:
-        drugs = drugs.where(F.col("active_substance") != UNKNOWN)
+    drugs = named_drugs(star, known_only).where("event_id IS NOT NULL")
     return drugs.select("event_id", "active_substance").distinct()
 
 
@@ -60,6 +62,11 @@ def reaction_mentions(star: Star) -> DataFrame:
     return named_reactions(star).select("event_id", "reaction_name").distinct()
 
 
+def exposures(substances: DataFrame, reactions: DataFrame) -> DataFrame:
+    """Every substance mention with every reaction mention of the same report."""
+    return pairs_across(substances.select("event_id", "active_substance"), reactions, "event_id")
+
+
 def count_by(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The number of rows per key, as the column ``name``."""
     return rows.groupBy(keys).agg(F.count("*").alias(name))

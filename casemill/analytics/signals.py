@@ -1,24 +1,75 @@
 """Reactions that appear in the same reports as substances. These are leads, not proof of cause."""
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.analytics.relations import count_by, reaction_mentions, report_substances
+from casemill.analytics.relations import (
+    count_by,
+    exposures,
+    reaction_mentions,
+    report_rows,
+    report_substances,
+)
+from casemill.functions.measures import age_in_years, month_of
 from casemill.operators.pairs import pairs_within
 from casemill.operators.ranking import DEFAULT_TOP, top_k_per_group
 from casemill.runtime import stored
 from casemill.schemas import Star
 
-_Z_95 = 1.96
 _PAIRING = ["active_substance", "reaction_name"]
 
+# The reporting odds ratio of the cells a to d, and the lower end of its 95% confidence interval.
+_ROR = "IF(least(b, c, d) > 0, double(a) * d / (double(b) * c), NULL)"
+_ROR_LOWER = f"IF(least(b, c, d) > 0, {_ROR} * exp(-1.96D * sqrt(1/a + 1/b + 1/c + 1/d)), NULL)"
+
+_CELLS = (
+    "a",
+    "with_substance - a AS b",
+    "with_reaction - a AS c",
+    "population - with_substance - with_reaction + a AS d",
+)
+
+
+class _Cohort(NamedTuple):
+    """The reports with a known substance and a reaction, and what they mention."""
+
+    reports: DataFrame
+    substances: DataFrame
+    reactions: DataFrame
+
+    @classmethod
+    def of(cls, star: Star) -> "_Cohort":
+        substances = report_substances(star, known_only=True).drop("serious")
+        reactions = stored(reaction_mentions(star).join(substances, "event_id", "left_semi"))
+        reports = reactions.select("event_id").distinct()
+        return cls(reports, stored(substances.join(reports, "event_id")), reactions)
+
+    def counts(self, groups: DataFrame | None = None) -> list[DataFrame]:
+        """Reports per pairing, per substance, per reaction and in all.
+
+        ``groups`` has one row per report, whose other columns split each of these counts.
+        """
+        per = [] if groups is None else groups.drop("event_id").columns
+        counted = (
+            (exposures(self.substances, self.reactions), _PAIRING, "a"),
+            (self.substances, ["active_substance"], "with_substance"),
+            (self.reactions, ["reaction_name"], "with_reaction"),
+            (self.reports, [], "population"),
+        )
+        return [
+            count_by(rows.join(groups, "event_id") if per else rows, keys + per, name)
+            for rows, keys, name in counted
+        ]
+
 
 def top_reactions_per_substance(star: Star, k: int = DEFAULT_TOP) -> DataFrame:
     """Each substance's ``k`` most frequent reactions, with their share of all its reports."""
     substances = report_substances(star)
-    together = count_by(substances.join(reaction_mentions(star), "event_id"), _PAIRING, "reports")
+    counts = count_by(exposures(substances, reaction_mentions(star)), _PAIRING, "reports")
     return (
-        top_k_per_group(together, "active_substance", "reports", "reaction_name", "reaction_rank", k)
+        top_k_per_group(counts, "active_substance", "reports", "reaction_name", "reaction_rank", k)
         .join(count_by(substances, ["active_substance"], "total"), "active_substance")
         .selectExpr(*_PAIRING, "reaction_rank", "reports", "reports / total AS share")
     )
@@ -30,22 +81,12 @@ def contingency_tables(star: Star) -> DataFrame:
     Of the reports with at least one known substance and one reaction, ``a`` have both, ``b`` only
     the substance, ``c`` only the reaction and ``d`` neither.
     """
-    all_substances = report_substances(star, known_only=True).drop("serious")
-    reactions = stored(reaction_mentions(star).join(all_substances, "event_id", "left_semi"))
-    population = reactions.select("event_id").distinct()
-    substances = stored(all_substances.join(population, "event_id"))
+    pairings, substances, reactions, population = _Cohort.of(star).counts()
     return (
-        count_by(substances.join(reactions, "event_id"), _PAIRING, "a")
-        .join(count_by(substances, ["active_substance"], "with_substance"), "active_substance")
-        .join(count_by(reactions, ["reaction_name"], "with_reaction"), "reaction_name")
-        .withColumn("population", population.selectExpr("count(*)").scalar())
-        .selectExpr(
-            *_PAIRING,
-            "a",
-            "with_substance - a AS b",
-            "with_reaction - a AS c",
-            "population - with_substance - with_reaction + a AS d",
-        )
+        pairings.join(substances, "active_substance")
+        .join(reactions, "reaction_name")
+        .withColumn("population", population.scalar())
+        .selectExpr(*_PAIRING, *_CELLS)
     )
 
 
@@ -55,16 +96,89 @@ def disproportionality_signals(star: Star, min_reports: int = 3) -> DataFrame:
     ``prr`` is the proportional reporting ratio, ``ror`` the reporting odds ratio and ``ror_lower``
     the lower end of its 95% confidence interval. Each is null where an empty cell leaves it open.
     """
-    a, b, c, d = (F.col(cell).cast("double") for cell in "abcd")
-    odds_known = F.least(b, c, d) > 0
-    ror = (a * d) / (b * c)
-    margin = F.exp(-_Z_95 * F.sqrt(1 / a + 1 / b + 1 / c + 1 / d))
-    ratios = {
-        "prr": F.when(c > 0, (a / (a + b)) / (c / (c + d))),
-        "ror": F.when(odds_known, ror),
-        "ror_lower": F.when(odds_known, ror * margin),
-    }
-    return contingency_tables(star).where(F.col("a") >= min_reports).withColumns(ratios)
+    return (
+        contingency_tables(star)
+        .where(F.col("a") >= min_reports)
+        .selectExpr(
+            "*",
+            "IF(c > 0, (a / (a + b)) / (c / (c + d)), NULL) AS prr",
+            f"{_ROR} AS ror",
+            f"{_ROR_LOWER} AS ror_lower",
+        )
+    )
+
+
+def signal_onsets(star: Star, min_reports: int = 3) -> DataFrame:
+    """The first month in which a new report made a substance and a reaction a signal.
+
+    Only the reports first transmitted up to that month count, as nothing more was known then. A
+    signal has ``min_reports`` reports and an odds ratio whose confidence interval lies above 1.
+    """
+    first_month = month_of(F.min("transmission_date")).alias("month")
+    months = report_rows(star).groupBy("event_id").agg(first_month).where("month IS NOT NULL")
+
+    def running(counts: DataFrame) -> DataFrame:
+        # Each window is over counts by month, so it holds one row per calendar month at most.
+        *keys, month, count = counts.columns
+        return counts.withColumn(count, F.sum(count).over(Window.partitionBy(keys).orderBy(month)))
+
+    pairings, substances, reactions, population = map(running, _Cohort.of(star).counts(months))
+    return (
+        pairings.where(F.col("a") >= min_reports)
+        .join(substances, ["active_substance", "month"])
+        .join(reactions, ["reaction_name", "month"])
+        .join(population, "month")
+        .selectExpr(*_PAIRING, "month", *_CELLS)
+        .selectExpr("*", "a AS reports", f"{_ROR_LOWER} AS ror_lower")
+        .where("ror_lower > 1")
+        .groupBy(_PAIRING)
+        .agg(F.expr("min(struct(month, reports, ror_lower)) AS onset"))
+        .select(*_PAIRING, "onset.*")
+    )
+
+
+def adjusted_signals(star: Star, min_reports: int = 3) -> DataFrame:
+    """The crude odds ratio beside one adjusted for sex and age group (Mantel and Haenszel, 1959).
+
+    A drug for the old and a complaint of the old come together without any link between them. The
+    adjusted ratio compares only like patients. Either is null if its denominator is 0.
+    """
+    years = F.min(age_in_years(F.col("patient_onset_age"), F.col("patient_onset_age_unit")))
+    age_group = F.when(years < 18, "child").when(years < 65, "adult").when(years >= 65, "elderly")
+    stratum = F.concat_ws(" ", F.min("patient_sex"), age_group).alias("stratum")
+    strata = stored(report_rows(star).groupBy("event_id").agg(stratum))
+    pairings, substances, reactions, population = _Cohort.of(star).counts(strata)
+    pairings = stored(pairings)
+    frequent = pairings.groupBy(_PAIRING).agg(F.sum("a").alias("reports"))
+    reaction_totals = reactions.groupBy("reaction_name").agg(F.expr("sum(with_reaction) AS total"))
+
+    # A stratum without the substance adds nothing, but one without the pairing does.
+    by_stratum = (
+        frequent.where(F.col("reports") >= min_reports)
+        .join(substances, "active_substance")
+        .join(population, "stratum")
+        .join(reactions, ["reaction_name", "stratum"], "left")
+        .join(pairings, [*_PAIRING, "stratum"], "left")
+        .fillna(0, ["a", "with_reaction"])
+        .selectExpr(*_PAIRING, *_CELLS, "with_substance", "population")
+    )
+    return (
+        by_stratum.groupBy(_PAIRING)
+        .agg(
+            F.expr("sum(a) AS a"),
+            F.expr("sum(with_substance) AS with_substance"),
+            F.expr("try_divide(sum(a / population * d), sum(b / population * c)) AS adjusted_ror"),
+        )
+        .join(reaction_totals.withColumnRenamed("total", "with_reaction"), "reaction_name")
+        .withColumn("population", population.selectExpr("sum(population)").scalar())
+        .selectExpr(*_PAIRING, *_CELLS, "adjusted_ror")
+        .selectExpr(
+            *_PAIRING,
+            "a AS reports",
+            "try_divide(double(a) * d, double(b) * c) AS crude_ror",
+            "adjusted_ror",
+        )
+    )
 
 
 def pair_reaction_signals(star: Star, min_reports: int = 3) -> DataFrame:
@@ -75,9 +189,9 @@ def pair_reaction_signals(star: Star, min_reports: int = 3) -> DataFrame:
     """
     enough = F.col("reports") >= min_reports
     substances = stored(report_substances(star, known_only=True).drop("serious"))
-    exposures = substances.join(reaction_mentions(star), "event_id")
+    exposed = exposures(substances, reaction_mentions(star))
     singles = stored(
-        count_by(exposures, _PAIRING, "reports")
+        count_by(exposed, _PAIRING, "reports")
         .where(enough)
         .join(count_by(substances, ["active_substance"], "total"), "active_substance")
     )
@@ -95,7 +209,7 @@ def pair_reaction_signals(star: Star, min_reports: int = 3) -> DataFrame:
             f"total AS total_{side}",
         )
 
-    triples = pair_counts(exposures.join(singles, _PAIRING, "left_semi"), ["reaction_name"])
+    triples = pair_counts(exposed.join(singles, _PAIRING, "left_semi"), ["reaction_name"])
     pairs = pair_counts(substances.join(singles, "active_substance", "left_semi"), [])
     return (
         triples.join(pairs.withColumnRenamed("reports", "pair_reports"), ["drug_a", "drug_b"])

@@ -9,6 +9,7 @@ from casemill.analytics.relations import (
     count_by,
     report_rows,
     report_substances,
+    reports,
     reports_naming,
     substance_mentions,
 )
@@ -44,6 +45,30 @@ def feed_top_substances(feed: DataFrame, k: int = DEFAULT_TOP) -> DataFrame:
     return _rank_substances(mentions, k)
 
 
+def ingredient_report_counts(star: Star) -> DataFrame:
+    """Reports per single ingredient, with combinations split at their backslashes.
+
+    All other counts treat a combination as one substance. ``combination_only_reports`` are the
+    reports that they therefore miss for the ingredient.
+    """
+    parts = F.array_remove(F.transform(F.split("active_substance", r"\\"), lambda p: F.trim(p)), "")
+    ingredients = star.ingredients.select("id", F.array_distinct(parts).alias("parts")).selectExpr(
+        "id AS drug_id", "size(parts) > 1 AS combined", "explode(parts) AS ingredient"
+    )
+    return (
+        star.drugs.join(ingredients, "drug_id")
+        .groupBy("event_id", "ingredient")
+        .agg(F.bool_and("combined").alias("only_combined"))
+        .join(reports(star), "event_id")
+        .groupBy("ingredient")
+        .agg(
+            F.count("*").alias("total_reports"),
+            F.count_if("serious").alias("serious_reports"),
+            F.count_if("only_combined").alias("combination_only_reports"),
+        )
+    )
+
+
 def monthly_report_volume(star: Star, substance: str | None = None) -> DataFrame:
     """Event rows per transmission month, undated ones last; optionally for one substance only."""
     events = star.events

@@ -26,7 +26,7 @@ from casemill.operators.validate import InvalidReportsError
 from casemill.plans import backlog, maintenance
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
 from casemill.plans.load import load_unseen
-from casemill.quality import checks, completeness
+from casemill.quality import checks, completeness, doses
 from casemill.runtime import build_session
 from casemill.schemas import FEED
 from casemill.sources.folder import Folder
@@ -39,6 +39,7 @@ _REPORTS = {
     report.__name__: report
     for report in (
         volume.top_substances,
+        volume.ingredient_report_counts,
         volume.monthly_report_volume,
         volume.substance_monthly_volume,
         volume.substance_volume_spikes,
@@ -57,6 +58,8 @@ _REPORTS = {
         profiles.reporting_lag,
         signals.top_reactions_per_substance,
         signals.disproportionality_signals,
+        signals.signal_onsets,
+        signals.adjusted_signals,
         signals.pair_reaction_signals,
         shrinkage.shrunk_signal_scores,
         clusters.substance_reaction_clusters,
@@ -64,6 +67,7 @@ _REPORTS = {
         sketches.approx_dose_quantiles,
         sketches.approx_frequent_pairs,
         duplicates.duplicate_case_groups,
+        duplicates.substance_case_counts,
         duplicates.link_near_duplicate_cases,
         exports.serious_drug_extract,
         exports.report_cases,
@@ -73,6 +77,7 @@ _REPORTS = {
         checks.unaccepted_roles,
         checks.broken_grain,
         completeness.column_profile,
+        doses.dose_outliers,
     )
 }
 

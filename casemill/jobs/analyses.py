@@ -23,6 +23,11 @@ def top_substances(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume.top_substances(Dataset(spark, data_dir).star())
 
 
+def ingredient_report_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports per single ingredient, counting those that name it only within a combination."""
+    return volume.ingredient_report_counts(Dataset(spark, data_dir).star())
+
+
 def monthly_report_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume of reports by transmission month."""
     return volume.monthly_report_volume(Dataset(spark, data_dir).star())
@@ -93,6 +98,16 @@ def disproportionality_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.disproportionality_signals(Dataset(spark, data_dir).star())
 
 
+def signal_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each safety signal could first have been seen."""
+    return signals.signal_onsets(Dataset(spark, data_dir).star())
+
+
+def adjusted_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting odds ratios adjusted for sex and age, to expose signals that only reflect those."""
+    return signals.adjusted_signals(Dataset(spark, data_dir).star())
+
+
 def pair_reaction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reaction rates with two substances together, beside the rates with either one alone."""
     return signals.pair_reaction_signals(Dataset(spark, data_dir).star())
@@ -103,6 +118,11 @@ def duplicate_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_case_groups(Dataset(spark, data_dir).star())
 
 
+def substance_case_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much duplicate cases inflate each substance's number of reports."""
+    return duplicates.substance_case_counts(Dataset(spark, data_dir).star())
+
+
 def link_near_duplicate_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that probably describe one case although dates or details differ slightly."""
     return duplicates.link_near_duplicate_cases(Dataset(spark, data_dir).star())

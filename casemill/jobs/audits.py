@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemill.operators.validate import invalid_fields
 from casemill.operators.versions import version_summary
-from casemill.quality import checks, completeness, raw_values, revisions
+from casemill.quality import checks, completeness, doses, raw_values, revisions
 from casemill.sources.dataset import STAR_TABLE_NAMES, Dataset
 
 
@@ -45,6 +45,11 @@ def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.column_profile(Dataset(spark, data_dir).star(), STAR_TABLE_NAMES)
 
 
+def dose_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doses so far from their substance's usual one that the unit is probably wrong."""
+    return doses.dose_outliers(Dataset(spark, data_dir).star())
+
+
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids, dates, ages and weights that keep a staged report from being published."""
     return invalid_fields(Dataset(spark, data_dir).table("staged_reports"))

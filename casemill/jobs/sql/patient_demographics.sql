@@ -1,25 +1,10 @@
--- with: mentions
-WITH patients AS (
-    SELECT
-        id,
-        patient_sex,
-        patient_onset_age::DOUBLE AS age,
-        CASE patient_onset_age_unit
-            WHEN 'decade' THEN age * 10
-            WHEN 'year' THEN age
-            WHEN 'month' THEN age / 12
-            WHEN 'week' THEN age * 7 / 365.25
-            WHEN 'day' THEN age / 365.25
-            WHEN 'hour' THEN age / 8766
-        END AS years
-    FROM history_events
-)
+-- with: mentions, patient_ages
 SELECT
     active_substance,
     patient_sex,
-    CASE WHEN years BETWEEN 0 AND 120 THEN floor(years / 10) * 10 END::INT AS age_band,
+    (floor(years / 10) * 10)::INT AS age_band,
     count(DISTINCT id) AS reports,
     count(DISTINCT id) FILTER (serious) AS serious_reports
 FROM mentions
-JOIN patients ON id = event_id
+JOIN patient_ages ON id = event_id
 GROUP BY ALL

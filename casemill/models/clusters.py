@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.analytics.relations import count_by, reaction_mentions, report_substances
+from casemill.analytics.relations import count_by, exposures, reaction_mentions, report_substances
 from casemill.operators.numbering import number_rows
 from casemill.runtime import run_together, stored, stored_with
 from casemill.schemas import Star
@@ -43,9 +43,7 @@ def _profiles(star: Star, min_reports: int) -> DataFrame:
     eligible = count_by(with_reactions, ["active_substance"], "reports").where(
         F.col("reports") >= min_reports
     )
-    counts = count_by(
-        substances.join(reactions, "event_id"), ["active_substance", "reaction_name"], "n"
-    )
+    counts = count_by(exposures(substances, reactions), ["active_substance", "reaction_name"], "n")
     lengths = counts.groupBy("active_substance").agg(F.expr("sqrt(sum(pow(n, 2))) AS length"))
     return counts.join(lengths.join(eligible, "active_substance"), "active_substance").selectExpr(
         "active_substance", "reports", "reaction_name", "n / length AS weight"

@@ -1,67 +1,97 @@
-"""Forecasting each substance's monthly report volume."""
+"""Forecasting each substance's monthly report volume.
+
+Most substances have too few reports to show a trend or a season, but their sum does. So the sum is
+forecast, and each substance gets its recent share of it.
+"""
 
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.analytics.volume import substance_monthly_volume
 from casemill.functions.measures import month_number
-from casemill.runtime import stored
+from casemill.runtime import stored_with
 from casemill.schemas import Star
 
-# The weight of a month against the one after it: from the last month alone to the plain mean.
-_DECAYS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9, 1.0)
-
-
-def _level(months: int, decay: float) -> str:
-    """SQL for the exponentially smoothed level of the first ``months`` values of ``calm``."""
-    weights = [decay**age for age in reversed(range(months))]
-    shares = ", ".join(f"{weight / sum(weights)}D" for weight in weights)
-    terms = f"transform(array({shares}), (share, at) -> share * calm[at])"
-    return f"aggregate({terms}, 0D, (level, term) -> level + term)"
+# The weight of a month against the one after it, from a short memory to a plain mean.
+_DECAYS = (0.3, 0.6, 0.8, 0.9, 1.0)
 
 
 def forecast_substance_volume(
     star: Star, first_month: date, training_months: int, horizon: int = 3, min_reports: int = 20
 ) -> DataFrame:
-    """``forecast`` and ``actual`` for ``horizon`` months after training, per substance.
+    """``actual`` and ``forecast`` for the ``horizon`` months after training, per substance.
 
-    Only substances with ``min_reports`` training reports take part. The model is exponential
-    smoothing of the counts, with one-month surges cut off. Its one parameter is shared by all
-    substances and chosen by how well it would have forecast the last training months.
+    Only substances with ``min_reports`` training reports take part. How fast old months fade from
+    the shares is chosen by how well that would have forecast the last training months.
     """
-    if training_months <= horizon:
-        raise ValueError("Training must be longer than the horizon, to leave room for a backtest.")
-    span = training_months + horizon
-    usual = f"sort_array(training)[{training_months // 2}]"
-    series = stored(
+    known = training_months - horizon
+    if known < 2:
+        raise ValueError("Training must exceed the horizon by two months, to allow a backtest.")
+    series, sums = stored_with(
+        _series(star, first_month, training_months, horizon, min_reports),
+        **{f"month_{at}": F.expr(f"round(sum(calm[{at}]), 3)") for at in range(training_months)},
+    )
+    totals = np.array([sums[f"month_{at}"] or 0.0 for at in range(training_months)])
+
+    def paired(months: int, decay: float) -> str:
+        actual = f"slice(counts, {months + 1}, {horizon})"
+        forecasts = _forecasts(totals[:months], horizon, decay)
+        return f"zip_with({actual}, {forecasts}, (actual, forecast) -> struct(actual, forecast))"
+
+    miss = "(error, month) -> error + abs(month.actual - month.forecast)"
+    errors = series.selectExpr(
+        *[f"round(coalesce(sum(aggregate({paired(known, d)}, 0D, {miss})), 0), 3)" for d in _DECAYS]
+    ).first()
+    _, decay = min(zip(errors, _DECAYS, strict=True))
+
+    month = F.add_months(F.lit(first_month.replace(day=1)), F.col("step") + training_months)
+    return series.selectExpr(
+        "active_substance", f"posexplode({paired(training_months, decay)}) AS (step, ahead)"
+    ).select("active_substance", month.alias("month"), "ahead.*")
+
+
+def _series(
+    star: Star, first_month: date, training_months: int, horizon: int, min_reports: int
+) -> DataFrame:
+    """Per substance, all monthly ``counts``, and the training ones without surges as ``calm``."""
+    last = training_months + horizon - 1
+    median = f"sort_array(training)[{training_months // 2}]"
+    return (
         substance_monthly_volume(star)
         .withColumn("at", month_number("month") - month_number(F.lit(first_month)))
-        .where(F.col("at").between(0, span - 1))
+        .where(F.col("at").between(0, last))
         .groupBy("active_substance")
         .agg(F.expr("map_from_entries(collect_list(struct(at, report_count))) AS by_month"))
-        .selectExpr(
-            "active_substance",
-            f"transform(sequence(0, {span - 1}), at -> coalesce(by_month[at], 0)) AS counts",
-        )
+        .selectExpr("*", f"transform(sequence(0, {last}), at -> coalesce(by_month[at], 0)) counts")
         .selectExpr("*", f"slice(counts, 1, {training_months}) AS training")
         .where(f"aggregate(training, 0L, (total, n) -> total + n) >= {min_reports}")
-        .selectExpr("*", f"2 * {usual} + 4 * sqrt({usual} + 1) AS surge")
-        .selectExpr("active_substance", "counts", "transform(training, n -> least(n, surge)) AS calm")
+        .selectExpr("*", f"2 * {median} + 4 * sqrt({median} + 1) AS surge")
+        .selectExpr("active_substance", "counts", "transform(training, n -> least(n, surge)) calm")
     )
 
-    known = training_months - horizon
-    held_back = series.selectExpr("calm", f"explode(slice(counts, {known + 1}, {horizon})) AS actual")
-    errors = held_back.selectExpr(
-        *[f"round(coalesce(sum(abs(actual - {_level(known, decay)})), 0), 6)" for decay in _DECAYS]
-    ).first()
-    _, decay = min(zip(errors, _DECAYS, strict=True))
 
-    ahead = series.selectExpr(
-        "active_substance",
-        f"{_level(training_months, decay)} AS forecast",
-        f"posexplode(slice(counts, {training_months + 1}, {horizon})) AS (step, actual)",
-    )
-    month = F.add_months(F.lit(first_month.replace(day=1)), F.col("step") + training_months)
-    return ahead.select("active_substance", month.alias("month"), "actual", "forecast")
+def _extrapolate(totals: np.ndarray, horizon: int) -> list[float]:
+    """The next totals: a straight line, plus part of what those calendar months added before."""
+    months = len(totals)
+    line = np.polyval(np.polyfit(range(months), totals, 1), range(months + horizon))
+    deviations = totals - line[:months]
+    forecast = []
+    for at in range(months, months + horizon):
+        same_month = deviations[at % 12 :: 12]
+        forecast.append(max(0.0, line[at] + same_month.sum() / (len(same_month) + 1)))
+    return forecast
+
+
+def _forecasts(totals: np.ndarray, horizon: int, decay: float) -> str:
+    """SQL for a substance's forecasts from as many months of ``calm`` as there are totals."""
+
+    def array(values) -> str:
+        return f"array({', '.join(f'{value}D' for value in values)})"
+
+    fading = decay ** np.arange(len(totals))[::-1]
+    weights = array(fading / (fading @ totals or 1.0))
+    share = f"aggregate(transform({weights}, (w, at) -> w * calm[at]), 0D, (a, b) -> a + b)"
+    return f"transform({array(_extrapolate(totals, horizon))}, total -> total * {share})"

@@ -1,6 +1,11 @@
-"""Pairs of items that share a group, with the work of a large group spread over many tasks."""
+"""Pairs of items that share a group, with the work of a large group spread over many tasks.
 
-from pyspark.sql import DataFrame, Window
+A group's items are hashed into chunks of about ``chunk_size``, and every two chunks form a tile
+that is shuffled on its own. So no list outgrows a chunk, and no tile yields much more than
+``chunk_size`` squared pairs, however large the group is. An ordinary group is a single tile.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.runtime import dealt_out
@@ -11,54 +16,61 @@ DEFAULT_CHUNK_SIZE = 256
 def pairs_within(
     members: DataFrame, group: list[str], item: str, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """The ``group`` columns with every two of the group's items, once, as ``lesser`` and ``greater``.
+    """The ``group`` columns with every two items of the group, as ``lesser`` and ``greater``.
 
-    ``members`` must hold each item of a group once. A group is hashed into chunks of about
-    ``chunk_size`` items, and every two chunks form a tile that is shuffled on its own. So no list
-    outgrows a chunk, and no tile yields much more than ``chunk_size`` squared pairs, however large
-    the group is. An ordinary group is a single tile and is not copied.
+    ``members`` must hold each item of a group once.
     """
-    tile = [*group, "low_chunk", "high_chunk"]
-    spread = (
-        members.select(*group, F.col(item).alias("item"))
-        .withColumn("size", F.count("*").over(Window.partitionBy(group)))
+    placed = (
+        members.selectExpr(*group, f"{item} AS item", f"count(*) {_over(group)} AS size")
         .where("size > 1")
-        .selectExpr(*group, "item", f"CAST(ceil(size / {chunk_size}) AS int) AS chunks")
-        .selectExpr(
-            *group,
-            "item",
-            "pmod(hash(item), chunks) AS chunk",
-            "explode(sequence(0, chunks - 1)) AS other_chunk",
-        )
-        .selectExpr(
-            *group,
-            "item",
-            "chunk",
-            "least(chunk, other_chunk) AS low_chunk",
-            "greatest(chunk, other_chunk) AS high_chunk",
-        )
-    )
-    tiles = spread.groupBy(tile).agg(
-        F.expr("collect_list(IF(chunk = low_chunk, item, NULL)) AS low_items"),
-        F.expr("collect_list(IF(chunk = high_chunk, item, NULL)) AS high_items"),
+        .selectExpr("*", f"ceil(size / {chunk_size}) AS chunks")
+        .selectExpr("*", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) facing")
+        .selectExpr("*", "least(own, facing) AS tile_row", "greatest(own, facing) AS tile_column")
     )
     return (
-        dealt_out(tiles, *tile)
-        .selectExpr(*tile, "high_items", "explode(low_items) AS one")
-        .selectExpr(*tile, "one", "explode(high_items) AS other")
-        .where("low_chunk < high_chunk OR one < other")
+        _pair_tiles(placed, group, in_row="own = tile_row", in_column="own = tile_column")
+        .where("tile_row < tile_column OR one < other")
         .selectExpr(*group, "least(one, other) AS lesser", "greatest(one, other) AS greater")
     )
 
 
+def pairs_across(
+    left: DataFrame, right: DataFrame, key: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
+    """The inner join of two tables that each hold ``key`` and one item column of a common type.
+
+    A plain join would leave the whole product of a key with many items on both sides to one task.
+    """
+    (left_item,), (right_item,) = left.drop(key).columns, right.drop(key).columns
+    sides = left.selectExpr(key, f"{left_item} AS item", "true AS is_left").unionByName(
+        right.selectExpr(key, f"{right_item} AS item", "false AS is_left")
+    )
+    placed = (
+        sides.selectExpr(
+            "*",
+            f"ceil(count_if(is_left) {_over([key])} / {chunk_size}) AS left_chunks",
+            f"ceil(count_if(NOT is_left) {_over([key])} / {chunk_size}) AS right_chunks",
+        )
+        .where("left_chunks > 0 AND right_chunks > 0")
+        .selectExpr(
+            "*",
+            "pmod(hash(item), IF(is_left, left_chunks, right_chunks)) AS own",
+            "explode(sequence(0, IF(is_left, right_chunks, left_chunks) - 1)) AS facing",
+        )
+        .selectExpr("*", "IF(is_left, own, facing) tile_row", "IF(is_left, facing, own) tile_column")
+    )
+    pairs = _pair_tiles(placed, [key], in_row="is_left", in_column="NOT is_left")
+    return pairs.selectExpr(key, f"one AS {left_item}", f"other AS {right_item}")
+
+
 def pairs_in_list(rows: DataFrame, items: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
     """Like :func:`pairs_within`, for rows that already hold a sorted list of distinct ``items``.
 
-    The tiles are slices of the list. Nothing is aggregated, so this also works on a stream.
+    The chunks are slices of the list. Nothing is aggregated, so this also works on a stream.
     """
     kept = [name for name in rows.columns if name != items]
     tiles = (
-        rows.where(F.size(items) > 1)
+        rows.where(f"size({items}) > 1")
         .selectExpr("*", f"explode(sequence(1, size({items}), {chunk_size})) AS low_start")
         .selectExpr("*", f"explode(sequence(low_start, size({items}), {chunk_size})) AS high_start")
         .selectExpr(
@@ -73,3 +85,21 @@ def pairs_in_list(rows: DataFrame, items: str, chunk_size: int = DEFAULT_CHUNK_S
         .selectExpr(*kept, "lesser", "explode(high_items) AS greater")
         .where("lesser < greater")
     )
+
+
+def _over(group: list[str]) -> str:
+    return f"OVER (PARTITION BY {', '.join(group)})"
+
+
+def _pair_tiles(placed: DataFrame, group: list[str], in_row: str, in_column: str) -> DataFrame:
+    """Every item in a tile's row, as ``one``, with every item in its column, as ``other``."""
+    tile = [*group, "tile_row", "tile_column"]
+    tiles = placed.groupBy(tile).agg(
+        F.expr(f"collect_list(IF({in_row}, item, NULL)) AS row_items"),
+        F.expr(f"collect_list(IF({in_column}, item, NULL)) AS column_items"),
+    )
+    return (
+        dealt_out(tiles, *tile)
+        .selectExpr(*tile, "column_items", "explode(row_items) AS one")
+        .selectExpr(*tile, "one", "explode(column_items) AS other")
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from casemill import schemas
-from casemill.runtime import dealt_out
+from casemill.runtime import shuffle_width
 from casemill.schemas import Staging, Star
 
 TABLE_SCHEMAS = {
@@ -62,4 +62,4 @@ class Dataset:
     def _spread(self, staged: DataFrame) -> DataFrame:
         if len(staged.inputFiles()) > 1:
             return staged
-        return dealt_out(staged, "source_file", "report_pos")
+        return staged.repartition(shuffle_width(self.spark))

@@ -196,17 +196,20 @@ class Change:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store this change's rows of ``table`` and read them back."""
-        first = self._loads.start
+        first, columns = self._loads.start, table.schema.names
+        if not self.batch_key:
+            path = self._warehouse.partition(table, first).uri
+            rows.selectExpr(*columns).write.parquet(path)
+            return self.spark.read.schema(table.schema).parquet(path)
+
         for load_no in self._loads:
             # Even a load without rows gets its partition, as it can still replace earlier rows.
             self._warehouse.partition(table, load_no).create()
-        load_of_row = f"batch_no + {first - 1}" if self.batch_key else first
-        placed = rows.selectExpr(*table.schema.names, f"{load_of_row} AS load_no")
-        placed.write.parquet(self._warehouse.table_folder(table).uri, "append", "load_no")
+        placed = rows.selectExpr(*columns, f"{first} + batch_no - 1 AS load_no")
+        path = self._warehouse.table_folder(table).uri
+        placed.write.mode("append").partitionBy("load_no").parquet(path)
         written = self._warehouse.scan(table, self._loads)
-        return written.selectExpr(
-            *table.schema.names, *[f"load_no + 1 - {first} AS {name}" for name in self.batch_key]
-        )
+        return written.selectExpr(*columns, f"load_no - {first} + 1 AS batch_no")
 
     def commit(self, **progress: str | bool | None) -> None:
         """Publish the next of the loads, together with the given fields of :class:`Progress`."""

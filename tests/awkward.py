@@ -111,7 +111,7 @@ def _extra_rows() -> dict[str, list[dict]]:
         "patient_onset_age": 40.0,
         "patient_onset_age_unit": "year",
     }
-    ages = [float("nan"), float("inf"), -0.0, 0.0, -1.0, 120.0, 120.5]
+    ages = [float("nan"), float("nan"), float("inf"), -0.0, 0.0, -1.0, 120.0, 120.5]
     events = [
         event(1, serious=True, transmission_date=None),
         event(1, transmission_date=date(2027, 1, 1), seriousness_death=True),

@@ -11,7 +11,7 @@ from casemill.operators import graph
 from casemill.operators.itemsets import frequent_sets
 from casemill.operators.merge import upsert
 from casemill.operators.numbering import number_rows
-from casemill.operators.pairs import pairs_in_list, pairs_within
+from casemill.operators.pairs import pairs_across, pairs_in_list, pairs_within
 from casemill.operators.ranking import summarize_days
 from casemill.operators.spelling import one_edit_groups
 from tests.helpers import frame, rows
@@ -49,6 +49,13 @@ def test_pairs_do_not_depend_on_the_chunk_size(spark, chunk_size):
     assert rows(pairs_in_list(lists, "items", chunk_size)) == ALL_PAIRS
 
 
+@pytest.mark.parametrize("chunk_size", [1, 4, 256])
+def test_pairs_across_equal_a_plain_join(spark, chunk_size):
+    left = frame(spark, "no long, a long", [(no, i) for no in GROUPS for i in GROUPS[no]])
+    right = left.selectExpr("7 - no AS no", "a AS b")
+    assert rows(pairs_across(left, right, "no", chunk_size)) == rows(left.join(right, "no"))
+
+
 def test_one_large_group_is_paired_by_many_tasks(spark):
     members = spark.range(1000).selectExpr("1 AS no", "id")
     pairs = pairs_within(members, ["no"], "id", chunk_size=50)
