@@ -19,7 +19,7 @@ from casemill.analytics.relations import (
 )
 from casemill.functions.measures import age_in_years
 from casemill.functions.names import UNKNOWN
-from casemill.operators.graph import connected_components
+from casemill.operators.components import connected_components
 from casemill.runtime import stored, stored_with
 from casemill.schemas import Star
 
@@ -31,9 +31,10 @@ def _clinical_traits(star: Star) -> DataFrame:
     substances = substance_mentions(star, known_only=True).selectExpr(
         "event_id", "'substance' AS kind", "active_substance AS value"
     )
-    return substances.unionByName(
-        reaction_mentions(star).selectExpr("event_id", "'reaction' AS kind", "reaction_name AS value")
+    reactions = reaction_mentions(star).selectExpr(
+        "event_id", "'reaction' AS kind", "reaction_name AS value"
     )
+    return substances.unionByName(reactions)
 
 
 def _hashed(traits: DataFrame) -> DataFrame:

@@ -51,7 +51,9 @@ def report_cases(star: Star) -> DataFrame:
         )
     )
     reactions = (
-        named_reactions(star).groupBy("event_id").agg(_sorted_set("reaction_name").alias("reactions"))
+        named_reactions(star)
+        .groupBy("event_id")
+        .agg(_sorted_set("reaction_name").alias("reactions"))
     )
     lists = ("substances", "suspect_substances", "reactions")
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from casemill.analytics.co_reporting import co_reported_substances
 from casemill.analytics.relations import count_by
 from casemill.operators import graph
+from casemill.operators.components import connected_components
 from casemill.runtime import stored
 from casemill.schemas import Star
 
@@ -17,7 +18,7 @@ def co_report_components(star: Star) -> DataFrame:
     """Each substance's connected group and its number of ``partners``."""
     edges = stored(_edges(star))
     partners = count_by(graph.both_ways(edges), ["node"], "partners")
-    components = graph.connected_components(edges).join(partners, "node")
+    components = connected_components(edges).join(partners, "node")
     return components.withColumnRenamed("node", "active_substance")
 
 

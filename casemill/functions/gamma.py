@@ -14,7 +14,8 @@ def _skipped(term: str, x: str) -> str:
 def log_gamma(x: str) -> str:
     """The logarithm of the gamma function."""
     y = f"({x} + {_SHIFT})"
-    series = f"({y} - 0.5D) * ln({y}) - {y} + ln(2 * pi()) / 2 + pow({y}, -1) / 12 - pow({y}, -3) / 360"
+    stirling = f"({y} - 0.5D) * ln({y}) - {y} + ln(2 * pi()) / 2"
+    series = f"{stirling} + pow({y}, -1) / 12 - pow({y}, -3) / 360"
     return f"({series} - ({_skipped('ln({})', x)}))"
 
 

@@ -12,7 +12,8 @@ _WITH_MARK = "-- with:"
 
 def cross_check_sql(folder: Path = _SQL_FOLDER) -> dict[str, str]:
     """The self-contained statement of every ``.sql`` file in the folder, by job name."""
-    return {path.stem: with_shared(path.read_text("utf-8")) for path in sorted(folder.glob("*.sql"))}
+    paths = sorted(folder.glob("*.sql"))
+    return {path.stem: with_shared(path.read_text("utf-8")) for path in paths}
 
 
 def with_shared(query: str) -> str:

@@ -1,4 +1,5 @@
 -- with: raw_drugs
+-- The patterns and replacements that normalize a product name, in the order they apply.
 SELECT
     medicinalproduct,
     trim(medicinalproduct, ' ').lower()

@@ -1,4 +1,5 @@
 -- with: raw_reactions
+-- The patterns and replacements that normalize a reaction name, in the order they apply.
 SELECT
     reactionmeddrapt,
     trim(reactionmeddrapt, ' ').lower()

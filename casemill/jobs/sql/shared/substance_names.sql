@@ -1,4 +1,5 @@
 -- with: raw_drugs
+-- The patterns and replacements that normalize a substance name, in the order they apply.
 SELECT
     activesubstancename,
     trim(activesubstancename, ' ').lower()

@@ -56,7 +56,9 @@ def stream_co_reported_substances(spark: SparkSession, data_dir: str) -> DataFra
     return RunningCounts(pairs, ["drug_a", "drug_b"], work.folder).catch_up()
 
 
-def stream_landing_monitor(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+def stream_landing_monitor(
+    spark: SparkSession, data_dir: str, late_after_days: int = 7
+) -> DataFrame:
     """Watch files land: stray, malformed and late ones, and reports per day of arrival."""
     work = Workspace(spark, data_dir)
     activity = counts.landing_activity(replay(work.data.table("bronze_files")), late_after_days)

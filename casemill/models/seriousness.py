@@ -66,9 +66,9 @@ def score_reports(star: Star, train_before: date) -> DataFrame:
     )
     examples = hashing.transform(traits).withColumn("label", F.col("serious").cast("double"))
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / seen["reports"], standardization=False, maxIter=100, tol=1e-4
+        regParam=_PRIOR_PRECISION / seen["reports"], standardization=False, maxIter=30
     )
-    # A freshly fitted model holds on to its session and cannot always be sent to tasks; a saved one can.
+    # A freshly fitted model holds on to its session, which cannot always be sent to tasks.
     model_path = scratch_path(traits.sparkSession, "model")
     regression.fit(examples.where(is_training)).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(examples.where(~is_training))

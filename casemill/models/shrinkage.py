@@ -6,6 +6,7 @@ of all pairings come from a mixture of two gamma distributions that is fitted to
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -57,39 +58,47 @@ def fit_prior(pairings: DataFrame) -> Prior:
     however large the data is, and only those are used for the search.
     """
     grid = [F.floor(F.log(name) * _BINS_PER_E_FOLD) for name in ("reports", "expected")]
-    cells = pairings.groupBy(grid).agg(F.avg("reports"), F.avg("expected"), F.count("*"))
-    counts, expected, sizes = np.array(sorted(cell[2:] for cell in cells.collect())).reshape(-1, 3).T
+    histogram = pairings.groupBy(grid).agg(F.avg("reports"), F.avg("expected"), F.count("*"))
+    cells = sorted(cell[len(grid) :] for cell in histogram.collect())
+    counts, expected, sizes = np.array(cells).reshape(-1, 3).T
     if sizes.sum() < _MIN_PAIRINGS_TO_FIT:
         return STARTING_PRIOR
     distinct_counts, count_index = np.unique(counts, return_inverse=True)
 
-    def log_likelihood(point: np.ndarray) -> float:
-        # Pairings without a report are not listed, so each count is taken as given that it is not 0.
+    def mean_log_likelihood(point: np.ndarray) -> float:
+        # Pairings without a report are not listed, so every count is conditioned on not being 0.
         log_densities, listed = [], 0.0
         for weight, shape, rate in _prior_at(point):
-            rising = np.array([math.lgamma(shape + n) for n in distinct_counts]) - math.lgamma(shape)
+            rising = [math.lgamma(shape + count) - math.lgamma(shape) for count in distinct_counts]
             log_zero = -shape * np.log1p(expected / rate)
-            log_count = rising[count_index] - counts * np.log1p(rate / expected)
+            log_count = np.take(rising, count_index) - counts * np.log1p(rate / expected)
             log_densities.append(math.log(weight) + log_zero + log_count)
             listed -= weight * np.expm1(log_zero)
-        return float(sizes @ (np.logaddexp(*log_densities) - np.log(listed)))
+        return np.average(np.logaddexp(*log_densities) - np.log(listed), weights=sizes)
 
-    first, second = STARTING_PRIOR
-    point = np.log([first.weight / second.weight, *first[1:], *second[1:]])
-    best, stride = log_likelihood(point), 1.0
-    axes = np.vstack([np.eye(5), [[0, 1, 1, 0, 0], [0, 0, 0, 1, 1]]])
+    one, two = STARTING_PRIOR
+    start = np.log([one.weight / two.weight, one.shape, one.rate, two.shape, two.rate])
+    return _prior_at(_climb(mean_log_likelihood, start))
+
+
+def _climb(objective: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
+    """A local maximum by pattern search, halving the stride when no move helps any more."""
+    # Each parameter alone, and each part's shape and rate together, which keeps its mean.
+    directions = np.vstack([np.eye(5), [[0, 1, 1, 0, 0], [0, 0, 0, 1, 1]]])
+    best, stride = objective(point), 1.0
     while stride > 1e-3:
         before = best
-        for move in stride * np.vstack([axes, -axes]):
+        for move in stride * np.vstack([directions, -directions]):
             trial = np.clip(point + move, -_LOG_PARAMETER_LIMIT, _LOG_PARAMETER_LIMIT)
-            if (fit := log_likelihood(trial)) > best:
-                point, best = trial, fit
-        if best - before < 1e-7 * sizes.sum():
+            if (value := objective(trial)) > best:
+                point, best = trial, value
+        if best - before < 1e-7:
             stride /= 2
-    return _prior_at(point)
+    return point
 
 
 def _prior_at(point: np.ndarray) -> Prior:
+    """The prior for the logarithms of the first part's odds and of both shapes and rates."""
     odds, *parts = np.exp(point).tolist()
     return Gamma(odds / (1 + odds), *parts[:2]), Gamma(1 / (1 + odds), *parts[2:])
 
@@ -104,7 +113,8 @@ def score_pairings(pairings: DataFrame, prior: Prior) -> DataFrame:
 
     def posterior(part: Gamma) -> Column:
         shape, log_rate = f"(reports + {part.shape}D)", f"ln(expected + {part.rate}D)"
-        constant = math.log(part.weight) + part.shape * math.log(part.rate) - math.lgamma(part.shape)
+        normalizer = part.shape * math.log(part.rate) - math.lgamma(part.shape)
+        constant = math.log(part.weight) + normalizer
         return F.expr(
             f"struct({log_gamma(shape)} - {shape} * {log_rate} + {constant}D AS evidence,"
             f" {digamma(shape)} - {log_rate} AS mean, {trigamma(shape)} AS variance)"

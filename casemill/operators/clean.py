@@ -1,7 +1,7 @@
 """Cleaning of staged rows: typing, decoding, name normalization and removal of repeated entries.
 
-Both deduplication keys include the report id, so a batch can be cleaned on its own. To clean several
-batches side by side, name the columns that tell them apart in ``per``.
+Both deduplication keys include the report id, so a batch can be cleaned on its own. To clean
+several batches side by side, name the columns that tell them apart in ``per``.
 """
 
 from collections.abc import Sequence

@@ -12,14 +12,15 @@ from casemill.schemas import DRUG_FACTS, DRUG_NAMES
 def new_ingredients(drugs: DataFrame, dimension: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Dimension rows for the name pairs of cleaned ``drugs`` that the dimension lacks.
 
-    They are numbered in name order after the greatest id in use. If the columns ``per`` tell batches
-    apart, a pair goes to its first batch and gets the id that loading them one by one would give.
+    They are numbered in name order after the greatest id in use. If the columns ``per`` tell
+    batches apart, a pair goes to its first batch and gets the id it would get batch by batch.
     """
-    first_batch = F.min(F.struct(*per) if per else F.lit(0)).alias("first")
-    pairs = drugs.groupBy(DRUG_NAMES).agg(first_batch)
-    unseen = pairs.select(*[f"first.{name}" for name in per], *DRUG_NAMES).join(
-        dimension, DRUG_NAMES, "left_anti"
-    )
+    if per:
+        first_seen = drugs.groupBy(DRUG_NAMES).agg(F.min(F.struct(*per)).alias("first"))
+        pairs = first_seen.select(*DRUG_NAMES, "first.*")
+    else:
+        pairs = drugs.select(DRUG_NAMES).distinct()
+    unseen = pairs.join(dimension, DRUG_NAMES, "left_anti")
     numbered = number_rows(unseen, [*per, *DRUG_NAMES], "place", start=1)
     last_id = dimension.selectExpr("coalesce(max(id), 0)").scalar()
     return numbered.select((last_id + F.col("place")).alias("id"), *DRUG_NAMES, *per)

@@ -30,5 +30,7 @@ def flatten_reactions(reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 def flatten(reports: DataFrame, keep: Sequence[str] = ()) -> Staging:
     """All three staging tables, as separate branches so that drugs never multiply reactions."""
     return Staging(
-        flatten_reports(reports, keep), flatten_drugs(reports, keep), flatten_reactions(reports, keep)
+        flatten_reports(reports, keep),
+        flatten_drugs(reports, keep),
+        flatten_reactions(reports, keep),
     )

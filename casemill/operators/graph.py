@@ -1,10 +1,11 @@
-"""Algorithms on undirected graphs, given as edges ``src``, ``dst`` and, if needed, ``weight``.
+"""Centrality and communities in an undirected graph of edges ``src``, ``dst`` and ``weight``.
 
 Each is a loop of joins and aggregations. The state of every step is a scratch table, so plans stay
 short and a lost executor costs at most one step. Only a few totals per step leave the executors.
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,41 +24,6 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", *others)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node``, ``component`` (its least node) and ``component_size`` of all nodes with an edge.
-
-    Every step merges each node into the neighbour with the least hash, hashed anew each time. That
-    removes a constant share of the nodes whatever the shape of the graph, so even a long chain takes
-    few steps (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    merges = []
-    edges, seen = stored_with(edges.select("src", "dst").where("src <> dst"), edges=F.count("*"))
-    while seen["edges"]:
-        salt = len(merges)
-        nearest = f"min(struct(xxhash64({salt}, neighbour) AS draw, neighbour AS name))"
-        own = f"struct(xxhash64({salt}, node) AS draw, node AS name)"
-        leaders = both_ways(edges).groupBy("node").agg(F.expr(f"{nearest} AS nearest"))
-        merges.append(stored(leaders.selectExpr("node", f"least(nearest, {own}).name AS leader")))
-        contracted = (
-            edges.join(merges[-1].toDF("src", "one"), "src")
-            .join(merges[-1].toDF("dst", "other"), "dst")
-            .where("one <> other")
-            .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
-            .distinct()
-        )
-        edges, seen = stored_with(contracted, edges=F.count("*"))
-
-    roots = edges.selectExpr("src AS node", "dst AS root")
-    for leaders in reversed(merges):
-        onward = leaders.join(roots.toDF("leader", "root"), "leader", "left")
-        roots = onward.selectExpr("node", "coalesce(root, leader) AS root")
-    roots = stored(roots)
-    components = roots.groupBy("root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return roots.join(components, "root").drop("root")
-
-
 def _weighted_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     """The nodes with their ``strength``, the arcs with that of their ``node``, and graph totals.
 
@@ -80,8 +46,8 @@ def page_rank(
 ) -> DataFrame:
     """``node``, ``strength`` and weighted PageRank ``score``, each within a relative ``tolerance``.
 
-    The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration applies (Golub
-    and Varga, 1961) and needs about a quarter of the steps of plain power iteration.
+    The walk on an undirected graph has real eigenvalues, so the iteration can be given momentum
+    (Golub and Varga, 1961). It then needs about a third of the steps of plain power iteration.
     """
     nodes, arcs, totals = _weighted_arcs(edges)
     if not totals["nodes"]:
@@ -90,30 +56,27 @@ def page_rank(
     first_guess = f"{jump}D + {damping}D * strength / {totals['strength']}"
     state = nodes.selectExpr("node", f"{first_guess} AS score", f"{first_guess} AS previous")
 
-    boost = 1.0
-    for step in range(1, max_steps + 1):
-        state = _rank_step(arcs, state, jump, damping, boost)
-        boost = 1 / (1 - damping**2 * (0.5 if step == 1 else boost / 4))
-        if step % _RANK_STEPS_PER_CHECK == 0:
-            state, seen = stored_with(state, floor=F.expr("min(previous / strength)"))
-            # If no residual exceeds this share of jump + (1 - damping) * floor * strength, then no
-            # score is off by more than twice that share. One more plain step keeps the bound.
-            allowance = f"{jump}D + {(1 - damping) * max(seen['floor'], 0.0)}D * strength"
-            share = state.selectExpr(f"max(abs(walked - previous) / ({allowance}))").first()[0]
-            if 2 * share <= tolerance * (1 - tolerance):
-                return state.selectExpr("node", "strength", "walked AS score")
+    for _ in range(0, max_steps, _RANK_STEPS_PER_CHECK):
+        for _ in range(_RANK_STEPS_PER_CHECK):
+            state = _rank_step(arcs, state, jump, damping)
+        state, seen = stored_with(state, floor=F.expr("min(previous / strength)"))
+        # If no residual exceeds some share of this allowance, then no score is off by more than
+        # twice that share. One more plain step, which is what ``walked`` holds, keeps the bound.
+        allowance = f"{jump}D + {(1 - damping) * max(seen['floor'], 0.0)}D * strength"
+        share = state.selectExpr(f"max(abs(walked - previous) / ({allowance}))").first()[0]
+        if 2 * share <= tolerance * (1 - tolerance):
+            return state.selectExpr("node", "strength", "walked AS score")
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps.")
 
 
-def _rank_step(
-    arcs: DataFrame, state: DataFrame, jump: float, damping: float, boost: float
-) -> DataFrame:
+def _rank_step(arcs: DataFrame, state: DataFrame, jump: float, damping: float) -> DataFrame:
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
     return (
         arcs.join(state.selectExpr("node", "score", "previous"), "node")
         .groupBy("neighbour")
         .agg(
             F.expr(f"{jump}D + {damping}D * sum(score * weight / strength) AS walked"),
-            F.expr("max(IF(node = neighbour, strength, NULL)) AS strength"),
+            F.expr("sum(weight) AS strength"),
             F.expr("max(IF(node = neighbour, score, NULL)) AS last"),
             F.expr("max(IF(node = neighbour, previous, NULL)) AS before_last"),
         )
@@ -121,7 +84,7 @@ def _rank_step(
             "neighbour AS node",
             "strength",
             "walked",
-            f"before_last + {boost}D * (walked - before_last) AS score",
+            f"before_last + {momentum}D * (walked - before_last) AS score",
             "last AS previous",
         )
     )
@@ -130,10 +93,10 @@ def _rank_step(
 def communities(edges: DataFrame, min_gain: float = 0.005, max_sweeps: int = 30) -> DataFrame:
     """``node``, ``community`` (its least node) and ``community_size``, grouped for high modularity.
 
-    This is the local-moving phase of the Louvain method (Blondel et al., 2008), run for all nodes at
-    once. Some nodes, picked by hash, rest in each sweep, so that neighbours stop swapping places.
-    It ends when all possible moves together promise less than ``min_gain`` of modularity. Nodes
-    only follow edges, so no community spans two components, and the result is deterministic.
+    This is the local-moving phase of the Louvain method (Blondel et al., 2008), run for all nodes
+    at once. Some nodes, picked by hash, rest in each sweep, so that neighbours stop swapping
+    places. It ends when all possible moves together promise less than ``min_gain`` of modularity.
+    Nodes only follow edges, so no community spans two components. The result is deterministic.
     """
     nodes, arcs, totals = _weighted_arcs(edges)
     best = state = nodes.withColumn("label", F.col("node"))
@@ -168,7 +131,7 @@ def _move_nodes(arcs: DataFrame, state: DataFrame, total: int, sweep: int) -> Da
         .join(volumes, "label")
         .withColumn("fit", F.expr(f"(ties - strength / {total} * ({others})) / {total}"))
     )
-    rests = f"pmod(xxhash64({sweep}, node), {_RESTING_ONE_IN}) = 0"
+    rests = f"pmod(xxhash64('sweep {sweep}', node), {_RESTING_ONE_IN}) = 0"
     return (
         options.groupBy("node", "strength")
         .agg(

@@ -24,7 +24,8 @@ def pairs_within(
         members.selectExpr(*group, f"{item} AS item", f"count(*) {_over(group)} AS size")
         .where("size > 1")
         .selectExpr("*", f"ceil(size / {chunk_size}) AS chunks")
-        .selectExpr("*", "pmod(hash(item), chunks) AS own", "explode(sequence(0, chunks - 1)) facing")
+        .selectExpr("*", "pmod(hash(item), chunks) AS own")
+        .selectExpr("*", "explode(sequence(0, chunks - 1)) AS facing")
         .selectExpr("*", "least(own, facing) AS tile_row", "greatest(own, facing) AS tile_column")
     )
     return (
@@ -57,7 +58,9 @@ def pairs_across(
             "pmod(hash(item), IF(is_left, left_chunks, right_chunks)) AS own",
             "explode(sequence(0, IF(is_left, right_chunks, left_chunks) - 1)) AS facing",
         )
-        .selectExpr("*", "IF(is_left, own, facing) tile_row", "IF(is_left, facing, own) tile_column")
+        .selectExpr(
+            "*", "IF(is_left, own, facing) AS tile_row", "IF(is_left, facing, own) AS tile_column"
+        )
     )
     pairs = _pair_tiles(placed, [key], in_row="is_left", in_column="NOT is_left")
     return pairs.selectExpr(key, f"one AS {left_item}", f"other AS {right_item}")

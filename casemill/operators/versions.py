@@ -64,9 +64,15 @@ def entries_of(entries: DataFrame, versions: DataFrame) -> DataFrame:
     return entries.join(versions.selectExpr(*VERSION_KEY), VERSION_KEY, "left_semi")
 
 
-def newer_than(versions: DataFrame, published: DataFrame) -> DataFrame:
-    """The versions that come after the published one of their report in file order, if any."""
-    rivals = published.join(versions.select("id"), "id", "left_semi").select(
+def newer_versions(reports: DataFrame, published: DataFrame) -> DataFrame:
+    """The current versions of staged reports, except where a published one is no earlier.
+
+    Only a version from the batch's first day or later can outrank one of its own. That filter
+    reaches the Parquet scan, so files that arrive on time skip nearly all of the history.
+    """
+    versions = current_versions(reports)
+    first_day = reports.selectExpr("left(min(source_file), 10)").scalar()
+    rivals = published.where(F.col("source_file") >= first_day).select(
         F.col("id").alias("published_id"), version_order().alias("published_version")
     )
     outdated = F.expr("id = published_id") & (version_order() <= F.col("published_version"))

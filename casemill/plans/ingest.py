@@ -72,7 +72,7 @@ def ingest(
     first_day: date = DEFAULT_FIRST_DAY,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """Land the feed's reports through ``last_day`` and return the ``file_name`` of each page written.
+    """Land the feed through ``last_day`` and return the ``file_name`` of each page written.
 
     A first run starts at ``first_day``. A later one starts at the saved page, even in the middle of
     a day, and leaves earlier pages untouched. The saved page is written again, because it may have

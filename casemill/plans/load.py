@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from casemill.operators.flatten import flatten
 from casemill.operators.manifest import unseen_files
 from casemill.operators.validate import InvalidReportsError, require_valid
-from casemill.operators.versions import current_versions, newer_than
+from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans.publish import publish
 from casemill.runtime import checkpointed, run_together
 from casemill.schemas import Staging
@@ -29,7 +29,7 @@ def adopt(
 ) -> None:
     """Start an empty warehouse from tables built elsewhere, copied as they are, defects included.
 
-    Adopted staging rows count as unpublished, so the next load merges them into the star schema.
+    Adopted staging rows count as unpublished, and :func:`load_unseen` will publish them.
     """
     if not warehouse.progress().is_empty:
         raise ValueError(f"The warehouse at {warehouse.folder.uri} is not empty.")
@@ -66,7 +66,7 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) ->
     change = warehouse.begin(replacing=(tables.REJECTED_REPORTS,) if pending else ())
     staged = with_pending(_stage(change, arrived))
     published = change.standing(tables.REPORT_VERSIONS)
-    publish(change, staged, newer_than(current_versions(staged.reports), published))
+    publish(change, staged, newer_versions(staged.reports, published))
     change.commit(staging_pending=False)
 
 
@@ -88,7 +88,7 @@ def load_next_batches(
     ``pages`` carry a ``batch_no`` from 1, and ``cursors`` names the last file of each batch. The
     batches are computed in the same Spark jobs, but each becomes a load of its own and is published
     with its own cursor. Every table, dimension ids included, is as if they had run one by one. In
-    ``strict`` mode the batches before the first invalid one are published, and then that one raises.
+    ``strict`` mode the first invalid batch raises, after those before it have been published.
     """
     arrived = _parse(pages, keep=["batch_no"])
     if strict:
@@ -104,7 +104,8 @@ def _publish_batches(warehouse: Warehouse, arrived: Staging, cursors: Sequence[s
     if not cursors:
         return
     change = warehouse.begin(batches=len(cursors))
-    staged = _stage(change, Staging(*[rows.where(f"batch_no <= {len(cursors)}") for rows in arrived]))
+    accepted = Staging(*[rows.where(f"batch_no <= {len(cursors)}") for rows in arrived])
+    staged = _stage(change, accepted)
     publish(change, staged, current_versions(staged.reports, change.batch_key))
     for cursor in cursors:
         change.commit(cursor=cursor)

@@ -73,13 +73,13 @@ def refresh_cleaned_events(warehouse: Warehouse, reports: DataFrame, strict: boo
 
 
 def refresh_cleaned_drugs(warehouse: Warehouse, drugs: DataFrame) -> None:
-    """Replace the cleaned drugs with those of all versions, setting rows without an id aside."""
+    """Replace the cleaned drugs with those of all versions; rows without an id go aside."""
     cleaned, rejected = clean.clean_drugs(drugs), validate.rejected_entries(drugs)
     _replace_tables(warehouse, {tables.CLEANED_DRUGS: cleaned, tables.REJECTED_DRUGS: rejected})
 
 
 def refresh_cleaned_reactions(warehouse: Warehouse, reactions: DataFrame) -> None:
-    """Replace the cleaned reactions with those of all versions, setting rows without an id aside."""
+    """Replace the cleaned reactions with those of all versions; rows without an id go aside."""
     cleaned, rejected = clean.clean_reactions(reactions), validate.rejected_entries(reactions)
     _replace_tables(
         warehouse, {tables.CLEANED_REACTIONS: cleaned, tables.REJECTED_REACTIONS: rejected}
@@ -145,5 +145,6 @@ def merge_reaction_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the reaction rows of every staged report with those of its current version."""
     change = warehouse.begin()
     versions = replace_reports(change, current_versions(staged.reports))
-    change.write(tables.REACTION_FACT, clean.clean_reactions(entries_of(staged.reactions, versions)))
+    cleaned = clean.clean_reactions(entries_of(staged.reactions, versions))
+    change.write(tables.REACTION_FACT, cleaned)
     change.commit()

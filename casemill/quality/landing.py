@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.file_names import file_date, page_number
-from casemill.runtime import shuffle_width, stored
+from casemill.runtime import dealt_out, stored
 from casemill.sources.folder import Folder
 from casemill.sources.pages import MALFORMED, OK, page_reports, parse_pages, read_pages
 
@@ -76,18 +76,20 @@ def page_gaps(landing: Folder) -> DataFrame:
         .agg(F.bool_or(F.col("status") != MALFORMED).alias("readable"))
     )
     # A day's page numbers are spelled out in spans, so that a huge one is spread over tasks.
-    span_end = f"least(span_start + {_PAGES_PER_SPAN - 1}, last_page)"
-    expected = (
+    spans = (
         present.groupBy("file_date")
         .agg(F.max("page").cast("bigint").alias("last_page"))
         .selectExpr("*", f"explode(sequence(0L, last_page, {_PAGES_PER_SPAN}L)) AS span_start")
-        .repartition(shuffle_width(landing.spark), "file_date", "span_start")
-        .selectExpr("file_date", f"explode(CAST(sequence(span_start, {span_end}) AS array<int>)) page")
+        .selectExpr("*", f"least(span_start + {_PAGES_PER_SPAN - 1}, last_page) AS span_end")
     )
+    expected = dealt_out(spans, "file_date", "span_start").selectExpr(
+        "file_date", "explode(sequence(int(span_start), int(span_end))) AS page"
+    )
+    reason = F.when(F.isnull("readable"), "missing").otherwise(MALFORMED)
     return (
         expected.join(present, ["file_date", "page"], "left")
         .where("readable IS NOT TRUE")
-        .selectExpr("file_date", "page", f"IF(readable IS NULL, 'missing', '{MALFORMED}') AS reason")
+        .select("file_date", "page", reason.alias("reason"))
     )
 
 
@@ -127,12 +129,14 @@ def _field_counts(pages: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            columns = {name: [] for name in schema.names}
             for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
                 page = json.loads(body.as_py().decode(errors="replace"), parse_int=str)
                 usage = Counter(path for report in page["results"] for path in filled_paths(report))
-                rows += [{"file_name": name, "field_path": p, "reports": n} for p, n in usage.items()]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+                columns["file_name"] += [name] * len(usage)
+                columns["field_path"] += usage.keys()
+                columns["reports"] += usage.values()
+            yield pa.record_batch(columns, schema=schema)
 
     encoded = pages.selectExpr("file_name", "CAST(body AS binary) AS body")
     return encoded.mapInArrow(count, "file_name string, field_path string, reports bigint")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casemill.functions import codes, names
 from casemill.functions.parsing import parse_number, parse_partial_date
 from casemill.operators.clean import DRUG_DETAILS, DRUG_KEY, drug_name_counts, typed_drugs
-from casemill.operators.graph import connected_components
+from casemill.operators.components import connected_components
 from casemill.operators.spelling import one_edit_groups
 from casemill.quality.checks import union_all
 from casemill.runtime import stored
@@ -137,9 +137,9 @@ def product_variant_clusters(drugs: DataFrame) -> DataFrame:
     members = nodes.join(connected_components(links), "node", "left").withColumn(
         "cluster", F.coalesce("component", "node")
     )
+    commonest = F.expr("min_by(medicinal_product, struct(-entries, medicinal_product))")
     clusters = members.groupBy("cluster").agg(
-        F.expr("min_by(medicinal_product, struct(-entries, medicinal_product)) AS canonical_product"),
-        F.count("*").alias("cluster_size"),
+        commonest.alias("canonical_product"), F.count("*").alias("cluster_size")
     )
     return members.join(clusters, "cluster").select(
         "active_substance", "medicinal_product", "entries", "canonical_product", "cluster_size"

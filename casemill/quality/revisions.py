@@ -89,7 +89,7 @@ def stale_children(staging: Staging) -> DataFrame:
 
 
 def load_reconciliation(staging: Staging) -> DataFrame:
-    """Per source file, its report rows as repeated, invalid, superseded or current, and its entries.
+    """Per file, its report rows as repeated, invalid, superseded or current, and its entries.
 
     ``orphan_rows`` are drug and reaction rows at a place of the file that has no report row.
     """

@@ -44,8 +44,8 @@ class Dataset:
     def staging(self, spread: bool = False) -> Staging:
         """The staged rows that are not published yet.
 
-        Ask to ``spread`` them ahead of costly per-row work such as cleaning. A table that comes as a
-        single file is then dealt out over all cores; any other is left as it is.
+        Ask to ``spread`` them ahead of costly per-row work such as cleaning. A table that comes as
+        a single file is then dealt out over all cores; any other is left as it is.
         """
         parts = [self.table(f"staged_{part}") for part in Staging._fields]
         return Staging(*(map(self._spread, parts) if spread else parts))

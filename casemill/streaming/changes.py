@@ -33,7 +33,7 @@ def signed_changes(versions: DataFrame) -> DataFrame:
 
 
 def _thin_out(versions: DataFrame) -> DataFrame:
-    """Keep each id's greatest version per Arrow batch, so that a hot id shrinks before the shuffle."""
+    """Keep each id's greatest version per Arrow batch, to shrink a hot id before the shuffle."""
 
     def newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +50,9 @@ def _track(versions: DataFrame) -> DataFrame:
     def rank(version: str) -> list:
         return json.loads(version, object_pairs_hook=lambda fields: [value for _, value in fields])
 
-    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def update(
+        _block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         ids, *details = state.get if state.exists else ([], [], [])
         before = dict(zip(ids, zip(*details, strict=True), strict=True))
         held = dict(before)

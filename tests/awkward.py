@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from casemill.schemas import VERSION_KEY
 from casemill.sources.dataset import TABLE_SCHEMAS
 from tests.helpers import event, page, report
 
@@ -22,7 +23,8 @@ NUMBERS = [
 ]
 NAMES = [
     *["and", "AND", "éand b", "a_and_b", "A, B, and C", "A / B", "x\x0b5", "Zol XR\n", "é1 2é"],
-    *["-Zol-", "Zol\xa0ER", "Zol 5 MG ER", "123", "???", " ", "", "unknown", "𝒳ol", "￯ol", None],
+    *["-Zol-", "Zol\xa0ER", "Zol 5 MG ER", "123", "???", " ", "", "unknown", None],
+    *["𝒳ol", "\uffefol"],
     *["Zolvex", "Zolvax", "Zolvx", "Zlovex", "Zolvaxx", "q" * 3000, "q" * 1500 + "r" + "q" * 1499],
 ]
 CODES = ["1", "2", "3", "5", "01", " 05 ", "10", "0", "003", "801", "1 ", "+1", "x", "", None]
@@ -36,7 +38,7 @@ def _files() -> dict[str, str]:
         "2026-07-01_2.json": page(report("042", [("Early", "earline")], [("Itch", "5")])),
         "2026-07-01_002.json": page(report(42), report(43, [(None, None)], [(None,), ("7",)])),
         "2026-07-01_11.json": page(report(43, receivedate="20230229"), None, {}),
-        "2026-07-01_12.json": '{"results": [{"safetyreportid": 44, "serious": 1, "extra": [[true]]}]}',
+        "2026-07-01_12.json": page({"safetyreportid": 44, "serious": 1, "extra": [[True]]}),
         "2026-02-30_0.json": whole,
         "0000-01-01_0.json": whole,
         "2026-07-02_0.json": whole + " trailing",
@@ -62,7 +64,8 @@ def _files() -> dict[str, str]:
 
 def _extra_rows() -> dict[str, list[dict]]:
     def place(no: int) -> dict:
-        return {"source_file": f"2026-03-0{1 + no % 2}_{1000 + no % 3 * 4500}.json", "report_pos": no}
+        day, page_no = 1 + no % 2, 1000 + no % 3 * 4500
+        return {"source_file": f"2026-03-0{day}_{page_no}.json", "report_pos": no}
 
     def varied(field: str, values: list) -> list[dict]:
         return [{field: value} for value in values]
@@ -74,10 +77,8 @@ def _extra_rows() -> dict[str, list[dict]]:
         *varied("serious", CODES),
         {"safetyreportid": "x", "receivedate": "x", "patientonsetage": "x"},
     ]
-    staged = [{"safetyreportid": str(no % 30), **place(no), **odd} for no, odd in enumerate(oddities)]
-    owners = [
-        {name: row[name] for name in ("safetyreportid", "source_file", "report_pos")} for row in staged
-    ]
+    staged = [{"safetyreportid": str(no % 30)} | place(no) | odd for no, odd in enumerate(oddities)]
+    owners = [{name: row[name] for name in VERSION_KEY} for row in staged]
     owners.append({"safetyreportid": "5", **place(999)})
     entries = list(zip(owners * 4, cycle(NAMES), cycle(DATES), cycle(NUMBERS), cycle(CODES)))
     drugs = [
@@ -131,14 +132,15 @@ def _extra_rows() -> dict[str, list[dict]]:
     outcomes = [
         {"event_id": row["id"], "reaction_name": name, "reaction_outcome": outcome}
         for row in [*events, {"id": 999}]
-        for name, outcome in (("itch", "fatal"), ("itch", "Fatal"), ("", "fatal"), (None, "unknown"))
+        for name, outcome in (("itch", "fatal"), ("itch", "Fatal"), ("", "fatal"), (None, "fatal"))
     ]
-    names = {-3: "𝒳amide", -2: "￯amide", -1: "𝒳amide"}
+    names = {-3: "𝒳amide", -2: "\uffefamide", -1: "𝒳amide"}
     landed_at = datetime(2026, 7, 9, 23, 59, tzinfo=UTC)
     return {
         "feed_reports": feed,
         "bronze_files": [
-            {"file_name": name, "landed_at": landed_at, "body": body} for name, body in _files().items()
+            {"file_name": name, "landed_at": landed_at, "body": body}
+            for name, body in _files().items()
         ],
         "staged_reports": staged + staged[:20],
         "staged_drugs": drugs,

@@ -12,7 +12,8 @@ from tests.awkward import write_awkward_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tests run thousands of tiny queries, on which the optimizing compiler only wastes time.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_compiler)
     session = build_session(
         {
             "spark.master": "local[*]",

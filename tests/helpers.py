@@ -39,7 +39,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def report(report_id, drugs=(), reactions=(), **fields) -> dict:
-    """A nested report. Drugs are (product, substance, role, start, dose), reactions (term, outcome)."""
+    """A nested report, from (product, substance, role, start, dose) and (term, outcome)."""
     entries = [dict(zip(_DRUG_ARGUMENTS, drug)) for drug in drugs]
     for entry in entries:
         entry["activesubstance"] = {"activesubstancename": entry.get("activesubstance")}
@@ -69,11 +69,12 @@ def star_of(spark, cases: list[tuple[dict, list[str], list[str]]]) -> Star:
     ids = {name: no for no, name in enumerate(sorted({s for _, names, _ in cases for s in names}))}
     drugs = [(row["id"], ids[name], "suspect") for row, names, _ in cases for name in names]
     reactions = [(row["id"], term, "unknown") for row, _, terms in cases for term in terms]
+    products = [(no, f"{name} brand", name) for name, no in ids.items()]
     return Star(
         frame(spark, schemas.EVENTS, [row for row, _, _ in cases]),
         frame(spark, schemas.DRUG_FACTS, drugs),
         frame(spark, schemas.REACTIONS, reactions),
-        frame(spark, schemas.INGREDIENTS, [(no, f"{name} brand", name) for name, no in ids.items()]),
+        frame(spark, schemas.INGREDIENTS, products),
     )
 
 

@@ -45,12 +45,13 @@ def test_an_export_replaces_the_earlier_one(spark, data_root, tmp_path):
     small, larger = str(data_root / "sf0.001"), str(data_root / "sf0.01")
     analyses.report_case_export(spark, larger, str(tmp_path))
     exported = analyses.report_case_export(spark, small, str(tmp_path))
-    assert [(exported.count(),)] == duck_rows(small, "SELECT count(DISTINCT id) FROM history_events")
+    [(reports,)] = duck_rows(small, "SELECT count(DISTINCT id) FROM history_events")
+    assert exported.count() == reports
 
 
 def test_near_duplicates_may_differ_in_one_trait_and_by_a_week(spark):
     def case(no, day, substances, reactions, age=40.0, unit="year"):
-        patient = {"patient_sex": "female", "patient_onset_age": age, "patient_onset_age_unit": unit}
+        patient = dict(patient_sex="female", patient_onset_age=age, patient_onset_age_unit=unit)
         return event(no, receive_date=JANUARY + timedelta(day), **patient), substances, reactions
 
     chance = random.Random(5)

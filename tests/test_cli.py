@@ -11,7 +11,8 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, landing_dir, capsys
     drugs = [("Zol", "Zolamide"), ("Kor", "Korvane")]
     feed = [report(1, drugs, [("Itch",)], transmissiondate="20240105", serious="1", feed_seq=1)]
     frame(spark, schemas.FEED, feed).write.parquet(str(tmp_path / "feed"))
-    warehouse, landing = ["--warehouse", str(tmp_path / "warehouse")], ["--landing", str(landing_dir)]
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    landing = ["--landing", str(landing_dir)]
 
     assert main(["run", "--feed", str(tmp_path / "feed"), *landing, *warehouse]) == 0
     assert main(["check", *warehouse]) == 0

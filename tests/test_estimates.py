@@ -8,8 +8,8 @@ import pytest
 from casemill.analytics import sketches
 from casemill.jobs import analyses
 from casemill.jobs.cross_checks import cross_check_sql
-from casemill.schemas import Star
-from tests.helpers import duck_rows, rows
+from casemill.schemas import INGREDIENTS, Star
+from tests.helpers import duck_rows, frame, rows
 
 SERIOUS_PAIRS = cross_check_sql()["co_reported_substances"]
 
@@ -39,13 +39,14 @@ def test_report_estimates_are_within_five_percent(spark, large_data):
         FROM named_drugs WHERE event_id IS NOT NULL GROUP BY ROLLUP (1, 2)""",
     )
     result = rows(analyses.approx_substance_reports(spark, large_data))
-    assert {(s, p): n for _, s, p, n in result} == pytest.approx({(s, p): n for s, p, n in exact}, 0.05)
+    estimates = {(s, p): n for _, s, p, n in result}
+    assert estimates == pytest.approx({(s, p): n for s, p, n in exact}, 0.05)
     assert all(g == ("product" if p else "substance" if s else "all") for g, s, p, _ in result)
 
 
 def test_report_estimates_ignore_repeats_and_row_order(spark):
     drugs = spark.range(60_000).selectExpr("id AS event_id", "id % 2 AS drug_id")
-    dimension = spark.range(2).selectExpr("id", "string(id) medicinal_product", "'a' active_substance")
+    dimension = frame(spark, INGREDIENTS, [(0, "zol", "zolamide"), (1, "zolex", "zolamide")])
     once, repeated = (
         rows(sketches.approx_substance_reports(Star(None, facts, None, dimension)))
         for facts in (drugs.coalesce(1), drugs.union(drugs.where("id % 3 = 0")).repartition(7))
@@ -64,7 +65,7 @@ def test_dose_quantiles_are_doses_near_the_right_rank(spark, medium_data):
     assert [row[:3] for row in result] == sorted((s, unit, len(all_)) for s, unit, all_ in doses)
     for (_, _, ordered), (_, _, n, *estimates) in zip(sorted(doses), result):
         for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            near = [dose for at, dose in enumerate(ordered, 1) if abs(at - share * n) <= n / 100 + 1]
+            near = [d for at, d in enumerate(ordered, 1) if abs(at - share * n) <= n / 100 + 1]
             assert estimate in near
 
 

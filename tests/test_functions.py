@@ -51,7 +51,7 @@ EXAMPLES = {
     },
     parsing.parse_report_id: {"42": 42, " 042 ": 42, "9" * 18: 10**18 - 1}
     | dict.fromkeys(["9" * 19, "42-1", "\t42", "42\n", "+42", "", None]),
-    parsing.parse_number: {"2.5": 2.5, ".5": 0.5, "5.": 5.0, " -1e3 ": -1000.0, "16777217": 16777216.0}
+    parsing.parse_number: {"2.5": 2.5, ".5": 0.5, "5.": 5.0, " -1e3 ": -1000, "16777217": 2**24}
     | dict.fromkeys(["1,5", "5d", "NaN", "Infinity", "1e50", ".", "", None]),
     parsing.parse_compact_date: {"20240229": date(2024, 2, 29), "00010101": date(1, 1, 1)}
     | dict.fromkeys(["20230229", "00000101", "202402", " 20240229", None]),
@@ -85,7 +85,7 @@ def test_examples(spark, function):
     assert dict(zip(given_values, apply(spark, function, given_values))) == EXAMPLES[function]
 
 
-PIECES = ["a", "Z", "and", "xr", "mg", "5", " ", "\t", "\n", "\x0b", "\xa0", ",", "/", "-", "_", "é"]
+PIECES = ["and", "xr", "mg", *"aZé5 \t\n\x0b\xa0,/-_"]
 
 
 @settings(max_examples=10, deadline=None, database=None)
@@ -103,7 +103,8 @@ def test_percentage_rounds_exact_halves_up(spark):
 
 def test_ages_become_years_or_null(spark):
     ages = [(4.0, "decade"), (18.0, "month"), (8766.0, "hour"), (121.0, "year"), (4.0, None)]
-    assert apply(spark, measures.age_in_years, ages, "a float, b string") == [40, 1.5, 1, None, None]
+    years = apply(spark, measures.age_in_years, ages, "a float, b string")
+    assert years == [40, 1.5, 1, None, None]
 
 
 def test_utc_date_ignores_the_session_time_zone(spark):

@@ -86,7 +86,8 @@ def test_pages_of_many_megabytes_are_read_whole(landing, landing_dir):
 
 def test_a_gap_can_be_longer_than_one_span(landing, landing_dir):
     land(landing_dir, {"2024-01-05_1.json": "{", "2024-01-05_25000.json": page()})
-    assert rows(page_gaps(landing).groupBy("reason").count()) == [("malformed", 1), ("missing", 24999)]
+    reasons = page_gaps(landing).groupBy("reason").count()
+    assert rows(reasons) == [("malformed", 1), ("missing", 24999)]
 
 
 def test_files_cannot_be_written_outside_the_folder(spark, landing, landing_dir):

@@ -16,7 +16,7 @@ from casemill.sources.folder import Folder
 from casemill.sources.warehouse import Change, ConcurrentLoadError, Warehouse
 from tests.helpers import event, frame, land, page, report, rows
 
-JANUARY = {"transmissiondate": "20240105"}
+JANUARY, FEBRUARY = {"transmissiondate": "20240105"}, {"transmissiondate": "20240201"}
 FILES = {
     "2024-01-05_0.json": page(
         report(
@@ -41,7 +41,7 @@ FILES = {
         report(4, patient=None, **JANUARY),
     ),
     "2024-02-01_2.json": page(
-        report(3, [("Aspel", None, "1")], [("Headache", "1")], serious="1", transmissiondate="20240201")
+        report(3, [("Aspel", None, "1")], [("Headache", "1")], serious="1", **FEBRUARY)
     ),
     "2024-02-01_10.json": page(report(2, **JANUARY), report(1, receivedate="20230229")),
 }
@@ -85,7 +85,8 @@ def test_revisions_replace_all_children_and_invalid_ones_are_set_aside(loaded):
     assert rows(star.ingredients) == [*FIRST_DIMENSION, (4, "aspel", "unknown")]
     assert rows(star.drugs, "event_id", "drug_id") == [(1, 1), (1, 2), (3, 4)]
     assert rows(star.reactions) == [(1, "nausea", "fatal"), (3, "headache", "recovered")]
-    assert rows(volume.monthly_report_volume(star)) == [(date(2024, 1, 1), 3), (date(2024, 2, 1), 1)]
+    months = volume.monthly_report_volume(star)
+    assert rows(months) == [(date(2024, 1, 1), 3), (date(2024, 2, 1), 1)]
     rejected = loaded.read(tables.REJECTED_REPORTS)
     assert rows(rejected, "source_file", "failed_fields") == [(THIRD, ["receivedate"])]
     assert rows(quality_report(star), "status") == [("pass",)] * 16
@@ -116,7 +117,7 @@ def test_a_failed_batch_stays_invisible_and_the_restart_ends_the_same(
     assert drain_backlog(warehouse, landing) == 0
 
 
-def test_a_late_older_version_changes_nothing_and_neither_does_a_rerun(warehouse, landing, landing_dir):
+def test_neither_a_late_older_version_nor_a_rerun_changes_rows(warehouse, landing, landing_dir):
     for name in (SECOND, FIRST):
         land(landing_dir, {name: FILES[name]})
         load_unseen(warehouse, landing)
@@ -127,7 +128,7 @@ def test_a_late_older_version_changes_nothing_and_neither_does_a_rerun(warehouse
     assert warehouse.progress() == progress
 
 
-def test_strict_loading_publishes_only_the_batches_before_an_invalid_one(warehouse, landing, landing_dir):
+def test_strict_loading_stops_before_the_first_invalid_batch(warehouse, landing, landing_dir):
     land(landing_dir, FILES | {"2024-03-01_0.json": page(report(5))})
     outcome = drain_strictly(warehouse, landing, batch_size=1)
     assert rows(outcome.drop("first_file", "last_file")) == [
@@ -140,7 +141,9 @@ def test_strict_loading_publishes_only_the_batches_before_an_invalid_one(warehou
     assert warehouse.stored_loads(tables.STAGED_REPORTS) == [0, 1]
 
 
-def test_compaction_keeps_every_row_and_a_rebuild_keeps_only_staging(spark, warehouse, landing, landing_dir):
+def test_compaction_keeps_every_row_and_a_rebuild_keeps_only_staging(
+    spark, warehouse, landing, landing_dir
+):
     land(landing_dir, FILES)
     history = frame(spark, schemas.EVENTS, [event(1), event(77), event(77), event(None)])
     dimension = frame(spark, schemas.INGREDIENTS, [(40, "comdex", "warvane")])
@@ -175,8 +178,8 @@ def test_cleaning_sets_invalid_rows_aside_or_fails_before_writing(spark, loaded,
         single_table.refresh_cleaned_events(warehouse, reports, strict=True)
     assert not warehouse.folder.exists()
 
-    single_table.refresh_cleaned_drugs(warehouse, frame(spark, schemas.STAGED_DRUGS, [("1",)]))
-    single_table.refresh_cleaned_drugs(warehouse, frame(spark, schemas.STAGED_DRUGS, [("2",), ("x",)]))
+    for entries in ([("1",)], [("2",), ("x",)]):
+        single_table.refresh_cleaned_drugs(warehouse, frame(spark, schemas.STAGED_DRUGS, entries))
     assert rows(warehouse.read(tables.CLEANED_DRUGS), "event_id") == [(2,)]
     assert rows(warehouse.read(tables.REJECTED_DRUGS), "safetyreportid") == [("x",)]
 

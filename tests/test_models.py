@@ -32,7 +32,8 @@ def test_triage_ranks_held_out_reports_without_seeing_their_labels(spark, medium
         events=star.events.withColumn("serious", F.col("serious") != is_held_out),
         reactions=star.reactions.withColumn("reaction_outcome", F.lit("fatal")),
     )
-    assert [row[2] for row in rows(seriousness.score_reports(flipped, SPLIT))] == pytest.approx(scores)
+    repeated = seriousness.score_reports(flipped, SPLIT)
+    assert [row[2] for row in rows(repeated)] == pytest.approx(scores)
 
 
 def test_triage_without_training_reports_is_undecided(spark):
@@ -98,9 +99,10 @@ def test_clustering_one_substance_or_none(spark, reports):
     assert rows(clusters.substance_reaction_clusters(star)) == [("a", 10, 0, 0.0)] * (reports == 10)
 
 
-def test_the_forecast_beats_the_worse_plain_one_and_does_not_look_ahead(spark, medium_data):
+def test_the_forecast_beats_both_plain_ones_and_does_not_look_ahead(spark, medium_data):
     history = defaultdict(dict)
-    for name, month, count, _ in duck_rows(medium_data, cross_check_sql()["substance_monthly_volume"]):
+    volumes = duck_rows(medium_data, cross_check_sql()["substance_monthly_volume"])
+    for name, month, count, _ in volumes:
         history[name][month] = count
     september = date(2025, 9, 1)
     totals = {
@@ -114,11 +116,11 @@ def test_the_forecast_beats_the_worse_plain_one_and_does_not_look_ahead(spark, m
         for month in (date(2025, 10, 1), date(2025, 11, 1), date(2025, 12, 1))
     ]
     errors = [
-        [abs(actual - guess) for guess in (value, history[name].get(september, 0), totals[name] / 21)]
+        abs(actual - np.array([value, history[name].get(september, 0), totals[name] / 21]))
         for name, _, actual, value in result
     ]
     own_error, *plain_errors = np.sum(errors, axis=0)
-    assert own_error < max(plain_errors)
+    assert own_error < min(plain_errors)
 
     star = Dataset(spark, medium_data).star()
     blind = star._replace(events=star.events.where("transmission_date < '2025-10-01'"))
@@ -128,9 +130,10 @@ def test_the_forecast_beats_the_worse_plain_one_and_does_not_look_ahead(spark, m
 
 def test_shrinkage_recovers_simulated_ratios_better_than_raw_counts(spark):
     chance = np.random.default_rng(4)
-    expected = np.exp(chance.uniform(-4, 4, 30_000))
-    is_signal = chance.random(expected.size) < 0.1
-    ratios = np.where(is_signal, chance.gamma(3, 2, expected.size), chance.gamma(20, 0.05, expected.size))
+    size = 30_000
+    expected = np.exp(chance.uniform(-4, 4, size))
+    is_signal = chance.random(size) < 0.1
+    ratios = np.where(is_signal, chance.gamma(3, 2, size), chance.gamma(20, 0.05, size))
     counts = chance.poisson(expected * ratios)
     listed = [row for row in zip(counts.tolist(), expected.tolist(), ratios.tolist()) if row[0]]
     pairings = frame(spark, "reports long, expected double, truth double", listed)
@@ -141,11 +144,10 @@ def test_shrinkage_recovers_simulated_ratios_better_than_raw_counts(spark):
     assert signal.shape / signal.rate == pytest.approx(6, rel=0.2)
     assert background.shape / background.rate == pytest.approx(1, rel=0.05)
 
-    raw_error, shrunk_error, covered = (
-        shrinkage.score_pairings(pairings, prior)
-        .selectExpr("avg(abs(ln(raw_ratio / truth)))", "avg(abs(ln(ebgm / truth)))", "avg(int(eb05 < truth))")
-        .first()
-    )
+    scores = shrinkage.score_pairings(pairings, prior)
+    raw_error, shrunk_error, covered = scores.selectExpr(
+        "avg(abs(ln(raw_ratio / truth)))", "avg(abs(ln(ebgm / truth)))", "avg(int(eb05 < truth))"
+    ).first()
     assert shrunk_error < 0.6 * raw_error
     assert covered == pytest.approx(0.95, abs=0.02)
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from casemill.operators import graph
+from casemill.operators.components import connected_components
 from casemill.operators.itemsets import frequent_sets
 from casemill.operators.merge import upsert
 from casemill.operators.numbering import number_rows
@@ -23,10 +24,16 @@ ALL_PAIRS = sorted((no, *pair) for no, items in GROUPS.items() for pair in combi
 
 @pytest.fixture
 def many_partitions(spark):
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+    """Makes small inputs behave like large ones: several tasks, each with several Arrow batches."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(setting)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def test_numbering_runs_on_across_partitions(spark, many_partitions):
@@ -59,7 +66,8 @@ def test_pairs_across_equal_a_plain_join(spark, chunk_size):
 def test_one_large_group_is_paired_by_many_tasks(spark):
     members = spark.range(1000).selectExpr("1 AS no", "id")
     pairs = pairs_within(members, ["no"], "id", chunk_size=50)
-    per_task = rows(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    tasks = pairs.selectExpr("spark_partition_id() AS task")
+    per_task = rows(tasks.groupBy("task").count(), "count")
     assert sum(count for (count,) in per_task) == 1000 * 999 // 2
     assert max(per_task)[0] < 1000 * 999 // 2 / 4
 
@@ -106,10 +114,10 @@ def test_frequent_sets_match_counting_every_subset(spark):
     assert rows(found) == sorted((list(s), n, flagged[s]) for s, n in support.items() if n >= 4)
 
 
-def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
+def test_components_of_a_long_chain_a_hub_and_a_pair(spark, many_partitions):
     chain = [(n, n + 1) for n in range(200)]
     hub = [(1050, n) for n in range(1000, 1050)]
-    found = graph.connected_components(frame(spark, EDGES, [*chain, *hub, (2001, 2000), (2000, 2001)]))
+    found = connected_components(frame(spark, EDGES, [*chain, *hub, (2001, 2000), (2000, 2001)]))
     expected = [range(201), range(1000, 1051), range(2000, 2002)]
     assert rows(found) == [(node, nodes[0], len(nodes)) for nodes in expected for node in nodes]
 
@@ -134,6 +142,6 @@ def test_communities_part_cliques_that_a_weak_edge_joins(spark):
     assert rows(found) == [(node, nodes[0], len(nodes)) for nodes in cliques for node in nodes]
 
 
-@pytest.mark.parametrize("algorithm", [graph.connected_components, graph.page_rank, graph.communities])
+@pytest.mark.parametrize("algorithm", [connected_components, graph.page_rank, graph.communities])
 def test_graph_without_edges(spark, algorithm):
     assert rows(algorithm(frame(spark, EDGES, []))) == []

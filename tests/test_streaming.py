@@ -19,14 +19,15 @@ from tests.helpers import frame, land, page, report, rows
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds rows to a stream's source, runs a new query from the saved state, and gives its counts."""
+    """Adds rows to a stream's source, restarts from the saved state, and gives the counts."""
 
     def run(aggregate, keys, schema, records) -> list[tuple]:
         source = str(tmp_path / "source")
         if records:
             frame(spark, schema, records).coalesce(1).write.parquet(source, "append")
         stream = spark.readStream.schema(schema).parquet(source)
-        return rows(RunningCounts(aggregate(stream), keys, Folder(spark, tmp_path / "out")).catch_up())
+        running = RunningCounts(aggregate(stream), keys, Folder(spark, tmp_path / "out"))
+        return rows(running.catch_up())
 
     return run
 
@@ -95,6 +96,7 @@ def test_the_loader_survives_a_stop_after_publishing_and_takes_very_old_files(
     os.utime(landing_dir / "2024-01-01_0.json", (1_000_000, 1_000_000))
     start_loading(warehouse, landing).awaitTermination()
 
-    assert rows(warehouse.star().reactions, "event_id", "reaction_name") == [(1, "newer"), (2, "other")]
+    reactions = warehouse.star().reactions
+    assert rows(reactions, "event_id", "reaction_name") == [(1, "newer"), (2, "other")]
     assert warehouse.read(tables.STAGED_REPORTS).count() == 4
     assert rows(warehouse.read(tables.REJECTED_REPORTS), "safetyreportid") == [("x",)]
