@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casemill.analytics import (
@@ -265,4 +266,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (CommandError, ConcurrentLoadError, InvalidReportsError, UnknownCursorError) as error:
         _log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        # A mistyped query or path. The lines after the first only repeat the plan.
+        _log.error("%s", str(error).strip().splitlines()[0])
+        return 1
     return 0

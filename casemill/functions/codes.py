@@ -59,7 +59,7 @@ def decode_dose_unit(code: Column) -> Column:
 
 def outcome_code(code: Column) -> Column:
     """An outcome code without outer spaces and leading zeros, as outcomes are numbers."""
-    return F.ltrim(F.trim(code), F.lit("0"))
+    return F.regexp_replace(F.trim(code), "^0+", "")
 
 
 def decode_outcome(code: Column) -> Column:

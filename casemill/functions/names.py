@@ -7,16 +7,18 @@ UNKNOWN = "unknown"
 
 # Rewrite rules as (pattern, replacement). Java's \b knows accented letters, its \s a vertical tab
 # and its $ a final line break. The rules mean none of these, hence lookarounds, _BLANK and \z.
+# A run is only tried from its start, so that a very long one takes linear and not quadratic time.
 _BLANK = r"[ \t\n\f\r]"
+_BLANK_RUN = rf"(?:(?<!{_BLANK}){_BLANK}++)"
 _ONE_BACKSLASH = r"\\"
-_SEPARATORS = (rf"[\\/]+|{_BLANK}*(,|(?<!\w)and(?!\w)){_BLANK}*", _ONE_BACKSLASH)
-_FORM_OR_STRENGTH = (rf"{_BLANK}+(xr|er|sr|cr|dr|ir|xl|\d+{_BLANK}*(mg|ml)){_BLANK}*\z", "")
+_SEPARATORS = (rf"[\\/]+|{_BLANK_RUN}?(,|(?<!\w)and(?!\w)){_BLANK}*", _ONE_BACKSLASH)
+_FORM_OR_STRENGTH = (rf"{_BLANK_RUN}(xr|er|sr|cr|dr|ir|xl|\d+{_BLANK}*(mg|ml)){_BLANK}*\z", "")
 _PRODUCT_PUNCTUATION = (r"[^a-z0-9 \t\n\f\r\-\\]", "")
 _TERM_PUNCTUATION = (r"[^a-z0-9 \t\n\f\r\-]", "")
 _LONE_NUMBERS = (r"(?<!\w)\d+(?!\w)", "")
 _REPEATED_SEPARATORS = (r"\\+", _ONE_BACKSLASH)
 _REPEATED_BLANKS = (rf"{_BLANK}+", " ")
-_OUTER_HYPHENS = (rf"^{_BLANK}*-+{_BLANK}*|{_BLANK}*-+{_BLANK}*\z", "")
+_OUTER_HYPHENS = (rf"^{_BLANK}*-+{_BLANK}*|{_BLANK}*(?<!-)-+{_BLANK}*\z", "")
 
 _PRODUCT_RULES = (
     _SEPARATORS,
@@ -30,15 +32,16 @@ _PRODUCT_RULES = (
 _SUBSTANCE_RULES = (_SEPARATORS, _LONE_NUMBERS, _REPEATED_SEPARATORS)
 _REACTION_RULES = (_TERM_PUNCTUATION, _LONE_NUMBERS, _REPEATED_BLANKS)
 
-# Most names are one plain word, which no rule changes. They pay for one match instead of all.
-_PLAIN_WORD = r"(?i)^(?!and\z)[a-z]++\z"
+# Most names are plain words that no rule changes. They pay for one match instead of all.
+_PLAIN_DRUG_NAME = r"(?i)^(?!and\z)[a-z]++\z"
+_PLAIN_TERM = r"(?i)^[a-z]++(?: [a-z]++)*+\z"
 
 
-def _rewrite(name: Column, rules: tuple[tuple[str, str], ...]) -> Column:
+def _rewrite(name: Column, rules: tuple[tuple[str, str], ...], plain: str) -> Column:
     lowered = rewritten = F.lower(F.trim(name))
     for pattern, replacement in rules:
         rewritten = F.regexp_replace(rewritten, pattern, replacement)
-    return F.when(name.rlike(_PLAIN_WORD), lowered).otherwise(F.trim(rewritten))
+    return F.when(name.rlike(plain), lowered).otherwise(F.trim(rewritten))
 
 
 def unknown_if_blank(name: Column) -> Column:
@@ -48,14 +51,14 @@ def unknown_if_blank(name: Column) -> Column:
 
 def normalize_product(name: Column) -> Column:
     """A product name without case, punctuation, lone numbers and its last form or strength."""
-    return unknown_if_blank(_rewrite(name, _PRODUCT_RULES))
+    return unknown_if_blank(_rewrite(name, _PRODUCT_RULES, _PLAIN_DRUG_NAME))
 
 
 def normalize_substance(name: Column) -> Column:
     """A lower-case substance name; a combination stays one name, joined by backslashes."""
-    return unknown_if_blank(_rewrite(name, _SUBSTANCE_RULES))
+    return unknown_if_blank(_rewrite(name, _SUBSTANCE_RULES, _PLAIN_DRUG_NAME))
 
 
 def normalize_reaction(term: Column) -> Column:
     """A reaction term without case, punctuation and lone numbers; it can be null or empty."""
-    return _rewrite(term, _REACTION_RULES)
+    return _rewrite(term, _REACTION_RULES, _PLAIN_TERM)

@@ -16,6 +16,11 @@ def cross_check_sql(folder: Path = _SQL_FOLDER) -> dict[str, str]:
     return {path.stem: with_shared(path.read_text("utf-8")) for path in paths}
 
 
+def shared_sql(name: str) -> str:
+    """The text of one shared definition."""
+    return (_SQL_FOLDER / "shared" / f"{name}.sql").read_text("utf-8")
+
+
 def with_shared(query: str) -> str:
     """The query, preceded by the shared definitions that its first line names."""
     shared: dict[str, str] = {}
@@ -31,6 +36,5 @@ def _split_off_shared(query: str, shared: dict[str, str]) -> str:
     header, body = query.split("\n", 1)
     for name in header.removeprefix(_WITH_MARK).replace(",", " ").split():
         if name not in shared:
-            definition = (_SQL_FOLDER / "shared" / f"{name}.sql").read_text("utf-8")
-            shared[name] = _split_off_shared(definition, shared)
+            shared[name] = _split_off_shared(shared_sql(name), shared)
     return body

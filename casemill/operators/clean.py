@@ -67,6 +67,14 @@ def _reaction_columns() -> list[Column]:
     ]
 
 
+@cache
+def _first_outcome() -> Column:
+    # The least place in the sorted labels is a hash aggregate; the least text would need a sort.
+    labels = F.lit(sorted([*codes.OUTCOMES.values(), names.UNKNOWN]))
+    place = F.min(F.array_position(labels, F.col("reaction_outcome")))
+    return F.element_at(labels, place.cast("int")).alias("reaction_outcome")
+
+
 def clean_events(valid_reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Type and decode validated report rows, one for one. Ages keep their reported unit."""
     return valid_reports.select(*_event_columns(), *per)
@@ -95,7 +103,7 @@ def clean_reactions(reactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         reactions.where(report_id().isNotNull())
         .select(*_reaction_columns(), *per)
         .groupBy("event_id", "reaction_name", *per)
-        .agg(F.min("reaction_outcome").alias("reaction_outcome"))
+        .agg(_first_outcome())
     )
 
 

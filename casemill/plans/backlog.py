@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.manifest import (
@@ -67,7 +67,7 @@ def _drain(
         pages = read_pages(landing, files.select("file_name", "size", "batch_no"))
         load_next_batches(warehouse, pages, cursors, strict)
         loaded += len(cursors)
-        _log.info("Published %d batches so far; the cursor is now %s", loaded, cursors[-1])
+        _log.info("Published up to batch %d; the cursor is now %s", loaded, cursors[-1])
     return loaded
 
 
@@ -95,7 +95,7 @@ def drain_strictly(
     failed_no = files.where(is_after(warehouse.progress().cursor)).agg(F.min("batch_no")).first()[0]
     failed, not_run = F.col("batch_no") == failed_no, F.col("batch_no") > F.lit(failed_no)
 
-    def by_status(if_failed, if_not_run, if_loaded):
+    def by_status(if_failed: object, if_not_run: object, if_loaded: object) -> Column:
         return F.when(failed, if_failed).when(not_run, if_not_run).otherwise(if_loaded)
 
     return (

@@ -98,8 +98,9 @@ class Folder:
                         yield rows.append_column("body", pa.array(bodies, pa.binary()))
                         bodies, held = [], 0
 
+        # Neighbouring names stay in one task, so the tables written from it are ordered by date.
         return (
-            files.repartition(self._read_tasks(files), "file_name")
+            files.repartitionByRange(self._read_tasks(files), "file_name")
             .mapInArrow(read, StructType(list(files.schema)).add("body", "binary"))
             .withColumn("body", F.expr("CAST(body AS string)"))
         )

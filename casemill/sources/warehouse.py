@@ -166,11 +166,12 @@ class Warehouse:
 
     def scan(self, table: Table, loads: Sequence[int]) -> DataFrame:
         """All rows that the given loads wrote to a table, each with its ``load_no``."""
-        reader = self.spark.read.schema(StructType(list(table.schema)).add("load_no", "integer"))
+        schema = StructType(list(table.schema)).add("load_no", "integer")
         if not loads:
-            return reader.parquet().limit(0)
-        paths = [self.partition(table, load_no).uri for load_no in loads]
-        return reader.option("basePath", self.table_folder(table).uri).parquet(*paths)
+            # The limit tells the optimizer that there are no rows, so it drops joins with them.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.table_folder(table).uri)
+        return reader.parquet(*[self.partition(table, load_no).uri for load_no in loads])
 
 
 class Change:

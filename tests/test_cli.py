@@ -18,6 +18,7 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, landing_dir, capsys
     assert main(["check", *warehouse]) == 0
     assert main(["sql", "SELECT * FROM gold.dim_drug_ingredient", *warehouse]) == 0
     assert "zolamide" in capsys.readouterr().out
+    assert main(["sql", "SELECT nothing FROM gold.fact_event", *warehouse]) == 1
 
     output = str(tmp_path / "partners")
     focus = ["--substance", "korvane", "--output", output]

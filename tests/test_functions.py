@@ -3,13 +3,17 @@
 import math
 import re
 from datetime import UTC, date, datetime
+from itertools import product
 
+import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casemill.functions import codes, file_names, gamma, measures, names, parsing
+from casemill.jobs.cross_checks import shared_sql
 from tests.helpers import frame
 
 EXAMPLES = {
@@ -46,6 +50,8 @@ EXAMPLES = {
         "Korva's disease": "korvas disease",
         "KORVA-23": "korva-",
         "Type 2 velgosis": "type velgosis",
+        "Dry  mouth ": "dry mouth",
+        "very " * 5000 + "dry": "very " * 5000 + "dry",
         "123": "",
         None: None,
     },
@@ -96,6 +102,28 @@ def test_product_names_use_a_plain_alphabet_and_ignore_case(spark, raw_names):
     assert all(re.fullmatch(r"[a-z0-9\\-]+( [a-z0-9\\-]+)*", name) for name in cleaned)
 
 
+def test_name_rules_match_their_sql_on_every_short_name(spark):
+    spellings = ["".join(pieces) for pieces in product(PIECES, repeat=4)]
+    fields = ("medicinalproduct", "activesubstancename", "reactionmeddrapt")
+    raw = pa.table(dict.fromkeys(fields, spellings))
+    rules = {
+        names.normalize_product: ("product_names", "medicinalproduct, medicinal_product"),
+        names.normalize_substance: ("substance_names", "activesubstancename, active_substance"),
+        names.normalize_reaction: ("reaction_names", "reactionmeddrapt, reaction_name"),
+    }
+    with duckdb.connect() as connection:
+        connection.register("raw_drugs", raw).register("raw_reactions", raw)
+        for function, (definition, columns) in rules.items():
+            query = f"SELECT {columns} FROM ({shared_sql(definition)})"
+            expected = connection.sql(query).fetchall()
+            assert dict(zip(spellings, apply(spark, function, spellings))) == dict(expected)
+
+
+def test_very_long_runs_in_a_name_do_not_stall_the_rules(spark):
+    blanks, hyphens = "a" + " " * 200_000 + "b", "a" + "-" * 200_000 + "b"
+    assert apply(spark, names.normalize_product, [blanks, hyphens]) == ["a b", hyphens]
+
+
 def test_percentage_rounds_exact_halves_up(spark):
     shares = [(2, 3), (1, 16), (201, 2000), (0, 7), (7, 7)]
     assert apply(spark, measures.percentage, shares, "a long, b long") == [66.7, 6.3, 10.1, 0, 100]
