@@ -20,7 +20,7 @@ from casemill.analytics.relations import (
 from casemill.functions.measures import age_in_years
 from casemill.functions.names import UNKNOWN
 from casemill.operators.components import connected_components
-from casemill.runtime import stored, stored_with
+from casemill.runtime import splittable, stored, stored_with
 from casemill.schemas import Star
 
 _CASE_FIELDS = ["receive_date", "patient_sex", "patient_onset_age", "patient_onset_age_unit"]
@@ -73,7 +73,7 @@ def duplicate_case_groups(star: Star) -> DataFrame:
     cases = reports.groupBy(case).agg(
         F.min("event_id").alias("case_id"), F.count("*").alias("case_reports")
     )
-    repeated = reports.join(cases.where("case_reports > 1"), case)
+    repeated = reports.join(splittable(cases.where("case_reports > 1")), case)
     return repeated.selectExpr("event_id AS id", "case_id", "case_reports")
 
 
@@ -166,7 +166,7 @@ def _match_keys(star: Star, patients: DataFrame) -> DataFrame:
     rarities = count_by(traits, _HASHES, "holders").select(
         *_HASHES, F.log2(population / F.col("holders")).alias("bits")
     )
-    weighed = traits.join(rarities, _HASHES)
+    weighed = traits.join(splittable(rarities), _HASHES)
     whole = stored(
         _fingerprints(weighed, F.sum("bits").alias("bits")).join(
             patients.select("event_id", "day"), "event_id"

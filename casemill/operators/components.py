@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import stored, stored_with
+from casemill.runtime import splittable, stored, stored_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return roots.join(components, "root").drop("root")
+    return roots.join(splittable(components), "root").drop("root")
 
 
 def _local_leaders(edges: DataFrame, salt: str) -> DataFrame:

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import stored, stored_with
+from casemill.runtime import splittable, stored, stored_with
 
 _log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def _weighted_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
     strengths = arcs.groupBy("node").agg(F.sum("weight").alias("strength"))
     loops = strengths.selectExpr("node", "node AS neighbour", "0L AS weight", "strength")
     arcs, totals = stored_with(
-        arcs.join(strengths, "node").unionByName(loops),
+        arcs.join(splittable(strengths), "node").unionByName(loops),
         nodes=F.expr("count_if(node = neighbour)"),
         strength=F.sum("weight"),
     )
@@ -117,7 +117,7 @@ def communities(edges: DataFrame, min_gain: float = 0.005, max_sweeps: int = 30)
     named = best.groupBy("label").agg(
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )
-    return best.join(named, "label").select("node", "community", "community_size")
+    return best.join(splittable(named), "label").select("node", "community", "community_size")
 
 
 def _move_nodes(arcs: DataFrame, state: DataFrame, total: int, sweep: int) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.runtime import splittable
+
 INSERTED, UPDATED, IGNORED = "inserted", "updated", "ignored"
 
 
@@ -16,7 +18,7 @@ def upsert(
     """
     equals = "<=>" if nulls_match else "="
     same_key = F.expr(" AND ".join(f"standing.{name} {equals} incoming.{name}" for name in key))
-    keys = incoming.select(key).distinct().alias("incoming")
+    keys = splittable(incoming.select(key).distinct()).alias("incoming")
     return standing.alias("standing").join(keys, same_key, "left_anti").unionByName(incoming)
 
 

@@ -21,8 +21,8 @@ def rebuild(warehouse: Warehouse, staged: Staging | None = None) -> None:
     Nothing of the earlier build remains: dimension ids start again at 1, and reports that are not
     in staging are gone. ``staged`` defaults to the warehouse's own staging tables.
     """
-    staged = staged or warehouse.staging()
     change = warehouse.begin((*PUBLISHED_TABLES, tables.REPORT_VERSIONS, tables.REJECTED_REPORTS))
+    staged = staged or warehouse.staging()
     publish(change, staged, current_versions(staged.reports))
     change.commit(staging_pending=False)
 
@@ -32,8 +32,8 @@ def compact(warehouse: Warehouse) -> None:
 
     No row changes, but reads need neither many small files nor the anti-join any more.
     """
+    change = warehouse.begin(replacing=tables.ALL_TABLES)
     rows = {table: warehouse.read(table).hint("rebalance") for table in tables.ALL_TABLES}
-    change = warehouse.begin(tables.ALL_TABLES)
     write_all(change, rows)
     change.commit()
 

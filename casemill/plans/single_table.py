@@ -10,7 +10,7 @@ from casemill.operators.merge import IGNORED, guard_against_backfill, upsert
 from casemill.operators.versions import current_versions, entries_of
 from casemill.plans.load import write_all
 from casemill.plans.publish import extend_dimension, replace_reports
-from casemill.runtime import checkpointed, run_together
+from casemill.runtime import checkpointed, run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
@@ -54,7 +54,7 @@ def upsert_staging(
     """
     standing = warehouse.read(table) if standing is None else standing
     unseen = checkpointed(unseen_files(landing.listing(), standing))
-    incoming = checkpointed(_FLATTENERS[table](page_reports(read_pages(landing, unseen))))
+    incoming = stored(_FLATTENERS[table](page_reports(read_pages(landing, unseen))))
     # An entry's key has optional parts, but a report without an id is not the same as another one.
     merged = upsert(standing, incoming, _STAGING_KEYS[table], table != tables.STAGED_REPORTS)
     _replace_tables(warehouse, {table: merged}, staging_pending=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from casemill.analytics.relations import named_drugs
 from casemill.functions.parsing import is_finite
+from casemill.runtime import splittable
 from casemill.schemas import Star
 
 # Each dose unit as a power of ten of a milligram.
@@ -38,7 +39,7 @@ def dose_outliers(star: Star, min_orders_off: int = 3, min_entries: int = 20) ->
         .agg(F.min("magnitude").alias("usual"))
     )
     return (
-        doses.join(usual, "active_substance")
+        doses.join(splittable(usual), "active_substance")
         .withColumn("orders_off", F.expr("int(magnitude - usual)"))
         .where(F.abs("orders_off") >= min_orders_off)
         .select("event_id", "drug_id", "active_substance", "dosage", "dosage_unit", "orders_off")

@@ -14,7 +14,7 @@ from casemill.operators.clean import DRUG_DETAILS, DRUG_KEY, drug_name_counts, t
 from casemill.operators.components import connected_components
 from casemill.operators.spelling import one_edit_groups
 from casemill.quality.checks import union_all
-from casemill.runtime import stored
+from casemill.runtime import splittable, stored
 from casemill.schemas import SERIOUSNESS_FLAGS, Staging
 
 
@@ -41,7 +41,7 @@ def reaction_spellings(reactions: DataFrame) -> DataFrame:
         _spellings(reactions, "reactionmeddrapt", names.normalize_reaction, "reaction_name")
     )
     merged = terms.groupBy(F.col("reaction_name").alias("merged_name")).count()
-    return terms.join(merged, F.expr("reaction_name <=> merged_name")).selectExpr(
+    return terms.join(splittable(merged), F.expr("reaction_name <=> merged_name")).selectExpr(
         "raw_name", "reaction_name", "entries", "count AS spellings"
     )
 
@@ -141,6 +141,6 @@ def product_variant_clusters(drugs: DataFrame) -> DataFrame:
     clusters = members.groupBy("cluster").agg(
         commonest.alias("canonical_product"), F.count("*").alias("cluster_size")
     )
-    return members.join(clusters, "cluster").select(
+    return members.join(splittable(clusters), "cluster").select(
         "active_substance", "medicinal_product", "entries", "canonical_product", "cluster_size"
     )

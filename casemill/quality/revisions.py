@@ -9,7 +9,7 @@ from casemill.functions.names import normalize_reaction, normalize_substance
 from casemill.operators.validate import is_valid
 from casemill.operators.versions import current_versions, newest, valid_versions
 from casemill.quality.checks import union_all
-from casemill.runtime import stored
+from casemill.runtime import splittable, stored
 from casemill.schemas import VERSION_KEY, Staging, Star
 
 _PLACE = ["source_file", "report_pos"]
@@ -76,7 +76,7 @@ def stale_children(staging: Staging) -> DataFrame:
         .agg(F.max("version").alias("latest"), F.count("*").alias("versions"))
         .where("versions > 1")
     )
-    marked = versions.join(revised, "id").selectExpr(
+    marked = versions.join(splittable(revised), "id").selectExpr(
         "id", *VERSION_KEY, "version = latest AS is_current"
     )
     return (

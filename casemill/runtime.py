@@ -94,6 +94,15 @@ def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*key))
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined back to rows in which one of its keys may be hot.
+
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
+    An aggregate on the join key is already in place and would not, so it gets a shuffle of its own.
+    """
+    return totals.hint("rebalance")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -112,11 +112,8 @@ class Warehouse:
         loads = [load_no for load_no in self.stored_loads(table) if progress.covers(table, load_no)]
         rows = self.scan(table, loads)
         if table.report_key is not None and len(loads) > 1:
-            reloaded = (
-                self.scan(REPORT_VERSIONS, loads[1:])
-                .groupBy(F.expr("id AS reloaded_id"))
-                .agg(F.expr("max(load_no) AS reloaded_in"))
-            )
+            versions = self.scan(REPORT_VERSIONS, loads[1:])
+            reloaded = versions.selectExpr("id AS reloaded_id", "load_no AS reloaded_in")
             is_replaced = F.expr(f"{table.report_key} = reloaded_id AND load_no < reloaded_in")
             rows = rows.join(reloaded, is_replaced, "left_anti")
         return rows.drop("load_no")
