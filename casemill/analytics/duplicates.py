@@ -110,34 +110,40 @@ def link_near_duplicate_cases(
     and ``evidence_bits``, the rarity of what the report shares with its closest partner.
     """
     patients, seen = stored_with(
-        _dated_patients(star), reports=F.count("*"), days=F.expr("max(day) - min(day) + 1")
+        _dated_patients(star), reports=F.count("*"), days=F.count_distinct("day")
     )
     rivals = seen["reports"] * min(1, (2 * max_days_apart + 1) / (seen["days"] or 1))
     min_bits = math.log2(max(rivals, 1) / chance_link_rate)
     keys = stored(_match_keys(star, patients).where(F.col("bits") >= min_bits))
+    links = stored(_link_close_days(keys, max_days_apart))
+    evidence = links.groupBy(F.col("src").alias("node")).agg(F.round(F.max("bits"), 3))
+    cases = connected_components(links).join(evidence, "node")
+    return cases.toDF("id", "case_id", "case_reports", "evidence_bits")
+
+
+def _link_close_days(keys: DataFrame, max_days_apart: int) -> DataFrame:
+    """A few links per report that connect the same reports as all close pairs of a key would.
 
-    # Reports of one key and day all link to the least of them, and those link on to the nearest
-    # days. This connects the same reports as all pairs would, with a few links per report.
+    Reports of one key and day link to the least of them, their head, and that links to the head of
+    the day before it. A first head has a null ``dst``, so every linked report is a ``src``.
+    """
     by_day = Window.partitionBy(_HASHES).orderBy("day")
 
-    def nearby_head(shift) -> Column:
-        close = F.abs(shift("day").over(by_day) - F.col("day")) <= max_days_apart
-        return F.when(close, shift("head").over(by_day))
+    def nearby_head(offset: int) -> Column:
+        days_apart = F.abs(F.lead("day", offset).over(by_day) - F.col("day"))
+        return F.when(days_apart <= max_days_apart, F.lead("head", offset).over(by_day))
 
     days = (
         keys.groupBy(*_HASHES, "day")
         .agg(F.min("event_id").alias("head"), F.count("*").alias("reports"))
-        .withColumns({"earlier": nearby_head(F.lag), "later": nearby_head(F.lead)})
+        .withColumns({"earlier": nearby_head(-1), "later": nearby_head(1)})
         .where("reports > 1 OR earlier IS NOT NULL OR later IS NOT NULL")
     )
-    links = stored(
+    return (
         keys.join(days, [*_HASHES, "day"])
         .groupBy(F.expr("event_id AS src"), F.expr("IF(event_id = head, earlier, head) AS dst"))
         .agg(F.max("bits").alias("bits"))
     )
-    evidence = links.groupBy(F.col("src").alias("node")).agg(F.round(F.max("bits"), 3))
-    cases = connected_components(links).join(evidence, "node")
-    return cases.toDF("id", "case_id", "case_reports", "evidence_bits")
 
 
 def _dated_patients(star: Star) -> DataFrame:

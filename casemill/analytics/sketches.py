@@ -76,6 +76,7 @@ def approx_frequent_pairs(
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.expr("count(*) AS n"))
     )
+    # Grouping by a constant gives no row, rather than an empty sketch, if there are no pairs.
     merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS pairings")
     )

@@ -24,11 +24,13 @@ def substance_reaction_clusters(star: Star, clusters: int = 20, min_reports: int
     its Euclidean distance from the mean profile of its cluster.
     """
     profiles = stored(_profiles(star, min_reports))
-    vectors, seen = stored_with(_as_vectors(profiles), substances=F.count("*"))
-    if min(seen["substances"], clusters) < 2:
+    vectors, seen = stored_with(_as_vectors(profiles), profiles=F.count_distinct("fingerprint"))
+    # k-means fails unless its seeding finds k different points, so it gets extra steps to do that.
+    k = min(clusters, seen["profiles"])
+    if k < 2:
         assigned = vectors.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = partial(KMeans, k=clusters, predictionCol="cluster_id", maxIter=100)
+        k_means = partial(KMeans, k=k, predictionCol="cluster_id", initSteps=4, maxIter=100)
         fits = [partial(k_means(seed=seed).fit, vectors) for seed in _SEEDS]
         models = run_together(vectors.sparkSession, *fits)
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
@@ -66,9 +68,9 @@ def _as_vectors(profiles: DataFrame) -> DataFrame:
     record = F.from_json(
         F.expr(f"to_json(struct({sparse} AS features))"), StructType().add("features", VectorUDT())
     )
-    return cells.select("active_substance", record["features"].alias("features")).orderBy(
-        "active_substance"
-    )
+    fingerprint = F.expr("xxhash64(cells.at, CAST(cells.weight AS array<float>)) AS fingerprint")
+    vectors = cells.select("active_substance", record["features"].alias("features"), fingerprint)
+    return vectors.orderBy("active_substance")
 
 
 def _distances(profiles: DataFrame, assigned: DataFrame) -> DataFrame:

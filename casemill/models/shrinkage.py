@@ -82,17 +82,25 @@ def fit_prior(pairings: DataFrame) -> Prior:
 
 
 def _climb(objective: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
-    """A local maximum by pattern search, halving the stride when no move helps any more."""
+    """A local maximum by pattern search (Hooke and Jeeves, 1961)."""
     # Each parameter alone, and each part's shape and rate together, which keeps its mean.
     directions = np.vstack([np.eye(5), [[0, 1, 1, 0, 0], [0, 0, 0, 1, 1]]])
-    best, stride = objective(point), 1.0
+
+    def bounded(trial: np.ndarray) -> float:
+        return objective(trial) if np.abs(trial).max() <= _LOG_PARAMETER_LIMIT else -math.inf
+
+    best, stride, momentum = objective(point), 1.0, np.zeros_like(point)
     while stride > 1e-3:
-        before = best
+        trial = point + momentum
+        value = bounded(trial)
         for move in stride * np.vstack([directions, -directions]):
-            trial = np.clip(point + move, -_LOG_PARAMETER_LIMIT, _LOG_PARAMETER_LIMIT)
-            if (value := objective(trial)) > best:
-                point, best = trial, value
-        if best - before < 1e-7:
+            if (moved := bounded(trial + move)) > value:
+                trial, value = trial + move, moved
+        if value > best + 1e-7:
+            point, best, momentum = trial, value, trial - point
+        elif momentum.any():
+            momentum = np.zeros_like(point)
+        else:
             stride /= 2
     return point
 

@@ -12,27 +12,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import splittable, stored, stored_with
+from casemill.runtime import splittable, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its least node) and ``component_size`` from ``src`` and ``dst``."""
     merges = []
-    edges, seen = stored_with(edges.select("src", "dst").where("src <> dst"), edges=F.count("*"))
-    while seen["edges"]:
+    edges = stored(edges.select("src", "dst").where("src <> dst"))
+    while not edges.isEmpty():
         leaders = stored(
             _local_leaders(edges, salt=f"step {len(merges)}")
             .groupBy("node")
             .agg(F.expr("min(struct(draw, leader)).leader AS leader"))
         )
-        contracted = (
+        edges = stored(
             edges.join(leaders.toDF("src", "one"), "src")
             .join(leaders.toDF("dst", "other"), "dst")
             .where("one <> other")
             .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
             .distinct()
         )
-        edges, seen = stored_with(contracted, edges=F.count("*"))
         merges.append(leaders)
 
     # No edge is left, so this starts empty and then follows the merges back to the first nodes.

@@ -7,7 +7,7 @@ short and a lost executor costs at most one step. Only a few totals per step lea
 import logging
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from casemill.runtime import splittable, stored, stored_with
@@ -24,7 +24,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)", *others)
 
 
-def _weighted_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+def _weighted_arcs(edges: DataFrame) -> tuple[DataFrame, DataFrame, Row]:
     """The nodes with their ``strength``, the arcs with that of their ``node``, and graph totals.
 
     Each node also gets a weightless arc to itself. A step then sees the node's own state in the
@@ -59,11 +59,12 @@ def page_rank(
     for _ in range(0, max_steps, _RANK_STEPS_PER_CHECK):
         for _ in range(_RANK_STEPS_PER_CHECK):
             state = _rank_step(arcs, state, jump, damping)
-        state, seen = stored_with(state, floor=F.expr("min(previous / strength)"))
+        state = stored(state)
         # If no residual exceeds some share of this allowance, then no score is off by more than
         # twice that share. One more plain step, which is what ``walked`` holds, keeps the bound.
-        allowance = f"{jump}D + {(1 - damping) * max(seen['floor'], 0.0)}D * strength"
-        share = state.selectExpr(f"max(abs(walked - previous) / ({allowance}))").first()[0]
+        floor = state.selectExpr("greatest(min(previous / strength), 0D)").scalar()
+        allowance = jump + (1 - damping) * floor * F.col("strength")
+        share = state.select(F.max(F.expr("abs(walked - previous)") / allowance)).first()[0]
         if 2 * share <= tolerance * (1 - tolerance):
             return state.selectExpr("node", "strength", "walked AS score")
     raise RuntimeError(f"PageRank did not converge in {max_steps} steps.")

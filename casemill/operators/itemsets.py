@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import stored, stored_with
+from casemill.runtime import stored
 
 
 def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
@@ -40,14 +40,13 @@ def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
             F.sum("support").alias("support"), F.sum("flagged").alias("flagged")
         )
         found.append(stored(counted.where(F.col("support") >= min_support)))
-        open_sets, seen = stored_with(
+        open_sets = stored(
             extended.join(found[-1], ["stem", "item"], "left_semi")
             .groupBy("basket", "support", "flagged", "stem")
             .agg(F.sort_array(F.collect_list("item")).alias("candidates"))
-            .where("size(candidates) > 1"),
-            open_sets=F.count("*"),
+            .where("size(candidates) > 1")
         )
-        if not seen["open_sets"]:
+        if open_sets.isEmpty():
             sets = reduce(DataFrame.unionByName, found)
             return sets.selectExpr("array_append(stem, item) AS items", "support", "flagged")
 

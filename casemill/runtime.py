@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
@@ -76,11 +76,13 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
 
 
-def stored_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`stored`, also returning aggregates gathered during the write."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return stored(rows.observe(observation, *named)), observation.get
+def stored_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`stored`, also returning some aggregates over the whole table.
+
+    They are queried, not observed: an observation waits forever if a busy listener bus drops it.
+    """
+    table = stored(rows)
+    return table, table.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
 def shuffle_width(spark: SparkSession) -> int:

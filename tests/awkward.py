@@ -117,7 +117,7 @@ def _extra_rows() -> dict[str, list[dict]]:
         event(1, serious=True, transmission_date=None),
         event(1, transmission_date=date(2027, 1, 1), seriousness_death=True),
         event(2, serious=True),
-        event(None, serious=True),
+        *[event(no, serious=True) for no in (None, *range(20, 40))],
         *[event(no, **twin) for no in (3, 4, 4, 5)],
         event(5, **twin | {"patient_onset_age": None}),
         *[event(10 + no, **twin | {"patient_onset_age": age}) for no, age in enumerate(ages)],

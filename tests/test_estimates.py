@@ -69,10 +69,12 @@ def test_dose_quantiles_are_doses_near_the_right_rank(spark, medium_data):
             assert estimate in near
 
 
-def test_frequent_pairs_keep_their_error_bounds(spark, large_data):
-    exact = {(a, b): n for a, b, n in duck_rows(large_data, SERIOUS_PAIRS)}
+@pytest.mark.parametrize("dataset", ["large_data", "awkward_data"])
+def test_frequent_pairs_keep_their_error_bounds(spark, request, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    exact = {(a, b): n for a, b, n in duck_rows(data_dir, SERIOUS_PAIRS)}
     total = sum(exact.values())
-    found = {(a, b): n for a, b, n in rows(analyses.approx_frequent_pairs(spark, large_data))}
+    found = {(a, b): n for a, b, n in rows(analyses.approx_frequent_pairs(spark, data_dir))}
     assert {pair for pair, n in exact.items() if n >= 0.0005 * total} <= set(found)
     assert all(exact[pair] >= 0.0003 * total for pair in found)
     assert all(abs(n - exact[pair]) <= 0.0001 * total for pair, n in found.items())

@@ -1,6 +1,9 @@
 """Every job with an exact result gives the rows of its DuckDB SQL, awkward rows included."""
 
+import math
+
 import pytest
+from pyspark.sql import DataFrame
 
 from casemill.jobs.catalog import all_jobs
 from casemill.jobs.cross_checks import cross_check_sql
@@ -11,13 +14,25 @@ SQL = cross_check_sql()
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, awkward_data, capsys, name):
-    result = all_jobs()[name](spark, awkward_data)
+def run(spark, name: str, data_dir: str, capsys) -> DataFrame:
+    result = all_jobs()[name](spark, data_dir)
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    assert_matches_sql(result, awkward_data, SQL[name])
+    return result
+
+
+@pytest.mark.parametrize("name", SQL)
+def test_job_matches_its_sql(spark, awkward_data, capsys, name):
+    assert_matches_sql(run(spark, name, awkward_data, capsys), awkward_data, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(SQL)))
+def test_job_without_sql_copes_with_awkward_rows(spark, awkward_data, capsys, name):
+    table = run(spark, name, awkward_data, capsys).toArrow()
+    assert table.num_rows > 0
+    values = (value for column in table.columns for value in column.to_pylist())
+    assert all(math.isfinite(value) for value in values if isinstance(value, float))
 
 
 def test_only_estimates_and_models_lack_sql():

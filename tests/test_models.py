@@ -99,6 +99,14 @@ def test_clustering_one_substance_or_none(spark, reports):
     assert rows(clusters.substance_reaction_clusters(star)) == [("a", 10, 0, 0.0)] * (reports == 10)
 
 
+def test_clustering_fewer_different_profiles_than_clusters(spark):
+    cases = [(event(no), ["a", "b"], ["itch", "rash"]) for no in range(10)]
+    cases += [(event(no), ["b"], ["itch", "rash"]) for no in range(10, 13)]
+    cases += [(event(no), ["c"], ["cough"]) for no in range(20, 30)]
+    a, b, c = rows(clusters.substance_reaction_clusters(star_of(spark, cases)))
+    assert a[2] == b[2] != c[2]
+
+
 def test_the_forecast_beats_both_plain_ones_and_does_not_look_ahead(spark, medium_data):
     history = defaultdict(dict)
     volumes = duck_rows(medium_data, cross_check_sql()["substance_monthly_volume"])
@@ -156,4 +164,4 @@ def test_single_reports_top_the_raw_signal_list_but_not_the_shrunk_one(spark, me
     scores = models.shrunk_signal_scores(spark, medium_data).toPandas()
     assert scores.notna().all(axis=None)
     assert scores.nlargest(20, "raw_ratio").reports.median() == 1
-    assert scores.nlargest(20, "eb05").reports.median() >= 2
+    assert scores.nlargest(100, "eb05").reports.min() >= 3
