@@ -26,12 +26,13 @@ from casemill.operators.manifest import DEFAULT_BATCH_SIZE, UnknownCursorError
 from casemill.operators.validate import InvalidReportsError
 from casemill.plans import backlog, maintenance
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
-from casemill.plans.load import load_unseen
+from casemill.plans.load import WarehouseNotEmptyError, adopt, load_unseen
 from casemill.quality import checks, completeness, doses
+from casemill.quality.landing import field_usage, page_gaps, scan_summary
 from casemill.runtime import build_session
 from casemill.schemas import FEED
 from casemill.sources.folder import Folder
-from casemill.sources.warehouse import ConcurrentLoadError, Warehouse
+from casemill.sources.warehouse import STAR_TABLES, ConcurrentLoadError, Warehouse
 from casemill.streaming.loader import DEFAULT_FILES_PER_INCREMENT, start_loading
 
 _log = logging.getLogger("casemill")
@@ -81,12 +82,22 @@ _REPORTS = {
         doses.dose_outliers,
     )
 }
+_AUDITS = {audit.__name__: audit for audit in (scan_summary, page_gaps, field_usage)}
 
 
 class CommandError(Exception):
     """A command cannot do what was asked, for a reason that its message gives in full."""
 
 
+_EXPECTED_ERRORS = (
+    CommandError,
+    ConcurrentLoadError,
+    InvalidReportsError,
+    UnknownCursorError,
+    WarehouseNotEmptyError,
+)
+
+
 class _Commands:
     """The subcommands. Each method's docstring is its help text."""
 
@@ -134,6 +145,18 @@ class _Commands:
             self._warehouse(), self._landing(), options.files_per_increment, options.interval
         ).awaitTermination()
 
+    def adopt(self) -> None:
+        """Start a new warehouse from a Parquet export of an existing star schema."""
+        exported = {
+            table: self._spark.read.parquet(f"{self._options.export}/{table.name}.parquet")
+            for table in STAR_TABLES
+        }
+        adopt(self._warehouse(), exported, self._options.cursor)
+
+    def audit(self) -> None:
+        """Look into the landing folder, for instance for pages to download again."""
+        self._deliver(_AUDITS[self._options.audit](self._landing()))
+
     def rebuild(self) -> None:
         """Rebuild the cleaned tables and the star schema from staging alone."""
         maintenance.rebuild(self._loaded_warehouse())
@@ -203,6 +226,8 @@ def _arguments() -> dict[str, dict]:
         "--landing": {"required": True, "help": "folder of JSON pages"},
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
         "--data": {"required": True, "help": "folder of the dataset's Parquet tables"},
+        "--export": {"required": True, "help": "folder of fact_event.parquet and the other three"},
+        "--cursor": {"help": "name of the last page file that the export includes"},
         "--first-day": {**day, "default": DEFAULT_FIRST_DAY, "help": "default: %(default)s"},
         "--last-day": {**day, "default": yesterday, "help": "default: yesterday"},
         "--batch-size": _count(DEFAULT_BATCH_SIZE, "files per batch"),
@@ -214,6 +239,7 @@ def _arguments() -> dict[str, dict]:
         "--output": {"help": "write the whole result to this new Parquet folder"},
         "--rows": _count(20, "rows to print if there is no --output"),
         "query": {"help": "Spark SQL over gold.fact_event and the other three tables"},
+        "audit": {"choices": sorted(_AUDITS)},
         "report": {"choices": sorted(_REPORTS), "metavar": "REPORT", "help": "%(choices)s"},
         "job": {"choices": sorted(all_jobs()), "metavar": "JOB", "help": "%(choices)s"},
     }
@@ -236,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
         _Commands.load: "--landing --warehouse --batch-size --batches-at-once --strict",
         _Commands.load_unseen: "--landing --warehouse --strict",
         _Commands.stream: "--landing --warehouse --files-per-increment --interval",
+        _Commands.adopt: "--export --warehouse --cursor",
+        _Commands.audit: "audit --landing --output --rows",
         _Commands.rebuild: "--warehouse",
         _Commands.compact: "--warehouse",
         _Commands.check: "--warehouse",
@@ -263,7 +291,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _log.setLevel(logging.INFO)
     try:
         options.command(_Commands(build_session(), options))
-    except (CommandError, ConcurrentLoadError, InvalidReportsError, UnknownCursorError) as error:
+    except _EXPECTED_ERRORS as error:
         _log.error("%s", error)
         return 1
     except AnalysisException as error:

@@ -59,6 +59,7 @@ def _as_vectors(profiles: DataFrame) -> DataFrame:
         profiles.join(positions, "reaction_name")
         .groupBy("active_substance")
         .agg(F.expr("sort_array(collect_list(struct(at, weight))) AS cells"))
+        .orderBy("active_substance")
     )
     # Spark has no function that builds a sparse vector, but it reads one from its JSON form.
     sparse = (
@@ -69,8 +70,7 @@ def _as_vectors(profiles: DataFrame) -> DataFrame:
         F.expr(f"to_json(struct({sparse} AS features))"), StructType().add("features", VectorUDT())
     )
     fingerprint = F.expr("xxhash64(cells.at, CAST(cells.weight AS array<float>)) AS fingerprint")
-    vectors = cells.select("active_substance", record["features"].alias("features"), fingerprint)
-    return vectors.orderBy("active_substance")
+    return cells.select("active_substance", record["features"].alias("features"), fingerprint)
 
 
 def _distances(profiles: DataFrame, assigned: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ from casemill.sources.pages import page_reports, read_pages
 from casemill.sources.warehouse import Change, Table, Warehouse
 
 
+class WarehouseNotEmptyError(ValueError):
+    """Tables were to be adopted by a warehouse that already holds some."""
+
+
 def write_all(change: Change, rows: dict[Table, DataFrame]) -> list[DataFrame]:
     """Write several tables side by side and read them back."""
     writes = [partial(change.write, table, content) for table, content in rows.items()]
@@ -32,9 +36,9 @@ def adopt(
     Adopted staging rows count as unpublished, and :func:`load_unseen` will publish them.
     """
     if not warehouse.progress().is_empty:
-        raise ValueError(f"The warehouse at {warehouse.folder.uri} is not empty.")
+        raise WarehouseNotEmptyError(f"The warehouse at {warehouse.folder.uri} is not empty.")
     change = warehouse.begin()
-    write_all(change, standing)
+    write_all(change, {table: rows.to(table.schema) for table, rows in standing.items()})
     change.commit(cursor=cursor, staging_pending=tables.STAGED_REPORTS in standing)
 
 
@@ -60,6 +64,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) ->
         return Staging(*map(DataFrame.unionByName, pending, staged)) if pending else staged
 
     arrived = _parse(pages)
+    if pending is None and arrived.reports.isEmpty():
+        return
     if strict:
         require_valid(with_pending(arrived).reports)
     # Pending staging is validated as a whole, so its rejects take the place of the earlier ones.
@@ -76,8 +82,7 @@ def load_unseen(warehouse: Warehouse, landing: Folder, strict: bool = False) ->
     This is both the first load and the incremental one, and running it again changes nothing.
     """
     unseen = checkpointed(unseen_files(landing.listing(), warehouse.read(tables.STAGED_REPORTS)))
-    if warehouse.progress().staging_pending or not unseen.isEmpty():
-        load_pages(warehouse, read_pages(landing, unseen), strict)
+    load_pages(warehouse, read_pages(landing, unseen), strict)
 
 
 def load_next_batches(

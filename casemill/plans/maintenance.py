@@ -28,16 +28,24 @@ def rebuild(warehouse: Warehouse, staged: Staging | None = None) -> None:
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Rewrite every table's current rows as one partition of well-sized files.
+    """Rewrite every table's current rows as one partition.
 
     No row changes, but reads need neither many small files nor the anti-join any more.
     """
     change = warehouse.begin(replacing=tables.ALL_TABLES)
-    rows = {table: warehouse.read(table).hint("rebalance") for table in tables.ALL_TABLES}
-    write_all(change, rows)
+    write_all(change, {table: _clustered(warehouse.read(table)) for table in tables.ALL_TABLES})
     change.commit()
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """Rows sorted by source file, or else by id, so that a filter on it skips most files.
+
+    A hash of the row breaks ties, which spreads the rows of a hot key over several tasks.
+    """
+    leading = "source_file" if "source_file" in rows.columns else rows.columns[0]
+    return rows.orderBy(leading, F.xxhash64(*rows.columns))
+
+
 def obsolete_partitions(warehouse: Warehouse) -> list[str]:
     """The folders that a rebuild or compaction has retired, or that a failed load left behind.
 

@@ -7,13 +7,16 @@ from casemill.analytics.relations import named_drugs, named_reactions, reports
 from casemill.functions.codes import decode_flag
 from casemill.functions.names import normalize_reaction, normalize_substance
 from casemill.operators.validate import is_valid
-from casemill.operators.versions import current_versions, newest, valid_versions
+from casemill.operators.versions import newest, valid_versions
 from casemill.quality.checks import union_all
 from casemill.runtime import splittable, stored
 from casemill.schemas import VERSION_KEY, Staging, Star
 
 _PLACE = ["source_file", "report_pos"]
 
+# Tested inside aggregates. As a filter it would sink below the joins and clean every staged term.
+_IS_NAMED = "(kind = 'substance' OR name <> '')"
+
 
 def _entry_names(staging: Staging, versions: DataFrame) -> DataFrame:
     """The versions' staged entries as ``kind`` and cleaned ``name``, with the versions' columns."""
@@ -27,17 +30,15 @@ def _entry_names(staging: Staging, versions: DataFrame) -> DataFrame:
             *carried, F.lit(kind).alias("kind"), name.alias("name")
         )
         for kind, (entries, name) in kinds.items()
-    ).where("kind = 'substance' OR name <> ''")
+    )
 
 
 def revision_changes(staging: Staging, star: Star) -> DataFrame:
     """What the current staged version of each published report would change in it."""
     published = reports(star).toDF("id", "was_serious")
-    revisions = stored(
-        current_versions(staging.reports)
-        .select("id", *VERSION_KEY, decode_flag(F.col("serious")).alias("is_serious"))
-        .join(published, "id")
-    )
+    is_serious = decode_flag(F.col("serious")).alias("is_serious")
+    versions = valid_versions(staging.reports).select("id", "version", *VERSION_KEY, is_serious)
+    revisions = stored(newest(versions).join(published, "id"))
     old_names = union_all(
         rows.selectExpr("event_id AS id", f"'{kind}' AS kind", f"{name} AS name", "false AS is_new")
         for rows, kind, name in (
@@ -48,7 +49,7 @@ def revision_changes(staging: Staging, star: Star) -> DataFrame:
     new_names = _entry_names(staging, revisions.selectExpr("id", *VERSION_KEY, "true AS is_new"))
 
     counts = {
-        f"{kind}s_{change}": f"CAST(count_if(kind = '{kind}' AND {change}) AS int)"
+        f"{kind}s_{change}": f"int(count_if(kind = '{kind}' AND {change} AND {_IS_NAMED}))"
         for kind in ("substance", "reaction")
         for change in ("added", "removed")
     }
@@ -82,8 +83,11 @@ def stale_children(staging: Staging) -> DataFrame:
     return (
         _entry_names(staging, stored(marked))
         .groupBy("id", "kind", "name")
-        .agg(F.count("*").alias("stale_rows"), F.bool_or("is_current").alias("still_listed"))
-        .where("NOT still_listed")
+        .agg(
+            F.expr(f"count_if({_IS_NAMED}) AS stale_rows"),
+            F.expr("bool_or(is_current) AS still_listed"),
+        )
+        .where("stale_rows > 0 AND NOT still_listed")
         .drop("still_listed")
     )
 

@@ -11,7 +11,8 @@ from casemill.sources.folder import Folder
 def replay(table: DataFrame, increments: int = 3) -> DataFrame:
     """A stream of all the table's rows, in no particular order and in that many increments."""
     spark = table.sparkSession
-    files_per_increment = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    files_per_increment = max(cores, len(table.inputFiles()) // increments)
     path = scratch_path(spark, "replay")
     table.repartition(increments * files_per_increment).write.parquet(path)
     reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_increment)

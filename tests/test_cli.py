@@ -4,7 +4,8 @@ import pytest
 
 from casemill import schemas
 from casemill.cli import main
-from tests.helpers import frame, land, page, report, rows
+from casemill.sources.warehouse import STAR_TABLES
+from tests.helpers import event, frame, land, page, report, rows, star_of
 
 
 def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, landing_dir, capsys, caplog):
@@ -33,6 +34,25 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, landing_dir, capsys
     assert "1 of 16 data tests failed" in caplog.text
 
 
+def test_moving_in_from_an_export_with_narrower_types(spark, tmp_path, warehouse):
+    star = star_of(spark, [(event(7), ["zolamide"], ["itch"])])
+    exported = star._replace(events=star.events.withColumn("id", star.events["id"].cast("int")))
+    for table, content in zip(STAR_TABLES, exported):
+        content.write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    command = ["adopt", "--export", str(tmp_path), "--warehouse", warehouse.folder.uri]
+
+    assert main([*command, "--cursor", "2024-01-05_0.json"]) == 0
+    assert list(map(rows, warehouse.star())) == list(map(rows, star))
+    assert warehouse.progress().cursor == "2024-01-05_0.json"
+    assert main(command) == 1
+
+
+def test_the_audit_names_a_missing_page(spark, landing_dir, capsys):
+    land(landing_dir, {"2024-01-05_1.json": page()})
+    assert main(["audit", "page_gaps", "--landing", str(landing_dir)]) == 0
+    assert "|2024-01-05|   0|missing|" in capsys.readouterr().out
+
+
 def test_mistyped_folders_fail_instead_of_passing_as_empty(spark, tmp_path):
     absent = str(tmp_path / "absent")
     assert main(["check", "--warehouse", absent]) == 1

@@ -124,6 +124,8 @@ def test_neither_a_late_older_version_nor_a_rerun_changes_rows(warehouse, landin
     assert rows(warehouse.star().reactions.where("event_id = 3")) == [(3, "headache", "recovered")]
     assert rows(warehouse.star().events, "id") == [(1,), (2,), (3,), (4,)]
     progress = warehouse.progress()
+    # A made-up broken file. It is never staged, so every run finds it unseen.
+    land(landing_dir, {THIRD: "{"})
     load_unseen(warehouse, landing)
     assert warehouse.progress() == progress
 
