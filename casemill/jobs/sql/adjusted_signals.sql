@@ -8,7 +8,9 @@ exposures AS (
     SELECT event_id, active_substance, reaction_name, unnest([stratum, 'all']) AS stratum
     FROM known_mentions JOIN report_reactions USING (event_id) JOIN strata USING (event_id)
 ),
-by_pair AS (SELECT active_substance, reaction_name, stratum, count(*) AS n FROM exposures GROUP BY ALL),
+by_pair AS (
+    SELECT active_substance, reaction_name, stratum, count(*) AS n FROM exposures GROUP BY ALL
+),
 cells AS (
     SELECT *, coalesce(n, 0) AS a, ab - a AS b, ac - a AS c, everyone - a - b - c AS d
     FROM (SELECT active_substance, reaction_name FROM by_pair WHERE stratum = 'all' AND n >= 3)

@@ -8,7 +8,8 @@ SELECT
     id,
     CASE
         WHEN n IS NULL THEN 'inserted'
-        WHEN stored_date IS NOT NULL AND coalesce(transmission_date < stored_date, true) THEN 'ignored'
+        WHEN stored_date IS NOT NULL AND coalesce(transmission_date < stored_date, true)
+            THEN 'ignored'
         ELSE 'updated'
     END AS action,
     transmission_date AS incoming_date,

@@ -1,7 +1,9 @@
 -- with: known_mentions, report_reactions
 WITH exposures AS (SELECT * FROM known_mentions JOIN report_reactions USING (event_id)),
 by_pair AS (SELECT active_substance, reaction_name, count(*) AS a FROM exposures GROUP BY ALL),
-by_substance AS (SELECT active_substance, count(DISTINCT event_id) AS ab FROM exposures GROUP BY ALL),
+by_substance AS (
+    SELECT active_substance, count(DISTINCT event_id) AS ab FROM exposures GROUP BY ALL
+),
 by_reaction AS (SELECT reaction_name, count(DISTINCT event_id) AS ac FROM exposures GROUP BY ALL)
 SELECT
     active_substance,

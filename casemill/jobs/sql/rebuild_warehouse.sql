@@ -5,7 +5,10 @@ SELECT
     count(DISTINCT id) AS reports
 FROM staged_versions
 UNION ALL
-SELECT unnest(['silver.int_event_drugs', 'gold.fact_event_drug']), count(*), count(DISTINCT event_id)
+SELECT
+    unnest(['silver.int_event_drugs', 'gold.fact_event_drug']),
+    count(*),
+    count(DISTINCT event_id)
 FROM kept_drugs WHERE scope = 'staged'
 UNION ALL
 SELECT

@@ -13,9 +13,13 @@ SELECT
     v.id,
     r.serious AS was_serious,
     v.serious AS is_serious,
-    (SELECT count(*) FROM added WHERE id = v.id AND kind = 'substance')::INT AS substances_added,
-    (SELECT count(*) FROM removed WHERE id = v.id AND kind = 'substance')::INT AS substances_removed,
-    (SELECT count(*) FROM added WHERE id = v.id AND kind = 'reaction')::INT AS reactions_added,
-    (SELECT count(*) FROM removed WHERE id = v.id AND kind = 'reaction')::INT AS reactions_removed
+    (SELECT count(*) FROM added WHERE id = v.id AND kind = 'substance')::INT
+        AS substances_added,
+    (SELECT count(*) FROM removed WHERE id = v.id AND kind = 'substance')::INT
+        AS substances_removed,
+    (SELECT count(*) FROM added WHERE id = v.id AND kind = 'reaction')::INT
+        AS reactions_added,
+    (SELECT count(*) FROM removed WHERE id = v.id AND kind = 'reaction')::INT
+        AS reactions_removed
 FROM staged_versions v
 JOIN reports r ON r.event_id = v.id

@@ -5,7 +5,9 @@ SELECT
     medicinal_product,
     active_substance,
     coalesce(
-        ['suspect', 'concomitant', 'interacting'][list_position(['1', '2', '3'], drugcharacterization)],
+        ['suspect', 'concomitant', 'interacting'][
+            list_position(['1', '2', '3'], drugcharacterization)
+        ],
         'unknown'
     ) AS drug_role,
     starts.day AS drug_start_date,

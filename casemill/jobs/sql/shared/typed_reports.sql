@@ -1,8 +1,12 @@
 -- with: raw_reports, numbers, dates
 SELECT
     origin, safetyreportid, source_file, report_pos,
-    (source_file[:10], try_cast(regexp_extract(source_file, '_(\d+)', 1) AS INT), source_file, report_pos)
-        AS version,
+    (
+        source_file[:10],
+        try_cast(regexp_extract(source_file, '_(\d+)', 1) AS INT),
+        source_file,
+        report_pos
+    ) AS version,
     list_filter([
         CASE WHEN regexp_full_match(safetyreportid, ' *\d{1,18} *') IS NOT TRUE
             THEN ['safetyreportid', safetyreportid] END,

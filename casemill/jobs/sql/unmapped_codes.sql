@@ -1,10 +1,12 @@
 WITH cells AS (
     SELECT source_file, field_name, raw_value FROM (
-        UNPIVOT staged_reports ON COLUMNS('^serious|ageunit$|sex$') INTO NAME field_name VALUE raw_value
+        UNPIVOT staged_reports ON COLUMNS('^serious|ageunit$|sex$')
+        INTO NAME field_name VALUE raw_value
     )
     UNION ALL
     SELECT source_file, field_name, raw_value FROM (
-        UNPIVOT staged_drugs ON COLUMNS('characterization$|unit$') INTO NAME field_name VALUE raw_value
+        UNPIVOT staged_drugs ON COLUMNS('characterization$|unit$')
+        INTO NAME field_name VALUE raw_value
     )
     UNION ALL
     SELECT source_file, 'reactionoutcome', reactionoutcome FROM staged_reactions

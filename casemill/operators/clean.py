@@ -5,7 +5,6 @@ several batches side by side, name the columns that tell them apart in ``per``.
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from casemill.functions import codes, names
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_partial_date
 from casemill.operators.validate import report_id
-from casemill.runtime import dealt_out
+from casemill.runtime import built_once, dealt_out
 from casemill.schemas import CLEANED_DRUGS, DRUG_NAMES, SERIOUSNESS_FLAGS
 
 # Entries that agree in the key are one drug. The unit is not in it, so 5 mg and 5 g collapse.
@@ -21,7 +20,7 @@ DRUG_KEY = ["event_id", *DRUG_NAMES, "drug_role", "drug_start_date", "dosage"]
 DRUG_DETAILS = ["drug_end_date", "dosage_unit", "cumulative_dosage", "cumulative_dosage_unit"]
 
 
-@cache
+@built_once
 def _event_columns() -> list[Column]:
     return [
         report_id().alias("id"),
@@ -35,7 +34,7 @@ def _event_columns() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _drug_name_columns() -> list[Column]:
     return [
         names.normalize_product(F.col("medicinalproduct")).alias("medicinal_product"),
@@ -43,7 +42,7 @@ def _drug_name_columns() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _drug_columns() -> list[Column]:
     return [
         report_id().alias("event_id"),
@@ -58,7 +57,7 @@ def _drug_columns() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _reaction_columns() -> list[Column]:
     return [
         report_id().alias("event_id"),
@@ -67,7 +66,7 @@ def _reaction_columns() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _first_outcome() -> Column:
     # The least place in the sorted labels is a hash aggregate; the least text would need a sort.
     labels = F.lit(sorted([*codes.OUTCOMES.values(), names.UNKNOWN]))

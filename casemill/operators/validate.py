@@ -1,14 +1,10 @@
-"""The rules that keep a report from being published: its id, dates, age and weight must be typable.
-
-Expressions used in every batch are built once, as each piece of one costs a call into the JVM.
-"""
-
-from functools import cache
+"""The rules for publishing a report: its id, dates, age and weight must be typable."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_report_id
+from casemill.runtime import built_once
 
 _OPTIONAL_FIELD_PARSERS = {
     "transmissiondate": parse_compact_date,
@@ -28,13 +24,13 @@ class InvalidReportsError(ValueError):
         self.invalid_reports = invalid_reports
 
 
-@cache
+@built_once
 def report_id() -> Column:
     """A staged row's report id as a number, or null if it has no valid one."""
     return parse_report_id(F.col("safetyreportid"))
 
 
-@cache
+@built_once
 def _failures() -> dict[str, Column]:
     failures = {"safetyreportid": report_id().isNull()}
     for name, parse in _OPTIONAL_FIELD_PARSERS.items():
@@ -42,7 +38,7 @@ def _failures() -> dict[str, Column]:
     return failures
 
 
-@cache
+@built_once
 def is_valid() -> Column:
     """Whether a flat report row can be published. Only the id is required."""
     valid = F.lit(True)
@@ -51,7 +47,7 @@ def is_valid() -> Column:
     return valid
 
 
-@cache
+@built_once
 def _failed_fields() -> Column:
     names = [F.when(failure, name) for name, failure in _failures().items()]
     return F.array_compact(F.array(*names))

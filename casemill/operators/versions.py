@@ -1,7 +1,6 @@
 """Choosing among the versions of a report. An invalid revision never displaces a valid version."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +9,11 @@ from casemill.functions.codes import decode_flag
 from casemill.functions.file_names import file_order
 from casemill.functions.parsing import parse_compact_date
 from casemill.operators.validate import is_valid, report_id
+from casemill.runtime import built_once
 from casemill.schemas import VERSION_KEY
 
 
-@cache
+@built_once
 def version_order() -> Column:
     """Sort key of staged versions: file order, then the place in the file."""
     return F.struct(file_order(F.col("source_file")).alias("file"), "report_pos")

@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import lru_cache, wraps
+from typing import Any, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,6 +39,23 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
+    """Cache the expressions that ``build`` returns for as long as the Spark context lives.
+
+    Every piece of an expression costs a call into the JVM, which adds up if each batch rebuilds it.
+    """
+
+    @lru_cache(maxsize=1)
+    def build_for(_context: SparkContext) -> T:
+        return build()
+
+    @wraps(build)
+    def cached() -> T:
+        return build_for(SparkContext.getOrCreate())
+
+    return cached
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 

@@ -1,12 +1,12 @@
 """JSON pages: each file is one object whose ``results`` array lists nested reports."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.file_names import is_page_file
+from casemill.runtime import built_once
 from casemill.schemas import NESTED_REPORT
 from casemill.sources.folder import Folder
 
@@ -29,7 +29,7 @@ _STRICT_JSON = {
 _BARE_NUMBER = r'("(?<=[a-z]")\s*+:\s*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
-@cache
+@built_once
 def _envelope() -> Column:
     quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
     text = F.concat(F.lit(_ENVELOPE_START), quoted, F.lit(_ENVELOPE_END))
@@ -37,7 +37,7 @@ def _envelope() -> Column:
     return F.explode(F.array(F.from_json(text, _ENVELOPE_SCHEMA, _STRICT_JSON))).alias("envelope")
 
 
-@cache
+@built_once
 def _status_and_results() -> dict[str, Column]:
     page = F.get("envelope.pages", 0)
     well_formed = (

@@ -28,8 +28,8 @@ def signed_changes(versions: DataFrame) -> DataFrame:
     content = versions.drop("id", "version").schema
     packed = versions.select("id", "version", F.to_json(F.struct(*content.names)).alias("content"))
     changes = _track(_thin_out(packed).withColumn("version", F.to_json("version")))
-    unpacked = changes.withColumn("content", F.from_json("content", content))
-    return unpacked.select("id", "content.*", "change")
+    # As a generator, the JSON is parsed once however many fields and filters use it.
+    return changes.select("id", F.inline(F.array(F.from_json("content", content))), "change")
 
 
 def _thin_out(versions: DataFrame) -> DataFrame:
