@@ -1,10 +1,9 @@
 """Frequent item sets, grown one item at a time."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.merge import union_all
 from casemill.runtime import stored
 
 
@@ -47,7 +46,7 @@ def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
             .where("size(candidates) > 1")
         )
         if open_sets.isEmpty():
-            sets = reduce(DataFrame.unionByName, found)
+            sets = union_all(found)
             return sets.selectExpr("array_append(stem, item) AS items", "support", "flagged")
 
 

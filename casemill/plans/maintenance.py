@@ -1,10 +1,9 @@
 """Runs that rewrite whole tables: the full refresh and compaction."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.merge import union_all
 from casemill.operators.versions import current_versions
 from casemill.plans.load import write_all
 from casemill.plans.publish import publish
@@ -73,4 +72,4 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
             reports.cast("bigint").alias("reports"),
         )
 
-    return reduce(DataFrame.unionByName, map(size, PUBLISHED_TABLES))
+    return union_all(map(size, PUBLISHED_TABLES))

@@ -4,16 +4,15 @@ Checks name a table by its member of :class:`~casemill.schemas.Star`. ``names``
 each member in the output, by default its warehouse name.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.codes import DRUG_ROLES
 from casemill.functions.names import UNKNOWN
+from casemill.operators.merge import union_all
 from casemill.schemas import Star
 from casemill.sources.warehouse import STAR_TABLES
 
@@ -71,11 +70,6 @@ _ROW_IDS = {
 }
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
-
-
 def _of_kind(kind: str) -> list[Check]:
     return [check for check in CHECKS if check.kind == kind]
 
@@ -144,11 +138,11 @@ def missing_values(star: Star, names: dict[str, str] = WAREHOUSE_NAMES) -> DataF
 
     def missing(table: str, checks: list[Check]) -> DataFrame:
         report_id, drug_id = _ROW_IDS[table]
-        is_null: dict[str, Column] = {check.column: F.isnull(check.column) for check in checks}
-        null_columns = F.array_compact(F.array(*[F.when(n, name) for name, n in is_null.items()]))
+        required = [check.column for check in checks]
+        null_columns = F.array_compact(F.array(*[F.when(F.isnull(c), c) for c in required]))
         return (
             getattr(star, table)
-            .where(reduce(lambda one, other: one | other, is_null.values()))
+            .where(" OR ".join(f"{column} IS NULL" for column in required))
             .select(
                 F.lit(names[table]).alias("table_name"),
                 F.explode(null_columns).alias("column_name"),

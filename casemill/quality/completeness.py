@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.names import UNKNOWN
-from casemill.quality.checks import WAREHOUSE_NAMES, union_all
+from casemill.operators.merge import union_all
+from casemill.quality.checks import WAREHOUSE_NAMES
 from casemill.schemas import Star
 
 

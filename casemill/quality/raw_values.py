@@ -12,8 +12,8 @@ from casemill.functions import codes, names
 from casemill.functions.parsing import parse_number, parse_partial_date
 from casemill.operators.clean import DRUG_DETAILS, DRUG_KEY, drug_name_counts, typed_drugs
 from casemill.operators.components import connected_components
+from casemill.operators.merge import union_all
 from casemill.operators.spelling import one_edit_groups
-from casemill.quality.checks import union_all
 from casemill.runtime import splittable, stored
 from casemill.schemas import SERIOUSNESS_FLAGS, Staging
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from casemill.analytics.relations import named_drugs, named_reactions, reports
 from casemill.functions.codes import decode_flag
 from casemill.functions.names import normalize_reaction, normalize_substance
+from casemill.operators.merge import union_all
 from casemill.operators.validate import is_valid
 from casemill.operators.versions import newest, valid_versions
-from casemill.quality.checks import union_all
 from casemill.runtime import splittable, stored
 from casemill.schemas import VERSION_KEY, Staging, Star
 

@@ -47,7 +47,10 @@ def _thin_out(versions: DataFrame) -> DataFrame:
 
 
 def _track(versions: DataFrame) -> DataFrame:
+    """The stateful step. Versions and contents are JSON text, so it serves any kind of count."""
+
     def rank(version: str) -> list:
+        # Nested lists of the values compare just as the struct that the JSON came from.
         return json.loads(version, object_pairs_hook=lambda fields: [value for _, value in fields])
 
     def update(

@@ -90,7 +90,7 @@ def duck_rows(data_dir: str, query: str) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in duck(data_dir, query).columns)))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(actual: pa.Table, data_dir: str, query: str) -> None:
     """The same columns and the same bag of rows, floats to nine digits."""
 
     def comparable(value):
@@ -101,7 +101,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     def bag(table: pa.Table) -> Counter:
         return Counter(zip(*(map(comparable, column.to_pylist()) for column in table.columns)))
 
-    actual, expected = result.toArrow(), duck(data_dir, query)
+    expected = duck(data_dir, query)
     assert actual.column_names == expected.column_names
     surplus, lacking = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not lacking, f"surplus {list(surplus)[:3]}, lacking {list(lacking)[:3]}"

@@ -1,42 +1,63 @@
-"""Every job with an exact result gives the rows of its DuckDB SQL, awkward rows included."""
+"""Every job runs on awkward rows, and those with an exact result give the rows of their SQL."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
 
 from casemill.jobs.catalog import all_jobs
 from casemill.jobs.cross_checks import cross_check_sql
 from tests.helpers import assert_matches_sql
 
-SQL = cross_check_sql()
+JOBS, SQL = all_jobs(), cross_check_sql()
 
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-def run(spark, name: str, data_dir: str, capsys) -> DataFrame:
-    result = all_jobs()[name](spark, data_dir)
+@pytest.fixture(scope="module")
+def running(request, spark, awkward_data):
+    """The selected jobs, started a few at a time, as one tiny job leaves most cores idle."""
+
+    def run(name: str):
+        result = JOBS[name](spark, awkward_data)
+        return result, result.toArrow()
+
+    tests = [test for test in request.session.items if "running" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def table(running, name, capsys):
+    """A job's rows, once its plan has been found free of unwanted operators."""
+    result, content = running[name].result()
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    return result
+    return content
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, awkward_data, capsys, name):
-    assert_matches_sql(run(spark, name, awkward_data, capsys), awkward_data, SQL[name])
+def test_job_matches_its_sql(awkward_data, name, table):
+    assert_matches_sql(table, awkward_data, SQL[name])
 
 
-@pytest.mark.parametrize("name", sorted(set(all_jobs()) - set(SQL)))
-def test_job_without_sql_copes_with_awkward_rows(spark, awkward_data, capsys, name):
-    table = run(spark, name, awkward_data, capsys).toArrow()
+@pytest.mark.parametrize("name", sorted(set(JOBS) - set(SQL)))
+def test_job_without_sql_copes_with_awkward_rows(table):
     assert table.num_rows > 0
     values = (value for column in table.columns for value in column.to_pylist())
     assert all(math.isfinite(value) for value in values if isinstance(value, float))
 
 
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert not [name for name in JOBS if f"| `{name}` |" not in documentation]
+
+
 def test_only_estimates_and_models_lack_sql():
-    assert set(all_jobs()) - set(SQL) == {
+    assert set(JOBS) - set(SQL) == {
         "approx_dose_quantiles",
         "approx_frequent_pairs",
         "approx_substance_reports",
