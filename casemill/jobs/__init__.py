@@ -1,7 +1,6 @@
 """Ready-made jobs over a :class:`~casemill.sources.dataset.Dataset`.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. The dataset is never
-changed. A job that writes does so under ``work_dir``, by default a new folder in the shared scratch
-space: pages go to ``bronze`` and tables to ``warehouse``. Run it again on the same ``work_dir`` to
-go on from its saved progress.
+A job takes ``(spark, data_dir)`` and returns a DataFrame, and never changes the dataset. What it
+writes goes to a new folder in the shared scratch space: pages to ``bronze`` and tables to
+``warehouse``. Give a loading job a ``work_dir`` to keep them, and to go on from there next time.
 """

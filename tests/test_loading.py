@@ -6,6 +6,7 @@ import pytest
 
 from casemill import schemas
 from casemill.analytics import co_reporting, volume
+from casemill.jobs.catalog import all_jobs
 from casemill.operators.validate import InvalidReportsError
 from casemill.plans import maintenance, single_table
 from casemill.plans.backlog import drain_backlog, drain_strictly
@@ -186,6 +187,16 @@ def test_cleaning_sets_invalid_rows_aside_or_fails_before_writing(spark, loaded,
     assert rows(warehouse.read(tables.REJECTED_DRUGS), "safetyreportid") == [("x",)]
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["load_warehouse_incremental", "ingest_and_load", "rebuild_warehouse", "fact_event_drug"],
+)
+def test_running_a_job_again_gives_the_same_rows(spark, data_root, tmp_path, name):
+    job, data_dir = all_jobs()[name], str(data_root / "sf0.001")
+    first, second = (rows(job(spark, data_dir, str(tmp_path))) for _ in range(2))
+    assert first == second
+
+
 def test_a_run_that_another_has_overtaken_cannot_publish(warehouse):
     slow, fast = warehouse.begin(), warehouse.begin()
     fast.commit(cursor=SECOND)
