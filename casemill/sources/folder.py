@@ -52,7 +52,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
         self.uri = _qualify(spark, os.fspath(location))
-        self._storage, self._path = _file_system(self.uri)
+        self.storage, self.path = _file_system(self.uri)
 
     @classmethod
     def for_work(cls, spark: SparkSession, location: str | None) -> "Folder":
@@ -65,11 +65,11 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether the folder is there."""
-        return self._storage.get_file_info(self._path).type == fs.FileType.Directory
+        return self.storage.get_file_info(self.path).type == fs.FileType.Directory
 
     def create(self) -> None:
         """Make the folder, unless it exists."""
-        self._storage.create_dir(self._path)
+        self.storage.create_dir(self.path)
 
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
@@ -84,7 +84,7 @@ class Folder:
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """Add the ``body`` to the given rows of the listing. No other file is opened."""
-        storage, path, batch_bytes = self._storage, self._path, _ARROW_BATCH_BYTES
+        storage, path, batch_bytes = self.storage, self.path, _ARROW_BATCH_BYTES
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -110,7 +110,7 @@ class Folder:
 
         A file gets its name only once it is complete, so a lost or repeated task does no harm.
         """
-        storage, path = self._storage, self._path
+        storage, path = self.storage, self.path
         self.create()
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,22 +129,22 @@ class Folder:
 
     def read_state(self, name: str) -> dict | None:
         """The small JSON record saved under ``name``, or None if there is none."""
-        path = f"{self._path}/{name}"
-        if not self._storage.get_file_info(path).is_file:
+        path = f"{self.path}/{name}"
+        if not self.storage.get_file_info(path).is_file:
             return None
-        with self._storage.open_input_stream(path) as stream:
+        with self.storage.open_input_stream(path) as stream:
             return json.loads(stream.readall())
 
     def save_state(self, name: str, state: dict) -> None:
         """Replace the small JSON record under ``name``; readers never see half of it."""
         self.create()
-        draft = f"{self._path}/.{uuid.uuid4().hex}.tmp"
-        with self._storage.open_output_stream(draft) as stream:
+        draft = f"{self.path}/.{uuid.uuid4().hex}.tmp"
+        with self.storage.open_output_stream(draft) as stream:
             stream.write(json.dumps(state, indent=2).encode())
-        self._storage.move(draft, f"{self._path}/{name}")
+        self.storage.move(draft, f"{self.path}/{name}")
 
     def _entries(self) -> list[fs.FileInfo]:
-        return self._storage.get_file_info(fs.FileSelector(self._path, allow_not_found=True))
+        return self.storage.get_file_info(fs.FileSelector(self.path, allow_not_found=True))
 
     def _read_tasks(self, files: DataFrame) -> int:
         count, size = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
