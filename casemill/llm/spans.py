@@ -86,8 +86,8 @@ def span_list(spans: Column) -> Column:
 def mask_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """``docs`` with each of the ``spans`` of its ``row_key`` replaced by its kind, as in ``<EMAIL>``.
 
-    Overlapping spans become one mask, named after the first. Texts without spans, null ones too,
-    and all other columns stay as they are.
+    Overlapping spans become one mask, named after the longest of those that start first. Texts
+    without spans, null ones too, and all other columns stay as they are.
     """
     bare = F.transform("spans", lambda span: F.struct(span.start, span.end, span.kind))
     wanted = findings.where(F.size("spans") > 0).select("row_key", bare.alias("spans"))
@@ -102,9 +102,9 @@ def _mask(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     masked = [None] * len(texts)
     for row in pc.indices_nonzero(texts.is_valid()).to_pylist():
         text, parts, done = texts[row].as_py(), [], 0
-        for start, end, kind in sorted(tuple(span.values()) for span in span_lists[row].as_py()):
-            if start >= done:
-                parts += [text[done:start], f"<{kind.upper()}>"]
-            done = max(done, end)
+        for span in sorted(span_lists[row].as_py(), key=lambda span: (span["start"], -span["end"])):
+            if span["start"] >= done:
+                parts += [text[done : span["start"]], f"<{span['kind'].upper()}>"]
+            done = max(done, span["end"])
         masked[row] = "".join(parts) + text[done:]
     return pa.array(masked, pa.string())
