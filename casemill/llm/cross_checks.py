@@ -5,7 +5,7 @@ WITH codes AS (
     SELECT DISTINCT
         vec_id,
         rpad(
-            array_to_string([CASE WHEN x > 0 AND NOT isnan(x) THEN 1 ELSE 0 END FOR x IN embedding], ''),
+            array_to_string([if(x > 0 AND NOT isnan(x), 1, 0) FOR x IN embedding], ''),
             CAST((len(embedding) + 7) // 8 * 8 AS INTEGER),
             '0'
         ) AS code
@@ -32,7 +32,7 @@ WITH RECURSIVE texts AS MATERIALIZED (
         row_number() OVER () AS node,
         doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents

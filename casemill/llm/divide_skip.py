@@ -35,7 +35,7 @@ class InvertedIndex:
         self.shared_sizes = np.bincount(owners[is_shared], minlength=len(self.sizes))
 
     def search(self, query: int, needed: int, eligible: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Each eligible set that shares ``needed`` tokens or more with set ``query``, and how many."""
+        """Each eligible set with ``needed`` or more of set ``query``'s tokens, and how many."""
         lists = self._list_of_token[self._bounds[query] : self._bounds[query + 1]]
         lists = lists[np.argsort(-self._lengths[lists], kind="stable")]
         longest = self._lengths[lists[0]]

@@ -2,8 +2,8 @@
 
 A code is cut into ``m`` segments, each with its own hash table. Step ``s`` of a search probes table
 ``s mod m`` at radius ``s div m``. A code that steps 0 to ``s`` have not met differs in more than
-``s`` bits, so a query is finished once its k-th verified distance is at most ``s`` (Norouzi, Punjani
-and Fleet, "Fast exact search in Hamming space with multi-index hashing", 2014).
+``s`` bits, so a query is finished once its k-th verified distance is at most ``s`` (Norouzi,
+Punjani and Fleet, "Fast exact search in Hamming space with multi-index hashing", 2014).
 
 Spark deals the rows into index shards and the queries into blocks, both of bounded size. Each
 block searches each shard in a task of its own, and the shards' answers are merged per query.

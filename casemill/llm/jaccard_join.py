@@ -196,7 +196,7 @@ class _Join:
             .agg(F.min(F.xxhash64("set_id")).alias("group"), F.count("*").alias("holders"))
             .where("holders > 1")
         )
-        members = keys.join(splittable(shared), "key").select("group", "set_id", "weight").distinct()
+        members = keys.join(splittable(shared), "key").drop("key", "holders").distinct()
         sizes = members.groupBy("group").agg(self._blocks().alias("blocks"))
         return members.join(splittable(sizes), "group")
 
@@ -233,8 +233,8 @@ def _search_tile(tile: pa.Table, threshold: Fraction, spanning: bool) -> pa.Tabl
     queries = np.flatnonzero(tile["asks"].to_numpy())
     links = list(_links(index, queries, classes, threshold, spanning))
     one, other, overlap = np.array(links, np.int64).reshape(-1, 3).T
-    union = index.sizes[one] + index.sizes[other] - overlap
-    return pa.table({"src": labels.take(one), "dst": labels.take(other), "jaccard": overlap / union})
+    jaccard = overlap / (index.sizes[one] + index.sizes[other] - overlap)
+    return pa.table({"src": labels.take(one), "dst": labels.take(other), "jaccard": jaccard})
 
 
 def _links(

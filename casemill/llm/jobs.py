@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs: each operator with its production settings, on a folder of Parquet tables.
+"""Ready-made corpus jobs: each operator with production settings, on a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
 ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding). Each job reads whole tables
@@ -55,19 +55,21 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 20, the ten nearest sign codes among all rows."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    codes = embeddings.select(F.col("vec_id").alias("id"), sign_code(F.col("embedding")).alias("code"))
+    codes = embeddings.select("vec_id", sign_code(F.col("embedding"))).toDF("id", "code")
     return nearest_codes(codes.where("id % 20 = 0"), codes, k=10)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     docs = read_table(spark, data_dir, "documents")
     pieces = training_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
     return pack_pieces(pieces.drop("ids"), shards_for(docs), SEQUENCE_TOKENS)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score. A quarter of the ids is held out of the fit, to test it on."""
+    """Every document's quality score. A quarter of the ids is held out to test the fit on."""
     docs = read_table(spark, data_dir, "documents")
     score = quality_model(docs, data_dir).score("text")
     scored = docs.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
@@ -103,10 +105,11 @@ def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = No
         )
     )
     responses = records.where("record_type = 'response'")
+    referents = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
     revisits = (
         records.where("record_type = 'revisit'")
         .select("page_id", "record_type", "response_id")
-        .join(responses.drop("record_type").withColumnRenamed("page_id", "refers_to"), "response_id")
+        .join(referents, "response_id")
     )
     return revisits.unionByName(responses, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

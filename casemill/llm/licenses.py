@@ -31,8 +31,8 @@ def scan_licenses(
     """Per row: ``doc_id``, ``n_words`` and all its ``matches``, in order of their start.
 
     A match has the word at which its first key phrase ``start``s, counted from 0, the number of
-    its ``template``, the ``label``, and a ``score``: the share of the template's words that stand in
-    place, weighted by rarity. Each template is looked up by its ``anchors`` rarest key words.
+    its ``template``, the ``label``, and a ``score``: the share of the template's words that stand
+    in place, weighted by rarity. Each template is looked up by its ``anchors`` rarest key words.
 
     Words are runs of letters, digits and anything beyond ASCII, with A to Z lower-cased, so line
     breaks and comment marks do not hide a notice. Matches may overlap. A null text is empty.
@@ -94,8 +94,8 @@ def _postings(number: int, template: Template) -> list[dict]:
 
 
 def _table(spark: SparkSession, postings: list[dict]) -> DataFrame:
-    schema = "array<struct<template: int, label: string, offset: int, word: string, is_key: boolean>>"
-    listed = F.from_json(F.lit(json.dumps(postings)), schema)
+    fields = "template: int, label: string, offset: int, word: string, is_key: boolean"
+    listed = F.from_json(F.lit(json.dumps(postings)), f"array<struct<{fields}>>")
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 

@@ -29,7 +29,7 @@ class Mix(NamedTuple):
     orders the blocks but has gaps, the ``offset`` in it, ``source``, ``doc_id``, the ``epoch`` from
     0, the document's ``first_word`` and the number of ``words``.
 
-    ``documents`` has a row for each row of the input: ``row_key``, ``doc_id``, ``source``, ``size``,
+    ``documents`` has a row for each input row: ``row_key``, ``doc_id``, ``source``, ``size``,
     ``source_size``, its source's ``target``, and the words ``taken`` from it, repeats counted.
     """
 
@@ -83,7 +83,9 @@ def mix_sources(
     taken = stretches.groupBy("row").agg(F.sum("words").alias("taken"))
     documents = sized.join(taken, "row", "left").fillna(0, "taken")
     return Mix(
-        stretches.select("slot", "offset", "origin.source", "doc_id", "epoch", "first_word", "words"),
+        stretches.select(
+            "slot", "offset", "origin.source", "doc_id", "epoch", "first_word", "words"
+        ),
         documents.select(
             "row_key", "row_key.doc_id", "origin.source", "size", "source_size", "target", "taken"
         ),

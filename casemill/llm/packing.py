@@ -21,7 +21,7 @@ SHARD_TEXT_BYTES = 32 << 20
 
 
 def shards_for(docs: DataFrame) -> int:
-    """How many shards to pack ``docs`` in. One fills thousands of sequences and wastes about one."""
+    """The number of shards for ``docs``. Each fills thousands of sequences and wastes about one."""
     return max(1, math.ceil(text_bytes(docs) / SHARD_TEXT_BYTES))
 
 

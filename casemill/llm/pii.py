@@ -95,7 +95,8 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray, share: float) ->
         personal = Reliability(fitted[0], fitted[1:]).posterior(votes) * counts
         right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
         cast = np.append(counts.sum(), counts @ (votes != 0))
-        before, fitted = fitted, (np.append(personal.sum(), right) + imagined) / (cast + _PRIOR_VOTES)
+        before = fitted
+        fitted = (np.append(personal.sum(), right) + imagined) / (cast + _PRIOR_VOTES)
         if np.abs(fitted - before).max() < _TOLERANCE:
             return Reliability(fitted[0], fitted[1:])
     raise RuntimeError("The labelers' reliabilities did not converge.")

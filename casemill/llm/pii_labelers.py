@@ -55,7 +55,9 @@ DETECTORS = (
 )
 
 # Gazetteers: small lists of common public values.
-_MAIL_ENDINGS = frozenset("au br ca ch cn com de edu es eu fr gov in io it jp net nl org uk".split())
+_MAIL_ENDINGS = frozenset(
+    "au br ca ch cn com de edu es eu fr gov in io it jp net nl org uk".split()
+)
 _ROLE_MAILBOXES = frozenset("admin info noreply postmaster sales support webmaster".split())
 _LOCAL_NETWORKS = r"(?:0|10|127|169\.254|172\.(?:1[6-9]|2[0-9]|3[01])|192\.168|255)\."
 _CARD_ISSUERS = "2[2-7]|3[04-8]|4|5[1-5]|6[0245]"

@@ -86,7 +86,8 @@ def fit_quality_model(
     """
     sample = _sample(docs, labels, training)
     texts = sample["text"].combine_chunks()
-    bags = [bag for some in text_slices(texts, _SLICE_BYTES) for bag in _Features(texts[some]).bags()]
+    features = (_Features(texts[some]) for some in text_slices(texts, _SLICE_BYTES))
+    bags = [bag for some in features for bag in some.bags()]
     return _descend(bags, sample["quality"].to_numpy(), training)
 
 

@@ -102,7 +102,8 @@ def judge_documents(
     """
     measured = stored(measure_texts(docs))
     by_rule = F.map_from_entries(F.collect_list(F.struct("rule", F.struct("low", "high"))))
-    fences = stored(fit_fences(measured, rules, reach).groupBy("peers").agg(by_rule.alias("fences")))
+    fitted = fit_fences(measured, rules, reach)
+    fences = stored(fitted.groupBy("peers").agg(by_rule.alias("fences")))
 
     def is_outside(measure: Column) -> Column:
         fence = F.col("fences")[measure.rule]

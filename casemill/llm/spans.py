@@ -84,7 +84,7 @@ def span_list(spans: Column) -> Column:
 
 
 def mask_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """``docs`` with each of the ``spans`` of its ``row_key`` replaced by its kind, as in ``<EMAIL>``.
+    """``docs`` with the ``spans`` of each ``row_key`` replaced by their kinds, as in ``<EMAIL>``.
 
     Overlapping spans become one mask, named after the longest of those that start first. Texts
     without spans, null ones too, and all other columns stay as they are.

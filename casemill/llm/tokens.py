@@ -18,7 +18,11 @@ _WORD_SLICE_BYTES = 8 << 20
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, by_word: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    by_word: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` of every piece of every document.
 

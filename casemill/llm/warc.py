@@ -28,7 +28,9 @@ from casemill.runtime import shuffle_width, stored
 from casemill.sources.folder import Folder
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _ESCAPES = {code: f"%{code:02X}" for code in (*range(0x21), 0x7F)}
 
@@ -109,7 +111,7 @@ def write_archive(
 
 
 def read_index(archive: Folder) -> DataFrame:
-    """``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` in the frame, and ``length``."""
+    """``record_id``, ``page_id``, ``bundle``, ``frame``, ``offset`` in it, and ``length``."""
     return archive.spark.read.schema(from_arrow_schema(_INDEX)).parquet(archive.child("index").uri)
 
 

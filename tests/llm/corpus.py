@@ -29,7 +29,8 @@ def ascii_lower(text: str | None) -> str:
 
 def prose(chance: random.Random, words: int, syllables: tuple[int, int] = (1, 3)) -> str:
     parts = [consonant + vowel for consonant in "bdklmnrst" for vowel in "aeiou"]
-    return " ".join("".join(chance.choices(parts, k=chance.randint(*syllables))) for _ in range(words))
+    drawn = (chance.choices(parts, k=chance.randint(*syllables)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashes(table: DataFrame) -> DataFrame:

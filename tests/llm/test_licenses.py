@@ -11,7 +11,11 @@ from casemill.llm.licenses import scan_licenses
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, in_order, numbered, prose
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def base_of(text: str | None) -> tuple:

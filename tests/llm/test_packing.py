@@ -88,9 +88,9 @@ def test_the_job_cuts_only_long_documents_and_packs_by_best_fit_decreasing(spark
 
 
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
-    records = numbered(ODD_TEXTS + TRICKY_TEXTS[:2])
-    pieces = tokens.token_pieces(documents(spark, records), vocabulary("byte_bpe_50k.json"), 7, 50256)
-    assert rows(pieces) == expected_pieces(records, "byte_bpe_50k.json", 7, 50256)
+    records, name = numbered(ODD_TEXTS + TRICKY_TEXTS[:2]), "byte_bpe_50k.json"
+    pieces = tokens.token_pieces(documents(spark, records), vocabulary(name), 7, 50256)
+    assert rows(pieces) == expected_pieces(records, name, 7, 50256)
 
 
 @pytest.mark.parametrize("remembered", [10, 10_000])
@@ -107,7 +107,8 @@ def test_shards_keep_their_sequences_apart_and_waste_little(spark):
     chance = random.Random(3)
     records = [(no, 0, min(100, math.ceil(chance.expovariate(1 / 25)))) for no in range(6000)]
     pieces = frame(spark, PIECES, records).selectExpr("*", "'old' AS offset")
-    placements = rows(pack_pieces(pieces, shards=4, capacity=100), "sequence_id", "offset", "length")
+    packed = pack_pieces(pieces, shards=4, capacity=100)
+    placements = rows(packed, "sequence_id", "offset", "length")
     assert len(placements) == len(records)
     assert len(rooms_of(placements, 100)) <= sum(length for *_, length in records) / 100 + 8
 

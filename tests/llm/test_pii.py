@@ -49,8 +49,8 @@ def summary_of(spans: list[str]) -> tuple:
 
 def test_base_spans_equal_those_of_plain_expressions(spark, folder_of):
     chance = random.Random(1)
-    pieces = ["a@b.c", "x_", "@", ".", "-", " ", "+", "+1 (2", "1.2.3", "0255", "256", "7", "😀", "٣"]
-    pieces += ["4111 1111", "1111-1111", "00000"]
+    pieces = ["a@b.c", "x_", "@", ".", "-", " ", "+", "+1 (2", "1.2.3", "0255", "256", "7"]
+    pieces += ["4111 1111", "1111-1111", "00000", "😀", "٣"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 30))) for _ in range(1500)]
     records = numbered([*ODD_TEXTS, "1.2.3.4.5.6.7.8", "a@b.c_d@e.f", *texts])
     found = rows(jobs.personal_data_spans(spark, folder_of(documents=documents(spark, records))))

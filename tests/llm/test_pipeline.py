@@ -22,7 +22,8 @@ def test_every_stage_does_its_part(spark, folder_of):
     texts[20] += " password=Vm73_pdRt95Hy"
     texts += [texts[30], f"{texts[31]} and more", *ODD_TEXTS[:3]]
     records = [(no, text, "xx", ["a", "b", None][no % 3]) for no, text in enumerate(texts)]
-    docs = with_lengths(documents(spark, [*records, records[40], (None, prose(chance, 99, (2, 4)))]))
+    records += [records[40], (None, prose(chance, 99, (2, 4)))]
+    docs = with_lengths(documents(spark, records))
     folder = folder_of(labels=frame(spark, LABELS, [(no, int(no >= 12)) for no in range(60)]))
 
     results = [docs]
@@ -44,5 +45,6 @@ def test_every_stage_does_its_part(spark, folder_of):
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, folder_of):
-    folder = folder_of(documents=with_lengths(documents(spark, [])), labels=frame(spark, LABELS, []))
+    docs = with_lengths(documents(spark, []))
+    folder = folder_of(documents=docs, labels=frame(spark, LABELS, []))
     assert rows(corpus_pipeline.run(spark, folder)) == []

@@ -35,8 +35,8 @@ def scores_of(model, docs) -> list[float]:
 @pytest.fixture(scope="module")
 def labelled(spark):
     texts, labels = made_up_corpus(1, 120)
-    odd_labels = [(None, 0), (1, None), (2, 7), (3, 1), (9999, 0)]
-    return documents(spark, numbered(texts)), frame(spark, LABELS, [*enumerate(labels), *odd_labels])
+    with_odd_ones = [*enumerate(labels), (None, 0), (1, None), (2, 7), (3, 1), (9999, 0)]
+    return documents(spark, numbered(texts)), frame(spark, LABELS, with_odd_ones)
 
 
 @pytest.fixture(scope="module")

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.llm import jobs, quantile_sketch
 from casemill.llm.quality_rules import judge_documents, keep_sound_documents
@@ -32,7 +33,8 @@ def test_counts_equal_those_of_plain_python(spark, folder_of):
     chance = random.Random(1)
     pieces = ["a", "b", "B", "é#", "<*>", " ", " ", " ", "\n", "\n", "\r\n", "\x0c", " "]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 400))) for _ in range(150)]
-    records = numbered([*ODD_TEXTS, "a a a a", "x y z\n\n \nx y z\n \n", prose(chance, 900_000), *texts])
+    special = ["a a a a", "x y z\n\n \nx y z\n \n", prose(chance, 900_000)]
+    records = numbered([*ODD_TEXTS, *special, *texts])
     verdicts = jobs.quality_verdicts(spark, folder_of(documents=documents(spark, records)))
     expected = in_order((no, *counts_of(text)) for no, text in records)
     assert [row[:7] for row in rows(verdicts)] == expected
@@ -78,7 +80,7 @@ def test_merged_sketches_give_quantiles_within_their_error(spark):
 def test_the_rules_agree_with_labels_that_they_never_see(spark, medium_data):
     verdicts = jobs.quality_verdicts(spark, medium_data).where("NOT base_failed")
     labelled = verdicts.join(jobs.read_table(spark, medium_data, "labels"), "doc_id")
-    kept = dict(rows(labelled.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
+    kept = dict(rows(labelled.groupBy("quality").agg(F.expr("avg(int(kept))"))))
     assert kept[1] >= 0.99 and kept[0] <= 0.05
 
 

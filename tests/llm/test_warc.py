@@ -22,7 +22,8 @@ SMALL = Layout(frame_bytes=2000, bundle_bytes=9000)
 BODIES = [None, "", "<p>é😀</p>", "a\r\n\r\nWARC/1.1\r\n\r\n", prose(random.Random(0), 600_000)]
 BODIES += [prose(random.Random(seed), 50) for seed in range(1, 40)] + ["<p>again</p>"] * 20
 RECORDS = [(no, f"https://example.org/{no}", html) for no, html in enumerate(BODIES)]
-RECORDS += [RECORDS[2], RECORDS[2], (None, None, BODIES[3]), (-1, "a b\r\nWARC-Type: x", "<p>again</p>")]
+RECORDS += [RECORDS[2], RECORDS[2], (None, None, BODIES[3])]
+RECORDS += [(-1, "a b\r\nWARC-Type: x", "<p>again</p>")]
 
 
 @pytest.fixture
