@@ -31,7 +31,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, keep or repeat whole documents as the schedule takes them. A repeat keeps its id."""
+    """Drop, keep or repeat whole documents as the schedule takes them. A repeat keeps its id."""
     return mixed_documents(docs, jobs.training_mix(docs))
 
 
