@@ -5,8 +5,6 @@ traits, and its fingerprint is the XOR of their 128-bit hashes. That is a plain
 depend on order, and gives the fingerprint without any one trait by one more XOR.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from casemill.analytics.relations import (
 from casemill.functions.measures import age_in_years
 from casemill.functions.names import UNKNOWN
 from casemill.operators.components import connected_components
-from casemill.runtime import splittable, stored, stored_with
+from casemill.runtime import splittable, stored
 from casemill.schemas import Star
 
 _CASE_FIELDS = ["receive_date", "patient_sex", "patient_onset_age", "patient_onset_age_unit"]
@@ -92,7 +90,7 @@ def substance_case_counts(star: Star) -> DataFrame:
 
 
 def link_near_duplicate_cases(
-    star: Star, max_days_apart: int = 7, chance_link_rate: float = 0.001
+    star: Star, max_days_apart: int = 7, min_bits: float = 20.0
 ) -> DataFrame:
     """Group the reports that probably describe one case although they differ slightly.
 
@@ -103,19 +101,22 @@ def link_near_duplicate_cases(
       or changed drug, reaction or patient field;
     * they were received at most ``max_days_apart`` days apart, going by the transmission date
       where the receive date is missing; and
-    * what they share, at least a substance and a reaction, is so rare that a report would find
-      such a partner by chance with a probability below ``chance_link_rate``.
+    * what they share, at least a substance and a reaction, carries ``min_bits`` of evidence: by the
+      frequency of each trait, one report in ``2 ** min_bits`` would have it all by chance.
 
-    A case is a chain of links. Returns ``id``, ``case_id`` (the case's least id), ``case_reports``
-    and ``evidence_bits``, the rarity of what the report shares with its closest partner.
+    The reports of :func:`duplicate_case_groups` are linked however common their traits are. A case
+    is a chain of links. Returns ``id``, ``case_id`` (the case's least id), ``case_reports`` and
+    ``evidence_bits``, the rarity of what the report shares with its closest partner.
     """
-    patients, seen = stored_with(
-        _dated_patients(star), reports=F.count("*"), days=F.count_distinct("day")
+    keys = stored(_match_keys(star, stored(_dated_patients(star))))
+    close = _link_close_days(keys.where(F.col("bits") >= min_bits), max_days_apart)
+    exact = (
+        duplicate_case_groups(star)
+        .join(keys, F.expr("id = event_id"))
+        .groupBy(F.col("id").alias("src"), F.col("case_id").alias("dst"))
+        .agg(F.max("bits").alias("bits"))
     )
-    rivals = seen["reports"] * min(1, (2 * max_days_apart + 1) / (seen["days"] or 1))
-    min_bits = math.log2(max(rivals, 1) / chance_link_rate)
-    keys = stored(_match_keys(star, patients).where(F.col("bits") >= min_bits))
-    links = stored(_link_close_days(keys, max_days_apart))
+    links = stored(close.unionByName(exact))
     evidence = links.groupBy(F.col("src").alias("node")).agg(F.round(F.max("bits"), 3))
     cases = connected_components(links).join(evidence, "node")
     return cases.toDF("id", "case_id", "case_reports", "evidence_bits")

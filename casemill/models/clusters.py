@@ -17,11 +17,14 @@ from casemill.schemas import Star
 _SEEDS = (1, 2, 3)
 
 
-def substance_reaction_clusters(star: Star, clusters: int = 20, min_reports: int = 10) -> DataFrame:
+def substance_reaction_clusters(
+    star: Star, clusters: int = 20, min_reports: int = 10, max_steps: int = 1000
+) -> DataFrame:
     """Cluster the reaction profiles of the known substances that have ``min_reports`` reports.
 
     A profile counts a substance's reports per reaction and is scaled to length 1. ``distance`` is
-    its Euclidean distance from the mean profile of its cluster.
+    its Euclidean distance from the mean profile of its cluster. It is an error if k-means has not
+    settled after ``max_steps``.
     """
     profiles = stored(_profiles(star, min_reports))
     vectors, seen = stored_with(_as_vectors(profiles), profiles=F.count_distinct("fingerprint"))
@@ -30,10 +33,13 @@ def substance_reaction_clusters(star: Star, clusters: int = 20, min_reports: int
     if k < 2:
         assigned = vectors.withColumn("cluster_id", F.lit(0))
     else:
-        k_means = partial(KMeans, k=k, predictionCol="cluster_id", initSteps=4, maxIter=100)
+        k_means = partial(KMeans, k=k, predictionCol="cluster_id", initSteps=4, maxIter=max_steps)
         fits = [partial(k_means(seed=seed).fit, vectors) for seed in _SEEDS]
         models = run_together(vectors.sparkSession, *fits)
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+        tightest = min(models, key=lambda model: model.summary.trainingCost)
+        if tightest.summary.numIter >= max_steps:
+            raise RuntimeError(f"k-means did not converge in {max_steps} steps.")
+        assigned = tightest.transform(vectors)
     return _distances(profiles, stored(assigned.select("active_substance", "cluster_id")))
 
 

@@ -44,11 +44,12 @@ def report_traits(star: Star) -> DataFrame:
     return dated.selectExpr("id", "transmission_date", "serious", f"{_TRAITS} AS traits")
 
 
-def score_reports(star: Star, train_before: date) -> DataFrame:
+def score_reports(star: Star, train_before: date, max_steps: int = 1000) -> DataFrame:
     """Fit a logistic regression to the reports before a day, and ``score`` all others with it.
 
     Traits are hashed into a fixed number of features, so the model's size does not depend on the
-    vocabulary and unseen names need no special care.
+    vocabulary and unseen names need no special care. The fit runs until the loss settles, and it is
+    an error if that takes ``max_steps``.
     """
     is_training = F.col("transmission_date") < train_before
     traits, seen = stored_with(
@@ -66,10 +67,13 @@ def score_reports(star: Star, train_before: date) -> DataFrame:
     )
     examples = hashing.transform(traits).withColumn("label", F.col("serious").cast("double"))
     regression = LogisticRegression(
-        regParam=_PRIOR_PRECISION / seen["reports"], standardization=False, maxIter=30
+        regParam=_PRIOR_PRECISION / seen["reports"], standardization=False, maxIter=max_steps
     )
     # A freshly fitted model holds on to its session, which cannot always be sent to tasks.
     model_path = scratch_path(traits.sparkSession, "model")
-    regression.fit(examples.where(is_training)).save(model_path)
+    fitted = regression.fit(examples.where(is_training))
+    if fitted.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"The logistic regression did not converge in {max_steps} steps.")
+    fitted.save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(examples.where(~is_training))
     return scored.select("id", "serious", vector_to_array(F.col("probability"))[1].alias("score"))

@@ -20,8 +20,9 @@ from casemill.schemas import Star
 
 _Z_ONE_SIDED_95 = 1.645
 _BINS_PER_E_FOLD = 10
-_MIN_PAIRINGS_TO_FIT = 100
-_LOG_PARAMETER_LIMIT = 7.0
+
+# How far, before any data, the logarithm of a parameter is expected to lie from its start.
+_LOG_PARAMETER_SPREAD = 1.5
 
 
 class Gamma(NamedTuple):
@@ -34,7 +35,7 @@ class Gamma(NamedTuple):
 
 Prior = tuple[Gamma, Gamma]
 
-# The paper's starting values. They also serve as the prior where there is too little to fit one.
+# The paper's starting values.
 STARTING_PRIOR: Prior = (Gamma(1 / 3, 0.2, 0.1), Gamma(2 / 3, 2.0, 4.0))
 
 
@@ -54,6 +55,9 @@ def shrunk_signal_scores(star: Star) -> DataFrame:
 def fit_prior(pairings: DataFrame) -> Prior:
     """The prior under which the observed ``reports`` and ``expected`` counts are most likely.
 
+    A Gaussian penalty draws the logarithm of each parameter towards its starting value. It decides
+    the fit while there are few pairings and fades as they grow, keeping every parameter finite.
+
     Spark reduces the pairings to a histogram on a logarithmic grid. It has some thousands of cells
     however large the data is, and only those are used for the search.
     """
@@ -61,11 +65,11 @@ def fit_prior(pairings: DataFrame) -> Prior:
     histogram = pairings.groupBy(grid).agg(F.avg("reports"), F.avg("expected"), F.count("*"))
     cells = sorted(cell[len(grid) :] for cell in histogram.collect())
     counts, expected, sizes = np.array(cells).reshape(-1, 3).T
-    if sizes.sum() < _MIN_PAIRINGS_TO_FIT:
-        return STARTING_PRIOR
     distinct_counts, count_index = np.unique(counts, return_inverse=True)
+    one, two = STARTING_PRIOR
+    start = np.log([one.weight / two.weight, one.shape, one.rate, two.shape, two.rate])
 
-    def mean_log_likelihood(point: np.ndarray) -> float:
+    def penalised_fit(point: np.ndarray) -> float:
         # Pairings without a report are not listed, so every count is conditioned on not being 0.
         log_densities, listed = [], 0.0
         for weight, shape, rate in _prior_at(point):
@@ -74,11 +78,11 @@ def fit_prior(pairings: DataFrame) -> Prior:
             log_count = np.take(rising, count_index) - counts * np.log1p(rate / expected)
             log_densities.append(math.log(weight) + log_zero + log_count)
             listed -= weight * np.expm1(log_zero)
-        return np.average(np.logaddexp(*log_densities) - np.log(listed), weights=sizes)
+        log_likelihood = sizes @ (np.logaddexp(*log_densities) - np.log(listed))
+        penalty = np.sum((point - start) ** 2) / (2 * _LOG_PARAMETER_SPREAD**2)
+        return (log_likelihood - penalty) / (sizes.sum() + 1)
 
-    one, two = STARTING_PRIOR
-    start = np.log([one.weight / two.weight, one.shape, one.rate, two.shape, two.rate])
-    return _prior_at(_climb(mean_log_likelihood, start))
+    return _prior_at(_climb(penalised_fit, start))
 
 
 def _climb(objective: Callable[[np.ndarray], float], point: np.ndarray) -> np.ndarray:
@@ -86,15 +90,12 @@ def _climb(objective: Callable[[np.ndarray], float], point: np.ndarray) -> np.nd
     # Each parameter alone, and each part's shape and rate together, which keeps its mean.
     directions = np.vstack([np.eye(5), [[0, 1, 1, 0, 0], [0, 0, 0, 1, 1]]])
 
-    def bounded(trial: np.ndarray) -> float:
-        return objective(trial) if np.abs(trial).max() <= _LOG_PARAMETER_LIMIT else -math.inf
-
     best, stride, momentum = objective(point), 1.0, np.zeros_like(point)
     while stride > 1e-3:
         trial = point + momentum
-        value = bounded(trial)
+        value = objective(trial)
         for move in stride * np.vstack([directions, -directions]):
-            if (moved := bounded(trial + move)) > value:
+            if (moved := objective(trial + move)) > value:
                 trial, value = trial + move, moved
         if value > best + 1e-7:
             point, best, momentum = trial, value, trial - point

@@ -16,6 +16,7 @@ _log = logging.getLogger(__name__)
 
 _RANK_STEPS_PER_CHECK = 4
 _RESTING_ONE_IN = 5
+_IDLE_SWEEPS = 3
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -91,34 +92,43 @@ def _rank_step(arcs: DataFrame, state: DataFrame, jump: float, damping: float) -
     )
 
 
-def communities(edges: DataFrame, min_gain: float = 0.005, max_sweeps: int = 30) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.005, max_sweeps: int = 200) -> DataFrame:
     """``node``, ``community`` (its least node) and ``community_size``, grouped for high modularity.
 
     This is the local-moving phase of the Louvain method (Blondel et al., 2008), run for all nodes
     at once. Some nodes, picked by hash, rest in each sweep, so that neighbours stop swapping
-    places. It ends when all possible moves together promise less than ``min_gain`` of modularity.
-    Nodes only follow edges, so no community spans two components. The result is deterministic.
+    places. It ends when all possible moves together promise less than ``min_gain`` of modularity,
+    or when a few sweeps in a row have not raised it; needing ``max_sweeps`` is an error. Nodes only
+    follow edges, so no community spans two components. The result is deterministic.
     """
     nodes, arcs, totals = _weighted_arcs(edges)
-    best = state = nodes.withColumn("label", F.col("node"))
-    best_modularity = float("-inf")
-    for sweep in range(max_sweeps if totals["nodes"] else 0):
+    best = nodes.withColumn("label", F.col("node"))
+    if totals["nodes"]:
+        best = _sweep_until_settled(arcs, best, totals["strength"], min_gain, max_sweeps)
+    named = best.groupBy("label").agg(
+        F.min("node").alias("community"), F.count("*").alias("community_size")
+    )
+    return best.join(splittable(named), "label").select("node", "community", "community_size")
+
+
+def _sweep_until_settled(
+    arcs: DataFrame, state: DataFrame, total: int, min_gain: float, max_sweeps: int
+) -> DataFrame:
+    """The state with the greatest modularity."""
+    best, best_modularity, best_sweep = state, -math.inf, 0
+    for sweep in range(max_sweeps):
         moved, seen = stored_with(
-            _move_nodes(arcs, state, totals["strength"], sweep),
+            _move_nodes(arcs, state, total, sweep),
             modularity=F.sum("modularity"),
             gain=F.sum("gain"),
         )
         _log.info("Modularity before sweep %d: %.4f", sweep, seen["modularity"])
         if round(seen["modularity"], 9) > best_modularity:
-            best, best_modularity = state, round(seen["modularity"], 9)
-        if seen["gain"] < min_gain:
-            break
+            best, best_modularity, best_sweep = state, round(seen["modularity"], 9), sweep
+        if seen["gain"] < min_gain or sweep - best_sweep >= _IDLE_SWEEPS:
+            return best
         state = moved
-
-    named = best.groupBy("label").agg(
-        F.min("node").alias("community"), F.count("*").alias("community_size")
-    )
-    return best.join(splittable(named), "label").select("node", "community", "community_size")
+    raise RuntimeError(f"The communities did not converge in {max_sweeps} sweeps.")
 
 
 def _move_nodes(arcs: DataFrame, state: DataFrame, total: int, sweep: int) -> DataFrame:

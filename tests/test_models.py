@@ -36,6 +36,14 @@ def test_triage_ranks_held_out_reports_without_seeing_their_labels(spark, medium
     assert [row[2] for row in rows(repeated)] == pytest.approx(scores)
 
 
+def test_fits_that_have_not_converged_are_errors(spark, medium_data):
+    star = Dataset(spark, medium_data).star()
+    with pytest.raises(RuntimeError, match="regression did not converge"):
+        seriousness.score_reports(star, SPLIT, max_steps=2)
+    with pytest.raises(RuntimeError, match="k-means did not converge"):
+        clusters.substance_reaction_clusters(star, max_steps=1)
+
+
 def test_triage_without_training_reports_is_undecided(spark):
     star = star_of(spark, [(event(1, transmission_date=SPLIT), [], [])])
     assert rows(seriousness.score_reports(star, SPLIT)) == [(1, False, 0.5)]
@@ -160,6 +168,16 @@ def test_shrinkage_recovers_simulated_ratios_better_than_raw_counts(spark):
     assert covered == pytest.approx(0.95, abs=0.02)
 
 
+def test_the_prior_leaves_its_start_gradually_as_pairings_are_added(spark):
+    def mean_ratio(size: int) -> float:
+        pairings = frame(spark, "reports long, expected double", [(80, 10.0)] * size)
+        return sum(part.weight * part.shape / part.rate for part in shrinkage.fit_prior(pairings))
+
+    none, one, below, above, many = map(mean_ratio, (0, 1, 99, 100, 10_000))
+    assert none == pytest.approx(1) and none < one
+    assert below == pytest.approx(above, rel=0.02) and many == pytest.approx(8, rel=0.1)
+
+
 def test_single_reports_top_the_raw_signal_list_but_not_the_shrunk_one(spark, medium_data):
     scores = models.shrunk_signal_scores(spark, medium_data).toPandas()
     assert scores.notna().all(axis=None)
