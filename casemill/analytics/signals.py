@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from casemill.analytics.relations import (
     count_by,
     exposures,
+    named_reactions,
     reaction_mentions,
     report_rows,
     report_substances,
+    substance_mentions,
 )
 from casemill.functions.measures import age_in_years, month_of
 from casemill.operators.pairs import pairs_within
@@ -18,7 +20,7 @@ from casemill.operators.ranking import DEFAULT_TOP, top_k_per_group
 from casemill.runtime import stored
 from casemill.schemas import Star
 
-_PAIRING = ["active_substance", "reaction_name"]
+PAIRING = ["active_substance", "reaction_name"]
 
 # The reporting odds ratio of the cells a to d, and the lower end of its 95% confidence interval.
 _ROR = "IF(least(b, c, d) > 0, double(a) * d / (double(b) * c), NULL)"
@@ -41,10 +43,13 @@ class _Cohort(NamedTuple):
 
     @classmethod
     def of(cls, star: Star) -> "_Cohort":
-        substances = report_substances(star, known_only=True).drop("serious")
-        reactions = stored(reaction_mentions(star).join(substances, "event_id", "left_semi"))
-        reports = reactions.select("event_id").distinct()
-        return cls(reports, stored(substances.join(reports, "event_id")), reactions)
+        substances = stored(
+            substance_mentions(star, known_only=True)
+            .join(report_rows(star).select("event_id").distinct(), "event_id")
+            .join(named_reactions(star).select("event_id").distinct(), "event_id")
+        )
+        reports = substances.select("event_id").distinct()
+        return cls(reports, substances, reaction_mentions(star).join(reports, "event_id"))
 
     def counts(self, groups: DataFrame | None = None) -> list[DataFrame]:
         """Reports per pairing, per substance, per reaction and in all.
@@ -53,7 +58,7 @@ class _Cohort(NamedTuple):
         """
         per = [] if groups is None else groups.drop("event_id").columns
         counted = (
-            (exposures(self.substances, self.reactions), _PAIRING, "a"),
+            (exposures(self.substances, self.reactions), PAIRING, "a"),
             (self.substances, ["active_substance"], "with_substance"),
             (self.reactions, ["reaction_name"], "with_reaction"),
             (self.reports, [], "population"),
@@ -67,11 +72,11 @@ class _Cohort(NamedTuple):
 def top_reactions_per_substance(star: Star, k: int = DEFAULT_TOP) -> DataFrame:
     """Each substance's ``k`` most frequent reactions, with their share of all its reports."""
     substances = report_substances(star)
-    counts = count_by(exposures(substances, reaction_mentions(star)), _PAIRING, "reports")
+    counts = count_by(exposures(substances, reaction_mentions(star)), PAIRING, "reports")
     return (
         top_k_per_group(counts, "active_substance", "reports", "reaction_name", "reaction_rank", k)
         .join(count_by(substances, ["active_substance"], "total"), "active_substance")
-        .selectExpr(*_PAIRING, "reaction_rank", "reports", "reports / total AS share")
+        .selectExpr(*PAIRING, "reaction_rank", "reports", "reports / total AS share")
     )
 
 
@@ -81,59 +86,76 @@ def contingency_tables(star: Star) -> DataFrame:
     Of the reports with at least one known substance and one reaction, ``a`` have both, ``b`` only
     the substance, ``c`` only the reaction and ``d`` neither.
     """
-    pairings, substances, reactions, population = _Cohort.of(star).counts()
+    return two_by_two(*_Cohort.of(star).counts())
+
+
+def two_by_two(
+    pairings: DataFrame, substances: DataFrame, reactions: DataFrame, population: DataFrame
+) -> DataFrame:
+    """The cells from ``a``, ``with_substance``, ``with_reaction`` and the one ``population``."""
     return (
         pairings.join(substances, "active_substance")
         .join(reactions, "reaction_name")
         .withColumn("population", population.scalar())
-        .selectExpr(*_PAIRING, *_CELLS)
+        .selectExpr(*PAIRING, *_CELLS)
     )
 
 
+def with_odds_ratio(cells: DataFrame) -> DataFrame:
+    """Add ``ror`` and ``ror_lower``, which are null where a cell is empty."""
+    return cells.selectExpr("*", f"{_ROR} AS ror", f"{_ROR_LOWER} AS ror_lower")
+
+
 def disproportionality_signals(star: Star, min_reports: int = 3) -> DataFrame:
     """How much more often a reaction comes with a substance than with all other drugs.
 
     ``prr`` is the proportional reporting ratio, ``ror`` the reporting odds ratio and ``ror_lower``
     the lower end of its 95% confidence interval. Each is null where an empty cell leaves it open.
     """
-    return (
-        contingency_tables(star)
-        .where(F.col("a") >= min_reports)
-        .selectExpr(
-            "*",
-            "IF(c > 0, (a / (a + b)) / (c / (c + d)), NULL) AS prr",
-            f"{_ROR} AS ror",
-            f"{_ROR_LOWER} AS ror_lower",
-        )
-    )
+    frequent = contingency_tables(star).where(F.col("a") >= min_reports)
+    prr = "IF(c > 0, (a / (a + b)) / (c / (c + d)), NULL) AS prr"
+    return with_odds_ratio(frequent.selectExpr("*", prr))
 
 
 def signal_onsets(star: Star, min_reports: int = 3) -> DataFrame:
-    """The first month in which a new report made a substance and a reaction a signal.
+    """The first month at whose end a substance and a reaction were a signal.
 
     Only the reports first transmitted up to that month count, as nothing more was known then. A
     signal has ``min_reports`` reports and an odds ratio whose confidence interval lies above 1.
+    Other reports move that ratio too, so a pair is judged also in months without one of its own.
     """
     first_month = month_of(F.min("transmission_date")).alias("month")
-    months = report_rows(star).groupBy("event_id").agg(first_month).where("month IS NOT NULL")
-
-    def running(counts: DataFrame) -> DataFrame:
-        # Each window is over counts by month, so it holds one row per calendar month at most.
-        *keys, month, count = counts.columns
-        return counts.withColumn(count, F.sum(count).over(Window.partitionBy(keys).orderBy(month)))
-
-    pairings, substances, reactions, population = map(running, _Cohort.of(star).counts(months))
+    dated = stored(report_rows(star).groupBy("event_id").agg(first_month).dropna())
+    # Every window here is over counts by month, so it holds one row per calendar month at most.
+    step = F.row_number().over(Window.orderBy("month"))
+    months = stored(dated.select("month").distinct().withColumn("step", step))
+    end = months.count() + 1
+
+    def running(counts: DataFrame, least: int = 1) -> DataFrame:
+        """The total so far, in every step from the one in which it reaches ``least``."""
+        *keys, _, count = counts.columns
+        by_step = Window.partitionBy(keys).orderBy("step")
+        totals = counts.withColumns(
+            {count: F.sum(count).over(by_step), "until": F.lead("step", 1, end).over(by_step) - 1}
+        )
+        steps = F.explode(F.sequence("step", "until")).alias("step")
+        return totals.where(F.col(count) >= least).select(*keys, count, steps)
+
+    steps = dated.join(months, "month").select("event_id", "step")
+    pairings, substances, reactions, population = _Cohort.of(star).counts(steps)
+    cells = (
+        running(pairings, min_reports)
+        .join(running(substances, min_reports), ["active_substance", "step"])
+        .join(running(reactions, min_reports), ["reaction_name", "step"])
+        .join(running(population).join(months, "step"), "step")
+        .selectExpr(*PAIRING, "month", *_CELLS)
+    )
     return (
-        pairings.where(F.col("a") >= min_reports)
-        .join(substances, ["active_substance", "month"])
-        .join(reactions, ["reaction_name", "month"])
-        .join(population, "month")
-        .selectExpr(*_PAIRING, "month", *_CELLS)
-        .selectExpr("*", "a AS reports", f"{_ROR_LOWER} AS ror_lower")
+        with_odds_ratio(cells)
         .where("ror_lower > 1")
-        .groupBy(_PAIRING)
-        .agg(F.expr("min(struct(month, reports, ror_lower)) AS onset"))
-        .select(*_PAIRING, "onset.*")
+        .groupBy(PAIRING)
+        .agg(F.expr("min(struct(month, a AS reports, ror_lower)) AS onset"))
+        .select(*PAIRING, "onset.*")
     )
 
 
@@ -149,7 +171,7 @@ def adjusted_signals(star: Star, min_reports: int = 3) -> DataFrame:
     strata = stored(report_rows(star).groupBy("event_id").agg(stratum))
     pairings, substances, reactions, population = _Cohort.of(star).counts(strata)
     pairings = stored(pairings)
-    frequent = pairings.groupBy(_PAIRING).agg(F.sum("a").alias("reports"))
+    frequent = pairings.groupBy(PAIRING).agg(F.sum("a").alias("reports"))
     reaction_totals = reactions.groupBy("reaction_name").agg(F.expr("sum(with_reaction) AS total"))
 
     # A stratum without the substance adds nothing, but one without the pairing does.
@@ -158,12 +180,12 @@ def adjusted_signals(star: Star, min_reports: int = 3) -> DataFrame:
         .join(substances, "active_substance")
         .join(population, "stratum")
         .join(reactions, ["reaction_name", "stratum"], "left")
-        .join(pairings, [*_PAIRING, "stratum"], "left")
+        .join(pairings, [*PAIRING, "stratum"], "left")
         .fillna(0, ["a", "with_reaction"])
-        .selectExpr(*_PAIRING, *_CELLS, "with_substance", "population")
+        .selectExpr(*PAIRING, *_CELLS, "with_substance", "population")
     )
     return (
-        by_stratum.groupBy(_PAIRING)
+        by_stratum.groupBy(PAIRING)
         .agg(
             F.expr("sum(a) AS a"),
             F.expr("sum(with_substance) AS with_substance"),
@@ -171,9 +193,9 @@ def adjusted_signals(star: Star, min_reports: int = 3) -> DataFrame:
         )
         .join(reaction_totals.withColumnRenamed("total", "with_reaction"), "reaction_name")
         .withColumn("population", population.selectExpr("sum(population)").scalar())
-        .selectExpr(*_PAIRING, *_CELLS, "adjusted_ror")
+        .selectExpr(*PAIRING, *_CELLS, "adjusted_ror")
         .selectExpr(
-            *_PAIRING,
+            *PAIRING,
             "a AS reports",
             "try_divide(double(a) * d, double(b) * c) AS crude_ror",
             "adjusted_ror",
@@ -191,7 +213,7 @@ def pair_reaction_signals(star: Star, min_reports: int = 3) -> DataFrame:
     substances = stored(report_substances(star, known_only=True).drop("serious"))
     exposed = exposures(substances, reaction_mentions(star))
     singles = stored(
-        count_by(exposed, _PAIRING, "reports")
+        count_by(exposed, PAIRING, "reports")
         .where(enough)
         .join(count_by(substances, ["active_substance"], "total"), "active_substance")
     )
@@ -209,7 +231,7 @@ def pair_reaction_signals(star: Star, min_reports: int = 3) -> DataFrame:
             f"total AS total_{side}",
         )
 
-    triples = pair_counts(exposed.join(singles, _PAIRING, "left_semi"), ["reaction_name"])
+    triples = pair_counts(exposed.join(singles, PAIRING, "left_semi"), ["reaction_name"])
     pairs = pair_counts(substances.join(singles, "active_substance", "left_semi"), [])
     return (
         triples.join(pairs.withColumnRenamed("reports", "pair_reports"), ["drug_a", "drug_b"])

@@ -1,20 +1,15 @@
 -- with: named_drugs
 WITH doses AS (
-    SELECT
-        *,
-        split_part(printf('%.5e', dosage), 'e', 2)::INT
-            + 3 * list_position(['mcg', 'mg', 'g', 'kg'], dosage_unit) - 6 AS magnitude
+    SELECT *, dosage::DOUBLE * [1e-3, 1, 1e3, 1e6][list_position(['mcg', 'mg', 'g', 'kg'], dosage_unit)] AS mg
     FROM named_drugs
-    WHERE active_substance <> 'unknown'
-        AND isfinite(dosage) AND dosage > 0 AND dosage_unit IN ('mcg', 'mg', 'g', 'kg')
+    WHERE active_substance <> 'unknown' AND isfinite(dosage) AND mg > 0
 ),
 medians AS (
-    SELECT active_substance, list_sort(list(magnitude))[(count(*) + 1) // 2] AS usual
-    FROM doses
-    GROUP BY ALL
-    HAVING count(*) >= 20
+    SELECT active_substance, median(mg) AS median_mg, count(*) AS entries FROM doses GROUP BY ALL
 )
-SELECT event_id, drug_id, active_substance, dosage, dosage_unit, magnitude - usual AS orders_off
+SELECT
+    event_id, drug_id, active_substance, dosage, dosage_unit, median_mg, entries,
+    log10(mg / median_mg) AS orders_off
 FROM doses
 JOIN medians USING (active_substance)
-WHERE abs(orders_off) >= 3
+WHERE greatest(mg / median_mg, median_mg / mg) >= 999.9977

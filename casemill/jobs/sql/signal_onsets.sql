@@ -12,7 +12,7 @@ by_pair AS (
     SELECT active_substance, reaction_name, month, count(*) AS a
     FROM known
     GROUP BY ALL
-    HAVING a >= 3 AND max(sent) = month
+    HAVING a >= 3
 ),
 cells AS (
     SELECT *, ab - a AS b, ac - a AS c, everyone - a - b - c AS d

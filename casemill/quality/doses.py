@@ -8,39 +8,39 @@ from casemill.functions.parsing import is_finite
 from casemill.runtime import splittable
 from casemill.schemas import Star
 
-# Each dose unit as a power of ten of a milligram.
-_UNIT_EXPONENTS = {"kg": 6, "g": 3, "mg": 0, "mcg": -3}
+_MILLIGRAMS_PER_UNIT = {"kg": 1e6, "g": 1e3, "mg": 1.0, "mcg": 1e-3}
 
+# A float can lie just beside the decimal it stands for, as 0.01 does.
+_FLOAT_SLACK = 1e-6
 
-def dose_outliers(star: Star, min_orders_off: int = 3, min_entries: int = 20) -> DataFrame:
-    """The drug rows whose dose is ``min_orders_off`` powers of ten above or below the usual one.
 
-    A dose's order of magnitude is that of its amount in milligrams, and the usual one is the median
-    of the substance's positive doses, if it has ``min_entries``. A mix-up of g, mg and mcg shows
-    as three orders. A float has under a hundred orders, so the median needs only their counts.
+def dose_outliers(star: Star, min_orders_off: float = 3) -> DataFrame:
+    """The drug rows whose dose is at least ``min_orders_off`` powers of ten from the median.
+
+    ``median_mg`` is the exact median of the substance's positive doses in milligrams, and a mix-up
+    of g, mg and mcg shows as three ``orders_off``. Every known substance is judged, and ``entries``
+    says on how many doses its median rests. The median is read off the counts of distinct doses.
     """
-    exponents = F.create_map(*[F.lit(part) for unit in _UNIT_EXPONENTS.items() for part in unit])
-    # A float can lie just below the decimal it stands for, as 0.01 does.
-    magnitude = F.floor(F.log10("dosage") + 1e-6) + F.try_element_at(exponents, "dosage_unit")
+    factors = F.create_map(*[F.lit(part) for unit in _MILLIGRAMS_PER_UNIT.items() for part in unit])
     doses = (
         named_drugs(star, known_only=True)
         .where(is_finite(F.col("dosage")))
-        .withColumn("magnitude", magnitude)
-        .where("magnitude IS NOT NULL")
+        .withColumn("mg", F.col("dosage").cast("double") * F.try_element_at(factors, "dosage_unit"))
+        .where("mg > 0")
     )
     substance = Window.partitionBy("active_substance")
-    usual = (
-        doses.groupBy("active_substance", "magnitude")
+    lower, upper = (f"min(mg) FILTER (WHERE reached * 2 {test} entries)" for test in (">=", ">"))
+    medians = (
+        doses.groupBy("active_substance", "mg")
         .count()
         .withColumn("entries", F.sum("count").over(substance))
-        .withColumn("reached", F.sum("count").over(substance.orderBy("magnitude")))
-        .where(f"entries >= {min_entries} AND reached * 2 >= entries")
-        .groupBy("active_substance")
-        .agg(F.min("magnitude").alias("usual"))
+        .withColumn("reached", F.sum("count").over(substance.orderBy("mg")))
+        .groupBy("active_substance", "entries")
+        .agg(F.expr(f"({lower} + {upper}) / 2 AS median_mg"))
     )
+    described = ["event_id", "drug_id", "active_substance", "dosage", "dosage_unit"]
     return (
-        doses.join(splittable(usual), "active_substance")
-        .withColumn("orders_off", F.expr("int(magnitude - usual)"))
-        .where(F.abs("orders_off") >= min_orders_off)
-        .select("event_id", "drug_id", "active_substance", "dosage", "dosage_unit", "orders_off")
+        doses.join(splittable(medians), "active_substance")
+        .selectExpr(*described, "median_mg", "entries", "log10(mg / median_mg) AS orders_off")
+        .where(F.abs("orders_off") >= min_orders_off - _FLOAT_SLACK)
     )

@@ -1,14 +1,16 @@
 """Analyses on small hand-made warehouses, for what the SQL comparisons do not cover."""
 
-import random
+import math
 from datetime import date, timedelta
 
 import pytest
 
-from casemill.analytics import adhoc, co_reporting, duplicates, volume
+from casemill.analytics import adhoc, co_reporting, duplicates, signals, volume
 from casemill.jobs import analyses
 from casemill.jobs.cross_checks import cross_check_sql
-from tests.helpers import duck_rows, event, rows, star_of
+from casemill.quality.doses import dose_outliers
+from casemill.schemas import DRUG_FACTS
+from tests.helpers import duck_rows, event, frame, rows, star_of
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 
@@ -54,8 +56,8 @@ def test_near_duplicates_may_differ_in_one_trait_and_by_a_week(spark):
         patient = dict(patient_sex="female", patient_onset_age=age, patient_onset_age_unit=unit)
         return event(no, receive_date=JANUARY + timedelta(day), **patient), substances, reactions
 
-    chance = random.Random(5)
-    crowd = [case(100 + no, chance.randrange(300), ["common"], ["itch"]) for no in range(400)]
+    # Common traits link nobody, but for the first two of the crowd, who agree even in the day.
+    crowd = [case(100 + no, max(no, 1), ["common"], ["itch"]) for no in range(400)]
     drugs, terms = ["p", "q", "r"], ["x", "y", "z"]
     planted = [
         case(1, 0, drugs, terms),
@@ -67,12 +69,61 @@ def test_near_duplicates_may_differ_in_one_trait_and_by_a_week(spark):
         case(7, 0, ["p", "s", "t"], terms),
     ]
     linked = duplicates.link_near_duplicate_cases(star_of(spark, planted + crowd))
-    assert rows(linked, "id", "case_id", "case_reports") == [(no, 1, 5) for no in range(1, 6)]
+    expected = [(no, 1, 5) for no in range(1, 6)] + [(100, 100, 2), (101, 100, 2)]
+    assert rows(linked, "id", "case_id", "case_reports") == expected
 
 
-def test_near_duplicates_include_the_exact_ones_and_few_others(spark, medium_data):
-    exact = duck_rows(medium_data, cross_check_sql()["duplicate_case_groups"])
-    cases = dict(rows(analyses.link_near_duplicate_cases(spark, medium_data), "id", "case_id"))
-    found = [no in cases and cases[no] == cases.get(case_id) for no, case_id, _ in exact]
-    assert sum(found) >= 0.95 * len(exact)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_near_duplicates_include_all_exact_ones_and_few_others(spark, data_root, size):
+    data_dir = str(data_root / size)
+    exact = duck_rows(data_dir, cross_check_sql()["duplicate_case_groups"])
+    cases = dict(rows(analyses.link_near_duplicate_cases(spark, data_dir), "id", "case_id"))
+    assert all(cases[no] == cases[case_id] for no, case_id, _ in exact)
     assert len(cases) <= 3 * len(exact)
+
+
+def test_exact_duplicates_count_as_one_case(spark):
+    patient = dict(receive_date=JANUARY, patient_onset_age=40.0, patient_onset_age_unit="year")
+    cases = [(event(no, **patient), ["a", "b"], ["itch"]) for no in (1, 2, 3)]
+    cases += [(event(4, **patient), ["a"], ["itch"]), (event(5), ["a", "b"], ["itch"])]
+    counts = duplicates.substance_case_counts(star_of(spark, cases))
+    assert rows(counts) == [("a", 5, 3), ("b", 4, 2)]
+
+
+def test_ingredients_count_the_reports_of_their_combinations(spark):
+    lists = [["a"], ["a\\b"], ["a", "a\\b"]]
+    star = star_of(spark, [(event(no), names, []) for no, names in enumerate(lists)])
+    assert rows(volume.ingredient_report_counts(star)) == [("a", 3, 0, 1), ("b", 2, 0, 2)]
+
+
+def test_a_dose_is_an_outlier_only_a_full_thousand_times_off_the_median(spark):
+    doses = [(0, 9.0, "mg")] * 5 + [(0, 1000.0, "mg"), (0, 9.0, "g"), (0, 0.009, "mg")]
+    doses += [(0, 10.0, "mcg"), (0, 0.0, "mg"), (1, 2.0, "mcg"), (1, 2.0, "mcg"), (1, 2.0, "g")]
+    facts = [dict(zip(("drug_id", "dosage", "dosage_unit"), dose)) for dose in doses]
+    star = star_of(spark, [(event(1), ["a", "b"], [])])
+    star = star._replace(drugs=frame(spark, DRUG_FACTS, facts))
+    outliers = dose_outliers(star).selectExpr(
+        "active_substance", "dosage_unit", "median_mg", "entries", "round(orders_off, 3)"
+    )
+    assert rows(outliers) == [("a", "g", 9, 9, 3), ("a", "mg", 9, 9, -3), ("b", "g", 0.002, 3, 6)]
+
+
+def test_a_pair_can_become_a_signal_in_a_month_without_a_report_of_its_own(spark):
+    cases = [(event(no), ["a"], ["itch"]) for no in range(3)]
+    cases += [(event(3), ["a"], ["rash"]), (event(4), ["b"], ["itch"]), (event(5), ["b"], ["rash"])]
+    cases += [(event(no, transmission_date=FEBRUARY), ["b"], [f"x{no}"]) for no in range(10, 39)]
+    # The odds ratio rises from 3 * 1 / (1 * 1) in January to 3 * 30 / (1 * 1) in February.
+    lower = pytest.approx(90 * math.exp(-1.96 * math.sqrt(1 / 3 + 1 + 1 + 1 / 30)))
+    assert rows(signals.signal_onsets(star_of(spark, cases))) == [("a", "itch", FEBRUARY, 3, lower)]
+
+
+def test_adjusting_for_sex_removes_a_signal_that_sex_alone_explains(spark):
+    # Reports of a with itch, a with rash, b with itch and b with rash. Both odds ratios are 1.
+    cells = {"female": (16, 4, 4, 1), "male": (1, 4, 4, 16)}
+    pairs = [("a", "itch"), ("a", "rash"), ("b", "itch"), ("b", "rash")]
+    cases = [(sex, *p) for sex in cells for p, n in zip(pairs, cells[sex]) for _ in range(n)]
+    star = star_of(
+        spark, [(event(no, patient_sex=sex), [s], [r]) for no, (sex, s, r) in enumerate(cases)]
+    )
+    found = rows(signals.adjusted_signals(star))[0]
+    assert found == ("a", "itch", 17, pytest.approx(17 * 17 / 64), pytest.approx(1))
