@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.merge import union_all
+from casemill.operators.pairs import DEFAULT_CHUNK_SIZE, pairs_within
 from casemill.runtime import stored
 
+_OPEN_SET = ["basket", "support", "flagged", "stem"]
+
 
 def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
     """Every set of two or more items that at least ``min_support`` baskets hold.
@@ -13,49 +16,45 @@ def frequent_sets(members: DataFrame, min_support: int) -> DataFrame:
     ``members`` has one row per ``basket`` and ``item``, with a ``flag`` of the basket. The result
     has the sorted ``items``, their ``support`` and how many of those baskets are ``flagged``.
 
-    A basket carries forward only the frequent sets it holds, each with the items that could still
-    extend it. An item stays a candidate only if it extended the set's parent to a frequent set too.
-    Lists hold frequent items only, and equal baskets travel as one weighted row.
+    A basket carries forward only the frequent sets it holds, with a row for each item that could
+    still extend one. An item stays a candidate only if it extended the set's parent to a frequent
+    set too. Equal baskets travel as one weighted basket, and none is ever gathered into a list.
     """
     common = members.groupBy("item").count().where(F.col("count") >= min_support)
-    baskets = (
-        members.join(common, "item", "left_semi")
-        .groupBy("basket", "flag")
-        .agg(F.sort_array(F.collect_list("item")).alias("candidates"))
-        .where("size(candidates) > 1")
-        .groupBy("candidates")
+    members = members.join(common, "item", "left_semi")
+    fingerprint = {name: F.bit_xor(F.xxhash64(F.lit(name), "item")) for name in ("left", "right")}
+    distinct = (
+        members.groupBy("basket", "flag")
+        .agg(F.count("*").alias("items"), *[half.alias(name) for name, half in fingerprint.items()])
+        .where("items > 1")
+        .groupBy(*fingerprint)
         .agg(
             F.min("basket").alias("basket"),
             F.count("*").alias("support"),
             F.count_if("flag").alias("flagged"),
         )
     )
-    open_sets = stored(baskets.withColumn("stem", F.slice("candidates", 1, 0)))
+    weighted = members.join(distinct, "basket").withColumn("stem", F.slice(F.array("item"), 1, 0))
+    candidates = stored(weighted.select(*_OPEN_SET, "item"))
 
     found = []
     while True:
-        extended = _extend(open_sets)
+        extended = stored(extend(candidates))
         counted = extended.groupBy("stem", "item").agg(
             F.sum("support").alias("support"), F.sum("flagged").alias("flagged")
         )
         found.append(stored(counted.where(F.col("support") >= min_support)))
-        open_sets = stored(
-            extended.join(found[-1], ["stem", "item"], "left_semi")
-            .groupBy("basket", "support", "flagged", "stem")
-            .agg(F.sort_array(F.collect_list("item")).alias("candidates"))
-            .where("size(candidates) > 1")
-        )
-        if open_sets.isEmpty():
+        if found[-1].isEmpty():
             sets = union_all(found)
             return sets.selectExpr("array_append(stem, item) AS items", "support", "flagged")
+        candidates = extended.join(found[-1], ["stem", "item"], "left_semi")
 
 
-def _extend(open_sets: DataFrame) -> DataFrame:
-    """Move each candidate into the ``stem`` in turn, with every later candidate as ``item``."""
-    return open_sets.selectExpr("*", "posexplode(candidates) AS (place, chosen)").selectExpr(
-        "basket",
-        "support",
-        "flagged",
-        "array_append(stem, chosen) AS stem",
-        "explode(slice(candidates, place + 2, size(candidates))) AS item",
+def extend(candidates: DataFrame, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+    """Move each candidate into the ``stem`` in turn, with every later candidate as ``item``.
+
+    A long basket is cut into tiles, which different tasks expand.
+    """
+    return pairs_within(candidates, _OPEN_SET, "item", chunk_size).selectExpr(
+        "basket", "support", "flagged", "array_append(stem, lesser) AS stem", "greater AS item"
     )

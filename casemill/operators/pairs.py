@@ -2,16 +2,19 @@
 
 A group's items are hashed into chunks of about ``chunk_size``, and every two chunks form a tile
 that is shuffled on its own. So no list outgrows a chunk, and no tile yields much more than
-``chunk_size`` squared pairs, however large the group is. An ordinary group is a single tile.
+``chunk_size`` squared pairs, however large the group is. An ordinary group is a single tile,
+and only the few that are not are named in a table of their own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import dealt_out
+from casemill.runtime import dealt_out, shuffle_width, splittable
 
 DEFAULT_CHUNK_SIZE = 256
 
+_TILE = ["tile_row", "tile_column"]
+
 
 def pairs_within(
     members: DataFrame, group: list[str], item: str, chunk_size: int = DEFAULT_CHUNK_SIZE
@@ -20,16 +23,22 @@ def pairs_within(
 
     ``members`` must hold each item of a group once.
     """
+    members = members.selectExpr(*group, f"{item} AS item")
     placed = (
-        members.selectExpr(*group, f"{item} AS item", f"count(*) {_over(group)} AS size")
-        .where("size > 1")
-        .selectExpr("*", f"ceil(size / {chunk_size}) AS chunks")
+        _with_chunks(members, _long_groups(members, group, chunk_size), group)
         .selectExpr("*", "pmod(hash(item), chunks) AS own")
         .selectExpr("*", "explode(sequence(0, chunks - 1)) AS facing")
         .selectExpr("*", "least(own, facing) AS tile_row", "greatest(own, facing) AS tile_column")
     )
     return (
-        _pair_tiles(placed, group, in_row="own = tile_row", in_column="own = tile_column")
+        _by_tile(placed.withColumn("tile", F.xxhash64(*group, *_TILE)), ["tile"])
+        .groupBy("tile", *group, *_TILE)
+        .agg(
+            F.expr("collect_list(IF(own = tile_row, item, NULL)) AS row_items"),
+            F.expr("collect_list(IF(own = tile_column, item, NULL)) AS column_items"),
+        )
+        .selectExpr(*group, *_TILE, "column_items", "explode(row_items) AS one")
+        .selectExpr(*group, *_TILE, "one", "explode(column_items) AS other")
         .where("tile_row < tile_column OR one < other")
         .selectExpr(*group, "least(one, other) AS lesser", "greatest(one, other) AS greater")
     )
@@ -38,32 +47,22 @@ def pairs_within(
 def pairs_across(
     left: DataFrame, right: DataFrame, key: str, chunk_size: int = DEFAULT_CHUNK_SIZE
 ) -> DataFrame:
-    """The inner join of two tables that each hold ``key`` and one item column of a common type.
+    """The inner join of two tables that each hold ``key`` and one item column.
 
     A plain join would leave the whole product of a key with many items on both sides to one task.
+    Here such a key's left items are cut into chunks, each of which meets its right items on its
+    own. Every other key goes through just that plain join.
     """
     (left_item,), (right_item,) = left.drop(key).columns, right.drop(key).columns
-    sides = left.selectExpr(key, f"{left_item} AS item", "true AS is_left").unionByName(
-        right.selectExpr(key, f"{right_item} AS item", "false AS is_left")
+    long_keys = _long_groups(left, [key], chunk_size)
+    left = _with_chunks(left, long_keys, [key]).selectExpr(
+        key, left_item, f"pmod(hash({left_item}), chunks) AS chunk"
     )
-    placed = (
-        sides.selectExpr(
-            "*",
-            f"ceil(count_if(is_left) {_over([key])} / {chunk_size}) AS left_chunks",
-            f"ceil(count_if(NOT is_left) {_over([key])} / {chunk_size}) AS right_chunks",
-        )
-        .where("left_chunks > 0 AND right_chunks > 0")
-        .selectExpr(
-            "*",
-            "pmod(hash(item), IF(is_left, left_chunks, right_chunks)) AS own",
-            "explode(sequence(0, IF(is_left, right_chunks, left_chunks) - 1)) AS facing",
-        )
-        .selectExpr(
-            "*", "IF(is_left, own, facing) AS tile_row", "IF(is_left, facing, own) AS tile_column"
-        )
+    right = _with_chunks(right, long_keys, [key]).selectExpr(
+        key, right_item, "explode(sequence(0, chunks - 1)) AS chunk"
     )
-    pairs = _pair_tiles(placed, [key], in_row="is_left", in_column="NOT is_left")
-    return pairs.selectExpr(key, f"one AS {left_item}", f"other AS {right_item}")
+    tile = [key, "chunk"]
+    return _by_tile(left, tile).join(_by_tile(right, tile).hint("merge"), tile).drop("chunk")
 
 
 def pairs_in_list(rows: DataFrame, items: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
@@ -90,19 +89,16 @@ def pairs_in_list(rows: DataFrame, items: str, chunk_size: int = DEFAULT_CHUNK_S
     )
 
 
-def _over(group: list[str]) -> str:
-    return f"OVER (PARTITION BY {', '.join(group)})"
+def _long_groups(members: DataFrame, group: list[str], chunk_size: int) -> DataFrame:
+    """The groups of more than one chunk, with their number of ``chunks``."""
+    chunks = F.ceil(F.count("*") / chunk_size).alias("chunks")
+    return splittable(members.groupBy(group).agg(chunks).where("chunks > 1"))
 
 
-def _pair_tiles(placed: DataFrame, group: list[str], in_row: str, in_column: str) -> DataFrame:
-    """Every item in a tile's row, as ``one``, with every item in its column, as ``other``."""
-    tile = [*group, "tile_row", "tile_column"]
-    tiles = placed.groupBy(tile).agg(
-        F.expr(f"collect_list(IF({in_row}, item, NULL)) AS row_items"),
-        F.expr(f"collect_list(IF({in_column}, item, NULL)) AS column_items"),
-    )
-    return (
-        dealt_out(tiles, *tile)
-        .selectExpr(*tile, "column_items", "explode(row_items) AS one")
-        .selectExpr(*tile, "one", "explode(column_items) AS other")
-    )
+def _with_chunks(members: DataFrame, long_groups: DataFrame, group: list[str]) -> DataFrame:
+    return members.join(long_groups, group, "left").fillna(1, "chunks")
+
+
+def _by_tile(rows: DataFrame, tile: list[str]) -> DataFrame:
+    """Tiles grow far beyond their bytes, so adaptive execution must not merge their tasks."""
+    return rows.repartition(shuffle_width(rows.sparkSession), *tile)

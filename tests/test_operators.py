@@ -6,10 +6,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from casemill.operators import graph
 from casemill.operators.components import connected_components
-from casemill.operators.itemsets import frequent_sets
+from casemill.operators.itemsets import extend, frequent_sets
 from casemill.operators.merge import upsert
 from casemill.operators.numbering import number_rows
 from casemill.operators.pairs import pairs_across, pairs_in_list, pairs_within
@@ -114,6 +115,15 @@ def test_frequent_sets_match_counting_every_subset(spark):
     assert rows(found) == sorted((list(s), n, flagged[s]) for s, n in support.items() if n >= 4)
 
 
+def test_one_long_basket_is_expanded_by_many_tasks(spark):
+    basket = spark.range(600).selectExpr(
+        "1 AS basket", "1 AS support", "0 AS flagged", "array(-1L) AS stem", "id AS item"
+    )
+    per_task = rows(extend(basket, chunk_size=40).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 600 * 599 // 2
+    assert max(per_task)[0] < 600 * 599 // 2 / 4
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, many_partitions):
     chain = [(n, n + 1) for n in range(200)]
     hub = [(1050, n) for n in range(1000, 1050)]
@@ -142,6 +152,11 @@ def test_communities_part_cliques_that_a_weak_edge_joins(spark):
     assert rows(found) == [(node, nodes[0], len(nodes)) for nodes in cliques for node in nodes]
 
 
+def test_communities_that_have_not_settled_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graph.communities(frame(spark, EDGES, [(1, 2, 1)]), max_sweeps=1)
+
+
 @pytest.mark.parametrize("algorithm", [connected_components, graph.page_rank, graph.communities])
 def test_graph_without_edges(spark, algorithm):
     assert rows(algorithm(frame(spark, EDGES, []))) == []
