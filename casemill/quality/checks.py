@@ -4,6 +4,7 @@ Checks name a table by its member of :class:`~casemill.schemas.Star`. ``names``
 each member in the output, by default its warehouse name.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -79,42 +80,55 @@ def _not_null_by_table() -> list[tuple[str, list[Check]]]:
     return [(table, list(checks)) for table, checks in grouped]
 
 
-def _failing_values(star: Star, check: Check) -> DataFrame:
-    """The distinct non-null ``value``s that fail a check, with the ``count`` of their rows."""
-    values = getattr(star, check.table).selectExpr(f"{check.column} AS value")
-    counts = values.where("value IS NOT NULL").groupBy("value").count()
-    if check.kind == UNIQUE:
-        return counts.where("count > 1")
-    if check.kind == ACCEPTED_VALUES:
-        return counts.where(~F.col("value").isin(*check.accepted))
+def _key_counts(star: Star, key: Check, others: Sequence[Check] = ()) -> DataFrame:
+    """The ``count`` of rows for each value of a checked key, beside its ``parent_id``, if any.
+
+    The same scan serves the table's ``others``: it counts their nulls, or splits by their values.
+    """
+    split_by = [check.column for check in others if check.kind == ACCEPTED_VALUES]
+    nulls = [f"count_if({c.column} IS NULL) AS no_{c.column}" for c in others if c.kind == NOT_NULL]
+    rows = getattr(star, key.table).groupBy(key.column, *split_by)
+    counts = rows.agg(*map(F.expr, ["count(*) AS count", *nulls]))
+    if key.parent is None:
+        return counts
     # An outer join, because the optimizer would move an anti-join below the counting.
-    parents = getattr(star, check.parent).select("id").where("id IS NOT NULL").distinct()
-    return counts.join(parents, F.expr("value = id"), "left").where("id IS NULL").drop("id")
+    parents = getattr(star, key.parent).selectExpr("id AS parent_id").distinct()
+    return counts.join(parents, F.expr(f"{key.column} = parent_id"), "left")
+
+
+def _failures(check: Check) -> str:
+    """The aggregate over :func:`_key_counts` that counts a check's failures."""
+    column, accepted = check.column, ", ".join(map(repr, check.accepted))
+    return {
+        UNIQUE: f"count_if({column} IS NOT NULL AND count > 1)",
+        NOT_NULL: f"sum(no_{column})",
+        RELATIONSHIPS: f"sum(count) FILTER (WHERE {column} IS NOT NULL AND parent_id IS NULL)",
+        ACCEPTED_VALUES: f"count(DISTINCT IF({column} IN ({accepted}), NULL, {column}))",
+    }[check.kind]
 
 
 def quality_report(star: Star, names: dict[str, str] = WAREHOUSE_NAMES) -> DataFrame:
     """Run every check and give its ``failures`` and its ``status``: pass, warn or error.
 
-    Uniqueness and accepted values count failing values; the other checks count failing rows.
+    Uniqueness and accepted values count failing values; the other checks count failing rows. A
+    table is scanned once for each of its keys, and its other checks share the last of these scans.
     """
+    keys = _of_kind(UNIQUE) + _of_kind(RELATIONSHIPS)
+    last_key = {key.table: key for key in keys}
 
-    def verdicts(rows: DataFrame, failures: dict[Check, str]) -> DataFrame:
+    def verdicts(key: Check) -> DataFrame:
+        others = [check for check in CHECKS if check not in keys and last_key[check.table] == key]
         records = ", ".join(
             f"struct('{names[check.table]}' AS table_name, '{check.column}' AS column_name,"
-            f" '{check.kind}' AS check_name, '{check.severity}' AS severity, {count} AS failures)"
-            for check, count in failures.items()
+            f" '{check.kind}' AS check_name, '{check.severity}' AS severity,"
+            f" coalesce({_failures(check)}, 0) AS failures)"
+            for check in (key, *others)
         )
-        return rows.selectExpr(f"array({records}) AS verdicts").selectExpr("inline(verdicts)")
+        summed = _key_counts(star, key, others).selectExpr(f"array({records}) AS verdicts")
+        return summed.selectExpr("inline(verdicts)")
 
-    parts = [
-        verdicts(getattr(star, table), {c: f"count_if({c.column} IS NULL)" for c in checks})
-        for table, checks in _not_null_by_table()
-    ]
-    for check in CHECKS:
-        if check.kind != NOT_NULL:
-            count = "coalesce(sum(count), 0)" if check.kind == RELATIONSHIPS else "count(*)"
-            parts.append(verdicts(_failing_values(star, check), {check: count}))
-    return union_all(parts).withColumn("status", F.expr(f"IF(failures = 0, '{PASS}', severity)"))
+    status = F.expr(f"IF(failures = 0, '{PASS}', severity)")
+    return union_all(map(verdicts, keys)).withColumn("status", status)
 
 
 def repeated_ids(star: Star, names: dict[str, str] = WAREHOUSE_NAMES) -> DataFrame:
@@ -157,8 +171,9 @@ def missing_values(star: Star, names: dict[str, str] = WAREHOUSE_NAMES) -> DataF
 def orphan_keys(star: Star, names: dict[str, str] = WAREHOUSE_NAMES) -> DataFrame:
     """The foreign key values that have no parent row. Nulls are never orphans."""
     return union_all(
-        _failing_values(star, check)
-        .select(F.lit(names[check.table]), F.lit(check.column), "value", "count")
+        _key_counts(star, check)
+        .where(f"{check.column} IS NOT NULL AND parent_id IS NULL")
+        .select(F.lit(names[check.table]), F.lit(check.column), check.column, "count")
         .toDF("table_name", "column_name", "orphan_key", "orphan_rows")
         for check in _of_kind(RELATIONSHIPS)
     )
