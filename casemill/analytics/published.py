@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from casemill.sources.warehouse import REPORT_VERSIONS, Warehouse
 
 
-def published_reports(warehouse: Warehouse) -> DataFrame:
+def published_reports(warehouse: Warehouse, loaded_only: bool = False) -> DataFrame:
     """Every event row with its ``source_file``, null if no load wrote it, and its children in sum.
 
     Those are ``drug_rows``, distinct ``substances``, the least of them as ``first_substance``,
-    ``reaction_rows``, and whether one of these is ``fatal``.
+    ``reaction_rows``, and whether one of these is ``fatal``. ``loaded_only`` leaves out adopted
+    reports, before their children are summed up.
     """
-    progress = warehouse.progress()
-    star = warehouse.star(progress)
+    star, sources = warehouse.star(), warehouse.read(REPORT_VERSIONS).select("id", "source_file")
+    if loaded_only:
+        loaded = sources.selectExpr("id AS event_id")
+        star = star._replace(
+            drugs=star.drugs.join(loaded, "event_id", "left_semi"),
+            reactions=star.reactions.join(loaded, "event_id", "left_semi"),
+        )
     drugs = (
         star.drugs.join(star.ingredients.withColumnRenamed("id", "drug_id"), "drug_id", "left")
         .groupBy("event_id", "active_substance")
@@ -28,9 +34,8 @@ def published_reports(warehouse: Warehouse) -> DataFrame:
     reactions = star.reactions.groupBy(F.col("event_id").alias("id")).agg(
         F.count("*").alias("reaction_rows"), F.expr("bool_or(reaction_outcome = 'fatal') AS fatal")
     )
-    sources = warehouse.read(REPORT_VERSIONS, progress).select("id", "source_file")
     return (
-        star.events.join(sources, "id", "left")
+        star.events.join(sources, "id", "inner" if loaded_only else "left")
         .join(drugs, "id", "left")
         .join(reactions, "id", "left")
         .fillna({"drug_rows": 0, "substances": 0, "reaction_rows": 0, "fatal": False})

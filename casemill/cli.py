@@ -20,19 +20,20 @@ from casemill.analytics import (
     sketches,
     volume,
 )
+from casemill.functions.names import NameRules
 from casemill.jobs.catalog import all_jobs
 from casemill.models import clusters, shrinkage
 from casemill.operators.manifest import DEFAULT_BATCH_SIZE, UnknownCursorError
 from casemill.operators.validate import InvalidReportsError
-from casemill.plans import backlog, maintenance
+from casemill.plans import backlog, compaction, maintenance
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
-from casemill.plans.load import WarehouseNotEmptyError, adopt, load_unseen
+from casemill.plans.load import WarehouseNotEmptyError, adopt, load_late, load_unseen
 from casemill.quality import checks, completeness, doses
 from casemill.quality.landing import field_usage, page_gaps, scan_summary
 from casemill.runtime import build_session
 from casemill.schemas import FEED
 from casemill.sources.folder import Folder
-from casemill.sources.warehouse import STAR_TABLES, ConcurrentLoadError, Warehouse
+from casemill.sources.warehouse import ALL_TABLES, STAR_TABLES, Warehouse
 from casemill.streaming.loader import DEFAULT_FILES_PER_INCREMENT, start_loading
 
 _log = logging.getLogger("casemill")
@@ -91,7 +92,7 @@ class CommandError(Exception):
 
 _EXPECTED_ERRORS = (
     CommandError,
-    ConcurrentLoadError,
+    compaction.CompactionError,
     InvalidReportsError,
     UnknownCursorError,
     WarehouseNotEmptyError,
@@ -136,7 +137,12 @@ class _Commands:
 
     def load_unseen(self) -> None:
         """Load every page file that staging has not seen, also behind the cursor."""
-        load_unseen(self._warehouse(), self._landing(), self._options.strict)
+        options = self._options
+        load_unseen(self._warehouse(), self._landing(), options.strict, options.changed)
+
+    def load_late(self) -> None:
+        """Load the pages that landed behind the cursor, and list what became of their reports."""
+        self._deliver(load_late(self._loaded_warehouse(), self._landing()))
 
     def stream(self) -> None:
         """Load page files as a stream, in whatever order they arrive."""
@@ -161,20 +167,23 @@ class _Commands:
         """Rebuild the cleaned tables and the star schema from staging alone."""
         maintenance.rebuild(self._loaded_warehouse())
 
+    def refresh(self) -> None:
+        """Clean and publish all of staging again under new name rules, keeping every drug id."""
+        options = self._options
+        rules = NameRules(options.from_products, options.from_substances, options.from_reactions)
+        maintenance.refresh(self._loaded_warehouse(), rules)
+
+    def repair(self) -> None:
+        """Move the rows that fail a data test to the quarantine, then run the tests."""
+        _print_verdicts(maintenance.repair(self._loaded_warehouse()))
+
     def compact(self) -> None:
-        """Fold all loads into one, and print the folders that are no longer needed."""
-        warehouse = self._loaded_warehouse()
-        maintenance.compact(warehouse)
-        print(*maintenance.obsolete_partitions(warehouse), sep="\n")
+        """Fold the small files of many loads into files of a target size."""
+        compaction.compact(self._loaded_warehouse(), self._options.file_mb << 20)
 
     def check(self) -> None:
         """Run the data tests, and fail if one of severity 'error' does."""
-        verdicts = checks.quality_report(self._loaded_warehouse().star()).collect()
-        for row in verdicts:
-            subject = f"{row.table_name}.{row.column_name}"
-            print(f"{row.status:<6}{row.check_name:<16}{subject:<40}{row.failures:>10}")
-        if errors := sum(row.status == checks.ERROR for row in verdicts):
-            raise CommandError(f"{errors} of {len(verdicts)} data tests failed.")
+        _print_verdicts(checks.quality_report(self._loaded_warehouse().star()))
 
     def sql(self) -> None:
         """Answer a SQL query over the star schema."""
@@ -206,7 +215,7 @@ class _Commands:
 
     def _loaded_warehouse(self) -> Warehouse:
         warehouse = self._warehouse()
-        if warehouse.progress().is_empty:
+        if not any(map(warehouse.holds, ALL_TABLES)):
             raise CommandError(f"Nothing has been loaded into {warehouse.folder.uri}.")
         return warehouse
 
@@ -217,10 +226,20 @@ class _Commands:
             result.write.parquet(self._options.output)
 
 
+def _print_verdicts(report: DataFrame) -> None:
+    verdicts = report.collect()
+    for row in verdicts:
+        subject = f"{row.table_name}.{row.column_name}"
+        print(f"{row.status:<6}{row.check_name:<16}{subject:<40}{row.failures:>10}")
+    if errors := sum(row.status == checks.ERROR for row in verdicts):
+        raise CommandError(f"{errors} of {len(verdicts)} data tests failed.")
+
+
 def _arguments() -> dict[str, dict]:
-    # Loaded files count as final, so by default only days that are over get landed.
+    # By default only days that are over get landed, so that pages need not be loaded twice.
     yesterday = datetime.now(UTC).date() - timedelta(days=1)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    removal = {"metavar": "PATTERN"}
     return {
         "--feed": {"required": True, "help": "Parquet table of the source's nested reports"},
         "--landing": {"required": True, "help": "folder of JSON pages"},
@@ -233,6 +252,11 @@ def _arguments() -> dict[str, dict]:
         "--batch-size": _count(DEFAULT_BATCH_SIZE, "files per batch"),
         "--batches-at-once": _count(backlog.DEFAULT_BATCHES_AT_ONCE, "batches computed together"),
         "--files-per-increment": _count(DEFAULT_FILES_PER_INCREMENT, "files per increment"),
+        "--file-mb": _count(compaction.DEFAULT_FILE_BYTES >> 20, "target size of a file in MB"),
+        "--changed": {"action": "store_true", "help": "also take pages rewritten since their load"},
+        "--from-products": {**removal, "help": "remove its first match from product names"},
+        "--from-substances": {**removal, "help": "remove its first match from substance names"},
+        "--from-reactions": {**removal, "help": "remove its first match from reaction names"},
         "--interval": {"help": "keep running and look for files this often, e.g. '1 minute'"},
         "--strict": {"action": "store_true", "help": "stop at a batch with an invalid report"},
         "--substance": {"help": "limit the analysis to this normalized substance name"},
@@ -260,12 +284,15 @@ def _parser() -> argparse.ArgumentParser:
         _Commands.run: "--feed --landing --warehouse --first-day --last-day --batch-size",
         _Commands.ingest: "--feed --landing --first-day --last-day",
         _Commands.load: "--landing --warehouse --batch-size --batches-at-once --strict",
-        _Commands.load_unseen: "--landing --warehouse --strict",
+        _Commands.load_unseen: "--landing --warehouse --strict --changed",
+        _Commands.load_late: "--landing --warehouse --output --rows",
         _Commands.stream: "--landing --warehouse --files-per-increment --interval",
         _Commands.adopt: "--export --warehouse --cursor",
         _Commands.audit: "audit --landing --output --rows",
         _Commands.rebuild: "--warehouse",
-        _Commands.compact: "--warehouse",
+        _Commands.refresh: "--warehouse --from-products --from-substances --from-reactions",
+        _Commands.repair: "--warehouse",
+        _Commands.compact: "--warehouse --file-mb",
         _Commands.check: "--warehouse",
         _Commands.sql: "query --warehouse --output --rows",
         _Commands.report: "report --warehouse --substance --output --rows",

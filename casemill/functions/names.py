@@ -1,6 +1,8 @@
 """Normalization of free-text product, substance and reaction names."""
 
-from pyspark.sql import Column
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
@@ -62,3 +64,25 @@ def normalize_substance(name: Column) -> Column:
 def normalize_reaction(term: Column) -> Column:
     """A reaction term without case, punctuation and lone numbers; it can be null or empty."""
     return _rewrite(term, _REACTION_RULES, _PLAIN_TERM)
+
+
+@dataclass(frozen=True)
+class NameRules:
+    """A team's own additions to the rules above.
+
+    Each is a regular expression whose first match is removed from the normalized name.
+    """
+
+    product: str | None = None
+    substance: str | None = None
+    reaction: str | None = None
+
+    def check(self, spark: SparkSession) -> None:
+        """Raise unless Spark accepts every pattern."""
+        trials = [remove_first(F.lit("name"), pattern) for pattern in astuple(self)]
+        spark.range(1).select(trials).collect()
+
+
+def remove_first(name: Column, pattern: str | None) -> Column:
+    """The name without the first match of ``pattern``, if there is a pattern."""
+    return name if pattern is None else F.regexp_replace(name, rf"\A((?s:.*?))(?:{pattern})", "$1")

@@ -45,9 +45,9 @@ def warehouse_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.column_profile(Dataset(spark, data_dir).star(), STAR_TABLE_NAMES)
 
 
-def dose_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dose_outliers(spark: SparkSession, data_dir: str, min_orders_off: float = 3) -> DataFrame:
     """The doses so far from their substance's usual one that the unit is probably wrong."""
-    return doses.dose_outliers(Dataset(spark, data_dir).star())
+    return doses.dose_outliers(Dataset(spark, data_dir).star(), min_orders_off)
 
 
 def validate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_dedup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug entries that deduplication collapses although they disagree, like 5 mg and 5 g."""
-    return raw_values.drug_dedup_conflicts(Dataset(spark, data_dir).staging(spread=True).drugs)
+    return raw_values.drug_dedup_conflicts(Dataset(spark, data_dir).staging().drugs)
 
 
 def product_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,8 @@ def skip_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     listed = files.manifest(work.restored_bronze().listing())
     behind_cursor = ~files.is_after(work.data.cursor("load").last_file)
-    unseen = files.unseen_files(listed, work.data.table("staged_reports"))
+    loaded = work.data.table("staged_reports").select("source_file").distinct()
+    unseen = files.unseen_files(listed, loaded)
     return unseen.select("file_name", "file_date", "page", behind_cursor.alias("behind_cursor"))
 
 

@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.analytics.published import published_reports
-from casemill.analytics.relations import named_drugs
+from casemill.analytics.relations import count_by, named_drugs
+from casemill.functions.names import NameRules
 from casemill.jobs.landing import SNAPSHOT_DAY
-from casemill.jobs.workspace import Workspace
+from casemill.jobs.workspace import DATASET_NAMES, Workspace
 from casemill.operators.manifest import DEFAULT_BATCH_SIZE
+from casemill.operators.merge import union_all
 from casemill.plans import backlog, maintenance
+from casemill.plans.backlog import DEFAULT_BATCHES_AT_ONCE
 from casemill.plans.ingest import DEFAULT_FIRST_DAY
-from casemill.plans.load import load_unseen
-from casemill.sources.warehouse import STAGING_TABLES, STAR_TABLES
+from casemill.plans.load import load_late, load_unseen, publish_pending
+from casemill.runtime import run_together, stored
+from casemill.sources.warehouse import QUARANTINE, STAGING_TABLES, STAR_TABLES, Table
+
+# Dosage forms at the end of a product name, which the standard rules leave in place.
+WITHOUT_DOSAGE_FORMS = NameRules(product=r"\s(tablets|injection|oral solution|soft-cap|patch)$")
 
 
 def load_warehouse_initial(
@@ -43,8 +50,10 @@ def load_warehouse_incremental(
 ) -> DataFrame:
     """Stage unseen files and merge all unpublished staging into the standing star schema."""
     work = Workspace(spark, data_dir, work_dir)
-    warehouse = work.warehouse(*STAGING_TABLES, *STAR_TABLES)
-    load_unseen(warehouse, work.restored_bronze())
+    warehouse, bronze = run_together(
+        spark, lambda: work.warehouse(*STAGING_TABLES, *STAR_TABLES), work.restored_bronze
+    )
+    load_unseen(warehouse, bronze)
     return published_reports(warehouse).select(
         "id",
         "transmission_date",
@@ -61,25 +70,55 @@ def drain_backlog(
     data_dir: str,
     work_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
 ) -> DataFrame:
     """Merge all files after the saved cursor into the standing star schema, batch by batch."""
     work = Workspace(spark, data_dir, work_dir)
-    warehouse = work.warehouse(*STAR_TABLES, cursor=work.data.cursor("load").last_file)
-    backlog.drain_backlog(warehouse, work.restored_bronze(), batch_size)
+    cursor = work.data.cursor("load").last_file
+    warehouse, bronze = run_together(
+        spark, lambda: work.warehouse(*STAR_TABLES, cursor=cursor), work.restored_bronze
+    )
+    backlog.drain_backlog(warehouse, bronze, batch_size, batches_at_once)
     known = work.data.table("history_events").selectExpr("id", "true AS revised").distinct()
     return (
-        published_reports(warehouse)
-        .where("source_file IS NOT NULL")
+        published_reports(warehouse, loaded_only=True)
         .select("id", "source_file", "transmission_date", "serious", "drug_rows", "reaction_rows")
         .join(known, "id", "left")
         .fillna({"revised": False})
     )
 
 
-def strict_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def load_late_files(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+) -> DataFrame:
+    """Drain the backlog, then load the files behind the cursor; an older version never wins."""
+    work = Workspace(spark, data_dir, work_dir)
+    cursor, bronze = work.data.cursor("load").last_file, work.restored_bronze()
+    warehouse = work.warehouse(*STAGING_TABLES, *STAR_TABLES, cursor=cursor)
+    backlog.drain_backlog(warehouse, bronze, batch_size)
+    publish_pending(warehouse)
+    actions = load_late(warehouse, bronze)
+    return (
+        published_reports(warehouse, loaded_only=True)
+        .select("id", "source_file", "transmission_date", "serious", "drug_rows", "reaction_rows")
+        .join(actions, "id", "left")
+    )
+
+
+def strict_load(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+) -> DataFrame:
     """Load batches all or nothing, stopping at the first that holds an invalid report."""
     work = Workspace(spark, data_dir, work_dir)
-    return backlog.drain_strictly(work.warehouse(), work.restored_bronze())
+    bronze = work.restored_bronze()
+    return backlog.drain_strictly(work.warehouse(), bronze, batch_size, batches_at_once)
 
 
 def ingest_and_load(
@@ -89,11 +128,14 @@ def ingest_and_load(
     first_day: date = DEFAULT_FIRST_DAY,
     last_day: date = SNAPSHOT_DAY,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
 ) -> DataFrame:
     """The whole pipeline, from the feed through JSON pages to the star schema."""
     work = Workspace(spark, data_dir, work_dir)
     feed, warehouse = work.data.table("feed_reports"), work.warehouse()
-    backlog.ingest_and_load(feed, work.bronze, warehouse, last_day, first_day, batch_size)
+    backlog.ingest_and_load(
+        feed, work.bronze, warehouse, last_day, first_day, batch_size, batches_at_once
+    )
     return published_reports(warehouse).select(
         "id",
         "transmission_date",
@@ -110,5 +152,54 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Rebuild the cleaned tables and the star schema from staging, and count what they hold."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    maintenance.rebuild(warehouse, work.data.staging(spread=True))
+    maintenance.rebuild(warehouse, work.data.staging())
     return maintenance.table_sizes(warehouse)
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    rules: NameRules = WITHOUT_DOSAGE_FORMS,
+) -> DataFrame:
+    """Publish staging, refresh it under changed rules, and show what moved to each drug id."""
+    warehouse = Workspace(spark, data_dir, work_dir).warehouse(*STAGING_TABLES, *STAR_TABLES)
+
+    def usage(name: str) -> DataFrame:
+        star = warehouse.star()
+        counts = count_by(star.drugs, ["drug_id"], name).withColumnRenamed("drug_id", "id")
+        return star.ingredients.join(counts, "id", "left").fillna(0, name)
+
+    publish_pending(warehouse)
+    before = stored(usage("drug_rows_before").select("id", "drug_rows_before"))
+    maintenance.refresh(warehouse, rules)
+    return (
+        usage("drug_rows_after")
+        .join(before, "id", "left")
+        .selectExpr(
+            "id",
+            "medicinal_product",
+            "active_substance",
+            "drug_rows_before IS NULL AS added",
+            "zeroifnull(drug_rows_before) AS drug_rows_before",
+            "drug_rows_after",
+        )
+    )
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantine the rows that fail a data test, and count all rows by report and outcome."""
+    warehouse = Workspace(spark, data_dir, work_dir).warehouse(*STAR_TABLES)
+    maintenance.repair(warehouse)
+
+    def outcomes(fact: Table) -> DataFrame:
+        kept = warehouse.read(fact).withColumn("reason", F.lit("kept"))
+        rows = kept.unionByName(warehouse.read(QUARANTINE[fact]))
+        sent = "transmission_date" if "transmission_date" in rows.columns else "date(NULL)"
+        return rows.groupBy(
+            F.lit(DATASET_NAMES[fact]).alias("table_name"),
+            F.col(fact.report_key).alias("report_id"),
+            F.col("reason").alias("outcome"),
+        ).agg(F.expr("count(*) AS row_count"), F.expr(f"max({sent}) AS transmission_date"))
+
+    return union_all(map(outcomes, QUARANTINE))

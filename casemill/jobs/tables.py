@@ -10,8 +10,9 @@ from casemill.sources.warehouse import Table
 
 
 def _stage(work: Workspace, table: Table) -> DataFrame:
-    warehouse, standing = work.warehouse(), work.data.table(table.name)
-    single_table.upsert_staging(warehouse, table, work.restored_bronze(), standing)
+    # The reports come along in any case, as they say which files are loaded.
+    warehouse = work.warehouse(table, tables.STAGED_REPORTS)
+    single_table.upsert_staging(warehouse, table, work.restored_bronze())
     return warehouse.read(table)
 
 
@@ -44,7 +45,7 @@ def clean_drugs(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     """Rebuild the cleaned drug table: normalized names, decoded details, no repeated entries."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    single_table.refresh_cleaned_drugs(warehouse, work.data.staging(spread=True).drugs)
+    single_table.refresh_cleaned_drugs(warehouse, work.data.staging().drugs)
     return warehouse.read(tables.CLEANED_DRUGS)
 
 
@@ -52,7 +53,7 @@ def clean_reactions(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Rebuild the cleaned reaction table: one row per report and normalized term."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse()
-    single_table.refresh_cleaned_reactions(warehouse, work.data.staging(spread=True).reactions)
+    single_table.refresh_cleaned_reactions(warehouse, work.data.staging().reactions)
     return warehouse.read(tables.CLEANED_REACTIONS)
 
 
@@ -78,7 +79,7 @@ def fact_event_drug(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Swap drug names for dimension ids and replace each staged report's rows in the drug fact."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse(tables.DRUG_FACT, tables.DRUG_DIMENSION)
-    single_table.merge_drug_fact(warehouse, work.data.staging(spread=True))
+    single_table.merge_drug_fact(warehouse, work.data.staging())
     return warehouse.read(tables.DRUG_FACT)
 
 
@@ -88,7 +89,7 @@ def fact_event_reaction(
     """Replace each staged report's rows in the reaction fact, leaving no stale reactions."""
     work = Workspace(spark, data_dir, work_dir)
     warehouse = work.warehouse(tables.REACTION_FACT)
-    single_table.merge_reaction_fact(warehouse, work.data.staging(spread=True))
+    single_table.merge_reaction_fact(warehouse, work.data.staging())
     return warehouse.read(tables.REACTION_FACT)
 
 

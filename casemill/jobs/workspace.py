@@ -3,10 +3,15 @@
 from pyspark.sql import SparkSession
 
 from casemill.plans.load import adopt
-from casemill.sources.dataset import Dataset
+from casemill.sources.dataset import STAR_TABLE_NAMES, Dataset
 from casemill.sources.folder import Folder
 from casemill.sources.warehouse import STAGING_TABLES, STAR_TABLES, Table, Warehouse
 
+# The dataset's name for each warehouse table that it has a snapshot of.
+DATASET_NAMES = {table: table.name for table in STAGING_TABLES} | dict(
+    zip(STAR_TABLES, STAR_TABLE_NAMES.values(), strict=True)
+)
+
 
 class Workspace:
     """A job's input ``data``, its landing folder ``bronze`` and its warehouse."""
@@ -22,13 +27,9 @@ class Workspace:
         return self.bronze
 
     def warehouse(self, *standing: Table, cursor: str | None = None) -> Warehouse:
-        """The warehouse. A new one starts with copies of the dataset's ``standing`` tables."""
+        """The warehouse, with a copy of each of the dataset's ``standing`` tables that it lacks."""
         warehouse = Warehouse(self.folder.child("warehouse"))
-        if standing and warehouse.progress().is_empty:
-            offered = zip(
-                (*STAGING_TABLES, *STAR_TABLES),
-                (*self.data.staging(spread=True), *self.data.star()),
-                strict=True,
-            )
-            adopt(warehouse, {table: rows for table, rows in offered if table in standing}, cursor)
+        if lacking := [table for table in standing if not warehouse.holds(table)]:
+            copies = {table: self.data.table(DATASET_NAMES[table]) for table in lacking}
+            adopt(warehouse, copies, cursor)
         return warehouse

@@ -1,7 +1,6 @@
 """Cleaning of staged rows: typing, decoding, name normalization and removal of repeated entries.
 
-Both deduplication keys include the report id, so a batch can be cleaned on its own. To clean
-several batches side by side, name the columns that tell them apart in ``per``.
+Both deduplication keys include the report id, so a batch can be cleaned on its own.
 """
 
 from collections.abc import Sequence
@@ -10,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions import codes, names
+from casemill.functions.names import NameRules, remove_first
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_partial_date
 from casemill.operators.validate import report_id
-from casemill.runtime import built_once, dealt_out
+from casemill.runtime import built_once, dealt_out, stored
 from casemill.schemas import CLEANED_DRUGS, DRUG_NAMES, SERIOUSNESS_FLAGS
 
 # Entries that agree in the key are one drug. The unit is not in it, so 5 mg and 5 g collapse.
 DRUG_KEY = ["event_id", *DRUG_NAMES, "drug_role", "drug_start_date", "dosage"]
 DRUG_DETAILS = ["drug_end_date", "dosage_unit", "cumulative_dosage", "cumulative_dosage_unit"]
 
+_SPELLING = "struct(medicinalproduct, activesubstancename) AS spelling"
+
 
 @built_once
 def _event_columns() -> list[Column]:
@@ -43,10 +45,10 @@ def _drug_name_columns() -> list[Column]:
 
 
 @built_once
-def _drug_columns() -> list[Column]:
+def _drug_columns() -> list[Column | str]:
     return [
         report_id().alias("event_id"),
-        *_drug_name_columns(),
+        *DRUG_NAMES,
         codes.decode_drug_role(F.col("drugcharacterization")).alias("drug_role"),
         parse_partial_date(F.col("drugstartdate")).alias("drug_start_date"),
         parse_partial_date(F.col("drugenddate")).alias("drug_end_date"),
@@ -74,47 +76,60 @@ def _first_outcome() -> Column:
     return F.element_at(labels, place.cast("int")).alias("reaction_outcome")
 
 
-def clean_events(valid_reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def clean_events(valid_reports: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type and decode validated report rows, one for one. Ages keep their reported unit."""
-    return valid_reports.select(*_event_columns(), *per)
+    return valid_reports.select(*_event_columns(), *keep)
+
+
+def drug_spellings(drugs: DataFrame, rules: NameRules = NameRules()) -> DataFrame:
+    """Each raw ``spelling`` of a product and substance, with its cleaned names and its ``entries``.
+
+    The name rules thus run once per spelling, not once per row. The table is stored, so Spark knows
+    its size and broadcasts it only while it is small.
+    """
+    counted = drugs.groupBy(F.expr(_SPELLING)).agg(F.count("*").alias("entries"))
+    shortened = {
+        name: names.unknown_if_blank(remove_first(F.col(name), rule))
+        for name, rule in zip(DRUG_NAMES, (rules.product, rules.substance), strict=True)
+    }
+    return stored(
+        dealt_out(counted, "spelling")
+        .select("*", "spelling.*")
+        .select("spelling", *_drug_name_columns(), "entries")
+        .withColumns(shortened)
+    )
 
 
-def typed_drugs(drugs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def typed_drugs(drugs: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """Every staged drug row with a valid report id, cleaned but not yet deduplicated."""
-    return drugs.where(report_id().isNotNull()).select(*_drug_columns(), *per)
+    spelled = drugs.where(report_id().isNotNull()).selectExpr("*", _SPELLING)
+    spellings = drug_spellings(drugs) if spellings is None else spellings
+    return spelled.join(spellings, "spelling", "left").select(_drug_columns())
 
 
-def clean_drugs(drugs: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def clean_drugs(drugs: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
     """One cleaned row per ``DRUG_KEY``: the first by ``DRUG_DETAILS``, nulls last."""
     ranking = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in DRUG_DETAILS)
     return (
-        typed_drugs(drugs, per)
-        .groupBy(*DRUG_KEY, *per)
+        typed_drugs(drugs, spellings)
+        .groupBy(DRUG_KEY)
         .agg(F.expr(f"min(struct({ranking})) AS kept"))
         .selectExpr("*", "kept.*")
-        .selectExpr(*CLEANED_DRUGS.names, *per)
+        .selectExpr(*CLEANED_DRUGS.names)
     )
 
 
-def clean_reactions(reactions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def clean_reactions(reactions: DataFrame, rules: NameRules = NameRules()) -> DataFrame:
     """One row per report and term. The alphabetically first outcome wins, so fatal beats all."""
+    name = remove_first(F.col("reaction_name"), rules.reaction).alias("reaction_name")
     return (
         reactions.where(report_id().isNotNull())
-        .select(*_reaction_columns(), *per)
-        .groupBy("event_id", "reaction_name", *per)
+        .select(_reaction_columns())
+        .groupBy("event_id", name)
         .agg(_first_outcome())
     )
 
 
 def drug_name_counts(drugs: DataFrame) -> DataFrame:
-    """Staged ``entries`` per cleaned product and substance.
-
-    Raw spellings are counted first, so the name rules run once per spelling, not once per row.
-    """
-    raw_names = ["medicinalproduct", "activesubstancename"]
-    return (
-        dealt_out(drugs.groupBy(raw_names).count(), *raw_names)
-        .select(*_drug_name_columns(), "count")
-        .groupBy(DRUG_NAMES)
-        .agg(F.sum("count").alias("entries"))
-    )
+    """Staged ``entries`` per cleaned product and substance."""
+    return drug_spellings(drugs).groupBy(DRUG_NAMES).agg(F.sum("entries").alias("entries"))

@@ -1,7 +1,5 @@
 """The insert-only drug dimension: one stable id per product and substance pair."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,28 +7,22 @@ from casemill.operators.numbering import number_rows
 from casemill.schemas import DRUG_FACTS, DRUG_NAMES
 
 
-def new_ingredients(drugs: DataFrame, dimension: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def new_ingredients(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Dimension rows for the name pairs of cleaned ``drugs`` that the dimension lacks.
 
-    They are numbered in name order after the greatest id in use. If the columns ``per`` tell
-    batches apart, a pair goes to its first batch and gets the id it would get batch by batch.
+    They are numbered in name order after the greatest id in use.
     """
-    if per:
-        first_seen = drugs.groupBy(DRUG_NAMES).agg(F.min(F.struct(*per)).alias("first"))
-        pairs = first_seen.select(*DRUG_NAMES, "first.*")
-    else:
-        pairs = drugs.select(DRUG_NAMES).distinct()
-    unseen = pairs.join(dimension, DRUG_NAMES, "left_anti")
-    numbered = number_rows(unseen, [*per, *DRUG_NAMES], "place", start=1)
+    unseen = drugs.select(DRUG_NAMES).distinct().join(dimension, DRUG_NAMES, "left_anti")
+    numbered = number_rows(unseen, DRUG_NAMES, "place", start=1)
     last_id = dimension.selectExpr("coalesce(max(id), 0)").scalar()
-    return numbered.select((last_id + F.col("place")).alias("id"), *DRUG_NAMES, *per)
+    return numbered.select((last_id + F.col("place")).alias("id"), *DRUG_NAMES)
 
 
-def drug_facts(drugs: DataFrame, dimension: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def drug_facts(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
     """Cleaned drug rows with ``drug_id`` in place of their names.
 
     Names are free text, so the dimension has no fixed size and there is no broadcast hint. Spark
     broadcasts it while it is small, and beyond that splits the partitions of common drugs.
     """
     keyed = dimension.selectExpr("id AS drug_id", *DRUG_NAMES)
-    return drugs.join(keyed, DRUG_NAMES, "left").selectExpr(*DRUG_FACTS.names, *per)
+    return drugs.join(keyed, DRUG_NAMES, "left").selectExpr(*DRUG_FACTS.names)

@@ -69,10 +69,17 @@ def summarize_batches(batched_files: DataFrame) -> DataFrame:
     )
 
 
-def unseen_files(files: DataFrame, staged: DataFrame) -> DataFrame:
-    """The page files that are the ``source_file`` of no staged row. Only the name counts."""
-    loaded = staged.selectExpr("source_file AS file_name").distinct()
-    return files.where(is_page_file(F.col("file_name"))).join(loaded, "file_name", "left_anti")
+def unseen_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The page files that are no ``source_file`` of the ``loaded`` ones. Only the name counts."""
+    names = loaded.selectExpr("source_file AS file_name")
+    return files.where(is_page_file(F.col("file_name"))).join(names, "file_name", "left_anti")
+
+
+def changed_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The files whose size or time of change is not the one recorded when they were loaded."""
+    then = loaded.selectExpr("source_file", "size AS size_then", "modified_at AS modified_then")
+    differs = "file_name = source_file AND (size <> size_then OR modified_at <> modified_then)"
+    return files.join(then, F.expr(differs), "left_semi")
 
 
 def _checked(batch_size: int) -> int:

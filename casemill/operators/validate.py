@@ -17,9 +17,8 @@ _OPTIONAL_FIELD_PARSERS = {
 class InvalidReportsError(ValueError):
     """Raised in strict mode, before any of a batch is written, if it holds an invalid report."""
 
-    def __init__(self, batch_no: int, reports: int, invalid_reports: int, example: str):
+    def __init__(self, reports: int, invalid_reports: int, example: str):
         super().__init__(f"{invalid_reports} of {reports} reports are invalid, such as {example}.")
-        self.batch_no = batch_no
         self.reports = reports
         self.invalid_reports = invalid_reports
 
@@ -77,20 +76,9 @@ def invalid_fields(reports: DataFrame) -> DataFrame:
     )
 
 
-def require_valid(reports: DataFrame, batch: str | None = None) -> None:
-    """Raise :class:`InvalidReportsError` unless every row is valid.
-
-    If the column ``batch`` numbers several batches, the error is about the first one that fails.
-    """
-    place = F.format_string("report %d of %s", "report_pos", "source_file")
-    failure = (
-        reports.select(batch or F.lit(1), F.when(~is_valid(), place))
-        .toDF("batch_no", "invalid_at")
-        .groupBy("batch_no")
-        .agg(F.count("*"), F.count("invalid_at").alias("invalid"), F.min("invalid_at"))
-        .where("invalid > 0")
-        .orderBy("batch_no")
-        .first()
-    )
-    if failure is not None:
-        raise InvalidReportsError(*failure)
+def require_valid(reports: DataFrame) -> None:
+    """Raise :class:`InvalidReportsError` unless every row is valid."""
+    place = F.when(~is_valid(), F.format_string("report %d of %s", "report_pos", "source_file"))
+    total, invalid, example = reports.agg(F.count("*"), F.count(place), F.min(place)).first()
+    if invalid:
+        raise InvalidReportsError(total, invalid, example)

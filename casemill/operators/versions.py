@@ -1,7 +1,5 @@
 """Choosing among the versions of a report. An invalid revision never displaces a valid version."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +23,7 @@ def valid_versions(reports: DataFrame) -> DataFrame:
 
 
 def feed_versions(feed: DataFrame) -> DataFrame:
-    """The feed's valid deliveries as ``id``, ``version``, ``serious`` and raw ``substances``.
+    """The feed's valid deliveries as ``id``, ``version``, ``serious``, and lists of raw names.
 
     They are ordered by transmission date, a missing one first, and then as they were served.
     """
@@ -38,25 +36,25 @@ def feed_versions(feed: DataFrame) -> DataFrame:
             version.alias("version"),
             decode_flag(F.col("serious")).alias("serious"),
             F.col("drug.activesubstance.activesubstancename").alias("substances"),
+            F.col("reaction.reactionmeddrapt").alias("reactions"),
         )
     )
 
 
-def newest(versions: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The row with the greatest ``version`` of each ``id``, separately ``per`` further columns.
+def newest(versions: DataFrame) -> DataFrame:
+    """The row with the greatest ``version`` of each ``id``.
 
     This is an aggregate rather than a window, so a much revised report shrinks to one row per
     task before it is shuffled.
     """
-    key = ["id", *per]
-    content = ", ".join(name for name in versions.columns if name not in (*key, "version"))
+    content = ", ".join(name for name in versions.columns if name != "id")
     chosen = F.expr(f"max_by(struct({content}), version) AS chosen")
-    return versions.groupBy(key).agg(chosen).selectExpr(*key, "chosen.*")
+    return versions.groupBy("id").agg(chosen).selectExpr("id", "chosen.*")
 
 
-def current_versions(reports: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def current_versions(reports: DataFrame) -> DataFrame:
     """The last valid staged row of every report, with its numeric ``id``."""
-    return newest(valid_versions(reports), per)
+    return newest(valid_versions(reports)).drop("version")
 
 
 def entries_of(entries: DataFrame, versions: DataFrame) -> DataFrame:
@@ -65,18 +63,19 @@ def entries_of(entries: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def newer_versions(reports: DataFrame, published: DataFrame) -> DataFrame:
-    """The current versions of staged reports, except where a published one is no earlier.
+    """The current versions of staged reports, except where one from a later file is published.
 
+    A file is always loaded whole, so a version from the same file is no rival but its old content.
     Only a version from the batch's first day or later can outrank one of its own. That filter
     reaches the Parquet scan, so files that arrive on time skip nearly all of the history.
     """
     versions = current_versions(reports)
     first_day = reports.selectExpr("left(min(source_file), 10)").scalar()
     rivals = published.where(F.col("source_file") >= first_day).select(
-        F.col("id").alias("published_id"), version_order().alias("published_version")
+        F.col("id").alias("published_id"), file_order(F.col("source_file")).alias("published_file")
     )
-    outdated = F.expr("id = published_id") & (version_order() <= F.col("published_version"))
-    return versions.join(rivals, outdated, "left_anti")
+    is_earlier = file_order(F.col("source_file")) < F.col("published_file")
+    return versions.join(rivals, F.expr("id = published_id") & is_earlier, "left_anti")
 
 
 def version_summary(reports: DataFrame) -> DataFrame:

@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 from casemill.operators.manifest import (
     DEFAULT_BATCH_SIZE,
     assign_batches,
-    first_files,
     is_after,
     manifest,
     pending_files,
     summarize_batches,
+    unseen_files,
 )
 from casemill.operators.validate import InvalidReportsError
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
-from casemill.plans.load import load_next_batches
-from casemill.runtime import checkpointed
+from casemill.plans.load import load_pages, load_unseen
+from casemill.runtime import checkpointed, stored
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_files, read_pages
-from casemill.sources.warehouse import Table, Warehouse
+from casemill.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
-# A small batch cannot keep a cluster busy, so this many are computed side by side.
+# A small batch cannot keep a cluster busy, so this many share their Spark jobs and their writes.
 DEFAULT_BATCHES_AT_ONCE = 32
 
 
@@ -39,59 +39,77 @@ def drain_backlog(
 ) -> int:
     """Load the files after the saved cursor, batch by batch, and return the number of batches.
 
-    A batch and its cursor are published in one step. After a failure, call this again: it repeats
-    the unfinished batches and opens no file of a finished one. Files that land behind the cursor
-    are left to :func:`casemill.plans.load.load_unseen`. In ``strict`` mode the first batch with an
-    invalid report raises, and neither it nor a later one is published.
+    The cursor is saved only once its batch is published. If batches that were taken together fail,
+    they are tried again in halves, so an error in batch n is raised with all earlier batches
+    published and the cursor on batch n - 1. Call this again to go on from there; it opens no file
+    of a finished batch. In ``strict`` mode an invalid report is such an error.
+
+    Files that another load has taken are passed over, and those that land behind the cursor are
+    left to :func:`casemill.plans.load.load_late`.
     """
-    backlog = _pending(warehouse, landing)
-    return _drain(warehouse, landing, backlog, batch_size, batches_at_once, strict)
+    backlog = _number(_pending(warehouse, landing), batch_size)
+    return _drain(warehouse, landing, backlog, batches_at_once, strict)
 
 
 def _pending(warehouse: Warehouse, landing: Folder) -> DataFrame:
-    return pending_files(checkpointed(manifest(landing.listing())), warehouse.progress().cursor)
+    return pending_files(manifest(landing.listing()), warehouse.progress().cursor)
+
+
+def _number(files: DataFrame, batch_size: int) -> DataFrame:
+    """The backlog, numbered once and stored in order, so that picking batches skips the rest."""
+    return stored(assign_batches(files, batch_size))
 
 
 def _drain(
-    warehouse: Warehouse,
-    landing: Folder,
-    backlog: DataFrame,
-    batch_size: int,
-    batches_at_once: int,
-    strict: bool,
+    warehouse: Warehouse, landing: Folder, backlog: DataFrame, batches_at_once: int, strict: bool
 ) -> int:
-    loaded = 0
-    while not (remaining := backlog.where(is_after(warehouse.progress().cursor))).isEmpty():
-        files = assign_batches(first_files(remaining, batch_size * batches_at_once), batch_size)
-        cursors = [batch.cursor_after for batch in sorted(summarize_batches(files).collect())]
-        pages = read_pages(landing, files.select("file_name", "size", "batch_no"))
-        load_next_batches(warehouse, pages, cursors, strict)
-        loaded += len(cursors)
-        _log.info("Published up to batch %d; the cursor is now %s", loaded, cursors[-1])
-    return loaded
+    if batches_at_once < 1:
+        raise ValueError(f"At least 1 batch must be taken at once, not {batches_at_once}.")
+    done, at_once = 0, batches_at_once
+    while True:
+        files = backlog.where(F.col("batch_no").between(done + 1, done + at_once))
+        last, cursor = files.selectExpr("max(batch_no)", "max(order).name").first()
+        if last is None:
+            return done
+        try:
+            unseen = checkpointed(unseen_files(files, warehouse.read(tables.LOADED_FILES)))
+            load_pages(warehouse, read_pages(landing, unseen), strict)
+        except Exception as error:
+            if last == done + 1:
+                raise
+            at_once = (last - done) // 2
+            _log.warning("Trying %d batches at once after %s", at_once, type(error).__name__)
+        else:
+            warehouse.save_progress(cursor=cursor)
+            done = last
+            _log.info("Published up to batch %d; the cursor is now %s", done, cursor)
 
 
 def drain_strictly(
-    warehouse: Warehouse, landing: Folder, batch_size: int = DEFAULT_BATCH_SIZE
+    warehouse: Warehouse,
+    landing: Folder,
+    batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
 ) -> DataFrame:
     """Load pending pages up to the first batch with an invalid report; account for every batch.
 
     The failure is reported rather than raised: each batch is ``loaded``, ``failed`` or
     ``not_run``. ``published_reports`` counts the reports whose kept version came from it.
     """
-    backlog = page_files(_pending(warehouse, landing))
-    files = assign_batches(backlog, batch_size)
+    files = _number(page_files(_pending(warehouse, landing)), batch_size)
     failed_reports = failed_invalid = None
     try:
-        _drain(warehouse, landing, backlog, batch_size, DEFAULT_BATCHES_AT_ONCE, strict=True)
+        _drain(warehouse, landing, files, batches_at_once, strict=True)
     except InvalidReportsError as error:
         _log.warning("The load stopped: %s", error)
         failed_reports, failed_invalid = error.reports, error.invalid_reports
 
-    def rows_per_batch(table: Table, name: str) -> DataFrame:
-        per_file = warehouse.read(table).groupBy(F.col("source_file").alias("file_name")).count()
-        return files.join(per_file, "file_name").groupBy("batch_no").agg(F.sum("count").alias(name))
+    def per_batch(per_file: DataFrame, name: str) -> DataFrame:
+        counted = files.join(per_file.toDF("file_name", name), "file_name")
+        return counted.groupBy("batch_no").agg(F.sum(name).alias(name))
 
+    staged = warehouse.read(tables.LOADED_FILES).select("source_file", "reports")
+    published = warehouse.read(tables.REPORT_VERSIONS).groupBy("source_file").count()
     failed_no = files.where(is_after(warehouse.progress().cursor)).agg(F.min("batch_no")).first()[0]
     failed, not_run = F.col("batch_no") == failed_no, F.col("batch_no") > F.lit(failed_no)
 
@@ -100,8 +118,8 @@ def drain_strictly(
 
     return (
         summarize_batches(files)
-        .join(rows_per_batch(tables.STAGED_REPORTS, "staged"), "batch_no", "left")
-        .join(rows_per_batch(tables.REPORT_VERSIONS, "published"), "batch_no", "left")
+        .join(per_batch(staged, "staged"), "batch_no", "left")
+        .join(per_batch(published, "published"), "batch_no", "left")
         .select(
             "batch_no",
             "first_file",
@@ -121,10 +139,16 @@ def ingest_and_load(
     last_day: date,
     first_day: date = DEFAULT_FIRST_DAY,
     batch_size: int = DEFAULT_BATCH_SIZE,
+    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
 ) -> int:
-    """The whole pipeline: land the feed as pages and, once that has succeeded, load them.
+    """The whole pipeline: land the feed as pages and, once that has succeeded, load them all.
 
-    Both steps go on from their saved progress. Returns the number of batches loaded.
+    Both steps go on from their saved progress. Returns the number of batches after the cursor.
     """
+    resumed = warehouse.holds(tables.LOADED_FILES) or warehouse.progress().cursor is not None
     ingest(feed, landing, last_day, first_day)
-    return drain_backlog(warehouse, landing, batch_size)
+    batches = drain_backlog(warehouse, landing, batch_size, batches_at_once)
+    if resumed:
+        # Ingestion goes on at its last page, which may have grown since the cursor passed it.
+        load_unseen(warehouse, landing, changed=True)
+    return batches

@@ -1,116 +1,178 @@
-"""Loading JSON pages through staging and cleaning into the star schema, all or nothing."""
+"""Loading JSON pages through staging and cleaning into the star schema.
+
+Every way of loading ends in :func:`load_pages`, so they can be mixed freely on one warehouse.
+"""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casemill.operators.flatten import flatten
-from casemill.operators.manifest import unseen_files
-from casemill.operators.validate import InvalidReportsError, require_valid
+from casemill.operators.flatten import flatten, flatten_reports
+from casemill.operators.manifest import changed_files, is_after, manifest, unseen_files
+from casemill.operators.merge import IGNORED, INSERTED, UPDATED
+from casemill.operators.validate import rejected_reports, report_id, require_valid
 from casemill.operators.versions import current_versions, newer_versions
-from casemill.plans.publish import publish
-from casemill.runtime import checkpointed, run_together
+from casemill.plans.publish import Release
+from casemill.runtime import checkpointed, run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_reports, read_pages
-from casemill.sources.warehouse import Change, Table, Warehouse
-
+from casemill.sources.warehouse import BY_FILE_MONTH, Table, Warehouse
 
-class WarehouseNotEmptyError(ValueError):
-    """Tables were to be adopted by a warehouse that already holds some."""
+# The tables that a load only adds to, file by file.
+_ADDED_TO = (*tables.STAGING_TABLES, tables.REJECTED_REPORTS)
+_FILE_DETAILS = ["size", "modified_at", "batch_no"]
 
 
-def write_all(change: Change, rows: dict[Table, DataFrame]) -> list[DataFrame]:
-    """Write several tables side by side and read them back."""
-    writes = [partial(change.write, table, content) for table, content in rows.items()]
-    return run_together(change.spark, *writes)
+class WarehouseNotEmptyError(ValueError):
+    """A table was to be adopted by a warehouse that already holds it."""
 
 
 def adopt(
     warehouse: Warehouse, standing: dict[Table, DataFrame], cursor: str | None = None
 ) -> None:
-    """Start an empty warehouse from tables built elsewhere, copied as they are, defects included.
+    """Start the given tables as copies of ones built elsewhere, defects included.
 
-    Adopted staging rows count as unpublished, and :func:`load_unseen` will publish them.
+    The files of adopted staging count as loaded, and the next load publishes their reports.
     """
-    if not warehouse.progress().is_empty:
-        raise WarehouseNotEmptyError(f"The warehouse at {warehouse.folder.uri} is not empty.")
-    change = warehouse.begin()
-    write_all(change, {table: rows.to(table.schema) for table, rows in standing.items()})
-    change.commit(cursor=cursor, staging_pending=tables.STAGED_REPORTS in standing)
-
-
-def _parse(pages: DataFrame, keep: Sequence[str] = ()) -> Staging:
-    """The pages' flat rows. The checkpoint lets all three tables share one pass over the JSON."""
-    return flatten(checkpointed(page_reports(pages, keep)), keep)
-
-
-def _stage(change: Change, arrived: Staging) -> Staging:
-    return Staging(*write_all(change, dict(zip(tables.STAGING_TABLES, arrived, strict=True))))
+    if held := [table.full_name for table in standing if warehouse.holds(table)]:
+        raise WarehouseNotEmptyError(f"{held[0]} in {warehouse.folder.uri} is not empty.")
+    if tables.STAGED_REPORTS in standing:
+        standing = standing | {tables.LOADED_FILES: _file_records(standing[tables.STAGED_REPORTS])}
+        warehouse.save_progress(staging_pending=True)
+    if cursor is not None:
+        warehouse.save_progress(cursor=cursor)
+    copies = [partial(warehouse[t].overwrite, rows.to(t.schema)) for t, rows in standing.items()]
+    run_together(warehouse.spark, *copies)
 
 
 def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> None:
     """Load parsed pages as one batch, together with any staged rows that are still unpublished.
 
-    Pages may come in any order: a report's version is published only if it is later in file order
-    than the one that an earlier load published. Invalid reports are set aside in
-    ``silver.rejected_reports``; in ``strict`` mode they raise before anything is written.
-    """
-    pending = warehouse.staging() if warehouse.progress().staging_pending else None
-
-    def with_pending(staged: Staging) -> Staging:
-        return Staging(*map(DataFrame.unionByName, pending, staged)) if pending else staged
+    Pages may come in any order: a report's version is published unless an earlier load published
+    one from a later file. A page that was loaded before replaces its staged rows. Invalid reports
+    are set aside in ``silver.rejected_reports``; in ``strict`` mode they raise before anything is
+    written. A page without reports leaves no trace, so it is loaded if it is downloaded again.
 
-    arrived = _parse(pages)
-    if pending is None and arrived.reports.isEmpty():
-        return
+    The files are recorded as loaded last of all. After a failure they are still unseen, and loading
+    them again ends with the same tables as if nothing had happened.
+    """
+    details = [name for name in _FILE_DETAILS if name in pages.columns]
+    # The checkpoint lets all tables share one pass over the JSON.
+    reports = checkpointed(page_reports(pages, details))
+    arrived, pending = flatten(reports), warehouse.progress().staging_pending
     if strict:
-        require_valid(with_pending(arrived).reports)
-    # Pending staging is validated as a whole, so its rejects take the place of the earlier ones.
-    change = warehouse.begin(replacing=(tables.REJECTED_REPORTS,) if pending else ())
-    staged = with_pending(_stage(change, arrived))
-    published = change.standing(tables.REPORT_VERSIONS)
-    publish(change, staged, newer_versions(staged.reports, published))
-    change.commit(staging_pending=False)
-
+        require_valid(arrived.reports)
+        if pending:
+            require_valid(warehouse.read(tables.STAGED_REPORTS))
+    months, ranges, reloaded_months = _extent(warehouse, arrived.reports)
+    if not months:
+        publish_pending(warehouse)
+        return
 
-def load_unseen(warehouse: Warehouse, landing: Folder, strict: bool = False) -> None:
-    """Load all page files that staging has not seen as one batch, however late they landed.
+    stale_months = {*warehouse.progress().unfinished_months, *reloaded_months}
+    warehouse.save_progress(unfinished_months=sorted({*stale_months, *months}))
+    if stale_months:
+        _unstage(warehouse, stale_months, arrived.reports)
+    added = zip(_ADDED_TO, (*arrived, rejected_reports(arrived.reports)), strict=True)
+    staging = [partial(warehouse[table].append, rows) for table, rows in added]
+    if pending:
+        run_together(warehouse.spark, *staging)
+        publish_pending(warehouse)
+    else:
+        run_together(warehouse.spark, partial(_publish_newer, warehouse, arrived, ranges), *staging)
+    warehouse[tables.LOADED_FILES].append(_file_records(reports))
+    warehouse.save_progress(unfinished_months=[])
+
+
+def publish_pending(warehouse: Warehouse) -> None:
+    """Publish adopted staging, unless a load has done so already."""
+    if warehouse.progress().staging_pending:
+        staged = warehouse.staging()
+        run_together(
+            warehouse.spark,
+            lambda: _publish_newer(warehouse, staged),
+            lambda: warehouse[tables.REJECTED_REPORTS].overwrite(rejected_reports(staged.reports)),
+        )
+        warehouse.save_progress(staging_pending=False)
+
+
+def load_unseen(
+    warehouse: Warehouse, landing: Folder, strict: bool = False, changed: bool = False
+) -> None:
+    """Load all page files that no load has seen as one batch, however late they landed.
 
     This is both the first load and the incremental one, and running it again changes nothing.
+    With ``changed`` it also takes the pages that were rewritten since they were loaded.
     """
-    unseen = checkpointed(unseen_files(landing.listing(), warehouse.read(tables.STAGED_REPORTS)))
-    load_pages(warehouse, read_pages(landing, unseen), strict)
+    listing, loaded = landing.listing(), warehouse.read(tables.LOADED_FILES)
+    files = unseen_files(listing, loaded)
+    if changed:
+        files = files.unionByName(changed_files(listing, loaded))
+    load_pages(warehouse, read_pages(landing, checkpointed(files)), strict)
 
 
-def load_next_batches(
-    warehouse: Warehouse, pages: DataFrame, cursors: Sequence[str], strict: bool = False
-) -> None:
-    """Load the consecutive batches that follow the cursor; the last load of a report wins.
+def load_late(warehouse: Warehouse, landing: Folder) -> DataFrame:
+    """Load the unseen pages that landed behind the cursor, and leave the cursor where it is.
 
-    ``pages`` carry a ``batch_no`` from 1, and ``cursors`` names the last file of each batch. The
-    batches are computed in the same Spark jobs, but each becomes a load of its own and is published
-    with its own cursor. Every table, dimension ids included, is as if they had run one by one. In
-    ``strict`` mode the first invalid batch raises, after those before it have been published.
+    Returns each ``id`` with a valid version in them, and as ``late_action`` whether that was
+    inserted, updated stored rows, or was ignored because a later version is published.
     """
-    arrived = _parse(pages, keep=["batch_no"])
-    if strict:
-        try:
-            require_valid(arrived.reports, batch="batch_no")
-        except InvalidReportsError as error:
-            _publish_batches(warehouse, arrived, cursors[: error.batch_no - 1])
-            raise
-    _publish_batches(warehouse, arrived, cursors)
-
-
-def _publish_batches(warehouse: Warehouse, arrived: Staging, cursors: Sequence[str]) -> None:
-    if not cursors:
-        return
-    change = warehouse.begin(batches=len(cursors))
-    accepted = Staging(*[rows.where(f"batch_no <= {len(cursors)}") for rows in arrived])
-    staged = _stage(change, accepted)
-    publish(change, staged, current_versions(staged.reports, change.batch_key))
-    for cursor in cursors:
-        change.commit(cursor=cursor)
+    unseen = unseen_files(manifest(landing.listing()), warehouse.read(tables.LOADED_FILES))
+    late = checkpointed(unseen.where(~is_after(warehouse.progress().cursor)))
+    pages = checkpointed(read_pages(landing, late).drop("body"))
+    reports = flatten_reports(page_reports(pages))
+    newer = newer_versions(reports, warehouse.read(tables.REPORT_VERSIONS)).select("id")
+    stored_ids = warehouse.read(tables.EVENT_FACT).select("id")
+    action = F.when(F.isnull("newer"), IGNORED).when(F.col("known"), UPDATED).otherwise(INSERTED)
+    actions = stored(
+        current_versions(reports)
+        .join(newer.selectExpr("id", "true AS newer"), "id", "left")
+        .join(newer.join(stored_ids, "id", "semi").selectExpr("id", "true AS known"), "id", "left")
+        .select("id", action.alias("late_action"))
+    )
+    load_pages(warehouse, pages)
+    return actions
+
+
+def _publish_newer(warehouse: Warehouse, staged: Staging, ranges: list[int] | None = None) -> None:
+    published = warehouse[tables.REPORT_VERSIONS].read(ranges)
+    Release(warehouse, newer_versions(staged.reports, published), ranges).publish(staged)
+
+
+def _extent(warehouse: Warehouse, reports: DataFrame) -> tuple[list[int], list[int], list[int]]:
+    """The months and id ranges of arriving reports, and the months of files loaded before."""
+    loaded = warehouse.read(tables.LOADED_FILES).selectExpr("source_file", "true AS is_loaded")
+    month, id_range = BY_FILE_MONTH.value, tables.EVENT_FACT.partitioning.value
+    return (
+        reports.select("source_file", report_id().alias("id"))
+        .join(loaded, "source_file", "left")
+        .selectExpr(
+            f"collect_set({month})",
+            f"collect_set({id_range}) FILTER (WHERE id IS NOT NULL)",
+            f"collect_set({month}) FILTER (WHERE is_loaded)",
+        )
+        .first()
+    )
+
+
+def _unstage(warehouse: Warehouse, months: set[int], arriving: DataFrame) -> None:
+    """Leave in these months only the rows of finished files that are not arriving again."""
+    loaded = warehouse[tables.LOADED_FILES]
+    again = arriving.select("source_file").distinct()
+    loaded.overwrite(loaded.read(months).join(again, "source_file", "left_anti"), months)
+
+    def keep_finished(table: Table) -> None:
+        finished = warehouse[table].read(months).join(loaded.read(months), "source_file", "semi")
+        warehouse[table].overwrite(finished, months)
+
+    run_together(warehouse.spark, *[partial(keep_finished, table) for table in _ADDED_TO])
+
+
+def _file_records(reports: DataFrame) -> DataFrame:
+    """One row of ``LOADED_FILES`` for each file of some reports. Details they lack are null."""
+    details = [name for name in _FILE_DETAILS if name in reports.columns]
+    counted = reports.groupBy("source_file", *details).agg(F.count("*").alias("reports"))
+    return counted.to(tables.LOADED_FILES.schema)

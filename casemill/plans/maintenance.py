@@ -1,12 +1,19 @@
-"""Runs that rewrite whole tables: the full refresh and compaction."""
+"""Runs that go over the whole warehouse: the rebuild, the refresh and the repair."""
+
+from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.names import NameRules
 from casemill.operators.merge import union_all
+from casemill.operators.validate import rejected_reports
 from casemill.operators.versions import current_versions
-from casemill.plans.load import write_all
-from casemill.plans.publish import publish
+from casemill.plans.publish import Release
+from casemill.quality import checks
+from casemill.quality.faults import with_reasons
+from casemill.runtime import run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.warehouse import Table, Warehouse
@@ -15,58 +22,62 @@ PUBLISHED_TABLES = (*tables.CLEANED_TABLES, *tables.STAR_TABLES)
 
 
 def rebuild(warehouse: Warehouse, staged: Staging | None = None) -> None:
-    """Replace the cleaned tables and the star schema with what staging gives under today's rules.
+    """Replace the cleaned tables and the star schema with what staging alone gives.
 
     Nothing of the earlier build remains: dimension ids start again at 1, and reports that are not
     in staging are gone. ``staged`` defaults to the warehouse's own staging tables.
     """
-    change = warehouse.begin((*PUBLISHED_TABLES, tables.REPORT_VERSIONS, tables.REJECTED_REPORTS))
-    staged = staged or warehouse.staging()
-    publish(change, staged, current_versions(staged.reports))
-    change.commit(staging_pending=False)
+    anew = (*PUBLISHED_TABLES, tables.REPORT_VERSIONS)
+    _republish(warehouse, staged or warehouse.staging(), anew)
 
 
-def compact(warehouse: Warehouse) -> None:
-    """Rewrite every table's current rows as one partition.
+def refresh(warehouse: Warehouse, rules: NameRules) -> None:
+    """Clean all of staging again under new ``rules`` and publish it; later loads follow them too.
 
-    No row changes, but reads need neither many small files nor the anti-join any more.
+    Unlike a rebuild, this keeps every drug id and the reports that staging does not hold.
     """
-    change = warehouse.begin(replacing=tables.ALL_TABLES)
-    write_all(change, {table: _clustered(warehouse.read(table)) for table in tables.ALL_TABLES})
-    change.commit()
-
+    rules.check(warehouse.spark)
+    warehouse.save_progress(removals=asdict(rules))
+    _republish(warehouse, warehouse.staging(), tables.CLEANED_TABLES)
 
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Rows sorted by source file, or else by id, so that a filter on it skips most files.
 
-    A hash of the row breaks ties, which spreads the rows of a hot key over several tasks.
-    """
-    leading = "source_file" if "source_file" in rows.columns else rows.columns[0]
-    return rows.orderBy(leading, F.xxhash64(*rows.columns))
+def _republish(warehouse: Warehouse, staged: Staging, anew: tuple[Table, ...]) -> None:
+    run_together(
+        warehouse.spark,
+        lambda: Release(warehouse, current_versions(staged.reports), anew=anew).publish(staged),
+        lambda: warehouse[tables.REJECTED_REPORTS].overwrite(rejected_reports(staged.reports)),
+    )
+    warehouse.save_progress(staging_pending=False)
 
 
-def obsolete_partitions(warehouse: Warehouse) -> list[str]:
-    """The folders that a rebuild or compaction has retired, or that a failed load left behind.
+def repair(warehouse: Warehouse) -> DataFrame:
+    """Move the fact rows that fail a data test of severity 'error' to the quarantine.
 
-    They are left in place for readers that started earlier; remove them once those have ended.
+    Only id ranges with such a row are rewritten, and only after the quarantine has them. Repeating
+    a repair, finished or not, moves nothing twice. The dimension is left as it is. Returns the
+    verdicts of all data tests on the repaired tables.
     """
-    progress = warehouse.progress()
-    last_published = max(set(range(progress.started)) - set(progress.unfinished), default=0)
-    return [
-        warehouse.partition(table, load_no).uri
-        for table in tables.ALL_TABLES
-        for load_no in warehouse.stored_loads(table)
-        if not progress.covers(table, load_no) and load_no < last_published
-    ]
+    spark, star = warehouse.spark, warehouse.star()
+    judged = run_together(spark, *[partial(stored, rows) for rows in with_reasons(star)])
+
+    def move(fact: Table, rows: DataFrame) -> None:
+        quarantine, failing = warehouse[tables.QUARANTINE[fact]], rows.where("reason IS NOT NULL")
+        ranges = fact.partitioning.of(failing)
+        quarantine.append(failing.exceptAll(quarantine.read(ranges)))
+        in_ranges = F.expr(fact.partitioning.value).isin(ranges)
+        warehouse[fact].overwrite(rows.where(in_ranges & F.isnull("reason")), ranges)
+
+    facts = zip(tables.FACT_TABLES, judged, strict=True)
+    run_together(spark, *[partial(move, fact, rows) for fact, rows in facts])
+    return stored(checks.quality_report(warehouse.star()))
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """Rows and distinct reports of each cleaned and gold table."""
-    progress = warehouse.progress()
 
     def size(table: Table) -> DataFrame:
         reports = F.count_distinct(table.report_key) if table.report_key else F.lit(None)
-        return warehouse.read(table, progress).agg(
+        return warehouse.read(table).agg(
             F.lit(table.full_name).alias("table_name"),
             F.count("*").alias("row_count"),
             reports.cast("bigint").alias("reports"),

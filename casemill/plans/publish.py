@@ -1,56 +1,87 @@
 """Publishing: take chosen report versions through cleaning into the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from casemill.operators.clean import clean_drugs, clean_events, clean_reactions
+from casemill.functions.names import NameRules
+from casemill.operators.clean import clean_drugs, clean_events, clean_reactions, drug_spellings
 from casemill.operators.dimension import drug_facts, new_ingredients
-from casemill.operators.validate import rejected_reports
 from casemill.operators.versions import entries_of
-from casemill.runtime import run_together
-from casemill.schemas import INGREDIENTS, Staging
+from casemill.runtime import run_together, stored
+from casemill.schemas import VERSION_KEY, Staging
 from casemill.sources import warehouse as tables
-from casemill.sources.warehouse import Change
+from casemill.sources.warehouse import Table, Warehouse
 
 
-def replace_reports(change: Change, versions: DataFrame) -> DataFrame:
-    """Record the versions that a change publishes, one per id and batch, and read them back.
+class Release:
+    """One valid staged version for each of some reports, to take the place of their stored rows.
 
-    This retires the earlier rows of those ids in every fact that the change writes. It goes by the
-    parent's id, so a revision with an empty list clears the report's old drugs or reactions too.
+    ``ranges`` are id ranges that cover the versions, if they are known. The tables in ``anew``
+    keep no other rows. Every step can be repeated without changing its result.
     """
-    return change.write(tables.REPORT_VERSIONS, versions)
 
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        versions: DataFrame,
+        ranges: list[int] | None = None,
+        anew: tuple[Table, ...] = (),
+    ):
+        self.rules = NameRules(**warehouse.progress().removals)
+        self.events = stored(clean_events(versions, keep=VERSION_KEY))
+        self._warehouse = warehouse
+        self._ranges = tables.EVENT_FACT.partitioning.of(self.events) if ranges is None else ranges
+        self._anew = anew
 
-def extend_dimension(change: Change, drugs: DataFrame) -> DataFrame:
-    """Store ids for the unseen name pairs of cleaned ``drugs`` and return the whole dimension."""
-    standing = change.standing(tables.DRUG_DIMENSION)
-    added = change.write(tables.DRUG_DIMENSION, new_ingredients(drugs, standing, change.batch_key))
-    return standing.unionByName(added.selectExpr(*INGREDIENTS.names))
+    def put(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` all that the table holds for these reports.
 
+        It goes by the reports' ids, so a revision with an empty list clears the old entries too.
+        """
+        if table in self._anew:
+            self._warehouse[table].overwrite(rows)
+        else:
+            ids = self.events.selectExpr(f"id AS {table.report_key}")
+            self._warehouse[table].replace(ids, rows, self._ranges)
 
-def publish(change: Change, staged: Staging, versions: DataFrame) -> None:
-    """Write the cleaned and gold rows of ``versions``, and set invalid staged reports aside.
+    def publish(self, staged: Staging) -> None:
+        """Write the cleaned and gold rows, giving each version only its own drugs and reactions.
 
-    Each version gets only its own drugs and reactions.
-    """
-    per = change.batch_key
-    chosen = replace_reports(change, versions)
+        The versions are recorded last, so one counts as published only if all three facts hold it.
+        """
+        spark = self._warehouse.spark
+
+        def drugs() -> None:
+            entries = entries_of(staged.drugs, self.events)
+            spellings = drug_spellings(entries, self.rules)
+            cleaned, dimension = run_together(
+                spark,
+                lambda: stored(clean_drugs(entries, spellings)),
+                lambda: extend_dimension(
+                    self._warehouse, spellings, anew=tables.DRUG_DIMENSION in self._anew
+                ),
+            )
+            facts = drug_facts(cleaned, dimension)
+            put_all({tables.CLEANED_DRUGS: cleaned, tables.DRUG_FACT: facts})
 
-    def events() -> None:
-        cleaned = change.write(tables.CLEANED_EVENTS, clean_events(chosen, per))
-        change.write(tables.EVENT_FACT, cleaned)
+        def reactions() -> None:
+            cleaned = stored(clean_reactions(entries_of(staged.reactions, self.events), self.rules))
+            put_all({tables.CLEANED_REACTIONS: cleaned, tables.REACTION_FACT: cleaned})
 
-    def drugs() -> None:
-        entries = entries_of(staged.drugs, chosen)
-        cleaned = change.write(tables.CLEANED_DRUGS, clean_drugs(entries, per))
-        change.write(tables.DRUG_FACT, drug_facts(cleaned, extend_dimension(change, cleaned), per))
+        def put_all(rows: dict[Table, DataFrame]) -> None:
+            run_together(spark, *[partial(self.put, *table_rows) for table_rows in rows.items()])
 
-    def reactions() -> None:
-        entries = entries_of(staged.reactions, chosen)
-        cleaned = change.write(tables.CLEANED_REACTIONS, clean_reactions(entries, per))
-        change.write(tables.REACTION_FACT, cleaned)
+        events = {tables.CLEANED_EVENTS: self.events, tables.EVENT_FACT: self.events}
+        run_together(spark, drugs, reactions, partial(put_all, events))
+        self.put(tables.REPORT_VERSIONS, self.events)
 
-    def rejects() -> None:
-        change.write(tables.REJECTED_REPORTS, rejected_reports(staged.reports))
 
-    run_together(change.spark, drugs, reactions, events, rejects)
+def extend_dimension(warehouse: Warehouse, names: DataFrame, anew: bool = False) -> DataFrame:
+    """Store ids for the unseen pairs among cleaned drug ``names``; return the whole dimension."""
+    dimension = warehouse[tables.DRUG_DIMENSION]
+    if anew:
+        dimension.overwrite(new_ingredients(names, dimension.read([])))
+    else:
+        dimension.append(new_ingredients(names, dimension.read()))
+    return dimension.read()

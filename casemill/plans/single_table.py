@@ -1,16 +1,22 @@
-"""Runs that refresh one table on its own, for repairs and for trying out a change of rules."""
+"""Runs that refresh one table on its own, for repairs and for trying out a change of rules.
+
+None of them records a file as loaded or a version as published, since it fills only one table. A
+later load therefore still takes those files and versions into all the others.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.names import NameRules
 from casemill.operators import clean, flatten, validate
 from casemill.operators.dimension import drug_facts
 from casemill.operators.manifest import unseen_files
 from casemill.operators.merge import IGNORED, guard_against_backfill, upsert
 from casemill.operators.versions import current_versions, entries_of
-from casemill.plans.load import write_all
-from casemill.plans.publish import extend_dimension, replace_reports
-from casemill.runtime import checkpointed, run_together, stored
+from casemill.plans.publish import Release, extend_dimension
+from casemill.runtime import run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
@@ -38,26 +44,33 @@ _STAGING_KEYS = {
 }
 
 
-def _replace_tables(warehouse: Warehouse, rows: dict[Table, DataFrame], **progress: bool) -> None:
-    change = warehouse.begin(replacing=tuple(rows))
-    write_all(change, rows)
-    change.commit(**progress)
+def _replace_tables(warehouse: Warehouse, contents: dict[Table, DataFrame]) -> None:
+    writes = [partial(warehouse[table].overwrite, rows) for table, rows in contents.items()]
+    run_together(warehouse.spark, *writes)
+
+
+def _rules(warehouse: Warehouse) -> NameRules:
+    return NameRules(**warehouse.progress().removals)
 
 
-def upsert_staging(
-    warehouse: Warehouse, table: Table, landing: Folder, standing: DataFrame | None = None
-) -> None:
-    """Upsert the rows of unseen page files into one staging table by its raw key.
+def _spellings(warehouse: Warehouse, drugs: DataFrame) -> DataFrame:
+    return clean.drug_spellings(drugs.where(validate.report_id().isNotNull()), _rules(warehouse))
+
+
+def upsert_staging(warehouse: Warehouse, table: Table, landing: Folder) -> None:
+    """Upsert the rows of the page files that one staging table lacks into it, by its raw key.
 
     Unlike a load, which only appends to staging, this rewrites the table without the rows that the
-    new ones repeat. ``standing`` defaults to the warehouse's own table.
+    new ones repeat. The next load stages these files anew, in all three tables.
     """
-    standing = warehouse.read(table) if standing is None else standing
-    unseen = checkpointed(unseen_files(landing.listing(), standing))
+    standing = warehouse.read(table)
+    unseen = stored(unseen_files(landing.listing(), standing.select("source_file").distinct()))
     incoming = stored(_FLATTENERS[table](page_reports(read_pages(landing, unseen))))
+    months = {*warehouse.progress().unfinished_months, *table.partitioning.of(incoming)}
+    warehouse.save_progress(unfinished_months=sorted(months))
     # An entry's key has optional parts, but a report without an id is not the same as another one.
     merged = upsert(standing, incoming, _STAGING_KEYS[table], table != tables.STAGED_REPORTS)
-    _replace_tables(warehouse, {table: merged}, staging_pending=True)
+    warehouse[table].overwrite(merged)
 
 
 def refresh_cleaned_events(warehouse: Warehouse, reports: DataFrame, strict: bool = False) -> None:
@@ -74,42 +87,37 @@ def refresh_cleaned_events(warehouse: Warehouse, reports: DataFrame, strict: boo
 
 def refresh_cleaned_drugs(warehouse: Warehouse, drugs: DataFrame) -> None:
     """Replace the cleaned drugs with those of all versions; rows without an id go aside."""
-    cleaned, rejected = clean.clean_drugs(drugs), validate.rejected_entries(drugs)
-    _replace_tables(warehouse, {tables.CLEANED_DRUGS: cleaned, tables.REJECTED_DRUGS: rejected})
+    run_together(
+        warehouse.spark,
+        lambda: warehouse[tables.REJECTED_DRUGS].overwrite(validate.rejected_entries(drugs)),
+        lambda: warehouse[tables.CLEANED_DRUGS].overwrite(
+            clean.clean_drugs(drugs, _spellings(warehouse, drugs))
+        ),
+    )
 
 
 def refresh_cleaned_reactions(warehouse: Warehouse, reactions: DataFrame) -> None:
     """Replace the cleaned reactions with those of all versions; rows without an id go aside."""
-    cleaned, rejected = clean.clean_reactions(reactions), validate.rejected_entries(reactions)
+    cleaned = clean.clean_reactions(reactions, _rules(warehouse))
+    rejected = validate.rejected_entries(reactions)
     _replace_tables(
         warehouse, {tables.CLEANED_REACTIONS: cleaned, tables.REJECTED_REACTIONS: rejected}
     )
 
 
-def _staged_names(drugs: DataFrame) -> DataFrame:
-    return checkpointed(clean.drug_name_counts(drugs.where(validate.report_id().isNotNull())))
-
-
 def merge_dimension(warehouse: Warehouse, drugs: DataFrame) -> None:
     """Give ids to the unseen name pairs of all staged drugs, superseded versions included."""
-    change = warehouse.begin()
-    extend_dimension(change, _staged_names(drugs))
-    change.commit()
+    extend_dimension(warehouse, _spellings(warehouse, drugs))
 
 
 def _merge_events(warehouse: Warehouse, versions: DataFrame) -> None:
-    change = warehouse.begin()
-    run_together(
-        warehouse.spark,
-        lambda: replace_reports(change, versions),
-        lambda: change.write(tables.EVENT_FACT, clean.clean_events(versions)),
-    )
-    change.commit()
+    release = Release(warehouse, versions)
+    release.put(tables.EVENT_FACT, release.events)
 
 
 def merge_event_fact(warehouse: Warehouse, reports: DataFrame) -> None:
     """Upsert the current staged versions into the event fact by id; the last load wins."""
-    _merge_events(warehouse, checkpointed(current_versions(reports)))
+    _merge_events(warehouse, current_versions(reports))
 
 
 def merge_event_fact_guarded(warehouse: Warehouse, reports: DataFrame) -> DataFrame:
@@ -117,9 +125,9 @@ def merge_event_fact_guarded(warehouse: Warehouse, reports: DataFrame) -> DataFr
 
     Returns each incoming ``id`` with its ``action``, ``incoming_date`` and ``stored_date``.
     """
-    versions = checkpointed(current_versions(reports))
+    versions = stored(current_versions(reports))
     judged = guard_against_backfill(clean.clean_events(versions), warehouse.read(tables.EVENT_FACT))
-    actions = checkpointed(
+    actions = stored(
         judged.selectExpr("id", "action", "transmission_date AS incoming_date", "stored_date")
     )
     _merge_events(
@@ -130,21 +138,17 @@ def merge_event_fact_guarded(warehouse: Warehouse, reports: DataFrame) -> DataFr
 
 def merge_drug_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the drug rows of every staged report with those of its current version."""
-    change = warehouse.begin()
-    versions, dimension = run_together(
+    release, spellings = run_together(
         warehouse.spark,
-        lambda: replace_reports(change, current_versions(staged.reports)),
-        lambda: extend_dimension(change, _staged_names(staged.drugs)),
+        lambda: Release(warehouse, current_versions(staged.reports)),
+        lambda: _spellings(warehouse, staged.drugs),
     )
-    cleaned = clean.clean_drugs(entries_of(staged.drugs, versions))
-    change.write(tables.DRUG_FACT, drug_facts(cleaned, dimension))
-    change.commit()
+    cleaned = clean.clean_drugs(entries_of(staged.drugs, release.events), spellings)
+    release.put(tables.DRUG_FACT, drug_facts(cleaned, extend_dimension(warehouse, spellings)))
 
 
 def merge_reaction_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the reaction rows of every staged report with those of its current version."""
-    change = warehouse.begin()
-    versions = replace_reports(change, current_versions(staged.reports))
-    cleaned = clean.clean_reactions(entries_of(staged.reactions, versions))
-    change.write(tables.REACTION_FACT, cleaned)
-    change.commit()
+    release = Release(warehouse, current_versions(staged.reports))
+    cleaned = clean.clean_reactions(entries_of(staged.reactions, release.events), release.rules)
+    release.put(tables.REACTION_FACT, cleaned)

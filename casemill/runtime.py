@@ -10,6 +10,7 @@ from typing import Any, TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
@@ -105,6 +106,12 @@ def stored_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
     return table, table.agg(*[metric.alias(name) for name, metric in metrics.items()]).first()
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a way that lets the optimizer drop every join with them."""
+    no_rows = F.inline(F.lit(None).cast(ArrayType(schema)))
+    return spark.range(0).select(no_rows).limit(0)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks to give a step whose work is much larger than its input bytes suggest."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

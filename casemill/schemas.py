@@ -85,7 +85,14 @@ STAGED_REACTIONS = _struct(safetyreportid=StringType(), **_text(REACTION_FIELDS)
 REJECTED_REPORTS = _struct(
     **_text(REPORT_FIELDS + PATIENT_FIELDS), **_LINEAGE, failed_fields=ArrayType(StringType())
 )
-REPORT_VERSIONS = _struct(id=LongType(), **_text(REPORT_FIELDS + PATIENT_FIELDS), **_LINEAGE)
+REPORT_VERSIONS = _struct(id=LongType(), **_LINEAGE)
+LOADED_FILES = _struct(
+    source_file=StringType(),
+    size=LongType(),
+    modified_at=LongType(),
+    batch_no=IntegerType(),
+    reports=LongType(),
+)
 
 EVENTS = _struct(
     id=LongType(),

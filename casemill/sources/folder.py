@@ -11,6 +11,7 @@ import math
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.runtime import scratch_path, shuffle_width
+from casemill.runtime import scratch_path, shuffle_width, stored
 
 _MIN_TASK_BYTES = 2 << 20
 _MAX_TASK_BYTES = 128 << 20
 _OPEN_COST_BYTES = 8 << 10
 _ARROW_BATCH_BYTES = 8 << 20
+_NAMES_PER_CHUNK = 10_000
 
 
 def _qualify(spark: SparkSession, location: str) -> str:
@@ -75,12 +77,46 @@ class Folder:
         """The names of the folders directly inside this one."""
         return [entry.base_name for entry in self._entries() if not entry.is_file]
 
-    def listing(self) -> DataFrame:
-        """``file_name`` and ``size`` of every file, empty ones included. No file is opened."""
+    def data_files(self) -> dict[str, int]:
+        """The size of each file that Spark would read, for a folder that holds one partition."""
         files = [entry for entry in self._entries() if entry.is_file]
-        names = pa.array([entry.base_name for entry in files], pa.string())
-        sizes = pa.array([entry.size for entry in files], pa.int64())
-        return self.spark.createDataFrame(pa.table({"file_name": names, "size": sizes}))
+        return {file.base_name: file.size for file in files if file.base_name[0] not in "._"}
+
+    def listing(self) -> DataFrame:
+        """A table of ``file_name``, ``size`` and ``modified_at`` (in nanoseconds) of every file.
+
+        Empty files are included, and no file is opened. A folder has only one cursor, so one task
+        streams its bare names in chunks; looking each file up is shared among all tasks.
+        """
+        storage, path, chunk = self.storage, self.path, _NAMES_PER_CHUNK
+
+        def names(_start: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if isinstance(storage, fs.LocalFileSystem) and os.path.isdir(path):
+                found = (entry.name for entry in os.scandir(path))
+            else:
+                entries = storage.get_file_info(fs.FileSelector(path, allow_not_found=True))
+                found = (entry.base_name for entry in entries)
+            while some := list(islice(found, chunk)):
+                yield pa.record_batch({"file_name": some})
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                paths = [f"{path}/{name}" for name in batch["file_name"].to_pylist()]
+                if files := [entry for entry in storage.get_file_info(paths) if entry.is_file]:
+                    yield pa.record_batch(
+                        {
+                            "file_name": [file.base_name for file in files],
+                            "size": [file.size for file in files],
+                            "modified_at": pa.array([file.mtime_ns for file in files], pa.int64()),
+                        }
+                    )
+
+        return stored(
+            self.spark.range(1, numPartitions=1)
+            .mapInArrow(names, "file_name string")
+            .hint("rebalance")
+            .mapInArrow(look_up, "file_name string, size long, modified_at long")
+        )
 
     def read_files(self, files: DataFrame) -> DataFrame:
         """Add the ``body`` to the given rows of the listing. No other file is opened."""
@@ -108,16 +144,25 @@ class Folder:
     def write_files(self, files: DataFrame) -> None:
         """Write each row's ``body`` under its ``file_name``, replacing a file of that name.
 
-        A file gets its name only once it is complete, so a lost or repeated task does no harm.
+        A file gets its name only once it is complete, so a lost or repeated task does no harm. One
+        that already has this body is left untouched, so it does not look changed to a load.
         """
         storage, path = self.storage, self.path
         self.create()
 
+        def holds(file: str, body: bytes) -> bool:
+            if storage.get_file_info(file).size != len(body):
+                return False
+            with storage.open_input_stream(file, compression=None) as stream:
+                return stream.readall() == body
+
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for name, body in zip(batch["file_name"].to_pylist(), batch["body"], strict=True):
                     if "/" in name or name in ("", ".", ".."):
                         raise ValueError(f"{name!r} is not the base name of a file.")
+                    if holds(f"{path}/{name}", body.as_py()):
+                        continue
                     draft = f"{path}/.{uuid.uuid4().hex}.tmp"
                     with storage.open_output_stream(draft) as stream:
                         stream.write(body.as_py())

@@ -1,29 +1,24 @@
-"""The warehouse: Parquet tables in a ``silver`` and a ``gold`` namespace, partitioned by load.
+"""The warehouse: plain Parquet tables in a ``silver`` and a ``gold`` namespace, and a cursor.
 
-A load writes only its own ``load_no=N`` partition of each table and then saves the progress record.
-Readers see the partitions which that record covers. So a load
-
-* costs as much as its batch, however large the warehouse has grown;
-* appears in all tables at once, together with its cursor, or not at all;
-* is safe to repeat after a failure, as the next attempt takes a new number.
-
-Loading a report replaces the rows that earlier loads wrote for its id: reading a table drops them
-with one anti-join. There can be one writer at a time and any number of readers.
+Tables that loads change report by report are partitioned by id range, and those that they add to
+file by file are partitioned by the month in the file's name.
 """
 
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casemill import schemas
 from casemill.schemas import Staging, Star
 from casemill.sources.folder import Folder
+from casemill.sources.partitioned import SINGLE, PartitionedTable, Partitioning, by_id_range
 
 _PROGRESS_FILE = "progress.json"
-_PARTITION_PREFIX = "load_no="
+
+BY_FILE_MONTH = Partitioning(
+    "file_month", "coalesce(try_cast(replace(left(source_file, 7), '-') AS int), -1)"
+)
 
 
 @dataclass(frozen=True)
@@ -39,6 +34,12 @@ class Table:
     def full_name(self) -> str:
         return f"{self.namespace}.{self.name}"
 
+    @property
+    def partitioning(self) -> Partitioning:
+        if self.report_key is not None:
+            return by_id_range(self.report_key)
+        return BY_FILE_MONTH if "source_file" in self.schema.names else SINGLE
+
 
 STAGED_REPORTS = Table("silver", "staged_reports", schemas.STAGED_REPORTS)
 STAGED_DRUGS = Table("silver", "staged_drugs", schemas.STAGED_DRUGS)
@@ -46,6 +47,7 @@ STAGED_REACTIONS = Table("silver", "staged_reactions", schemas.STAGED_REACTIONS)
 REJECTED_REPORTS = Table("silver", "rejected_reports", schemas.REJECTED_REPORTS)
 REJECTED_DRUGS = Table("silver", "rejected_drugs", schemas.STAGED_DRUGS)
 REJECTED_REACTIONS = Table("silver", "rejected_reactions", schemas.STAGED_REACTIONS)
+LOADED_FILES = Table("silver", "loaded_files", schemas.LOADED_FILES)
 REPORT_VERSIONS = Table("silver", "report_versions", schemas.REPORT_VERSIONS, "id")
 CLEANED_EVENTS = Table("silver", "int_events", schemas.EVENTS, "id")
 CLEANED_DRUGS = Table("silver", "int_event_drugs", schemas.CLEANED_DRUGS, "event_id")
@@ -58,41 +60,41 @@ DRUG_DIMENSION = Table("gold", "dim_drug_ingredient", schemas.INGREDIENTS)
 STAGING_TABLES = (STAGED_REPORTS, STAGED_DRUGS, STAGED_REACTIONS)
 REJECTED_TABLES = (REJECTED_REPORTS, REJECTED_DRUGS, REJECTED_REACTIONS)
 CLEANED_TABLES = (CLEANED_EVENTS, CLEANED_DRUGS, CLEANED_REACTIONS)
-STAR_TABLES = (EVENT_FACT, DRUG_FACT, REACTION_FACT, DRUG_DIMENSION)
-ALL_TABLES = (*STAGING_TABLES, *REJECTED_TABLES, REPORT_VERSIONS, *CLEANED_TABLES, *STAR_TABLES)
-
-
-class ConcurrentLoadError(RuntimeError):
-    """Another load began after this one, which therefore must not be published."""
+FACT_TABLES = (EVENT_FACT, DRUG_FACT, REACTION_FACT)
+STAR_TABLES = (*FACT_TABLES, DRUG_DIMENSION)
+# For each fact, where its rows go if they fail a data test.
+QUARANTINE = {
+    fact: Table(
+        "quarantine", fact.name, StructType([*fact.schema]).add("reason", "string"), fact.report_key
+    )
+    for fact in FACT_TABLES
+}
+ALL_TABLES = (
+    *STAGING_TABLES,
+    *REJECTED_TABLES,
+    LOADED_FILES,
+    REPORT_VERSIONS,
+    *CLEANED_TABLES,
+    *STAR_TABLES,
+    *QUARANTINE.values(),
+)
 
 
 @dataclass(frozen=True)
 class Progress:
-    """Which loads count, and what the last of them left behind.
+    """What one run leaves for the next.
 
     Attributes:
-        started: how many loads have begun, which is also the number of the next one.
-        unfinished: the loads that began but were not published, because they failed or still run.
-        first_load: by table, the load that last replaced it in full; earlier ones are obsolete.
         cursor: the last file of the last finished batch.
-        staging_pending: whether staging holds rows that no load has tried to publish yet.
+        staging_pending: whether staging holds adopted rows that no load has published yet.
+        unfinished_months: the months in which a load that did not finish may have staged rows.
+        removals: the fields of the :class:`~casemill.functions.names.NameRules` in force.
     """
 
-    started: int = 0
-    unfinished: list[int] = field(default_factory=list)
-    first_load: dict[str, int] = field(default_factory=dict)
     cursor: str | None = None
     staging_pending: bool = False
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether no load has been published yet."""
-        return self.started == len(self.unfinished)
-
-    def covers(self, table: Table, load_no: int) -> bool:
-        """Whether that load's partition is part of ``table``."""
-        first = self.first_load.get(table.full_name, 0)
-        return first <= load_no < self.started and load_no not in self.unfinished
+    unfinished_months: list[int] = field(default_factory=list)
+    removals: dict[str, str | None] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -102,118 +104,30 @@ class Warehouse:
         self.folder = folder
         self.spark = folder.spark
 
-    def progress(self) -> Progress:
-        """The saved progress record, read afresh."""
-        return Progress(**(self.folder.read_state(_PROGRESS_FILE) or {}))
+    def __getitem__(self, table: Table) -> PartitionedTable:
+        folder = self.folder.child(f"{table.namespace}/{table.name}")
+        return PartitionedTable(folder, table.schema, table.partitioning)
+
+    def holds(self, table: Table) -> bool:
+        """Whether the table has ever been written."""
+        return bool(self[table].partitions())
+
+    def read(self, table: Table) -> DataFrame:
+        """All rows of a table."""
+        return self[table].read()
 
-    def read(self, table: Table, as_of: Progress | None = None) -> DataFrame:
-        """The table's published rows, now or as of an earlier progress record."""
-        progress = as_of or self.progress()
-        loads = [load_no for load_no in self.stored_loads(table) if progress.covers(table, load_no)]
-        rows = self.scan(table, loads)
-        if table.report_key is not None and len(loads) > 1:
-            versions = self.scan(REPORT_VERSIONS, loads[1:])
-            reloaded = versions.selectExpr("id AS reloaded_id", "load_no AS reloaded_in")
-            is_replaced = F.expr(f"{table.report_key} = reloaded_id AND load_no < reloaded_in")
-            rows = rows.join(reloaded, is_replaced, "left_anti")
-        return rows.drop("load_no")
-
-    def star(self, as_of: Progress | None = None) -> Star:
-        """The four gold tables, all as of the same load."""
-        progress = as_of or self.progress()
-        return Star(*[self.read(table, progress) for table in STAR_TABLES])
+    def star(self) -> Star:
+        """The four gold tables."""
+        return Star(*map(self.read, STAR_TABLES))
 
     def staging(self) -> Staging:
-        """The three staging tables, all as of the same load."""
-        progress = self.progress()
-        return Staging(*[self.read(table, progress) for table in STAGING_TABLES])
-
-    def begin(self, replacing: tuple[Table, ...] = (), batches: int = 1) -> "Change":
-        """Start one load, or one for each of several ``batches`` that are computed side by side.
-
-        The tables in ``replacing`` will hold nothing of earlier loads.
-        """
-        saved = self.progress()
-        loads = range(saved.started, saved.started + batches)
-        begun = replace(saved, started=loads.stop, unfinished=[*saved.unfinished, *loads])
-        self.save_progress(begun)
-        restarted = {table.full_name: loads.start for table in replacing}
-        return Change(self, loads, replace(begun, first_load=saved.first_load | restarted))
-
-    def save_progress(self, progress: Progress) -> None:
-        """Replace the progress record in one step."""
-        self.folder.save_state(_PROGRESS_FILE, asdict(progress))
-
-    def table_folder(self, table: Table) -> Folder:
-        """Where a table lies."""
-        return self.folder.child(f"{table.namespace}/{table.name}")
-
-    def partition(self, table: Table, load_no: int) -> Folder:
-        """Where one load's rows of a table lie."""
-        return self.table_folder(table).child(f"{_PARTITION_PREFIX}{load_no}")
-
-    def stored_loads(self, table: Table) -> list[int]:
-        """The loads with a partition of ``table`` on storage, published or not."""
-        names = self.table_folder(table).subfolders()
-        return sorted(
-            int(name.removeprefix(_PARTITION_PREFIX))
-            for name in names
-            if name.startswith(_PARTITION_PREFIX)
-        )
-
-    def scan(self, table: Table, loads: Sequence[int]) -> DataFrame:
-        """All rows that the given loads wrote to a table, each with its ``load_no``."""
-        schema = StructType(list(table.schema)).add("load_no", "integer")
-        if not loads:
-            # The limit tells the optimizer that there are no rows, so it drops joins with them.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.table_folder(table).uri)
-        return reader.parquet(*[self.partition(table, load_no).uri for load_no in loads])
-
-
-class Change:
-    """One or more consecutive loads in the making. None is visible before its :meth:`commit`.
-
-    If there are several, rows say which one they belong to by a ``batch_no`` that counts from 1.
-    ``batch_key`` then lists that column, and is otherwise empty.
-
-    A change that adds to a table with a report key must also write ``REPORT_VERSIONS``, which names
-    the reports whose earlier rows it replaces in that table.
-    """
+        """The three staging tables."""
+        return Staging(*map(self.read, STAGING_TABLES))
+
+    def progress(self) -> Progress:
+        """The saved progress, read afresh."""
+        return Progress(**(self.folder.read_state(_PROGRESS_FILE) or {}))
 
-    def __init__(self, warehouse: Warehouse, loads: range, progress: Progress):
-        self.spark = warehouse.spark
-        self.batch_key = ["batch_no"] if len(loads) > 1 else []
-        self._warehouse = warehouse
-        self._loads = loads
-        self._progress = progress
-
-    def standing(self, table: Table) -> DataFrame:
-        """The rows that this change builds on; none for a table that it replaces."""
-        return self._warehouse.read(table, self._progress)
-
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Store this change's rows of ``table`` and read them back."""
-        first, columns = self._loads.start, table.schema.names
-        if not self.batch_key:
-            path = self._warehouse.partition(table, first).uri
-            rows.selectExpr(*columns).write.parquet(path)
-            return self.spark.read.schema(table.schema).parquet(path)
-
-        for load_no in self._loads:
-            # Even a load without rows gets its partition, as it can still replace earlier rows.
-            self._warehouse.partition(table, load_no).create()
-        placed = rows.selectExpr(*columns, f"{first} + batch_no - 1 AS load_no")
-        path = self._warehouse.table_folder(table).uri
-        placed.write.mode("append").partitionBy("load_no").parquet(path)
-        written = self._warehouse.scan(table, self._loads)
-        return written.selectExpr(*columns, f"load_no - {first} + 1 AS batch_no")
-
-    def commit(self, **progress: str | bool | None) -> None:
-        """Publish the next of the loads, together with the given fields of :class:`Progress`."""
-        if self._warehouse.progress().started != self._loads.stop:
-            raise ConcurrentLoadError(f"Another run began after load {self._loads.start}.")
-        unfinished = list(self._progress.unfinished)
-        unfinished.remove(min(set(unfinished) & set(self._loads)))
-        self._progress = replace(self._progress, unfinished=unfinished, **progress)
-        self._warehouse.save_progress(self._progress)
+    def save_progress(self, **changes: object) -> None:
+        """Change the given fields of :class:`Progress` in one step."""
+        self.folder.save_state(_PROGRESS_FILE, asdict(replace(self.progress(), **changes)))

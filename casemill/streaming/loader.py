@@ -7,7 +7,7 @@ from casemill.operators.manifest import unseen_files
 from casemill.plans.load import load_pages
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_files, parse_pages
-from casemill.sources.warehouse import STAGED_REPORTS, Warehouse
+from casemill.sources.warehouse import LOADED_FILES, Warehouse
 
 DEFAULT_FILES_PER_INCREMENT = 1000
 
@@ -25,12 +25,12 @@ def start_loading(
 
     The query stops once no file is left, unless it is given an ``interval`` such as ``'1 minute'``
     at which to look for more. Its checkpoint lies in the warehouse, so a restart reads only new
-    files. If an increment is repeated after it was published, staging already knows its files and
-    they are passed over.
+    files. If an increment is repeated after it was published, its files are already recorded as
+    loaded and are passed over.
     """
 
     def load(files: DataFrame, _increment: int) -> None:
-        load_pages(warehouse, parse_pages(unseen_files(files, warehouse.read(STAGED_REPORTS))))
+        load_pages(warehouse, parse_pages(unseen_files(files, warehouse.read(LOADED_FILES))))
 
     arrivals = (
         warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_increment)

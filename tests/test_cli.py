@@ -33,6 +33,13 @@ def test_a_day_in_the_life_of_the_warehouse(spark, tmp_path, landing_dir, capsys
     assert main(["check", *warehouse]) == 1
     assert "1 of 16 data tests failed" in caplog.text
 
+    assert main(["refresh", "--from-substances", "amide$", *warehouse]) == 0
+    assert main(["repair", *warehouse]) == 0
+    assert main(["compact", *warehouse]) == 0
+    dimension = spark.read.parquet(str(tmp_path / "warehouse/gold/dim_drug_ingredient"))
+    substances = rows(dimension, "id", "active_substance")
+    assert substances == [(1, "korvane"), (2, "zolamide"), (3, "zol")]
+
 
 def test_moving_in_from_an_export_with_narrower_types(spark, tmp_path, warehouse):
     star = star_of(spark, [(event(7), ["zolamide"], ["itch"])])

@@ -2,20 +2,24 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from casemill import schemas
 from casemill.analytics import co_reporting, volume
+from casemill.functions.names import NameRules
 from casemill.jobs.catalog import all_jobs
+from casemill.jobs.cross_checks import cross_check_sql
 from casemill.operators.validate import InvalidReportsError
-from casemill.plans import maintenance, single_table
-from casemill.plans.backlog import drain_backlog, drain_strictly
-from casemill.plans.load import adopt, load_unseen
+from casemill.plans import compaction, maintenance, single_table
+from casemill.plans.backlog import drain_backlog, drain_strictly, ingest_and_load
+from casemill.plans.load import adopt, load_late, load_unseen
 from casemill.quality.checks import quality_report
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
-from casemill.sources.warehouse import Change, ConcurrentLoadError, Warehouse
-from tests.helpers import event, frame, land, page, report, rows
+from casemill.sources.partitioned import PartitionedTable
+from casemill.sources.warehouse import Warehouse
+from tests.helpers import assert_matches_sql, event, frame, land, page, report, rows, star_of
 
 JANUARY, FEBRUARY = {"transmissiondate": "20240105"}, {"transmissiondate": "20240201"}
 FILES = {
@@ -51,21 +55,45 @@ FIRST_DIMENSION = [(1, "alvix", "ibrazol"), (2, "comdex", "warvane"), (3, "motre
 
 
 def contents(warehouse: Warehouse) -> dict[str, list]:
-    return {table.name: rows(warehouse.read(table)) for table in tables.ALL_TABLES}
+    """All rows of all tables, but for the times at which files landed."""
+    return {
+        table.full_name: rows(warehouse.read(table).drop("modified_at", "batch_no"))
+        for table in tables.ALL_TABLES
+    }
+
+
+def as_other_tools_see(warehouse: Warehouse, table: tables.Table, columns: str) -> list[tuple]:
+    files = f"{warehouse[table].folder.path}/**/*.parquet"
+    return duckdb.sql(f"SELECT {columns} FROM '{files}' ORDER BY ALL NULLS FIRST").fetchall()
+
+
+def reactions_of(warehouse: Warehouse, report_id: int) -> list[str]:
+    return [name for no, name, _ in rows(warehouse.star().reactions) if no == report_id]
+
+
+def staged_per_file(warehouse: Warehouse) -> dict[str, int]:
+    return dict(rows(warehouse.staging().reports.groupBy("source_file").count()))
+
+
+def data_files(warehouse: Warehouse, table: tables.Table) -> dict[str, int]:
+    stored = warehouse[table]
+    return {name: n for part in stored.partitions() for name, n in stored.files(part).items()}
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, tmp_path_factory) -> Warehouse:
-    """A warehouse with each file loaded as its own batch, all computed side by side."""
+    """A warehouse with each file loaded as its own batch, one after the other."""
     folder = tmp_path_factory.mktemp("loaded")
     land(folder, FILES)
     warehouse = Warehouse(Folder(spark, folder / "warehouse"))
-    assert drain_backlog(warehouse, Folder(spark, folder), batch_size=1) == 3
+    assert drain_backlog(warehouse, Folder(spark, folder), batch_size=1, batches_at_once=1) == 3
     return warehouse
 
 
-def test_the_first_batch_on_its_own(loaded):
-    star = loaded.star(as_of=tables.Progress(started=1))
+def test_the_first_batch_on_its_own(warehouse, landing, landing_dir):
+    land(landing_dir, {FIRST: FILES[FIRST]})
+    load_unseen(warehouse, landing)
+    star = warehouse.star()
     assert rows(star.ingredients) == FIRST_DIMENSION
     assert rows(star.drugs, "event_id", "drug_id") == [(1, 1), (1, 2), (2, 1), (3, 2), (3, 3)]
     assert rows(star.reactions) == [
@@ -94,30 +122,108 @@ def test_revisions_replace_all_children_and_invalid_ones_are_set_aside(loaded):
     assert loaded.progress().cursor == THIRD
 
 
-def test_a_failed_batch_stays_invisible_and_the_restart_ends_the_same(
-    loaded, warehouse, landing, landing_dir, monkeypatch
+def test_any_parquet_reader_sees_exactly_the_current_rows(loaded):
+    assert as_other_tools_see(loaded, tables.EVENT_FACT, "id") == [(1,), (2,), (3,), (4,)]
+    drugs = as_other_tools_see(loaded, tables.DRUG_FACT, "event_id, drug_id")
+    assert drugs == [(1, 1), (1, 2), (3, 4)]
+
+
+def test_a_load_rewrites_only_its_id_ranges_and_clears_one_that_empties(
+    warehouse, landing, landing_dir
+):
+    land(landing_dir, {FIRST: page(*(report(no, [], [("Itch",)]) for no in (1, 7_000_000_000)))})
+    load_unseen(warehouse, landing)
+    untouched = warehouse[tables.REACTION_FACT].files(0)
+    land(landing_dir, {SECOND: page(report(7_000_000_000))})
+    load_unseen(warehouse, landing)
+    assert warehouse[tables.REACTION_FACT].files(0) == untouched
+    assert as_other_tools_see(warehouse, tables.REACTION_FACT, "event_id") == [(1,)]
+    assert as_other_tools_see(warehouse, tables.DRUG_FACT, "drug_id") == []
+
+
+@pytest.mark.parametrize("failing", [tables.DRUG_FACT, tables.LOADED_FILES], ids=lambda t: t.name)
+def test_a_restart_after_a_failed_write_ends_as_if_nothing_had_happened(
+    loaded, warehouse, landing, landing_dir, monkeypatch, failing
 ):
     land(landing_dir, FILES)
-    write = Change.write
+    write = PartitionedTable._write
 
-    def fail_in_second_batch(change, table, content):
-        if table == tables.DRUG_FACT and warehouse.progress().cursor == FIRST:
+    def fail_in_second_batch(table, *arguments):
+        if table.folder.uri == warehouse[failing].folder.uri and warehouse.progress().cursor:
             raise OSError("disk full")
-        return write(change, table, content)
+        write(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(Change, "write", fail_in_second_batch)
+        patch.setattr(PartitionedTable, "_write", fail_in_second_batch)
         drain_backlog(warehouse, landing, batch_size=1, batches_at_once=1)
-    assert warehouse.stored_loads(tables.DRUG_DIMENSION) == [0, 1]
-    assert rows(warehouse.read(tables.DRUG_DIMENSION)) == FIRST_DIMENSION
+    assert warehouse.progress().cursor == FIRST
 
     # If the restart opened the finished batch's file again, it would now find another report.
     land(landing_dir, {FIRST: page(report(99))})
-    assert drain_backlog(warehouse, landing, batch_size=1, batches_at_once=1) == 2
+    assert drain_backlog(warehouse, landing, batch_size=1) == 2
     assert contents(warehouse) == contents(loaded)
     assert drain_backlog(warehouse, landing) == 0
 
 
+def test_an_unreadable_batch_leaves_the_earlier_ones_published(
+    warehouse, landing, landing_dir, monkeypatch
+):
+    land(landing_dir, FILES)
+    read_files = Folder.read_files
+
+    def fail_on_third(folder, files):
+        if THIRD in [row.file_name for row in files.collect()]:
+            raise OSError("bad sector")
+        return read_files(folder, files)
+
+    monkeypatch.setattr(Folder, "read_files", fail_on_third)
+    with pytest.raises(OSError, match="bad sector"):
+        drain_backlog(warehouse, landing, batch_size=1)
+    assert warehouse.progress().cursor == SECOND
+    assert reactions_of(warehouse, 3) == ["headache"]
+
+
+def test_the_number_of_files_does_not_follow_the_number_of_batches(warehouse, landing, landing_dir):
+    land(landing_dir, {f"2024-01-05_{no}.json": page(report(no, [("Zol",)])) for no in range(20)})
+    assert drain_backlog(warehouse, landing, batch_size=1) == 20
+    assert max(len(data_files(warehouse, table)) for table in tables.ALL_TABLES) == 1
+    assert rows(warehouse.read(tables.LOADED_FILES), "batch_no") == [(no + 1,) for no in range(20)]
+
+
+def test_a_drain_neither_restages_nor_reverts_what_another_load_took(
+    warehouse, landing, landing_dir
+):
+    land(landing_dir, {FIRST: FILES[FIRST], THIRD: page(report(3, [], [("Newest",)]))})
+    load_unseen(warehouse, landing)
+    land(landing_dir, {SECOND: FILES[SECOND]})
+    drain_backlog(warehouse, landing, batch_size=2, batches_at_once=1)
+    assert warehouse.progress().cursor == THIRD
+    assert staged_per_file(warehouse) == {FIRST: 4, SECOND: 1, THIRD: 1}
+    assert reactions_of(warehouse, 3) == ["newest"]
+
+
+def test_reports_added_to_the_last_page_are_published(spark, warehouse, landing):
+    def run(reports: int) -> dict:
+        feed = [report(no, [("Zol",)], feed_seq=no, **JANUARY) for no in range(reports)]
+        ingest_and_load(frame(spark, schemas.FEED, feed), landing, warehouse, date(2024, 1, 31))
+        return {table: data_files(warehouse, table) for table in tables.ALL_TABLES}
+
+    run(3)
+    assert run(5) == run(5)
+    for table in (tables.EVENT_FACT, tables.DRUG_FACT, tables.STAGED_REPORTS, tables.STAGED_DRUGS):
+        assert warehouse.read(table).count() == 5
+
+
+def test_late_files_win_only_against_earlier_ones(warehouse, landing, landing_dir):
+    land(landing_dir, {FIRST: page(report(1)), THIRD: page(report(2))})
+    drain_backlog(warehouse, landing)
+    late = page(*(report(no, [], [("Late",)]) for no in (1, 2, 3)))
+    land(landing_dir, {SECOND: late, "2024-03-01_0.json": page(report(4))})
+    assert rows(load_late(warehouse, landing)) == [(1, "updated"), (2, "ignored"), (3, "inserted")]
+    assert rows(warehouse.star().reactions, "event_id") == [(1,), (3,)]
+    assert warehouse.progress().cursor == THIRD
+
+
 def test_neither_a_late_older_version_nor_a_rerun_changes_rows(warehouse, landing, landing_dir):
     for name in (SECOND, FIRST):
         land(landing_dir, {name: FILES[name]})
@@ -141,29 +247,79 @@ def test_strict_loading_stops_before_the_first_invalid_batch(warehouse, landing,
         (4, "not_run", None, None, 0),
     ]
     assert warehouse.progress().cursor == SECOND
-    assert warehouse.stored_loads(tables.STAGED_REPORTS) == [0, 1]
+    assert staged_per_file(warehouse) == {FIRST: 4, SECOND: 1}
 
 
-def test_compaction_keeps_every_row_and_a_rebuild_keeps_only_staging(
+def test_a_refresh_keeps_ids_and_history_and_a_rebuild_keeps_only_staging(
     spark, warehouse, landing, landing_dir
 ):
-    land(landing_dir, FILES)
     history = frame(spark, schemas.EVENTS, [event(1), event(77), event(77), event(None)])
-    dimension = frame(spark, schemas.INGREDIENTS, [(40, "comdex", "warvane")])
+    dimension = frame(spark, schemas.INGREDIENTS, [(40, "zol patch", "zolamide")])
     adopt(warehouse, {tables.EVENT_FACT: history, tables.DRUG_DIMENSION: dimension})
-    drain_backlog(warehouse, landing, batch_size=2)
-    before = contents(warehouse)
-    assert [row[0] for row in before["fact_event"]] == [None, 1, 2, 3, 4, 77, 77]
-    assert [row[0] for row in before["dim_drug_ingredient"]] == [40, 41, 42]
+    forms = [("Zol patch", "Zolamide"), ("ZOL gel", "Zolamide")]
+    land(landing_dir, {FIRST: page(report(1, forms))})
+    load_unseen(warehouse, landing)
 
-    maintenance.compact(warehouse)
-    assert contents(warehouse) == before
-    retired = {path.rsplit("=", 1)[1] for path in maintenance.obsolete_partitions(warehouse)}
-    assert retired == {"0", "1", "2"}
+    maintenance.refresh(warehouse, NameRules(product=" (patch|gel)"))
+    land(landing_dir, {SECOND: page(report(2, [("Kor gel gel", "Korvane")]))})
+    load_unseen(warehouse, landing)
+    products = rows(warehouse.star().ingredients, "id", "medicinal_product")
+    assert products == [(40, "zol patch"), (41, "zol gel"), (42, "zol"), (43, "kor gel")]
+    assert as_other_tools_see(warehouse, tables.DRUG_FACT, "drug_id") == [(42,), (43,)]
+    assert rows(warehouse.star().events, "id") == [(None,), (1,), (2,), (77,), (77,)]
 
     maintenance.rebuild(warehouse)
-    assert rows(warehouse.star().events, "id") == [(1,), (2,), (3,), (4,)]
-    assert rows(warehouse.star().drugs, "event_id", "drug_id") == [(1, 1), (1, 3), (3, 2)]
+    assert as_other_tools_see(warehouse, tables.EVENT_FACT, "id") == [(1,), (2,)]
+    assert as_other_tools_see(warehouse, tables.DRUG_FACT, "event_id, drug_id") == [(1, 2), (2, 1)]
+    assert as_other_tools_see(warehouse, tables.DRUG_DIMENSION, "id") == [(1,), (2,)]
+
+
+def test_a_pattern_that_spark_refuses_never_becomes_a_rule(warehouse):
+    with pytest.raises(Exception, match="INVALID_PARAMETER_VALUE.PATTERN"):
+        maintenance.refresh(warehouse, NameRules(product="[unclosed"))
+    assert warehouse.progress() == tables.Progress()
+
+
+def test_compaction_reaches_the_target_size_and_keeps_every_row(spark, warehouse):
+    reactions = spark.range(5000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS event_id", "uuid() AS reaction_name", "'' AS reaction_outcome"
+    )
+    for _ in range(6):
+        warehouse[tables.REACTION_FACT].append(reactions)
+    before = rows(warehouse.read(tables.REACTION_FACT))
+    for target in (1 << 20, 50_000):
+        compaction.compact(warehouse, target)
+        files = data_files(warehouse, tables.REACTION_FACT)
+        _smallest, *others = sorted(files.values())
+        assert max(files.values()) <= 2 * target and min(others, default=target) >= target / 4
+        assert rows(warehouse.read(tables.REACTION_FACT)) == before
+    compaction.compact(warehouse, target)
+    assert data_files(warehouse, tables.REACTION_FACT) == files
+
+
+def test_a_repair_leaves_tables_that_pass_and_moves_nothing_twice(spark, warehouse, monkeypatch):
+    cases = [(event(1), ["a"], ["itch", None]), (event(1), [], []), (event(1), [], [])]
+    cases += [(event(2, transmission_date=None), ["a"], []), (event(None), [], ["rash"])]
+    adopt(warehouse, dict(zip(tables.STAR_TABLES, star_of(spark, cases))))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(PartitionedTable, "overwrite", lambda *_: 1 / 0)
+        maintenance.repair(warehouse)
+    for _ in range(2):
+        assert rows(maintenance.repair(warehouse), "status") == [("pass",)] * 16
+        moved = tables.QUARANTINE.values()
+        assert [rows(warehouse.read(table), table.report_key, "reason") for table in moved] == [
+            [(None, "not_null"), (1, "unique"), (1, "unique"), (2, "not_null")],
+            [(2, "relationships")],
+            [(None, "not_null"), (1, "not_null")],
+        ]
+    assert as_other_tools_see(warehouse, tables.EVENT_FACT, "id") == [(1,)]
+
+
+def test_merging_one_fact_first_does_not_change_what_a_load_publishes(spark, data_root, tmp_path):
+    jobs, data_dir = all_jobs(), str(data_root / "sf0.001")
+    jobs["fact_event"](spark, data_dir, str(tmp_path))
+    loaded = jobs["load_warehouse_incremental"](spark, data_dir, str(tmp_path))
+    assert_matches_sql(loaded.toArrow(), data_dir, cross_check_sql()["load_warehouse_incremental"])
 
 
 def test_refreshing_one_fact_leaves_the_others_alone(loaded, warehouse):
@@ -197,14 +353,6 @@ def test_running_a_job_again_gives_the_same_rows(spark, data_root, tmp_path, nam
     assert first == second
 
 
-def test_a_run_that_another_has_overtaken_cannot_publish(warehouse):
-    slow, fast = warehouse.begin(), warehouse.begin()
-    fast.commit(cursor=SECOND)
-    with pytest.raises(ConcurrentLoadError):
-        slow.commit(cursor=FIRST)
-    assert warehouse.progress().cursor == SECOND
-
-
-def test_only_an_empty_warehouse_can_adopt_tables(loaded):
+def test_a_table_that_is_already_there_cannot_be_adopted(loaded):
     with pytest.raises(ValueError, match="not empty"):
         adopt(loaded, {tables.EVENT_FACT: loaded.star().events})

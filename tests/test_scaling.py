@@ -8,6 +8,7 @@ from casemill.analytics import duplicates, volume
 from casemill.operators.dimension import drug_facts
 from casemill.operators.merge import upsert
 from casemill.operators.versions import entries_of, newer_versions
+from casemill.quality.checks import quality_report
 from casemill.runtime import stored
 from casemill.schemas import Star
 from casemill.sources import warehouse as tables
@@ -56,14 +57,13 @@ def table(spark):
     return build
 
 
-def test_reading_the_warehouse_splits_a_hot_report(warehouse, table, final_plan):
-    for _ in range(2):
-        change = warehouse.begin()
-        change.write(tables.REPORT_VERSIONS, table(schemas.REPORT_VERSIONS, id="id"))
-        reactions = table(schemas.REACTIONS, event_id=HOT, reaction_name="md5(string(id))")
-        change.write(tables.REACTION_FACT, reactions)
-        change.commit()
-    assert "skew=true" in final_plan(warehouse.read(tables.REACTION_FACT))
+def test_replacing_children_splits_a_hot_report(warehouse, table, final_plan, monkeypatch):
+    fact, merged = warehouse[tables.REACTION_FACT], []
+    reactions = table(schemas.REACTIONS, event_id=HOT, reaction_name="md5(string(id))")
+    fact.append(reactions)
+    monkeypatch.setattr(fact, "overwrite", lambda rows, _: merged.append(rows))
+    fact.replace(table(schemas.REACTIONS, event_id="id").select("event_id"), reactions, [0])
+    assert "skew=true" in final_plan(*merged)
 
 
 def test_an_upsert_splits_a_hot_key(table, final_plan):
@@ -76,7 +76,7 @@ def test_picking_entries_splits_a_hot_version(table, final_plan):
     entries = table(
         schemas.STAGED_REACTIONS, safetyreportid=HOT, reactionmeddrapt="md5(string(id))", **place
     )
-    versions = table(schemas.REPORT_VERSIONS, safetyreportid="id", **place)
+    versions = table(schemas.STAGED_REPORTS, safetyreportid="id", **place)
     assert "skew=true" in final_plan(entries_of(entries, versions))
 
 
@@ -109,6 +109,15 @@ def test_the_search_for_newer_versions_is_pushed_into_the_scan(table, final_plan
     assert "GreaterThanOrEqual(source_file," in plan
 
 
+def test_the_data_tests_scan_the_drug_fact_only_twice(spark, medium_data, capsys):
+    quality_report(Dataset(spark, medium_data).star()).explain("formatted")
+    assert capsys.readouterr().out.count("history_drugs.parquet") == 2
+
+
+def test_a_listing_is_made_by_tasks(landing, final_plan):
+    assert "LocalTableScan" not in final_plan(landing.listing())
+
+
 def test_an_analysis_reads_only_the_columns_it_needs(spark, medium_data, final_plan):
     plan = final_plan(volume.top_substances(Dataset(spark, medium_data).star()))
     assert {line for line in plan.splitlines() if line.startswith("ReadSchema")} == {
