@@ -1,12 +1,4 @@
--- with: typed_reports, typed_drugs
-WITH newest AS (
-    SELECT * FROM typed_reports
-    WHERE origin = 'feed' AND failures = []
-    QUALIFY row_number() OVER (
-        PARTITION BY id
-        ORDER BY transmission_date DESC NULLS LAST, try_cast(source_file AS BIGINT) DESC
-    ) = 1
-)
+-- with: newest_deliveries, typed_drugs
 SELECT DISTINCT id, serious, active_substance
-FROM newest
+FROM newest_deliveries
 JOIN typed_drugs USING (origin, source_file)

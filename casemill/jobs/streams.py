@@ -7,6 +7,7 @@ from casemill.analytics.published import published_reports
 from casemill.jobs.workspace import Workspace
 from casemill.sources.warehouse import REACTION_FACT
 from casemill.streaming import counts
+from casemill.streaming.alerts import SignalAlerts
 from casemill.streaming.loader import DEFAULT_FILES_PER_INCREMENT, start_loading
 from casemill.streaming.tables import RunningCounts, replay
 
@@ -38,22 +39,31 @@ def stream_load_warehouse(
 def stream_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly report counts current as reports and their revisions stream in."""
     work = Workspace(spark, data_dir)
-    volume = counts.monthly_volume(replay(work.data.table("staged_reports")))
-    return RunningCounts(volume, ["month"], work.folder).catch_up()
+    reports = replay(work.data.table("staged_reports"))
+    return RunningCounts(reports, counts.MONTHLY_VOLUME, work.folder).catch_up()
 
 
 def stream_substance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every substance's report counts current from the stream of nested reports."""
     work = Workspace(spark, data_dir)
-    substances = counts.substance_counts(replay(work.data.table("feed_reports")))
-    return RunningCounts(substances, ["active_substance"], work.folder).catch_up()
+    feed = replay(work.data.table("feed_reports"))
+    return RunningCounts(feed, counts.SUBSTANCE_COUNTS, work.folder).catch_up()
 
 
 def stream_co_reported_substances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep serious co-report counts current, taking back the pairs that a revision removes."""
     work = Workspace(spark, data_dir)
-    pairs = counts.co_reported_substances(replay(work.data.table("feed_reports")))
-    return RunningCounts(pairs, ["drug_a", "drug_b"], work.folder).catch_up()
+    feed = replay(work.data.table("feed_reports"))
+    return RunningCounts(feed, counts.CO_REPORTED_SUBSTANCES, work.folder).catch_up()
+
+
+def stream_signal_alerts(
+    spark: SparkSession, data_dir: str, min_reports: int = 3, min_ror_lower: float = 1.0
+) -> DataFrame:
+    """Raise and withdraw signal alerts as reports stream in, and list those that stand."""
+    work = Workspace(spark, data_dir)
+    feed = replay(work.data.table("feed_reports"))
+    return SignalAlerts(feed, work.folder, min_reports, min_ror_lower).catch_up()
 
 
 def stream_landing_monitor(
@@ -61,5 +71,5 @@ def stream_landing_monitor(
 ) -> DataFrame:
     """Watch files land: stray, malformed and late ones, and reports per day of arrival."""
     work = Workspace(spark, data_dir)
-    activity = counts.landing_activity(replay(work.data.table("bronze_files")), late_after_days)
-    return RunningCounts(activity, ["landing_day"], work.folder).catch_up()
+    files = replay(work.data.table("bronze_files"))
+    return RunningCounts(files, counts.landing_activity(late_after_days), work.folder).catch_up()

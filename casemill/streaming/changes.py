@@ -1,87 +1,51 @@
-"""Turning a stream of report versions into a stream of signed changes.
+"""Turning increments of report versions into signed changes.
 
-A revision can come at any later time, so there is no watermark and state never expires. For a
-large state use the RocksDB state store, as :func:`casemill.runtime.build_session` does.
+A revision can come at any later time, so there is no watermark and no report is ever forgotten.
+The current version of each is kept in a table partitioned by id range, and an increment reads and
+rewrites only the ranges that it touches.
 """
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-# Neighbouring ids share a state entry. New reports come with rising ids, so this saves most calls
-# into Python, and an entry still holds no more than this many reports.
-_IDS_PER_STATE = 256
+from casemill.operators.versions import newest
+from casemill.runtime import stored
+from casemill.sources.folder import Folder
+from casemill.sources.partitioned import PartitionedTable, by_id_range
 
 
-def signed_changes(versions: DataFrame) -> DataFrame:
+def signed_changes(versions: DataFrame, increment: int, state: Folder) -> DataFrame:
     """Follow the greatest ``version`` per ``id``, in whatever order versions arrive.
 
     When a version becomes current, its other columns come out with ``change`` 1, and those of the
-    version it replaces with -1. Older and repeated versions give nothing. Summing ``change`` thus
-    counts each report once, and an increment costs only as much as the reports it touches.
-    """
-    content = versions.drop("id", "version").schema
-    packed = versions.select("id", "version", F.to_json(F.struct(*content.names)).alias("content"))
-    changes = _track(_thin_out(packed).withColumn("version", F.to_json("version")))
-    # As a generator, the JSON is parsed once however many fields and filters use it.
-    return changes.select("id", F.inline(F.array(F.from_json("content", content))), "change")
-
-
-def _thin_out(versions: DataFrame) -> DataFrame:
-    """Keep each id's greatest version per Arrow batch, to shrink a hot id before the shuffle."""
-
-    def newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = pa.Table.from_batches([batch]).select(["id", "version"])
-            while any(pa.types.is_struct(field.type) for field in keys.schema):
-                keys = keys.flatten()
-            ranked = keys.to_pandas().sort_values(keys.column_names)
-            yield batch.take(ranked.drop_duplicates("id", keep="last").index.to_numpy())
-
-    return versions.mapInArrow(newest_in_batch, versions.schema)
-
+    version it replaces with -1. Older and repeated versions give nothing, so summing ``change``
+    counts each report once.
 
-def _track(versions: DataFrame) -> DataFrame:
-    """The stateful step. Versions and contents are JSON text, so it serves any kind of count."""
-
-    def rank(version: str) -> list:
-        # Nested lists of the values compare just as the struct that the JSON came from.
-        return json.loads(version, object_pairs_hook=lambda fields: [value for _, value in fields])
-
-    def update(
-        _block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        ids, *details = state.get if state.exists else ([], [], [])
-        before = dict(zip(ids, zip(*details, strict=True), strict=True))
-        held = dict(before)
-        for batch in batches:
-            columns = (batch[name].tolist() for name in ("id", "version", "content"))
-            for report, version, content in zip(*columns, strict=True):
-                if report not in held or rank(version) > rank(held[report][0]):
-                    held[report] = version, content
-        if held == before:
-            return
-        state.update((list(held), *map(list, zip(*held.values(), strict=True))))
-
-        changes = []
-        for report, (_, content) in held.items():
-            if report not in before:
-                changes.append((report, content, 1))
-            elif content != before[report][1]:
-                changes += [(report, before[report][1], -1), (report, content, 1)]
-        if changes:
-            yield pd.DataFrame(changes, columns=["id", "content", "change"])
-
-    blocks = versions.selectExpr(f"id DIV {_IDS_PER_STATE} AS block", "*").groupBy("block")
-    return blocks.applyInPandasWithState(
-        update,
-        outputStructType="id bigint, content string, change bigint",
-        stateStructType="ids array<bigint>, versions array<string>, contents array<string>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    A row of the state remembers in which increment it arrived and what it replaced. Repeating the
+    last increment after a failure therefore gives the same changes again.
+    """
+    content = F.struct(*versions.drop("id", "version").columns).alias("content")
+    incoming = stored(
+        newest(versions.select("id", "version", content)).withColumn(
+            "increment", F.lit(increment).cast("long")
+        )
+    )
+    schema = incoming.withColumn("replaced", F.col("content")).schema
+    current = PartitionedTable(state, schema, by_id_range("id"))
+    ranges = current.partitioning.of(incoming)
+
+    held = current.read(ranges).selectExpr("id", "struct(*) AS held")
+    arrived = "struct(id, version, content, increment, held.content AS replaced)"
+    current.overwrite(
+        held.join(incoming, "id", "full")
+        .selectExpr(f"IF(held IS NULL OR version > held.version, {arrived}, held) AS report")
+        .select("report.*"),
+        ranges,
+    )
+    return (
+        current.read(ranges)
+        .where(f"increment = {increment} AND NOT content <=> replaced")
+        .selectExpr("id", "stack(2, content, 1L, replaced, -1L) AS (content, change)")
+        .where("content IS NOT NULL")
+        .select("id", "content.*", "change")
     )

@@ -1,73 +1,117 @@
-"""Running counts over streams of reports and files. Each is a streaming aggregate."""
+"""The tallies that are kept over streams of reports and files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemill.functions.codes import decode_flag
 from casemill.functions.file_names import file_date, is_page_file
 from casemill.functions.measures import month_of, utc_date
-from casemill.functions.names import normalize_substance
+from casemill.functions.names import UNKNOWN, normalize_reaction, normalize_substance
 from casemill.functions.parsing import parse_compact_date
-from casemill.operators.pairs import pairs_in_list
+from casemill.operators.pairs import pairs_across, pairs_in_list
 from casemill.operators.versions import feed_versions, valid_versions
 from casemill.sources.pages import MALFORMED, parse_pages
-from casemill.streaming.changes import signed_changes
+from casemill.streaming.tables import Tally
+
+# Stands for all substances or all reactions in the margins of the pairing counts.
+ANY = ""
 
 _SERIOUS_REPORTS = "sum(IF(serious, change, 0)) AS serious_reports"
 
 
-def monthly_volume(staged_reports: DataFrame) -> DataFrame:
-    """Reports per transmission month. A revision moves its report to its own month."""
-    versions = valid_versions(staged_reports).select(
+def _month_versions(staged_reports: DataFrame) -> DataFrame:
+    return valid_versions(staged_reports).select(
         "id",
         "version",
         month_of(parse_compact_date(F.col("transmissiondate"))).alias("month"),
         decode_flag(F.col("serious")).alias("serious"),
     )
-    return (
-        signed_changes(versions)
-        .groupBy("month")
-        .agg(F.sum("change").alias("report_count"), F.expr(_SERIOUS_REPORTS))
+
+
+def _distinct(names: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.array_compact(names)))
+
+
+def _substance_versions(feed: DataFrame) -> DataFrame:
+    substances = _distinct(F.transform("substances", normalize_substance))
+    return feed_versions(feed).select("id", "version", "serious", substances.alias("substances"))
+
+
+def _pairing_versions(feed: DataFrame) -> DataFrame:
+    substances = _distinct(F.array_remove(F.transform("substances", normalize_substance), UNKNOWN))
+    terms = _distinct(F.array_remove(F.transform("reactions", normalize_reaction), ""))
+    return feed_versions(feed).select(
+        "id", "version", substances.alias("substances"), terms.alias("terms")
     )
 
 
-def _substance_changes(feed: DataFrame) -> DataFrame:
-    names = F.sort_array(F.array_distinct(F.transform("substances", normalize_substance)))
-    return signed_changes(feed_versions(feed).withColumn("substances", names))
+def _count_months(changes: DataFrame) -> DataFrame:
+    reports = F.sum("change").alias("report_count")
+    return changes.groupBy("month").agg(reports, F.expr(_SERIOUS_REPORTS))
 
 
-def substance_counts(feed: DataFrame) -> DataFrame:
-    """Reports and serious reports per substance, by each report's newest valid version."""
+def _count_substances(changes: DataFrame) -> DataFrame:
     return (
-        _substance_changes(feed)
-        .select(F.explode("substances").alias("active_substance"), "serious", "change")
+        changes.select(F.explode("substances").alias("active_substance"), "serious", "change")
         .groupBy("active_substance")
         .agg(F.sum("change").alias("total_reports"), F.expr(_SERIOUS_REPORTS))
     )
 
 
-def co_reported_substances(feed: DataFrame) -> DataFrame:
-    """Serious reports per pair of substances. A revision takes back the pairs it no longer has."""
+def _count_serious_pairs(changes: DataFrame) -> DataFrame:
     return (
-        pairs_in_list(_substance_changes(feed).where("serious"), "substances")
+        pairs_in_list(changes.where("serious"), "substances")
         .groupBy(F.col("lesser").alias("drug_a"), F.col("greater").alias("drug_b"))
         .agg(F.sum("change").alias("co_reported_events"))
     )
 
 
-def landing_activity(files: DataFrame, late_after_days: int = 7) -> DataFrame:
-    """Per UTC day of arrival: all files, strays, and the pages' defects, delays and reports."""
-    name, landing_day = F.col("file_name"), utc_date("landed_at")
-    is_page = is_page_file(name)
-    is_late = F.datediff(landing_day, file_date(name)) > late_after_days
+def _count_pairings(changes: DataFrame) -> DataFrame:
+    cohort = changes.where("size(substances) > 0 AND size(terms) > 0")
+
+    def mentions(names: str, name: str) -> DataFrame:
+        each = F.explode(F.array_append(names, ANY)).alias(name)
+        return cohort.select(F.struct("id", "change").alias("report"), each)
+
     return (
-        parse_pages(files)
-        .groupBy(landing_day.alias("landing_day"))
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(~is_page).alias("stray_files"),
-            F.count_if(is_page & (F.col("status") == MALFORMED)).alias("malformed_files"),
-            F.count_if(is_page & is_late).alias("late_files"),
-            F.sum(F.when(is_page, F.size("results")).otherwise(0)).alias("reports"),
+        pairs_across(
+            mentions("substances", "active_substance"), mentions("terms", "reaction_name"), "report"
         )
+        .groupBy("active_substance", "reaction_name")
+        .agg(F.sum("report.change").alias("reports"))
     )
+
+
+# Of staged reports: reports per transmission month. A revision moves its report to its own month.
+MONTHLY_VOLUME = Tally(["month"], _count_months, _month_versions)
+
+# Of nested reports: reports and serious reports per substance.
+SUBSTANCE_COUNTS = Tally(["active_substance"], _count_substances, _substance_versions)
+
+# Of nested reports: serious reports per pair of substances.
+CO_REPORTED_SUBSTANCES = Tally(["drug_a", "drug_b"], _count_serious_pairs, _substance_versions)
+
+# Of nested reports with a known substance and a reaction: reports per pairing, with its margins.
+PAIRING_COUNTS = Tally(["active_substance", "reaction_name"], _count_pairings, _pairing_versions)
+
+
+def landing_activity(late_after_days: int = 7) -> Tally:
+    """Of files, per UTC day of arrival: all, strays, and the pages' defects, delays and reports."""
+
+    def count(files: DataFrame) -> DataFrame:
+        name, landing_day = F.col("file_name"), utc_date("landed_at")
+        is_page = is_page_file(name)
+        is_late = F.datediff(landing_day, file_date(name)) > late_after_days
+        return (
+            parse_pages(files)
+            .groupBy(landing_day.alias("landing_day"))
+            .agg(
+                F.count("*").alias("files"),
+                F.count_if(~is_page).alias("stray_files"),
+                F.count_if(is_page & (F.col("status") == MALFORMED)).alias("malformed_files"),
+                F.count_if(is_page & is_late).alias("late_files"),
+                F.sum(F.when(is_page, F.size("results")).otherwise(0)).alias("reports"),
+            )
+        )
+
+    return Tally(["landing_day"], count)

@@ -1,11 +1,15 @@
 """Tables at both ends of a stream: replaying one as a source, and keeping one current as a sink."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from casemill.runtime import scratch_path
+from casemill.runtime import empty_table, scratch_path
 from casemill.sources.folder import Folder
+from casemill.sources.partitioned import SINGLE, PartitionedTable
+from casemill.streaming.changes import signed_changes
 
 
 def replay(table: DataFrame, increments: int = 3) -> DataFrame:
@@ -19,30 +23,53 @@ def replay(table: DataFrame, increments: int = 3) -> DataFrame:
     return reader.parquet(path)
 
 
+class Tally(NamedTuple):
+    """What to count in a stream.
+
+    ``count`` reduces an increment to one row per ``keys``, with the numbers to add to its totals.
+    If rows revise each other, ``versions`` gives their ``id``, ``version`` and whatever counts, and
+    ``count`` gets the resulting :func:`~casemill.streaming.changes.signed_changes` instead.
+    """
+
+    keys: list[str]
+    count: Callable[[DataFrame], DataFrame]
+    versions: Callable[[DataFrame], DataFrame] | None = None
+
+
 class RunningCounts:
-    """A streaming aggregate of counts by ``keys``, with its state and results kept in ``folder``.
+    """A tally of a stream, with its totals, state and progress kept in ``folder``.
 
-    Each increment stores the new totals of the keys it changed, in a partition of its own. After a
-    failure Spark restores the state and repeats the increment, which overwrites that partition, so
-    no row is lost or counted twice.
+    The totals are one plain table, whose rows say which increment they include. After a failure
+    Spark repeats the last increment, which is added only if it is not in there yet.
     """
 
-    def __init__(self, counts: DataFrame, keys: list[str], folder: Folder):
-        self._counts = counts
-        self._keys = keys
-        self._totals = folder.child("totals")
-        self._checkpoint = folder.child("checkpoint")
+    def __init__(self, stream: DataFrame, tally: Tally, folder: Folder):
+        self._stream = stream
+        self._tally = tally
+        self._folder = folder
+        nothing = empty_table(folder.spark, stream.schema)
+        if tally.versions is not None:
+            nothing = tally.versions(nothing).withColumn("change", F.lit(0).cast("long"))
+        counts = tally.count(nothing)
+        self._measures = counts.drop(*tally.keys).columns
+        self._totals = PartitionedTable(
+            folder.child("totals"), counts.selectExpr("*", "0L AS increment").schema, SINGLE
+        )
+
+    def catch_up(self, after_each: Callable[[int], None] | None = None) -> DataFrame:
+        """Process whatever has arrived since the last run, stop, and return the counts.
 
-    def catch_up(self) -> DataFrame:
-        """Process whatever has arrived since the last run, stop, and return the counts."""
+        ``after_each`` is called with each increment's number once the totals include it.
+        """
 
-        def store(changed: DataFrame, increment: int) -> None:
-            changed.write.mode("overwrite").parquet(f"{self._totals.uri}/increment={increment}")
+        def process(rows: DataFrame, increment: int) -> None:
+            self._add(rows, increment)
+            if after_each is not None:
+                after_each(increment)
 
         (
-            self._counts.writeStream.outputMode("update")
-            .foreachBatch(store)
-            .option("checkpointLocation", self._checkpoint.uri)
+            self._stream.writeStream.foreachBatch(process)
+            .option("checkpointLocation", self._folder.child("checkpoint").uri)
             .trigger(availableNow=True)
             .start()
             .awaitTermination()
@@ -50,14 +77,16 @@ class RunningCounts:
         return self.current()
 
     def current(self) -> DataFrame:
-        """The latest stored totals of every key, without the keys whose counts fell to 0."""
-        measures = [name for name in self._counts.columns if name not in self._keys]
-        schema = StructType(list(self._counts.schema)).add("increment", "long")
-        paths = [self._totals.uri] if self._totals.subfolders() else []
-        return (
-            self._totals.spark.read.schema(schema)
-            .parquet(*paths)
-            .groupBy(self._keys)
-            .agg(*[F.max_by(name, "increment").alias(name) for name in measures])
-            .where(" OR ".join(f"{name} <> 0" for name in measures))
-        )
+        """The totals of every key, without the keys whose counts fell to 0."""
+        counted = " OR ".join(f"{name} <> 0" for name in self._measures)
+        return self._totals.read().where(counted).drop("increment")
+
+    def _add(self, rows: DataFrame, increment: int) -> None:
+        if not self._totals.read().where(F.col("increment") == increment).isEmpty():
+            return
+        keys, count, versions = self._tally
+        if versions is not None:
+            rows = signed_changes(versions(rows), increment, self._folder.child("reports"))
+        sums = [F.sum(name).alias(name) for name in self._measures]
+        totals = self.current().unionByName(count(rows)).groupBy(keys).agg(*sums)
+        self._totals.overwrite(totals.selectExpr("*", f"{increment}L AS increment"))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from casemill.jobs.catalog import all_jobs
 from casemill.jobs.cross_checks import cross_check_sql
@@ -17,26 +18,34 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 @pytest.fixture(scope="module")
 def running(request, spark, awkward_data):
-    """The selected jobs, started a few at a time, as one tiny job leaves most cores idle."""
+    """The selected jobs, started a few at a time, as one tiny job leaves most cores idle.
+
+    Besides each result, every table that a job writes or checkpoints on its way must have a plan
+    free of unwanted operators.
+    """
+    frames = type(spark.range(0))
+    write, checkpoint = frames.write.fget, frames.checkpoint
+
+    def checked(rows: DataFrame) -> DataFrame:
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not [operator for operator in UNWANTED_OPERATORS if operator in plan], plan
+        return rows
 
     def run(name: str):
-        result = JOBS[name](spark, awkward_data)
-        return result, result.toArrow()
+        return checked(JOBS[name](spark, awkward_data)).toArrow()
 
     tests = [test for test in request.session.items if "running" in test.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "write", property(lambda rows: write(checked(rows))))
+        patch.setattr(frames, "checkpoint", lambda rows: checkpoint(checked(rows)))
+        pool = ThreadPoolExecutor(max_workers=4)
+        yield {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def table(running, name, capsys):
-    """A job's rows, once its plan has been found free of unwanted operators."""
-    result, content = running[name].result()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    return content
+def table(running, name):
+    return running[name].result()
 
 
 @pytest.mark.parametrize("name", SQL)
@@ -67,6 +76,7 @@ def test_only_estimates_and_models_lack_sql():
         "link_near_duplicate_cases",
         "serious_report_model",
         "shrunk_signal_scores",
+        "stream_signal_alerts",
         "substance_centrality",
         "substance_reaction_clusters",
     }

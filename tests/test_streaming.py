@@ -5,33 +5,52 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
 
 from casemill import schemas
+from casemill.jobs import streams
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
-from casemill.sources.warehouse import Change
-from casemill.streaming import counts
+from casemill.sources.partitioned import PartitionedTable
+from casemill.streaming import counts, loader
+from casemill.streaming.alerts import SignalAlerts
 from casemill.streaming.loader import start_loading
 from casemill.streaming.tables import RunningCounts
-from tests.helpers import frame, land, page, report, rows
+from tests.helpers import assert_matches_sql, frame, land, page, report, rows
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Adds rows to a stream's source, restarts from the saved state, and gives the counts."""
+def stream_with(spark, tmp_path):
+    """Adds rows to a stream's source, and gives the stream."""
 
-    def run(aggregate, keys, schema, records) -> list[tuple]:
+    def add(schema, records):
         source = str(tmp_path / "source")
         if records:
             frame(spark, schema, records).coalesce(1).write.parquet(source, "append")
-        stream = spark.readStream.schema(schema).parquet(source)
-        running = RunningCounts(aggregate(stream), keys, Folder(spark, tmp_path / "out"))
-        return rows(running.catch_up())
+        return spark.readStream.schema(schema).parquet(source)
+
+    return add
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, stream_with):
+    """Adds rows to a stream, restarts from the saved state, and gives the counts."""
+
+    def run(tally, schema, records) -> list[tuple]:
+        stream = stream_with(schema, records)
+        return rows(RunningCounts(stream, tally, Folder(spark, tmp_path / "out")).catch_up())
 
     return run
 
 
+def fail_after_writing(patch, name: str) -> None:
+    overwrite = PartitionedTable.overwrite
+
+    def write(table, *arguments):
+        (then_fail(overwrite) if table.folder.uri.endswith(name) else overwrite)(table, *arguments)
+
+    patch.setattr(PartitionedTable, "overwrite", write)
+
+
 def then_fail(action):
     def failing(*arguments, **options):
         action(*arguments, **options)
@@ -40,25 +59,23 @@ def then_fail(action):
     return failing
 
 
-def test_a_revision_moves_its_report_and_a_repeated_increment_counts_once(deliver, monkeypatch):
+@pytest.mark.parametrize("last_written", ["reports", "totals"])
+def test_a_revision_moves_its_report_and_a_repeated_increment_counts_once(
+    deliver, monkeypatch, last_written
+):
     def version(report_id, day, serious, page_no):
         place = {"source_file": f"2024-06-01_{page_no}.json", "report_pos": int(report_id)}
         return {"safetyreportid": report_id, "transmissiondate": day, "serious": serious, **place}
 
     def volume(*versions):
-        return deliver(counts.monthly_volume, ["month"], schemas.STAGED_REPORTS, versions)
+        return deliver(counts.MONTHLY_VOLUME, schemas.STAGED_REPORTS, versions)
 
     assert volume(version("1", "20240110", "1", 2), version("2", None, "1", 9)) == [
         (None, 1, 1),
         (date(2024, 1, 1), 1, 1),
     ]
-    write = DataFrameWriter.parquet
-
-    def fail_after_totals(writer, path, *options):
-        (then_fail(write) if "totals" in path else write)(writer, path, *options)
-
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(DataFrameWriter, "parquet", fail_after_totals)
+        fail_after_writing(patch, last_written)
         volume(
             version("01", "20240310", "2", 10),
             version("1", "20240210", "1", 3),
@@ -73,7 +90,7 @@ def test_a_revision_takes_back_the_pairs_it_no_longer_has(deliver):
         return report(report_id, [("x", s) for s in substances], serious=serious, feed_seq=feed_seq)
 
     def pairs(*versions):
-        return deliver(counts.co_reported_substances, ["drug_a", "drug_b"], schemas.FEED, versions)
+        return deliver(counts.CO_REPORTED_SUBSTANCES, schemas.FEED, versions)
 
     assert pairs(version(1, "abcC", "1", 1), version(2, "ab", "1", 2)) == [
         ("a", "b", 2),
@@ -83,18 +100,49 @@ def test_a_revision_takes_back_the_pairs_it_no_longer_has(deliver):
     assert pairs(version(1, "ac", "1", 3), version(2, "ab", "2", 4)) == [("a", "c", 1)]
 
 
+def test_other_reports_raise_an_alert_and_a_revision_withdraws_it(
+    spark, tmp_path, stream_with, monkeypatch
+):
+    def alerts(*cases) -> SignalAlerts:
+        feed = [report(no, [("x", drug)], [(term,)], feed_seq=seq) for no, drug, term, seq in cases]
+        return SignalAlerts(stream_with(schemas.FEED, feed), Folder(spark, tmp_path / "out"))
+
+    own = [(no, "zol", "itch", 1) for no in range(3)]
+    own += [(3, "zol", "rash", 1), (4, "kor", "itch", 1)]
+    assert rows(alerts(*own).catch_up()) == []
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        fail_after_writing(patch, "alerts")
+        alerts(*[(no, "kor", f"x{no}", 1) for no in range(10, 40)]).catch_up()
+    assert rows(alerts().catch_up().drop("ror_lower")) == [("zol", "itch", 3, 1, 1, 30, 90.0, 2)]
+
+    last = alerts((0, "zol", "rash", 2))
+    assert rows(last.catch_up()) == []
+    assert rows(last.log.read()) == [(2, "zol", "itch", "raised"), (3, "zol", "itch", "withdrawn")]
+
+
+def test_the_standing_alerts_are_the_signals_of_the_whole_feed(spark, medium_data):
+    standing = streams.stream_signal_alerts(spark, medium_data).toArrow()
+    assert set(standing["raised_in"].to_pylist()) == {1, 2, 3}
+    signals = "-- with: feed_signals\nSELECT * FROM feed_signals"
+    assert_matches_sql(standing.drop_columns("raised_in"), medium_data, signals)
+
+
 def test_the_loader_survives_a_stop_after_publishing_and_takes_very_old_files(
     warehouse, landing, landing_dir, monkeypatch
 ):
     land(landing_dir, {"2024-02-01_0.json": page(report(1, [], [("Newer",)]))})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Change, "commit", then_fail(Change.commit))
+        patch.setattr(loader, "load_pages", then_fail(loader.load_pages))
         start_loading(warehouse, landing).awaitTermination()
 
     late = page(report(1, [], [("Older",)]), report(2, [], [("Other",)]), report("x"))
     land(landing_dir, {"2024-01-01_0.json": late})
     os.utime(landing_dir / "2024-01-01_0.json", (1_000_000, 1_000_000))
-    start_loading(warehouse, landing).awaitTermination()
+    read, tables_read = PartitionedTable.read, []
+    with monkeypatch.context() as patch:
+        patch.setattr(PartitionedTable, "read", lambda t, *a: tables_read.append(t) or read(t, *a))
+        start_loading(warehouse, landing).awaitTermination()
+    assert not [table for table in tables_read if "/silver/staged_" in table.folder.uri]
 
     reactions = warehouse.star().reactions
     assert rows(reactions, "event_id", "reaction_name") == [(1, "newer"), (2, "other")]
