@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it left, and the folder of the
-input tables. All but the last return the columns of the documents.
+input tables. All but the last return the columns of the documents, extra ones included.
+
+Every stage reads whole texts and leaves an empty table empty. A row with a null id, language or
+source is treated like any other. A null or wordless text gets the classifier's prior score, is
+nobody's duplicate, and is left out by the mix, as it has no words to give. A repeated row is
+scored, masked, mixed and packed once per occurrence, and the second stage keeps it only once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
