@@ -14,7 +14,7 @@ from casemill.operators.merge import IGNORED, INSERTED, UPDATED
 from casemill.operators.validate import rejected_reports, report_id, require_valid
 from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans.publish import Release
-from casemill.runtime import checkpointed, run_together, stored
+from casemill.runtime import checkpointed, releasing_scratch, run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
@@ -48,6 +48,7 @@ def adopt(
     run_together(warehouse.spark, *copies)
 
 
+@releasing_scratch()
 def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> None:
     """Load parsed pages as one batch, together with any staged rows that are still unpublished.
 

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import lru_cache, wraps
 from typing import Any, TypeVar
 
+from pyarrow import fs
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
+_tables_to_release: ContextVar[list[str]] = ContextVar("tables_to_release")
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,11 +26,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets SQL users write gold.fact_event without a metastore.
     "spark.sql.globalTempDatabase": "gold",
-    # Streams remember every report, which is more state than fits on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch runs the same few hundred generated classes; compile them once.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -94,7 +94,34 @@ def stored(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the planner's size estimate, which is far off after an explode and
     compounds in a loop. A table has a measured size, so it is broadcast only if it really is small.
     """
-    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+    path = scratch_path(rows.sparkSession, "table")
+    table = write_table(rows, path)
+    _tables_to_release.get([]).append(path)
+    return table
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Afterwards, remove the scratch tables that :func:`stored` made within, and nothing else.
+
+    This is for steps that a stream or a backlog repeats without end, and that return no rows.
+    """
+    made: list[str] = []
+    token = _tables_to_release.set(made)
+    try:
+        yield
+    finally:
+        _tables_to_release.reset(token)
+    for storage, path in map(file_system, made):
+        storage.delete_dir(path)
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a URI as Spark writes it."""
+    scheme, rest = uri.split(":", 1)
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
 
 
 def stored_with(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
@@ -138,5 +165,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     All steps have ended when this returns or raises, so no write outlives a failed run.
     """
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
         return [step.result() for step in running]

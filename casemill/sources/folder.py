@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.runtime import scratch_path, shuffle_width, stored
+from casemill.runtime import file_system, scratch_path, shuffle_width, stored
 
 _MIN_TASK_BYTES = 2 << 20
 _MAX_TASK_BYTES = 128 << 20
@@ -41,20 +41,13 @@ def _qualify(spark: SparkSession, location: str) -> str:
     return default.rstrip("/") + location.rstrip("/")
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
-
-
 class Folder:
     """A flat folder, given as a path or URI. It need not exist until something is written."""
 
     def __init__(self, spark: SparkSession, location: str | os.PathLike):
         self.spark = spark
         self.uri = _qualify(spark, os.fspath(location))
-        self.storage, self.path = _file_system(self.uri)
+        self.storage, self.path = file_system(self.uri)
 
     @classmethod
     def for_work(cls, spark: SparkSession, location: str | None) -> "Folder":

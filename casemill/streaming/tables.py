@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import empty_table, scratch_path
+from casemill.runtime import empty_table, releasing_scratch, scratch_path
 from casemill.sources.folder import Folder
 from casemill.sources.partitioned import SINGLE, PartitionedTable
 from casemill.streaming.changes import signed_changes
@@ -62,6 +62,7 @@ class RunningCounts:
         ``after_each`` is called with each increment's number once the totals include it.
         """
 
+        @releasing_scratch()
         def process(rows: DataFrame, increment: int) -> None:
             self._add(rows, increment)
             if after_each is not None:

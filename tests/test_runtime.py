@@ -1,11 +1,12 @@
 """Where intermediate results go, and how parallel steps end."""
 
+import os
 import time
 from unittest.mock import Mock
 
 import pytest
 
-from casemill.runtime import checkpoint_folder, run_together
+from casemill.runtime import checkpoint_folder, releasing_scratch, run_together, stored
 
 
 def cluster_session(settings: dict[str, str]) -> Mock:
@@ -24,6 +25,14 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         checkpoint_folder(cluster_session({}))
 
 
+def test_only_scratch_tables_made_within_a_step_are_released(spark):
+    earlier = stored(spark.range(1))
+    with releasing_scratch():
+        within = [stored(earlier), *run_together(spark, lambda: stored(earlier))]
+    files = [table.inputFiles()[0].removeprefix("file://") for table in (earlier, *within)]
+    assert list(map(os.path.exists, files)) == [True, False, False]
+
+
 def test_a_failing_step_raises_only_after_the_others_have_ended(spark):
     ended = []
 
