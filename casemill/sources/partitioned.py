@@ -5,6 +5,7 @@ Spark's writer, whose dynamic overwrite gives up a partition's old files only on
 succeeded. There can be one writer at a time.
 """
 
+import secrets
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -111,6 +112,8 @@ class PartitionedTable:
 
     def _write(self, placed: DataFrame, mode: str) -> None:
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        # Under the usual attempt number, a job would also publish what a killed one left behind.
+        writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))
         writer.parquet(self.folder.uri, mode, partitionBy=self.partitioning.name)
 
     def _clear(self, part: int) -> None:

@@ -165,6 +165,15 @@ def test_a_restart_after_a_failed_write_ends_as_if_nothing_had_happened(
     assert drain_backlog(warehouse, landing) == 0
 
 
+def test_what_a_killed_write_left_behind_is_never_published(spark, warehouse):
+    dimension = warehouse[tables.DRUG_DIMENSION]
+    # A made-up leftover: a task that had finished when its job was killed.
+    leftover = f"{dimension.folder.uri}/_temporary/0/task_20240105_0001_m_000000/part=0"
+    frame(spark, schemas.INGREDIENTS, [(1, "stale", "stale")]).write.parquet(leftover)
+    dimension.append(frame(spark, schemas.INGREDIENTS, [(1, "zol", "zolamide")]))
+    assert as_other_tools_see(warehouse, tables.DRUG_DIMENSION, "medicinal_product") == [("zol",)]
+
+
 def test_an_unreadable_batch_leaves_the_earlier_ones_published(
     warehouse, landing, landing_dir, monkeypatch
 ):
