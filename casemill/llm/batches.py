@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 4 << 20
 SLICE_ROWS = 8192
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Words(NamedTuple):
     """The words of some texts, in order. A word is a run of anything but ASCII white space."""
@@ -40,6 +43,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy(), owners, counts)
 
 
+def request_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Arrow batches of about one slice, unless the session sets a size itself.
+
+    By default a batch of texts has tens of megabytes, and the JVM and the worker both keep several
+    buffers of that size outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES * 15 // 16))
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to ``budget`` at most. A larger row stands alone."""
     ends, start = np.cumsum(sizes), 0
@@ -62,6 +75,8 @@ def bounded(
     for batch in batches:
         for rows in text_slices(batch["text"], budget):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would hold on to what they have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:

@@ -13,13 +13,14 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemill.llm.batches import (
     bounds_of,
     hash_strings,
     ranges,
+    request_small_batches,
     scramble,
     split_words,
     text_slices,
@@ -62,6 +63,7 @@ class QualityModel:
 
         A null or wordless text gets the probability that the bias alone gives.
         """
+        request_small_batches(SparkSession.active())
         # Averaging commutes with the output layer, so tasks need only each bucket's log odds.
         log_odds = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
         prior = float(self.bias[1] - self.bias[0])

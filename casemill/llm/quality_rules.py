@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.batches import Words, bounded, split_words
+from casemill.llm.batches import Words, bounded, request_small_batches, split_words
 from casemill.llm.quantile_sketch import merge, quantiles, sketch
 from casemill.llm.rows import broadcast_if_small, row_key, with_copies
 from casemill.runtime import splittable, stored
@@ -56,6 +56,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     words inside any three-word window that the text has more than once, and ``n_upper_words`` the
     words in capitals. A text of under 50 words, or mostly of repeated ones, has ``base_failed``.
     """
+    request_small_batches(docs.sparkSession)
     texts = docs.select(row_key(), F.struct("lang", "source").alias("peers"), "text")
     schema = texts.drop("text").withColumns(dict.fromkeys(COUNTS, F.lit(None).cast("long"))).schema
     failed = f"n_words < {_MIN_WORDS} OR 100 * n_repeat_words > {_MAX_REPEAT_PERCENT} * n_words"

@@ -10,11 +10,11 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from casemill.llm.batches import text_slices
+from casemill.llm.batches import request_small_batches, text_slices
 from casemill.llm.rows import broadcast_if_small, keyed, row_key
 from casemill.runtime import stored
 
@@ -50,6 +50,7 @@ def find_spans(
 
     Each detector's matches are leftmost and do not overlap. They come in the detectors' order.
     """
+    request_small_batches(SparkSession.active())
     array_type = pa.list_(pa.struct(fields))
 
     def scan(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Turning whole documents into token ids, cut into pieces that fit a training sequence."""
 
+import os
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +10,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from casemill.llm.batches import bounded, bounds_of, ranges, split_words, text_slices, to_blobs
+from casemill.llm.batches import (
+    bounded,
+    bounds_of,
+    ranges,
+    request_small_batches,
+    split_words,
+    text_slices,
+    to_blobs,
+)
 
-_REMEMBERED_WORDS = 1_500_000
-_CALL_BYTES = 64 << 10
-_WORD_SLICE_BYTES = 8 << 20
+_REMEMBERED_BYTES = 40 << 20
+_CALL_BYTES = 16 << 10
+_IDS = pa.list_(pa.uint32())
 
 
 def token_pieces(
@@ -36,6 +44,7 @@ def token_pieces(
     A null or empty text is ``end_id`` alone. Every row is a document of its own, even with a null
     or repeated id. Other columns are ignored, and an empty table has no pieces.
     """
+    request_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text("utf-8")
     # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
     encoder = docs.sparkSession.sparkContext.broadcast({"definition": definition})
@@ -45,9 +54,11 @@ def token_pieces(
         if "encoder" not in kept:
             kept["encoder"] = _Encoder(kept["definition"])
         encode = kept["encoder"].by_word if by_word else kept["encoder"].whole
-        for batch in bounded(batches, _WORD_SLICE_BYTES):
-            ids, lengths = encode(batch["text"].fill_null(""))
-            ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+        for batch in bounded(batches):
+            encoded = encode(batch["text"].fill_null(""))
+            bounds = encoded.offsets.to_numpy().astype(np.int64)
+            ids = np.insert(encoded.values.to_numpy().astype("<u4"), bounds[1:], end_id)
+            lengths = np.diff(bounds) + 1
             pieces = -(-lengths // capacity)
             owner = np.repeat(np.arange(len(batch)), pieces)
             piece = ranges(np.zeros_like(pieces), pieces)
@@ -68,49 +79,42 @@ def token_pieces(
 
 
 class _Encoder:
-    """Encodes texts into all their ids in one array, and the number of ids of each."""
+    """Encodes each of some texts into a list of ids."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the tokenizer's own threads only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
+        self.memory = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)})
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [np.empty(0, "<u4")], []
+    def whole(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _IDS)]
         for some in text_slices(texts, _CALL_BYTES):
             encoded = self.tokenizer.encode_batch_fast(
                 texts[some].to_pylist(), add_special_tokens=False
             )
-            lists = [encoding.ids for encoding in encoded]
-            lengths += map(len, lists)
-            ids.append(np.fromiter(chain.from_iterable(lists), "<u4"))
-        return np.concatenate(ids), np.array(lengths, np.int64)
+            parts.append(pa.array([encoding.ids for encoding in encoded], _IDS))
+        return pa.concat_arrays(parts)
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        places = self._remember(words.vocabulary)[words.ids]
-        lengths = self.lengths[places]
-        ids = self.ids[ranges(bounds_of(self.lengths)[places], lengths)]
-        return ids, words.sum_by_text(lengths).astype(np.int64)
-
-    def _remember(self, vocabulary: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, after encoding those that are new."""
-        if len(self.words) > _REMEMBERED_WORDS or len(self.ids) > 8 * _REMEMBERED_WORDS:
-            self._forget()
-        wanted_as = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self.words) + np.arange(len(new))
-        new_words = vocabulary.take(new).cast(pa.string())
-        ids, lengths = self.whole(new_words)
-        self.words = pa.concat_arrays([self.words, new_words])
-        self.ids = np.concatenate([self.ids, ids])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        return places
-
-    def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
-        self.ids, self.lengths = np.empty(0, "<u4"), np.empty(0, np.int64)
+        per_word = self._look_up(words.vocabulary.cast(pa.string())).take(words.ids)
+        bounds = per_word.offsets.take(bounds_of(words.counts))
+        return pa.ListArray.from_arrays(bounds, per_word.values)
+
+    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
+        """The ids of each distinct word, from memory where it has been encoded before."""
+        # The words met first are the frequent ones, so it is the latest that are forgotten.
+        while self.memory.get_total_buffer_size() > _REMEMBERED_BYTES:
+            chunks = self.memory.to_batches()
+            self.memory = pa.Table.from_batches(chunks[: len(chunks) // 2], self.memory.schema)
+        places = pc.index_in(self.memory["word"], vocabulary)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(vocabulary)), known)
+        new_ids = self.whole(vocabulary.take(new))
+        ids = pa.concat_arrays([*self.memory["ids"].filter(places.is_valid()).chunks, new_ids])
+        learned = pa.table({"word": vocabulary.take(new), "ids": new_ids})
+        self.memory = pa.concat_tables([self.memory, learned] if len(new) else [self.memory])
+        return ids.take(np.argsort(np.concatenate([known, new])))

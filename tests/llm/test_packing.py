@@ -93,10 +93,10 @@ def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     assert rows(pieces) == expected_pieces(records, name, 7, 50256)
 
 
-@pytest.mark.parametrize("remembered", [10, 10_000])
+@pytest.mark.parametrize("remembered", [2000, 1 << 20])
 def test_ids_do_not_depend_on_how_many_words_are_remembered(spark, monkeypatch, remembered):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", remembered)
-    monkeypatch.setattr(tokens, "_WORD_SLICE_BYTES", 300)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered)
+    monkeypatch.setattr("casemill.llm.batches.SLICE_ROWS", 2)
     records = numbered([prose(random.Random(seed), 40, (1, 2)) for seed in range(30)])
     name = "word_bpe_49k.json"
     pieces = tokens.token_pieces(documents(spark, records), vocabulary(name), by_word=True)
