@@ -28,6 +28,7 @@ from casemill.llm.batches import (
     from_blobs,
     hash_strings,
     ranges,
+    request_small_batches,
     run_starts,
     scramble,
     split_words,
@@ -42,9 +43,9 @@ _BUCKET_TEXT_BYTES = 12 << 20
 _SET = "row_key struct<doc_id: long, content: long>, set_id binary, n_shingles long"
 # A pack lists 32-bit ``keys`` within its bucket. Beside each, ``holders`` has the number of the one
 # text in the block that holds it, or minus the number of texts if there are several. One more row
-# per block carries its ``roster`` of texts and, in key order, the ``sharers`` of those keys.
+# per block, in a negative bucket, has its ``roster`` of texts and the ``sharers`` of those keys.
 _PACK = (
-    "block long, bucket long, keys binary, holders binary, "
+    "block long, bucket int, keys binary, holders binary, "
     f"roster array<struct<{_SET}>>, sharers binary"
 )
 
@@ -85,6 +86,7 @@ def rare_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     The prefixes of two sets that reach ``threshold`` have a key in common. Keys are short hashes;
     one that two shingles share by chance can add a candidate, but never loses one.
     """
+    request_small_batches(docs.sparkSession)
     needed = math.ceil(text_bytes(docs) / _BUCKET_TEXT_BYTES)
     buckets = max(needed, shuffle_width(docs.sparkSession))
 
@@ -98,6 +100,7 @@ def rare_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         docs.select(row_key(), "text")
         .sortWithinPartitions("row_key.content", "row_key.doc_id")
         .mapInArrow(send, _PACK)
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_bucket, f"{_PACK}, counts binary")
         .groupBy("block")
@@ -123,10 +126,11 @@ def _packs(batch: pa.RecordBatch, block: int, width: int, buckets: int) -> pa.Re
 
     cuts = np.flatnonzero(run_starts(keys >> 32))
     pack_bounds = np.concatenate([[0], cuts, [len(keys)]])
+    roster_bucket = -1 - (block + (block >> 32)) % buckets
     return pa.record_batch(
         {
             "block": np.full(len(cuts) + 1, block),
-            "bucket": np.concatenate([[-1 - block], keys[cuts] >> 32]),
+            "bucket": np.append(roster_bucket, keys[cuts] >> 32).astype(np.int32),
             "keys": to_blobs(keys.astype(np.uint32), pack_bounds),
             "holders": to_blobs(holders, pack_bounds),
             "roster": pa.ListArray.from_arrays([0] + [len(roster)] * (len(cuts) + 1), roster),
@@ -155,7 +159,8 @@ def _prefixes(packs: pa.Table, threshold: Fraction) -> pa.Table:
     keys, bounds = from_blobs(packs["keys"], np.uint32)
     holders, _ = from_blobs(packs["holders"], np.int16)
     holding = np.maximum(-holders, 1)
-    keys = np.repeat(np.repeat(packs["bucket"].to_numpy(), np.diff(bounds)) << 32 | keys, holding)
+    buckets = np.repeat(packs["bucket"].to_numpy().astype(np.int64), np.diff(bounds))
+    keys = np.repeat(buckets << 32 | keys, holding)
     counts = np.repeat(from_blobs(packs["counts"], np.float32)[0], holding)
     owners = np.repeat(holders, holding)
     owners[owners < 0] = from_blobs(packs["sharers"], np.int16)[0]
