@@ -17,6 +17,7 @@ from casemill.llm.batches import bounds_of, ranges, run_starts
 
 # The paper's cost of a probe relative to a heap step. It is small here, as probes are vectorised.
 _PROBE_COST = 0.002
+_BITS_PER_TOKEN = 3
 
 
 class InvertedIndex:
@@ -32,7 +33,22 @@ class InvertedIndex:
         self._starts = np.flatnonzero(run_starts(self._entries >> 32))
         self._lengths = np.diff(self._starts, append=len(tokens))
         is_shared = self._lengths[self._list_of_token] > 1
-        self.shared_sizes = np.bincount(owners[is_shared], minlength=len(self.sizes))
+        self._shared_sizes = np.bincount(owners[is_shared], minlength=len(self.sizes))
+
+        words = 1 + _BITS_PER_TOKEN * len(tokens) // (64 * len(self.sizes))
+        self._bitmaps = np.zeros((words, len(self.sizes)), np.uint64)
+        cells = (tokens >> 6).astype(np.int64) % words * len(self.sizes) + owners
+        np.bitwise_xor.at(self._bitmaps.ravel(), cells, np.uint64(1) << (tokens & 63))
+
+    def overlap_bounds(self, query: int) -> np.ndarray:
+        """For every set, the most tokens that it can share with set ``query``, without any list.
+
+        Each token flips one bit of its set's bitmap, so two sets differ in at least as many tokens
+        as their bitmaps do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+        """
+        flipped = np.bitwise_count(self._bitmaps ^ self._bitmaps[:, query, None])
+        by_bitmap = (self.sizes + self.sizes[query] - flipped.sum(axis=0, dtype=np.int32)) >> 1
+        return np.minimum(by_bitmap, np.minimum(self._shared_sizes, self._shared_sizes[query]))
 
     def search(self, query: int, needed: int, eligible: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each eligible set with ``needed`` or more of set ``query``'s tokens, and how many."""

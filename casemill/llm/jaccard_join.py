@@ -3,9 +3,10 @@
 1. Equal sets are folded into one, and each set gets a prefix of its rarest shingles.
 2. All sets with a given prefix key join the group of the least of them. Any two similar sets then
    share a group, and most sets are in one group or none.
-3. Small groups are pooled into tiles and large ones cut into several. A task builds the inverted
+3. Small groups are pooled into tiles and the others cut into several. A task builds the inverted
    lists of its tile and searches them with DivideSkip.
-4. Connected components of the links give the classes of near duplicates.
+4. Connected components of the links give the classes of near duplicates. A large group is first
+   connected through random tiles, and only the members left over are searched against all of it.
 
 Texts are lower-cased from A to Z and split at ASCII white space. A text of fewer than ``width``
 words is a single shingle. A null or wordless text has an empty set and is linked with nothing.
@@ -31,6 +32,9 @@ from casemill.runtime import shuffle_width, splittable, stored, stored_with
 
 TILE_SHINGLES = 500_000
 
+# While that keeps more tasks busy, tiles are made smaller than their bound, down to this size.
+_SMALLEST_TILE = 20_000
+
 # What a set weighs in a tile beyond its shingles, which bounds a tile's number of tiny sets.
 _SET_WEIGHT = 50
 
@@ -56,8 +60,8 @@ def duplicate_components(
     an empty table gives no rows.
     """
     join = _Join(docs, width, threshold, tile_shingles)
-    labels = join.connect(join.unconnected, join.pooled_tiles().unionByName(join.sampled_tiles()))
-    if not join.large_groups.isEmpty():
+    labels = join.connect(join.unconnected, join.small_tiles().unionByName(join.sampled_tiles()))
+    if join.has_large_groups:
         labels = join.connect(labels, join.covering_tiles(_strays(join.large_groups, labels)))
 
     sets = join.sets.join(labels, "set_id", "left").select(
@@ -95,7 +99,7 @@ def similar_pairs(
     Odd rows are treated as in :func:`duplicate_components`; a wordless text represents itself.
     """
     join = _Join(docs, width, threshold, tile_shingles)
-    tiles = join.pooled_tiles().unionByName(join.covering_tiles(join.large_groups))
+    tiles = join.small_tiles().unionByName(join.covering_tiles(join.large_groups))
     links = join.search(join.unconnected, tiles, spanning=False)
     links = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard")
     names = join.sets.select("set_id", F.col("first.row_key.doc_id").alias("representative"))
@@ -121,7 +125,6 @@ class _Join:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("The width must be positive, and the threshold above 0 and up to 1.")
         self.threshold = Fraction(threshold).limit_denominator(10**6)
-        self.tile_shingles = tile_shingles
         self.tasks = shuffle_width(docs.sparkSession)
         self.rows = stored(rare_prefixes(docs, width, self.threshold))
 
@@ -131,10 +134,15 @@ class _Join:
             .groupBy("set_id", "n_shingles")
             .agg(F.min(first).alias("first"), F.first("prefix").alias("prefix"))
         )
-        groups, totals = stored_with(self._groups(), weight=F.sum("weight"))
-        self.pools = max(self.tasks, math.ceil(2 * (totals.weight or 0) / tile_shingles))
-        self.small_groups = groups.where("blocks = 1")
-        self.large_groups = groups.where("blocks > 1")
+        members, totals = stored_with(self._group_members(), weight=F.zeroifnull(F.sum("weight")))
+        self.tile_shingles = min(tile_shingles, max(_SMALLEST_TILE, totals.weight // self.tasks))
+        self.pools = max(1, math.ceil(2 * totals.weight / self.tile_shingles))
+        groups = self._with_blocks(members)
+        is_large = F.col("blocks") * self.tile_shingles > 2 * tile_shingles
+        self.small_groups, self.large_groups = groups.where(~is_large), groups.where(is_large)
+        self.has_large_groups = not self.large_groups.isEmpty()
+        if self.has_large_groups:
+            self.large_groups = self._with_blocks(_fold_overlapping(self.large_groups))
 
         grouped = self.sets.join(groups, "set_id", "left_semi").select("first.row_key", "set_id")
         self.shingles = stored(
@@ -146,10 +154,14 @@ class _Join:
         )
         self.unconnected = self.shingles.selectExpr("set_id", "set_id AS label")
 
-    def pooled_tiles(self) -> DataFrame:
-        """Many small groups to a tile, each of them whole."""
-        pool = F.pmod(F.xxhash64("group"), F.lit(self.pools))
-        return self.small_groups.select(pool.alias("tile"), "set_id", F.lit(True).alias("asks"))
+    def small_tiles(self) -> DataFrame:
+        """Groups of one block share their tiles, and others get one for every two blocks."""
+        own, is_whole = _block_of("blocks"), F.col("blocks") == 1
+        pair = F.xxhash64("group", F.least(own, "facing"), F.greatest(own, "facing"))
+        tile = F.when(is_whole, F.pmod(F.xxhash64("group"), F.lit(self.pools))).otherwise(pair)
+        facing = self.small_groups.withColumn("facing", _each_below("blocks"))
+        needed = facing.where(is_whole | (F.col("facing") != own))
+        return needed.select(tile.alias("tile"), "set_id", F.lit(True).alias("asks"))
 
     def sampled_tiles(self) -> DataFrame:
         """Each member of a large group in two random tiles, which connects most near copies."""
@@ -187,8 +199,8 @@ class _Join:
         renamed = labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
         return stored(renamed.selectExpr("set_id", "coalesce(component, label) AS label"))
 
-    def _groups(self) -> DataFrame:
-        """``group``, ``set_id``, its ``weight``, and the ``blocks`` that the group fills."""
+    def _group_members(self) -> DataFrame:
+        """Each ``set_id`` with its ``weight``, once for every ``group`` that it is in."""
         weight = (F.col("n_shingles") + _SET_WEIGHT).alias("weight")
         keys = self.sets.select("set_id", weight, F.explode("prefix").alias("key"))
         shared = (
@@ -196,9 +208,11 @@ class _Join:
             .agg(F.min(F.xxhash64("set_id")).alias("group"), F.count("*").alias("holders"))
             .where("holders > 1")
         )
-        members = keys.join(splittable(shared), "key").drop("key", "holders").distinct()
+        return keys.join(splittable(shared), "key").drop("key", "holders").distinct()
+
+    def _with_blocks(self, members: DataFrame) -> DataFrame:
         sizes = members.groupBy("group").agg(self._blocks().alias("blocks"))
-        return members.join(splittable(sizes), "group")
+        return stored(members.join(splittable(sizes), "group"))
 
     def _blocks(self) -> Column:
         """How many tiles some sets fill. A tile always has room for two, however long they are."""
@@ -218,6 +232,20 @@ def _tiles(members: DataFrame, asks: bool, *place: str) -> DataFrame:
     return members.select(tile, "set_id", F.lit(asks).alias("asks"))
 
 
+def _fold_overlapping(members: DataFrame) -> DataFrame:
+    """Fold each group into the one that is the largest group of most of its members, if any.
+
+    Near copies share many prefix keys, and would otherwise be compared once for each.
+    """
+    homes = members.groupBy("set_id").agg(F.max(F.struct("blocks", "group")).group.alias("home"))
+    votes = members.join(homes, "set_id").groupBy("group", "home").count()
+    elected = votes.groupBy("group").agg(
+        F.expr("IF(2 * max(count) > sum(count), max_by(home, count), group) AS home")
+    )
+    moved = members.join(splittable(elected), "group")
+    return moved.selectExpr("set_id", "weight", "home AS group").distinct()
+
+
 def _strays(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The members outside their group's largest component. Any link still missing ends in one."""
     labelled = members.join(labels, "set_id")
@@ -241,7 +269,7 @@ def _links(
     index: InvertedIndex, queries: np.ndarray, classes: np.ndarray, bar: Fraction, spanning: bool
 ) -> Iterator[tuple[int, int, int]]:
     """Two sets and their overlap for every link, or if ``spanning`` for those that join classes."""
-    sizes, shared = index.sizes, index.shared_sizes
+    sizes = index.sizes
 
     def is_link(overlap, both_sizes):
         return bar.denominator * overlap >= bar.numerator * (both_sizes - overlap)
@@ -250,7 +278,7 @@ def _links(
     for query in queries:
         unasked[query] = False
         needed = math.ceil(bar * int(sizes[query]))
-        eligible = unasked & is_link(np.minimum(shared, shared[query]), sizes + sizes[query])
+        eligible = unasked & is_link(index.overlap_bounds(query), sizes + sizes[query])
         while (eligible := eligible & (classes != classes[query])).any():
             found = index.search(query, needed, eligible)
             links = ((query, to, n) for to, n in found if is_link(n, sizes[query] + sizes[to]))

@@ -80,7 +80,15 @@ def test_divide_skip_finds_the_sets_with_enough_overlap(sets, needed):
     assert list(index.search(0, needed, eligible)) == [o for o in overlaps if o[1] >= needed]
 
 
-@pytest.mark.parametrize(("width", "threshold", "tile"), [(3, 0.9, 500_000), (5, 0.8, 2000)])
+@given(SETS)
+def test_no_overlap_exceeds_its_bound(sets):
+    # Few distinct low bits, so that many tokens flip the same bit.
+    tokens = np.array([2**64 - 1 - 16 * token for members in sets for token in members], np.uint64)
+    bounds = InvertedIndex(tokens, np.cumsum([0, *map(len, sets)])).overlap_bounds(0)
+    assert all(len(sets[0] & members) <= bound for members, bound in zip(sets[1:], bounds[1:]))
+
+
+@pytest.mark.parametrize(("width", "threshold", "tile"), [(3, 0.9, 9000), (5, 0.8, 2000)])
 def test_components_equal_those_of_all_pairs(spark, records, width, threshold, tile):
     found = duplicate_components(documents(spark, records), width, threshold, tile)
     expected = components_of(records, width, threshold)
