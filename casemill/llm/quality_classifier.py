@@ -30,6 +30,7 @@ from casemill.runtime import stored
 _BUCKET_BITS = 18
 _CHARACTER_GRAMS = range(2, 5)
 _SLICE_BYTES = 2 << 20
+_SAMPLE_SLICE_BYTES = 128 << 10
 # Every pair of equal words shares this bucket, so what is learned about one holds for all.
 _STUTTER = 0
 
@@ -87,9 +88,13 @@ def fit_quality_model(
     model scores every text 0.5. The fit does not depend on how the tables are partitioned.
     """
     sample = _sample(docs, labels, training)
-    texts = sample["text"].combine_chunks()
-    features = (_Features(texts[some]) for some in text_slices(texts, _SLICE_BYTES))
-    bags = [bag for some in features for bag in some.bags()]
+    pa.default_memory_pool().release_unused()
+    bags = [
+        bag
+        for texts in sample["text"].chunks
+        for some in text_slices(texts, _SAMPLE_SLICE_BYTES)
+        for bag in _Features(texts[some]).bags()
+    ]
     return _descend(bags, sample["quality"].to_numpy(), training)
 
 
@@ -126,7 +131,8 @@ def _descend(
         if step % len(bags) == 0:
             order = random.permutation(len(bags))
         example = order[step % len(bags)]
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = counts.astype(np.float32) / max(int(counts.sum()), 1)
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         logits = hidden @ output + bias
@@ -162,12 +168,12 @@ class _Features:
         return total / np.maximum(words.sum_by_text(self.subword_counts[words.ids] + 1), 1)
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per text, its distinct buckets and the share of its features that each holds."""
+        """Per text, its distinct buckets and how many of its features each holds."""
         starts, cuts = bounds_of(self.subword_counts), np.cumsum(self.words.counts)[:-1]
         for ids, pairs in zip(np.split(self.words.ids, cuts), np.split(self.pairs, cuts)):
             subwords = self.subwords[ranges(starts[ids], self.subword_counts[ids])]
             buckets, counts = np.unique(np.concatenate([subwords, pairs]), return_counts=True)
-            yield buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
+            yield buckets, counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
 def _subwords(vocabulary: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
