@@ -62,7 +62,8 @@ def nearest_codes(
         raise ValueError("k must be at least 1.")
     queries, rows = _usable(queries), _usable(rows)
     shards = max(1, math.ceil(rows.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_queries))
+    cores_per_shard = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / shards)
+    blocks = max(cores_per_shard, math.ceil(queries.count() / block_queries))
     tile, tasks = ["shard", "block", "code_bytes"], shuffle_width(rows.sparkSession)
 
     def dealt(side: DataFrame, own: str, parts: int, other: str, other_parts: int):
