@@ -1,6 +1,7 @@
 """Turning whole documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,6 +25,10 @@ _REMEMBERED_BYTES = 40 << 20
 _CALL_BYTES = 16 << 10
 _IDS = pa.list_(pa.uint32())
 
+# The letters of Latin-1, and marks that commonly close a word.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_MARKS = '.,;:!?)"#$%&*'
+
 
 def token_pieces(
     docs: DataFrame,
@@ -38,8 +43,9 @@ def token_pieces(
     cut, into full pieces and a rest. ``start`` counts the document's ids before the piece, and
     ``ids`` holds little-endian unsigned 32-bit numbers.
 
-    Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` for a tokenizer that lower-cases, drops white space, and never joins letters
+    with what follows them. Each distinct word is then encoded only once, whatever its case and
+    closing marks, which gives the same ids several times faster.
 
     A null or empty text is ``end_id`` alone. Every row is a document of its own, even with a null
     or repeated id. Other columns are ignored, and an empty table has no pieces.
@@ -100,9 +106,11 @@ class _Encoder:
 
     def by_word(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
-        per_word = self._look_up(words.vocabulary.cast(pa.string())).take(words.ids)
-        bounds = per_word.offsets.take(bounds_of(words.counts))
-        return pa.ListArray.from_arrays(bounds, per_word.values)
+        parts = _stems_then_marks(words.vocabulary.cast(pa.string())).dictionary_encode()
+        in_turn = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        per_part = self._look_up(parts.dictionary).take(in_turn)
+        per_word = _joined(per_part, np.arange(0, len(in_turn) + 1, 2)).take(words.ids)
+        return _joined(per_word, bounds_of(words.counts))
 
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each distinct word, from memory where it has been encoded before."""
@@ -118,3 +126,16 @@ class _Encoder:
         learned = pa.table({"word": vocabulary.take(new), "ids": new_ids})
         self.memory = pa.concat_tables([self.memory, learned] if len(new) else [self.memory])
         return ids.take(np.argsort(np.concatenate([known, new])))
+
+
+def _stems_then_marks(words: pa.Array) -> pa.Array:
+    """Each word's lower-cased letters, then each one's closing marks. Other words stay whole."""
+    rest = pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.ascii_ltrim(rest, _MARKS), "")
+    stems = pc.if_else(is_plain, pc.ascii_lower(pc.ascii_rtrim(words, _MARKS)), words)
+    return pa.concat_arrays([stems, pc.if_else(is_plain, rest, "")])
+
+
+def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between every two bounds as one."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

@@ -6,9 +6,11 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -87,6 +89,18 @@ def test_the_job_cuts_only_long_documents_and_packs_by_best_fit_decreasing(spark
     assert rooms_of(placements, 2048) == rooms_by_linear_search(lengths, 2048)
 
 
+@pytest.fixture(scope="module")
+def encoder():
+    return tokens._Encoder(Path(vocabulary("word_bpe_49k.json")).read_text("utf-8"))
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aSt'Éß×Σ7 \n.,!\"*<|\u0301\xa0")) | st.text()))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, texts):
+    texts = pa.array(texts, pa.string())
+    assert encoder.by_word(texts) == encoder.whole(texts)
+
+
 def test_a_tokenizer_that_keeps_white_space_sees_whole_texts(spark):
     records, name = numbered(ODD_TEXTS + TRICKY_TEXTS[:2]), "byte_bpe_50k.json"
     pieces = tokens.token_pieces(documents(spark, records), vocabulary(name), 7, 50256)
