@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.rows import broadcast_if_small, row_key, sum_before, with_copies
+from casemill.llm.rows import broadcast_if_small, repeat_rows, row_key, sum_before, with_copies
 from casemill.operators.numbering import number_rows
 from casemill.runtime import shuffle_width, stored, stored_with
 
@@ -64,9 +64,7 @@ def mix_sources(
     even with a null or repeated id. Other columns are ignored, and an empty table gives an empty
     mix. The result depends on the seed, but not on how the rows are partitioned.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    row = F.monotonically_increasing_id().alias("row")
-    sizes = stored(docs.select(row, row_key("source"), _origin(), size.alias("size")))
+    sizes = stored(_sizes(docs))
     weights = weights.select(_origin(), F.col("weight").cast("double"))
     sources = (
         sizes.groupBy("origin")
@@ -106,6 +104,17 @@ def _origin() -> Column:
     return F.struct("source").alias("origin")
 
 
+def _sizes(docs: DataFrame) -> DataFrame:
+    """Per row: a ``row`` number, ``row_key``, ``origin``, ``size`` and which ``copy`` it is.
+
+    Numbering the repeats of a row lets the shuffle scatter them like any other documents.
+    """
+    size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
+    sizes = docs.select(row_key("source"), _origin(), size.alias("size"))
+    numbered = repeat_rows(sizes.groupBy(sizes.columns).count(), "count", "row_key")
+    return numbered.drop("count").withColumn("row", F.monotonically_increasing_id())
+
+
 def _with_targets(sources: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
     """Add ``target`` and its whole number of words, ``quota``.
 
@@ -167,7 +176,7 @@ def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     passes = (
         sized.where("size > 0 AND quota > 0")
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - 1) div source_size))"))
-        .withColumn("draw", F.xxhash64("row_key", "epoch", F.lit(seed)))
+        .withColumn("draw", F.xxhash64("row_key", "copy", "epoch", F.lit(seed)))
         .select("row", "row_key.doc_id", "origin", "size", "quota", "epoch", "draw")
     )
     # Parts are leading bits of the draw, so their number has no bearing on the order.

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casemill.runtime import stored
+from casemill.runtime import dealt_out, stored
 
 BROADCAST_BYTES = 32 << 20
 
+_RUN_COPIES = 1024
+
 
 def row_key(*more: Column | str) -> Column:
     """Identifies a document's row even where ids are null or repeated; only true repeats share it.
@@ -37,6 +39,17 @@ def keyed(docs: DataFrame, key: Column) -> DataFrame:
     return docs.select(key, F.struct("*").alias("row"))
 
 
+def repeat_rows(rows: DataFrame, times: str, *key: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, numbered from 1 in ``copy``.
+
+    Runs of copies are dealt over the tasks by ``key``, so no task makes all of a row's many copies.
+    """
+    firsts = F.sequence(F.lit(1), times, F.lit(_RUN_COPIES))
+    runs = rows.where(F.col(times) > 0).withColumn("copy", F.explode(firsts))
+    run = F.sequence("copy", F.least(F.col("copy") + _RUN_COPIES - 1, times))
+    return dealt_out(runs, *key, "copy").withColumn("copy", F.explode(run))
+
+
 def with_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
     """Each row of ``docs`` as often as ``decisions`` says; no copies removes it.
 
@@ -44,18 +57,17 @@ def with_copies(docs: DataFrame, key: Column, decisions: DataFrame) -> DataFrame
     many ``copies`` are to come out for all of them together.
     """
     changes = stored(
-        decisions.where("given <> copies").selectExpr("row_key", "given", "int(copies) AS copies")
+        decisions.where("given <> copies").select("row_key", "given", F.col("copies").cast("long"))
     )
     rows = keyed(docs, key)
-    single = rows.join(broadcast_if_small(changes), "row_key", "left").where(
-        "given IS NULL OR given = 1"
+    single = (
+        rows.join(broadcast_if_small(changes), "row_key", "left")
+        .where("given IS NULL OR given = 1")
+        .selectExpr("row", "explode(array_repeat(0, int(coalesce(copies, 1))))")
     )
     repeated = rows.join(broadcast_if_small(changes.where("given > 1")), "row_key")
-    return (
-        single.unionByName(repeated.dropDuplicates(["row_key"]))
-        .select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))))
-        .select("row.*")
-    )
+    repeated = repeat_rows(repeated.dropDuplicates(["row_key"]), "copies", "row_key")
+    return single.select("row").union(repeated.select("row")).select("row.*")
 
 
 def sum_before(

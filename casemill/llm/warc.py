@@ -18,11 +18,11 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from casemill.llm.rows import broadcast_if_small
+from casemill.llm.rows import broadcast_if_small, repeat_rows
 from casemill.llm.seekable_zstd import SeekableReader, SeekableWriter
 from casemill.runtime import shuffle_width, stored
 from casemill.sources.folder import Folder
@@ -158,10 +158,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     alone = contents.join(shared, "digest", "left_anti")
     revisited = contents.join(shared.toDF("digest", "page"), ["digest", "page"], "left_semi")
     responses = alone.unionByName(revisited.distinct()).withColumn("copy", F.lit(1))
-    copy = F.row_number().over(Window.partitionBy("digest", "page").orderBy("size"))
-    revisits = (
-        eligible.join(shared, "digest").withColumn("copy", copy).where("page <> first OR copy > 1")
-    )
+    given = eligible.join(shared, "digest").groupBy("digest", "page", "size", "first").count()
+    revisits = repeat_rows(given, "count", "digest", "page").where("page <> first OR copy > 1")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         _record_id("page", F.col("copy")).alias("record_id"),
         "page.page_id",
