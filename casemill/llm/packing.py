@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.llm.rows import text_bytes
+from casemill.llm.rows import MAX_TASKS, text_bytes
 
 SHARD_TEXT_BYTES = 32 << 20
 
 
 def shards_for(docs: DataFrame) -> int:
     """The number of shards for ``docs``. Each fills thousands of sequences and wastes about one."""
-    return max(1, math.ceil(text_bytes(docs) / SHARD_TEXT_BYTES))
+    return min(max(1, math.ceil(text_bytes(docs) / SHARD_TEXT_BYTES)), MAX_TASKS)
 
 
 def pack_pieces(pieces: DataFrame, shards: int, capacity: int = 2048) -> DataFrame:

@@ -7,6 +7,9 @@ from casemill.runtime import dealt_out, stored
 
 BROADCAST_BYTES = 32 << 20
 
+# Spark cannot track a shuffle of millions of partitions, so beyond this a task takes more rows.
+MAX_TASKS = 1 << 17
+
 _RUN_COPIES = 1024
 
 

@@ -35,7 +35,7 @@ from casemill.llm.batches import (
     text_slices,
     to_blobs,
 )
-from casemill.llm.rows import row_key, text_bytes
+from casemill.llm.rows import MAX_TASKS, row_key, text_bytes
 from casemill.runtime import shuffle_width
 
 _BUCKET_TEXT_BYTES = 12 << 20
@@ -100,7 +100,7 @@ def rare_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
         docs.select(row_key(), "text")
         .sortWithinPartitions("row_key.content", "row_key.doc_id")
         .mapInArrow(send, _PACK)
-        .repartitionById(buckets, "bucket")
+        .repartitionById(min(buckets, MAX_TASKS), "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_bucket, f"{_PACK}, counts binary")
         .groupBy("block")

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from casemill.llm.divide_skip import InvertedIndex, merge_skip
 from casemill.llm.jaccard_join import drop_near_duplicates, duplicate_components, similar_pairs
+from casemill.llm.shingles import rare_prefixes
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, in_order, numbered, prose, words_of
 
@@ -95,6 +96,14 @@ def test_components_equal_those_of_all_pairs(spark, records, width, threshold, t
     assert rows(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_several_shingle_buckets_can_share_a_task(spark, records, monkeypatch):
+    docs = documents(spark, records)
+    one_each = rows(rare_prefixes(docs, 3, Fraction(9, 10)), "set_id", "prefix")
+    monkeypatch.setattr("casemill.llm.shingles.MAX_TASKS", 3)
+    assert rows(rare_prefixes(docs, 3, Fraction(9, 10)), "set_id", "prefix") == one_each
+    assert any(prefix for _, prefix in one_each)
+
+
 def test_no_link_between_different_sets_is_lost_across_tiles(spark, records, without_broadcasts):
     records = records[:-2]
     members, pairs = similar_pairs(documents(spark, records), 2, 0.85, tile_shingles=3000)

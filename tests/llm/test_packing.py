@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from casemill.llm import jobs, tokens
-from casemill.llm.packing import BestFit, pack_pieces
+from casemill.llm.packing import BestFit, pack_pieces, shards_for
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, numbered, prose
 
@@ -127,5 +127,12 @@ def test_shards_keep_their_sequences_apart_and_waste_little(spark):
     assert len(rooms_of(placements, 100)) <= sum(length for *_, length in records) / 100 + 8
 
 
+def test_shards_grow_in_number_and_then_in_size(spark, monkeypatch):
+    monkeypatch.setattr("casemill.llm.packing.SHARD_TEXT_BYTES", 1000)
+    monkeypatch.setattr("casemill.llm.packing.MAX_TASKS", 5)
+    corpora = [documents(spark, [(1, "x" * size)]) for size in (0, 2500, 90_000)]
+    assert [shards_for(docs) for docs in corpora] == [1, 3, 5]
+
+
 def test_no_documents_give_no_pieces(spark, folder_of):
     assert rows(jobs.packed_pieces(spark, folder_of(documents=documents(spark, [])))) == []
