@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
     os.environ.setdefault("JAVA_TOOL_OPTIONS", quick_compiler)
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on the time zone.

@@ -2,11 +2,14 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,6 +81,27 @@ def star_of(spark, cases: list[tuple[dict, list[str], list[str]]]) -> Star:
     )
 
 
+@contextmanager
+def losing_first_attempts(spark):
+    """Within, each task that maps Arrow batches does all its work, fails, and is run again."""
+    frames, repeated = type(spark.range(0)), spark.sparkContext.accumulator(0)
+    map_batches = frames.mapInArrow
+
+    def map_and_fail_once(table: DataFrame, work, schema) -> DataFrame:
+        def attempt(batches):
+            yield from work(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("The test loses this task.")
+            repeated.add(1)
+
+        return map_batches(table, attempt, schema)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frames, "mapInArrow", map_and_fail_once)
+        yield
+    assert repeated.value > 0
+
+
 def duck(data_dir: str, query: str) -> pa.Table:
     """A DuckDB query's result over a dataset."""
     with duckdb.connect() as connection:
