@@ -143,6 +143,23 @@ def read_records(archive: Folder, entries: DataFrame | None = None) -> DataFrame
     )
 
 
+def restore_pages(archive: Folder, entries: DataFrame | None = None) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` behind some rows of the index, by default all.
+
+    A revisit gets the html of its response, which is looked up by its record id and read once,
+    however many revisits it has. A null html comes back empty, and a url as it was archived.
+    """
+    records = stored(read_records(archive, entries))
+    revisits = records.where("record_type = 'revisit'").selectExpr(
+        "page_id", "url", "refers_to_record AS record_id"
+    )
+    revisited = revisits.select("record_id").distinct()
+    originals = read_records(archive, read_index(archive).join(revisited, "record_id"))
+    resolved = revisits.join(originals.select("record_id", "payload"), "record_id")
+    responses = records.where("record_type = 'response'").select(resolved.columns)
+    return responses.union(resolved).selectExpr("page_id", "url", "CAST(payload AS string) AS html")
+
+
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """The fields of every record. Only digests are compared, and only responses carry a payload."""
     page_id = F.col("page_id").cast("long")

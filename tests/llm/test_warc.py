@@ -12,7 +12,7 @@ import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
 from casemill.llm import jobs
-from casemill.llm.warc import Layout, read_index, read_records, write_archive
+from casemill.llm.warc import Layout, read_index, read_records, restore_pages, write_archive
 from casemill.sources.folder import Folder
 from tests.helpers import frame, rows
 from tests.llm.corpus import in_order, prose, with_clashes
@@ -58,6 +58,14 @@ def test_records_have_unique_ids_and_headers_cannot_be_injected(without_broadcas
     assert in_order(payloads) == in_order((no, (html or "").encode()) for no, _, html in RECORDS)
 
 
+def test_pages_come_back_whole_even_if_only_a_revisit_is_asked_for(archive):
+    expected = in_order((no, html or "") for no, _, html in RECORDS)
+    assert rows(restore_pages(archive), "page_id", "html") == expected
+    revisit = RECORDS[len(BODIES) - 1]
+    wanted = read_index(archive).where(f"page_id = {revisit[0]}")
+    assert rows(restore_pages(archive, wanted)) == [revisit]
+
+
 def test_a_bundle_is_a_plain_zstandard_stream_with_a_seek_table(archive, tmp_path):
     bundles, records = list(tmp_path.glob("*.warc.zst")), 0
     for content in (bundle.read_bytes() for bundle in bundles):
