@@ -99,15 +99,12 @@ def similar_pairs(
     Odd rows are treated as in :func:`duplicate_components`; a wordless text represents itself.
     """
     join = _Join(docs, width, threshold, tile_shingles)
-    tiles = join.small_tiles().unionByName(join.covering_tiles(join.large_groups))
-    links = join.search(join.unconnected, tiles, spanning=False)
-    links = links.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "jaccard")
     names = join.sets.select("set_id", F.col("first.row_key.doc_id").alias("representative"))
     return SimilarPairs(
         members=join.rows.join(names, "set_id", "left").selectExpr(
             "row_key.doc_id", "coalesce(representative, row_key.doc_id) AS representative"
         ),
-        pairs=links.distinct()
+        pairs=join.all_links()
         .join(names.toDF("src", "one"), "src")
         .join(names.toDF("dst", "other"), "dst")
         .selectExpr("sort_array(array(one, other)) AS ids", "jaccard")
@@ -115,6 +112,30 @@ def similar_pairs(
     )
 
 
+def link_counts(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
+    """Per row: ``row_key``, ``doc_id`` and ``n_links``, the number of other rows linked with it.
+
+    Rows with equal sets are counted and never paired. Every link between different sets has to be
+    found, so this costs as much as :func:`similar_pairs`. Odd rows are treated as in
+    :func:`duplicate_components`; a row is linked with its repeats unless it is wordless.
+    """
+    join = _Join(docs, width, threshold, tile_shingles)
+    copies = stored(join.rows.where("n_shingles > 0").groupBy("set_id").count())
+    ends = join.all_links().selectExpr("stack(2, src, dst, dst, src) AS (set_id, partner)")
+    totals = (
+        ends.join(copies.toDF("partner", "count"), "partner")
+        .select("set_id", "count")
+        .union(copies.selectExpr("set_id", "count - 1"))
+        .groupBy("set_id")
+        .agg(F.sum("count").alias("n_links"))
+    )
+    return join.rows.join(splittable(totals), "set_id", "left").selectExpr(
+        "row_key", "row_key.doc_id", "zeroifnull(n_links) AS n_links"
+    )
+
+
 class _Join:
     """The stored tables of one join, and the ways to deal its groups into tiles.
 
@@ -193,6 +214,13 @@ class _Join:
             )
         )
 
+    def all_links(self) -> DataFrame:
+        """Every link between different sets, once: ``src`` below ``dst``, and their ``jaccard``."""
+        tiles = self.small_tiles().unionByName(self.covering_tiles(self.large_groups))
+        links = self.search(self.unconnected, tiles, spanning=False)
+        ends = ["least(src, dst) AS src", "greatest(src, dst) AS dst"]
+        return links.selectExpr(*ends, "jaccard").distinct()
+
     def connect(self, labels: DataFrame, tiles: DataFrame) -> DataFrame:
         """Each set's ``label`` after merging those that the links within the tiles connect."""
         merged = connected_components(self.search(labels, tiles, spanning=True))

@@ -11,7 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from casemill.llm.divide_skip import InvertedIndex, merge_skip
-from casemill.llm.jaccard_join import drop_near_duplicates, duplicate_components, similar_pairs
+from casemill.llm.jaccard_join import (
+    drop_near_duplicates,
+    duplicate_components,
+    link_counts,
+    similar_pairs,
+)
 from casemill.llm.shingles import rare_prefixes
 from tests.helpers import rows
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, in_order, numbered, prose, words_of
@@ -114,6 +119,14 @@ def test_no_link_between_different_sets_is_lost_across_tiles(spark, records, wit
     assert rows(pairs) == sorted((*sorted([ids[a], ids[b]]), share) for a, b, share in links)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, records):
+    links = links_of([shingles_of(text, 3) for _, text in records], 0.85)
+    ends = Counter(end for *pair, _ in links for end in pair)
+    found = link_counts(documents(spark, records), 3, 0.85, tile_shingles=3000)
+    expected = in_order((no, ends[place]) for place, (no, _) in enumerate(records))
+    assert rows(found, "doc_id", "n_links") == expected
+
+
 def test_one_row_of_each_group_stays_even_at_the_threshold_and_for_long_texts(spark):
     long, words = prose(random.Random(2), 300_000), [f"w{no}" for no in range(15)]
     at_threshold = [(3, " ".join(words[:14])), (4, " ".join(words[:12])), (5, " ".join(words[3:]))]
