@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casemill.runtime import shuffled
 from casemill.sources.warehouse import REPORT_VERSIONS, Warehouse
 
 
@@ -15,7 +16,7 @@ def published_reports(warehouse: Warehouse, loaded_only: bool = False) -> DataFr
     """
     star, sources = warehouse.star(), warehouse.read(REPORT_VERSIONS).select("id", "source_file")
     if loaded_only:
-        loaded = sources.selectExpr("id AS event_id")
+        loaded = shuffled(sources.selectExpr("id AS event_id"))
         star = star._replace(
             drugs=star.drugs.join(loaded, "event_id", "left_semi"),
             reactions=star.reactions.join(loaded, "event_id", "left_semi"),
@@ -35,8 +36,8 @@ def published_reports(warehouse: Warehouse, loaded_only: bool = False) -> DataFr
         F.count("*").alias("reaction_rows"), F.expr("bool_or(reaction_outcome = 'fatal') AS fatal")
     )
     return (
-        star.events.join(sources, "id", "inner" if loaded_only else "left")
-        .join(drugs, "id", "left")
-        .join(reactions, "id", "left")
+        star.events.join(shuffled(sources), "id", "inner" if loaded_only else "left")
+        .join(shuffled(drugs), "id", "left")
+        .join(shuffled(reactions), "id", "left")
         .fillna({"drug_rows": 0, "substances": 0, "reaction_rows": 0, "fatal": False})
     )

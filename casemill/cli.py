@@ -250,7 +250,7 @@ def _arguments() -> dict[str, dict]:
         "--first-day": {**day, "default": DEFAULT_FIRST_DAY, "help": "default: %(default)s"},
         "--last-day": {**day, "default": yesterday, "help": "default: yesterday"},
         "--batch-size": _count(DEFAULT_BATCH_SIZE, "files per batch"),
-        "--batches-at-once": _count(backlog.DEFAULT_BATCHES_AT_ONCE, "batches computed together"),
+        "--batches-at-once": _count(None, "batches computed together, if not by warehouse size"),
         "--files-per-increment": _count(DEFAULT_FILES_PER_INCREMENT, "files per increment"),
         "--file-mb": _count(compaction.DEFAULT_FILE_BYTES >> 20, "target size of a file in MB"),
         "--changed": {"action": "store_true", "help": "also take pages rewritten since their load"},
@@ -269,13 +269,13 @@ def _arguments() -> dict[str, dict]:
     }
 
 
-def _count(default: int, meaning: str) -> dict:
+def _count(default: int | None, meaning: str) -> dict:
     def positive_number(text: str) -> int:
         if int(text) < 1:
             raise ValueError(text)
         return int(text)
 
-    described = f"{meaning} (default: {default})"
+    described = meaning if default is None else f"{meaning} (default: {default})"
     return {"type": positive_number, "default": default, "metavar": "N", "help": described}
 
 

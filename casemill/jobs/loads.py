@@ -13,10 +13,9 @@ from casemill.jobs.workspace import DATASET_NAMES, Workspace
 from casemill.operators.manifest import DEFAULT_BATCH_SIZE
 from casemill.operators.merge import union_all
 from casemill.plans import backlog, maintenance
-from casemill.plans.backlog import DEFAULT_BATCHES_AT_ONCE
 from casemill.plans.ingest import DEFAULT_FIRST_DAY
 from casemill.plans.load import load_late, load_unseen, publish_pending
-from casemill.runtime import run_together, stored
+from casemill.runtime import run_together, shuffled, stored
 from casemill.sources.warehouse import QUARANTINE, STAGING_TABLES, STAR_TABLES, Table
 
 # Dosage forms at the end of a product name, which the standard rules leave in place.
@@ -70,7 +69,7 @@ def drain_backlog(
     data_dir: str,
     work_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
 ) -> DataFrame:
     """Merge all files after the saved cursor into the standing star schema, batch by batch."""
     work = Workspace(spark, data_dir, work_dir)
@@ -83,7 +82,7 @@ def drain_backlog(
     return (
         published_reports(warehouse, loaded_only=True)
         .select("id", "source_file", "transmission_date", "serious", "drug_rows", "reaction_rows")
-        .join(known, "id", "left")
+        .join(shuffled(known), "id", "left")
         .fillna({"revised": False})
     )
 
@@ -113,7 +112,7 @@ def strict_load(
     data_dir: str,
     work_dir: str | None = None,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
 ) -> DataFrame:
     """Load batches all or nothing, stopping at the first that holds an invalid report."""
     work = Workspace(spark, data_dir, work_dir)
@@ -128,7 +127,7 @@ def ingest_and_load(
     first_day: date = DEFAULT_FIRST_DAY,
     last_day: date = SNAPSHOT_DAY,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
 ) -> DataFrame:
     """The whole pipeline, from the feed through JSON pages to the star schema."""
     work = Workspace(spark, data_dir, work_dir)

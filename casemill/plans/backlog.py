@@ -28,13 +28,16 @@ _log = logging.getLogger(__name__)
 
 # A small batch cannot keep a cluster busy, so this many share their Spark jobs and their writes.
 DEFAULT_BATCHES_AT_ONCE = 32
+# Revisions make a merge rewrite most of the facts. It takes one batch for every so many of their
+# bytes, so that all the rewriting stays in proportion to the backlog.
+_FACT_BYTES_PER_BATCH = 4 << 10
 
 
 def drain_backlog(
     warehouse: Warehouse,
     landing: Folder,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
     strict: bool = False,
 ) -> int:
     """Load the files after the saved cursor, batch by batch, and return the number of batches.
@@ -44,6 +47,9 @@ def drain_backlog(
     published and the cursor on batch n - 1. Call this again to go on from there; it opens no file
     of a finished batch. In ``strict`` mode an invalid report is such an error.
 
+    Unless ``batches_at_once`` fixes their number, the larger the facts are, the more batches are
+    taken together.
+
     Files that another load has taken are passed over, and those that land behind the cursor are
     left to :func:`casemill.plans.load.load_late`.
     """
@@ -60,14 +66,24 @@ def _number(files: DataFrame, batch_size: int) -> DataFrame:
     return stored(assign_batches(files, batch_size))
 
 
+def _batches_worth_a_merge(warehouse: Warehouse) -> int:
+    fact_bytes = sum(sum(warehouse[fact].file_sizes()) for fact in tables.FACT_TABLES)
+    return max(DEFAULT_BATCHES_AT_ONCE, fact_bytes // _FACT_BYTES_PER_BATCH)
+
+
 def _drain(
-    warehouse: Warehouse, landing: Folder, backlog: DataFrame, batches_at_once: int, strict: bool
+    warehouse: Warehouse,
+    landing: Folder,
+    backlog: DataFrame,
+    batches_at_once: int | None,
+    strict: bool,
 ) -> int:
-    if batches_at_once < 1:
+    if batches_at_once is not None and batches_at_once < 1:
         raise ValueError(f"At least 1 batch must be taken at once, not {batches_at_once}.")
     done, at_once = 0, batches_at_once
     while True:
-        files = backlog.where(F.col("batch_no").between(done + 1, done + at_once))
+        stop = done + (at_once or _batches_worth_a_merge(warehouse))
+        files = backlog.where(F.col("batch_no").between(done + 1, stop))
         last, cursor = files.selectExpr("max(batch_no)", "max(order).name").first()
         if last is None:
             return done
@@ -89,7 +105,7 @@ def drain_strictly(
     warehouse: Warehouse,
     landing: Folder,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
 ) -> DataFrame:
     """Load pending pages up to the first batch with an invalid report; account for every batch.
 
@@ -139,7 +155,7 @@ def ingest_and_load(
     last_day: date,
     first_day: date = DEFAULT_FIRST_DAY,
     batch_size: int = DEFAULT_BATCH_SIZE,
-    batches_at_once: int = DEFAULT_BATCHES_AT_ONCE,
+    batches_at_once: int | None = None,
 ) -> int:
     """The whole pipeline: land the feed as pages and, once that has succeeded, load them all.
 

@@ -150,6 +150,15 @@ def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*key))
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that it never passes through the driver.
+
+    Spark guesses the size of a few columns as a share of their compressed files, and would
+    broadcast many millions of ids as if they were a few megabytes.
+    """
+    return rows.hint("merge")
+
+
 def splittable(totals: DataFrame) -> DataFrame:
     """Prepare an aggregate to be joined back to rows in which one of its keys may be hot.
 

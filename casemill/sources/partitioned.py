@@ -58,6 +58,10 @@ class PartitionedTable:
         """The name and size of each data file of one partition."""
         return self._partition(part).data_files()
 
+    def file_sizes(self, parts: Collection[int] | None = None) -> list[int]:
+        """The size of each data file of the given partitions, by default of all."""
+        return [size for part in self._existing(parts) for size in self.files(part).values()]
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
         paths = [self._partition(part).uri for part in self._existing(parts)]
