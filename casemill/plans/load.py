@@ -14,7 +14,7 @@ from casemill.operators.merge import IGNORED, INSERTED, UPDATED
 from casemill.operators.validate import rejected_reports, report_id, require_valid
 from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans.publish import Release
-from casemill.runtime import checkpointed, releasing_scratch, run_together, stored
+from casemill.runtime import checkpointed, releasing_scratch, run_together, shuffled, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
@@ -61,8 +61,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) ->
     them again ends with the same tables as if nothing had happened.
     """
     details = [name for name in _FILE_DETAILS if name in pages.columns]
-    # The checkpoint lets all tables share one pass over the JSON.
-    reports = checkpointed(page_reports(pages, details))
+    # All tables share one pass over the JSON, and each reads only its own columns of the result.
+    reports = stored(page_reports(pages, details))
     arrived, pending = flatten(reports), warehouse.progress().staging_pending
     if strict:
         require_valid(arrived.reports)
@@ -126,12 +126,12 @@ def load_late(warehouse: Warehouse, landing: Folder) -> DataFrame:
     pages = checkpointed(read_pages(landing, late).drop("body"))
     reports = flatten_reports(page_reports(pages))
     newer = newer_versions(reports, warehouse.read(tables.REPORT_VERSIONS)).select("id")
-    stored_ids = warehouse.read(tables.EVENT_FACT).select("id")
+    known = newer.join(shuffled(warehouse.read(tables.EVENT_FACT).select("id")), "id", "semi")
     action = F.when(F.isnull("newer"), IGNORED).when(F.col("known"), UPDATED).otherwise(INSERTED)
     actions = stored(
         current_versions(reports)
-        .join(newer.selectExpr("id", "true AS newer"), "id", "left")
-        .join(newer.join(stored_ids, "id", "semi").selectExpr("id", "true AS known"), "id", "left")
+        .join(shuffled(newer.selectExpr("id", "true AS newer")), "id", "left")
+        .join(shuffled(known.selectExpr("id", "true AS known")), "id", "left")
         .select("id", action.alias("late_action"))
     )
     load_pages(warehouse, pages)

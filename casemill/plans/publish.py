@@ -1,12 +1,14 @@
 """Publishing: take chosen report versions through cleaning into the star schema."""
 
-from functools import partial
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from casemill.functions.names import NameRules
 from casemill.operators.clean import clean_drugs, clean_events, clean_reactions, drug_spellings
 from casemill.operators.dimension import drug_facts, new_ingredients
+from casemill.operators.id_sets import id_bitmap, without_ids
 from casemill.operators.versions import entries_of
 from casemill.runtime import run_together, stored
 from casemill.schemas import VERSION_KEY, Staging
@@ -29,44 +31,61 @@ class Release:
         anew: tuple[Table, ...] = (),
     ):
         self.rules = NameRules(**warehouse.progress().removals)
-        self.events = stored(clean_events(versions, keep=VERSION_KEY))
+        events = clean_events(versions, keep=VERSION_KEY)
+        self.events = stored(tables.EVENT_FACT.partitioning.gather(events))
         self._warehouse = warehouse
         self._ranges = tables.EVENT_FACT.partitioning.of(self.events) if ranges is None else ranges
         self._anew = anew
+        self._bitmap_lock = Lock()
+
+    @cached_property
+    def _bitmap(self) -> DataFrame | None:
+        return id_bitmap(self.events)
 
     def put(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds for these reports.
 
         It goes by the reports' ids, so a revision with an empty list clears the old entries too.
+        The rows must come gathered by id range, as each task writes its own. The rows that stay are
+        copied without a shuffle, unless the ids are too scattered or the files too many.
         """
+        target, ranges = self._warehouse[table], self._ranges
         if table in self._anew:
-            self._warehouse[table].overwrite(rows)
-        else:
-            ids = self.events.selectExpr(f"id AS {table.report_key}")
-            self._warehouse[table].replace(ids, rows, self._ranges)
+            target.overwrite(rows, laid_out=True)
+            return
+        if {*ranges} & {*target.partitions()}:
+            with self._bitmap_lock:
+                bitmap = self._bitmap
+            if bitmap is None or target.is_fragmented(ranges):
+                target.replace(self.events.selectExpr(f"id AS {table.report_key}"), rows, ranges)
+                return
+            kept = without_ids(target.read(ranges), table.report_key, bitmap)
+            rows = kept.unionByName(rows.select(table.schema.names))
+        target.overwrite(rows, ranges, laid_out=True)
 
     def publish(self, staged: Staging) -> None:
         """Write the cleaned and gold rows, giving each version only its own drugs and reactions.
 
         The versions are recorded last, so one counts as published only if all three facts hold it.
         """
-        spark = self._warehouse.spark
+        spark, gather = self._warehouse.spark, tables.DRUG_FACT.partitioning.gather
 
         def drugs() -> None:
             entries = entries_of(staged.drugs, self.events)
             spellings = drug_spellings(entries, self.rules)
             cleaned, dimension = run_together(
                 spark,
-                lambda: stored(clean_drugs(entries, spellings)),
+                lambda: stored(gather(clean_drugs(entries, spellings))),
                 lambda: extend_dimension(
                     self._warehouse, spellings, anew=tables.DRUG_DIMENSION in self._anew
                 ),
             )
-            facts = drug_facts(cleaned, dimension)
+            facts = gather(drug_facts(cleaned, dimension))
             put_all({tables.CLEANED_DRUGS: cleaned, tables.DRUG_FACT: facts})
 
         def reactions() -> None:
-            cleaned = stored(clean_reactions(entries_of(staged.reactions, self.events), self.rules))
+            entries = entries_of(staged.reactions, self.events)
+            cleaned = stored(gather(clean_reactions(entries, self.rules)))
             put_all({tables.CLEANED_REACTIONS: cleaned, tables.REACTION_FACT: cleaned})
 
         def put_all(rows: dict[Table, DataFrame]) -> None:

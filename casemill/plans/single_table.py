@@ -144,11 +144,12 @@ def merge_drug_fact(warehouse: Warehouse, staged: Staging) -> None:
         lambda: _spellings(warehouse, staged.drugs),
     )
     cleaned = clean.clean_drugs(entries_of(staged.drugs, release.events), spellings)
-    release.put(tables.DRUG_FACT, drug_facts(cleaned, extend_dimension(warehouse, spellings)))
+    facts = drug_facts(cleaned, extend_dimension(warehouse, spellings))
+    release.put(tables.DRUG_FACT, tables.DRUG_FACT.partitioning.gather(facts))
 
 
 def merge_reaction_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the reaction rows of every staged report with those of its current version."""
     release = Release(warehouse, current_versions(staged.reports))
     cleaned = clean.clean_reactions(entries_of(staged.reactions, release.events), release.rules)
-    release.put(tables.REACTION_FACT, cleaned)
+    release.put(tables.REACTION_FACT, tables.REACTION_FACT.partitioning.gather(cleaned))

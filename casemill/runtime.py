@@ -150,6 +150,17 @@ def dealt_out(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), F.xxhash64(*key))
 
 
+def prefer_setting(spark: SparkSession, name: str, value: object) -> None:
+    """Give a setting this value, unless the session has chosen one itself."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, str(value))
+
+
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """False if the session has switched broadcast joins off."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Mark a join side that grows with the data, so that it never passes through the driver.
 

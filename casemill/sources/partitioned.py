@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from casemill.runtime import empty_table
+from casemill.runtime import empty_table, prefer_setting, shuffled
 from casemill.sources.folder import Folder
 
+_OPEN_FILES_PER_TASK = 16
+_SMALL_FILE_BYTES = 32 << 20
+_SMALL_FILES_PER_PARTITION = 16
+
 
 class Partitioning(NamedTuple):
     """A partition column, and the SQL that derives its whole, non-null number from a row."""
@@ -27,6 +31,11 @@ class Partitioning(NamedTuple):
         """The partitions that some rows fall into."""
         return [part for (part,) in rows.selectExpr(self.value).distinct().collect()]
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each partition's lie in as few tasks as their size calls for."""
+        placed = rows.withColumn(self.name, F.expr(self.value))
+        return placed.hint("rebalance", F.col(self.name)).drop(self.name)
+
 
 SINGLE = Partitioning("part", "0")
 
@@ -62,6 +71,11 @@ class PartitionedTable:
         """The size of each data file of the given partitions, by default of all."""
         return [size for part in self._existing(parts) for size in self.files(part).values()]
 
+    def is_fragmented(self, parts: Collection[int]) -> bool:
+        """Whether the given partitions have so many small files that they should be gathered."""
+        small = sum(size < _SMALL_FILE_BYTES for size in self.file_sizes(parts))
+        return small > _SMALL_FILES_PER_PARTITION * len(parts)
+
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the given partitions, by default of all."""
         paths = [self._partition(part).uri for part in self._existing(parts)]
@@ -97,7 +111,7 @@ class PartitionedTable:
         Repeating this changes nothing, so it is safe to call again after any failure.
         """
         if self._existing(parts):
-            kept = self.read(parts).join(keys, keys.columns, "left_anti")
+            kept = self.read(parts).join(shuffled(keys), keys.columns, "left_anti")
             rows = kept.unionByName(rows.select(self.schema.names))
         self.overwrite(rows, parts)
 
@@ -112,9 +126,12 @@ class PartitionedTable:
         return rows.selectExpr(*self.schema.names, f"{value} AS {name}")
 
     def _sized(self, rows: DataFrame) -> DataFrame:
-        return self._placed(rows).hint("rebalance", F.col(self.partitioning.name))
+        return self._placed(self.partitioning.gather(rows))
 
     def _write(self, placed: DataFrame, mode: str) -> None:
+        # With a file open for each of its partitions, a task need not sort and spill its rows.
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        prefer_setting(placed.sparkSession, open_files, _OPEN_FILES_PER_TASK)
         writer = placed.write.option("partitionOverwriteMode", "dynamic")
         # Under the usual attempt number, a job would also publish what a killed one left behind.
         writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbits(30))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from casemill import schemas
 from casemill.analytics.published import published_reports
-from casemill.plans import backlog
+from casemill.operators import id_sets
+from casemill.plans import backlog, single_table
 from casemill.sources import warehouse as tables
-from tests.helpers import event, frame, land, page, report
+from tests.helpers import event, frame, land, page, report, rows
 
 
 def plan_of(table: DataFrame) -> str:
@@ -52,3 +53,26 @@ def test_a_larger_warehouse_takes_more_batches_per_merge(
     monkeypatch.setattr(backlog, "load_pages", load := Mock())
     assert backlog.drain_backlog(warehouse, landing, batch_size=1, **at_once) == 40
     assert load.call_count == merges
+
+
+def test_a_bitmap_drops_exactly_its_ids(spark):
+    listed = [-(2**63), -4097, -1, 0, 63, 64, 4095, 4096, 2**63 - 1]
+    others = [None, -4096, -64, -2, 1, 1, 31, 62, 65, 127, 8192, 2**63 - 2]
+    bitmap = id_sets.id_bitmap(frame(spark, "id long", [(no,) for no in [*listed, None, 0]]))
+    standing = frame(spark, "event_id long", [(no,) for no in listed + others])
+    assert rows(id_sets.without_ids(standing, "event_id", bitmap)) == [(no,) for no in others]
+
+
+@pytest.mark.parametrize(
+    "files, bitmap_rows, shuffles", [(1, 9, False), (17, 9, True), (1, 0, True)]
+)
+def test_a_merge_shuffles_history_only_for_many_files_or_scattered_ids(
+    spark, warehouse, plans, monkeypatch, files, bitmap_rows, shuffles
+):
+    history = spark.range(0, 34, numPartitions=files).to(schemas.EVENTS)
+    warehouse[tables.EVENT_FACT].overwrite(history, laid_out=True)
+    monkeypatch.setattr(id_sets, "_MAX_BITMAP_ROWS", bitmap_rows)
+    single_table.merge_event_fact(warehouse, frame(spark, schemas.STAGED_REPORTS, [("7",)]))
+    assert ("Exchange hashpartitioning" in plans[-1]) == shuffles
+    expected = [(no, False if no == 7 else None) for no in range(34)]
+    assert rows(warehouse.star().events, "id", "serious") == expected
