@@ -34,7 +34,7 @@ from casemill.runtime import build_session
 from casemill.schemas import FEED
 from casemill.sources.folder import Folder
 from casemill.sources.warehouse import ALL_TABLES, STAR_TABLES, Warehouse
-from casemill.streaming.loader import DEFAULT_FILES_PER_INCREMENT, start_loading
+from casemill.streaming.loader import start_loading
 
 _log = logging.getLogger("casemill")
 
@@ -251,7 +251,7 @@ def _arguments() -> dict[str, dict]:
         "--last-day": {**day, "default": yesterday, "help": "default: yesterday"},
         "--batch-size": _count(DEFAULT_BATCH_SIZE, "files per batch"),
         "--batches-at-once": _count(None, "batches computed together, if not by warehouse size"),
-        "--files-per-increment": _count(DEFAULT_FILES_PER_INCREMENT, "files per increment"),
+        "--files-per-increment": _count(None, "files per increment, if not by folder size"),
         "--file-mb": _count(compaction.DEFAULT_FILE_BYTES >> 20, "target size of a file in MB"),
         "--changed": {"action": "store_true", "help": "also take pages rewritten since their load"},
         "--from-products": {**removal, "help": "remove its first match from product names"},

@@ -8,7 +8,7 @@ from casemill.jobs.workspace import Workspace
 from casemill.sources.warehouse import REACTION_FACT
 from casemill.streaming import counts
 from casemill.streaming.alerts import SignalAlerts
-from casemill.streaming.loader import DEFAULT_FILES_PER_INCREMENT, start_loading
+from casemill.streaming.loader import start_loading
 from casemill.streaming.tables import RunningCounts, replay
 
 
@@ -16,7 +16,7 @@ def stream_load_warehouse(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None = None,
-    files_per_increment: int = DEFAULT_FILES_PER_INCREMENT,
+    files_per_increment: int | None = None,
 ) -> DataFrame:
     """Keep the star schema current from arriving page files; one row per reaction fact.
 

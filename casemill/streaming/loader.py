@@ -5,11 +5,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casemill.operators.manifest import unseen_files
 from casemill.plans.load import load_pages
+from casemill.runtime import prefer_setting, shuffle_width
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_files, parse_pages
 from casemill.sources.warehouse import LOADED_FILES, Warehouse
 
 DEFAULT_FILES_PER_INCREMENT = 1000
+# The driver holds the status of every file of an increment.
+_MAX_FILES_PER_INCREMENT = 50_000
 
 # By default the file source ignores files that are a week older than the newest one it has seen.
 _NEVER_TOO_LATE = "36500d"
@@ -18,7 +21,7 @@ _NEVER_TOO_LATE = "36500d"
 def start_loading(
     warehouse: Warehouse,
     landing: Folder,
-    files_per_increment: int = DEFAULT_FILES_PER_INCREMENT,
+    files_per_increment: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load the folder's pages as they arrive, in any order; an older version never wins.
@@ -27,13 +30,24 @@ def start_loading(
     at which to look for more. Its checkpoint lies in the warehouse, so a restart reads only new
     files. If an increment is repeated after it was published, its files are already recorded as
     loaded and are passed over.
+
+    Revisions make an increment rewrite most of the facts. So unless ``files_per_increment`` is
+    given, an increment takes up to half as many files as the folder holds at the start, within
+    1,000 and 50,000.
     """
+    spark, tasks = warehouse.spark, shuffle_width(warehouse.spark)
+    if files_per_increment is None:
+        half = (landing.listing().count() + 1) // 2
+        files_per_increment = min(max(DEFAULT_FILES_PER_INCREMENT, half), _MAX_FILES_PER_INCREMENT)
+    # Left alone, Spark starts one task to look up each file, and one to read every few of them.
+    prefer_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
 
     def load(files: DataFrame, _increment: int) -> None:
-        load_pages(warehouse, parse_pages(unseen_files(files, warehouse.read(LOADED_FILES))))
+        unseen = unseen_files(files.coalesce(tasks), warehouse.read(LOADED_FILES))
+        load_pages(warehouse, parse_pages(unseen))
 
     arrivals = (
-        warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_increment)
+        spark.readStream.option("maxFilesPerTrigger", files_per_increment)
         .option("maxFileAge", _NEVER_TOO_LATE)
         .text(landing.uri, wholetext=True, pathGlobFilter="*.json")
         .selectExpr("_metadata.file_name", "value AS body")

@@ -9,7 +9,9 @@ from casemill import schemas
 from casemill.analytics.published import published_reports
 from casemill.operators import id_sets
 from casemill.plans import backlog, single_table
+from casemill.runtime import shuffle_width
 from casemill.sources import warehouse as tables
+from casemill.streaming import loader
 from tests.helpers import event, frame, land, page, report, rows
 
 
@@ -76,3 +78,18 @@ def test_a_merge_shuffles_history_only_for_many_files_or_scattered_ids(
     assert ("Exchange hashpartitioning" in plans[-1]) == shuffles
     expected = [(no, False if no == 7 else None) for no in range(34)]
     assert rows(warehouse.star().events, "id", "serious") == expected
+
+
+def test_a_larger_backlog_is_streamed_in_larger_increments_and_few_tasks(
+    warehouse, landing, landing_dir, monkeypatch
+):
+    land(landing_dir, single_reports(2100))
+    increments = []
+
+    def measure(_warehouse, pages: DataFrame) -> None:
+        increments.append((pages.count(), pages.rdd.getNumPartitions()))
+
+    monkeypatch.setattr(loader, "load_pages", measure)
+    loader.start_loading(warehouse, landing).awaitTermination()
+    assert [files for files, _ in increments] == [1050, 1050]
+    assert max(tasks for _, tasks in increments) <= shuffle_width(warehouse.spark)
