@@ -167,14 +167,14 @@ def refresh_warehouse(
     def usage(name: str) -> DataFrame:
         star = warehouse.star()
         counts = count_by(star.drugs, ["drug_id"], name).withColumnRenamed("drug_id", "id")
-        return star.ingredients.join(counts, "id", "left").fillna(0, name)
+        return star.ingredients.join(shuffled(counts), "id", "left").fillna(0, name)
 
     publish_pending(warehouse)
     before = stored(usage("drug_rows_before").select("id", "drug_rows_before"))
     maintenance.refresh(warehouse, rules)
     return (
         usage("drug_rows_after")
-        .join(before, "id", "left")
+        .join(shuffled(before), "id", "left")
         .selectExpr(
             "id",
             "medicinal_product",

@@ -3,7 +3,7 @@
 Both deduplication keys include the report id, so a batch can be cleaned on its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from casemill.functions.names import NameRules, remove_first
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_partial_date
 from casemill.operators.validate import report_id
 from casemill.runtime import built_once, dealt_out, stored
-from casemill.schemas import CLEANED_DRUGS, DRUG_NAMES, SERIOUSNESS_FLAGS
+from casemill.schemas import CLEANED_DRUGS, DRUG_NAMES, SERIOUSNESS_FLAGS, VERSION_KEY
 
 # Entries that agree in the key are one drug. The unit is not in it, so 5 mg and 5 g collapse.
 DRUG_KEY = ["event_id", *DRUG_NAMES, "drug_role", "drug_start_date", "dosage"]
@@ -21,6 +21,10 @@ DRUG_DETAILS = ["drug_end_date", "dosage_unit", "cumulative_dosage", "cumulative
 
 _SPELLING = "struct(medicinalproduct, activesubstancename) AS spelling"
 
+# Chooses among typed entries by their ``VERSION_KEY``. It may add columns that follow from the
+# report id, by which it has partitioned them.
+Pick = Callable[[DataFrame], DataFrame]
+
 
 @built_once
 def _event_columns() -> list[Column]:
@@ -81,52 +85,66 @@ def clean_events(valid_reports: DataFrame, keep: Sequence[str] = ()) -> DataFram
     return valid_reports.select(*_event_columns(), *keep)
 
 
+def _with_names(drugs: DataFrame, rules: NameRules) -> DataFrame:
+    shortened = {
+        name: names.unknown_if_blank(remove_first(F.col(name), rule))
+        for name, rule in zip(DRUG_NAMES, (rules.product, rules.substance), strict=True)
+    }
+    return drugs.select("*", *_drug_name_columns()).withColumns(shortened)
+
+
+def _typed(entries: DataFrame, columns: list[Column | str], pick: Pick | None) -> DataFrame:
+    identified = entries.where(report_id().isNotNull())
+    if pick is None:
+        return identified.select(columns)
+    return pick(identified.select(*columns, *VERSION_KEY)).drop(*VERSION_KEY)
+
+
 def drug_spellings(drugs: DataFrame, rules: NameRules = NameRules()) -> DataFrame:
     """Each raw ``spelling`` of a product and substance, with its cleaned names and its ``entries``.
 
-    The name rules thus run once per spelling, not once per row. The table is stored, so Spark knows
-    its size and broadcasts it only while it is small.
+    The name rules thus run once per spelling, not once per row.
     """
     counted = drugs.groupBy(F.expr(_SPELLING)).agg(F.count("*").alias("entries"))
-    shortened = {
-        name: names.unknown_if_blank(remove_first(F.col(name), rule))
-        for name, rule in zip(DRUG_NAMES, (rules.product, rules.substance), strict=True)
-    }
-    return stored(
-        dealt_out(counted, "spelling")
-        .select("*", "spelling.*")
-        .select("spelling", *_drug_name_columns(), "entries")
-        .withColumns(shortened)
-    )
+    spellings = dealt_out(counted, "spelling").select("*", "spelling.*")
+    return stored(_with_names(spellings, rules).select("spelling", *DRUG_NAMES, "entries"))
 
 
-def typed_drugs(drugs: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
-    """Every staged drug row with a valid report id, cleaned but not yet deduplicated."""
-    spelled = drugs.where(report_id().isNotNull()).selectExpr("*", _SPELLING)
-    spellings = drug_spellings(drugs) if spellings is None else spellings
-    return spelled.join(spellings, "spelling", "left").select(_drug_columns())
+def typed_drugs(
+    drugs: DataFrame, rules: NameRules = NameRules(), pick: Pick | None = None
+) -> DataFrame:
+    """Every staged drug row with a valid report id, cleaned but not yet deduplicated.
+
+    Names are cleaned where the rows lie. Spellings are free text, so looking them up would take a
+    shuffle of all the raw rows.
+    """
+    return _typed(_with_names(drugs, rules), _drug_columns(), pick)
 
 
-def clean_drugs(drugs: DataFrame, spellings: DataFrame | None = None) -> DataFrame:
+def clean_drugs(
+    drugs: DataFrame, rules: NameRules = NameRules(), pick: Pick | None = None
+) -> DataFrame:
     """One cleaned row per ``DRUG_KEY``: the first by ``DRUG_DETAILS``, nulls last."""
     ranking = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in DRUG_DETAILS)
+    typed = typed_drugs(drugs, rules, pick)
     return (
-        typed_drugs(drugs, spellings)
-        .groupBy(DRUG_KEY)
+        typed.groupBy(typed.drop(*DRUG_DETAILS).columns)
         .agg(F.expr(f"min(struct({ranking})) AS kept"))
         .selectExpr("*", "kept.*")
         .selectExpr(*CLEANED_DRUGS.names)
     )
 
 
-def clean_reactions(reactions: DataFrame, rules: NameRules = NameRules()) -> DataFrame:
+def clean_reactions(
+    reactions: DataFrame, rules: NameRules = NameRules(), pick: Pick | None = None
+) -> DataFrame:
     """One row per report and term. The alphabetically first outcome wins, so fatal beats all."""
-    name = remove_first(F.col("reaction_name"), rules.reaction).alias("reaction_name")
+    typed = _typed(reactions, _reaction_columns(), pick)
     return (
-        reactions.where(report_id().isNotNull())
-        .select(_reaction_columns())
-        .groupBy("event_id", name)
+        typed.withColumn("reaction_name", remove_first(F.col("reaction_name"), rules.reaction))
+        .groupBy(typed.drop("reaction_outcome").columns)
         .agg(_first_outcome())
+        .select("event_id", "reaction_name", "reaction_outcome")
     )
 
 

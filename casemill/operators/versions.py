@@ -1,5 +1,7 @@
 """Choosing among the versions of a report. An invalid revision never displaces a valid version."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from casemill.functions.codes import decode_flag
 from casemill.functions.file_names import file_order
 from casemill.functions.parsing import parse_compact_date
 from casemill.operators.validate import is_valid, report_id
-from casemill.runtime import built_once
+from casemill.runtime import built_once, shuffled
 from casemill.schemas import VERSION_KEY
 
 
@@ -57,9 +59,15 @@ def current_versions(reports: DataFrame) -> DataFrame:
     return newest(valid_versions(reports)).drop("version")
 
 
-def entries_of(entries: DataFrame, versions: DataFrame) -> DataFrame:
-    """The staged drug or reaction rows that belong to the given report versions."""
-    return entries.join(versions.selectExpr(*VERSION_KEY), VERSION_KEY, "left_semi")
+def entries_of(entries: DataFrame, versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The staged drug or reaction rows that belong to the given report versions.
+
+    If both tables are already partitioned by the columns ``within``, they stay where they are. Each
+    version must then be given only once.
+    """
+    key = [*within, *VERSION_KEY]
+    # Spark would move a semi join ahead of the partitioning, and shuffle for each.
+    return entries.join(shuffled(versions.select(key)), key, "inner" if within else "left_semi")
 
 
 def newer_versions(reports: DataFrame, published: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Publishing: take chosen report versions through cleaning into the star schema."""
 
+from collections.abc import Callable
 from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from casemill.functions.names import NameRules
-from casemill.operators.clean import clean_drugs, clean_events, clean_reactions, drug_spellings
+from casemill.operators.clean import clean_drugs, clean_events, clean_reactions
 from casemill.operators.dimension import drug_facts, new_ingredients
+from casemill.operators.id_blocks import TASK, deal, plan_tasks
 from casemill.operators.id_sets import id_bitmap, without_ids
+from casemill.operators.validate import report_id
 from casemill.operators.versions import entries_of
 from casemill.runtime import run_together, stored
 from casemill.schemas import VERSION_KEY, Staging
@@ -42,6 +45,23 @@ class Release:
     def _bitmap(self) -> DataFrame | None:
         return id_bitmap(self.events)
 
+    def cleaned(self, clean: Callable[..., DataFrame], entries: DataFrame) -> DataFrame:
+        """What ``clean`` makes of these versions' own staged entries, gathered by id range.
+
+        One shuffle serves to pick, deduplicate and gather them. Where a few ids hold too many
+        entries for that, each step has its own shuffle, in which Spark splits the hot keys.
+        """
+        tasks = plan_tasks(entries.select(report_id().alias("id")).union(self.events.select("id")))
+
+        def pick(typed: DataFrame) -> DataFrame:
+            if tasks is None:
+                return entries_of(typed, self.events)
+            versions = deal(self.events, "id", tasks)
+            return entries_of(deal(typed, "event_id", tasks), versions, within=[TASK])
+
+        rows = clean(entries, self.rules, pick)
+        return tables.DRUG_FACT.partitioning.gather(rows) if tasks is None else rows
+
     def put(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds for these reports.
 
@@ -68,24 +88,17 @@ class Release:
 
         The versions are recorded last, so one counts as published only if all three facts hold it.
         """
-        spark, gather = self._warehouse.spark, tables.DRUG_FACT.partitioning.gather
+        spark = self._warehouse.spark
 
         def drugs() -> None:
-            entries = entries_of(staged.drugs, self.events)
-            spellings = drug_spellings(entries, self.rules)
-            cleaned, dimension = run_together(
-                spark,
-                lambda: stored(gather(clean_drugs(entries, spellings))),
-                lambda: extend_dimension(
-                    self._warehouse, spellings, anew=tables.DRUG_DIMENSION in self._anew
-                ),
-            )
-            facts = gather(drug_facts(cleaned, dimension))
+            cleaned = stored(self.cleaned(clean_drugs, staged.drugs))
+            anew = tables.DRUG_DIMENSION in self._anew
+            dimension = extend_dimension(self._warehouse, cleaned, anew)
+            facts = tables.DRUG_FACT.partitioning.gather(drug_facts(cleaned, dimension))
             put_all({tables.CLEANED_DRUGS: cleaned, tables.DRUG_FACT: facts})
 
         def reactions() -> None:
-            entries = entries_of(staged.reactions, self.events)
-            cleaned = stored(gather(clean_reactions(entries, self.rules)))
+            cleaned = stored(self.cleaned(clean_reactions, staged.reactions))
             put_all({tables.CLEANED_REACTIONS: cleaned, tables.REACTION_FACT: cleaned})
 
         def put_all(rows: dict[Table, DataFrame]) -> None:

@@ -91,7 +91,7 @@ def refresh_cleaned_drugs(warehouse: Warehouse, drugs: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse[tables.REJECTED_DRUGS].overwrite(validate.rejected_entries(drugs)),
         lambda: warehouse[tables.CLEANED_DRUGS].overwrite(
-            clean.clean_drugs(drugs, _spellings(warehouse, drugs))
+            clean.clean_drugs(drugs, _rules(warehouse))
         ),
     )
 
@@ -143,7 +143,7 @@ def merge_drug_fact(warehouse: Warehouse, staged: Staging) -> None:
         lambda: Release(warehouse, current_versions(staged.reports)),
         lambda: _spellings(warehouse, staged.drugs),
     )
-    cleaned = clean.clean_drugs(entries_of(staged.drugs, release.events), spellings)
+    cleaned = clean.clean_drugs(entries_of(staged.drugs, release.events), release.rules)
     facts = drug_facts(cleaned, extend_dimension(warehouse, spellings))
     release.put(tables.DRUG_FACT, tables.DRUG_FACT.partitioning.gather(facts))
 

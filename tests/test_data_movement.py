@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 
 from casemill import schemas
 from casemill.analytics.published import published_reports
-from casemill.operators import id_sets
+from casemill.operators import id_blocks, id_sets
+from casemill.operators.clean import clean_drugs, clean_reactions
+from casemill.operators.versions import current_versions
 from casemill.plans import backlog, single_table
-from casemill.runtime import shuffle_width
+from casemill.plans.publish import Release
+from casemill.runtime import shuffle_width, stored
+from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
 from casemill.streaming import loader
 from tests.helpers import event, frame, land, page, report, rows
@@ -93,3 +97,33 @@ def test_a_larger_backlog_is_streamed_in_larger_increments_and_few_tasks(
     loader.start_loading(warehouse, landing).awaitTermination()
     assert [files for files, _ in increments] == [1050, 1050]
     assert max(tasks for _, tasks in increments) <= shuffle_width(warehouse.spark)
+
+
+def two_versions(spark) -> Staging:
+    """Report 1 with a superseded and a current version, and entries of no report."""
+    old, new, orphan = (
+        {"safetyreportid": no, "source_file": "2024-01-05_0.json", "report_pos": place}
+        for no, place in [("1", 0), ("1", 1), ("01", 1)]
+    )
+    named = [(old, "Old"), (new, "Zol"), (new, "ZOL"), (orphan, "Lost"), ({}, "Lost")]
+    entries = [key | {"medicinalproduct": name, "reactionmeddrapt": name} for key, name in named]
+    return Staging(
+        stored(frame(spark, schemas.STAGED_REPORTS, [old, new, new])),
+        stored(frame(spark, schemas.STAGED_DRUGS, entries)),
+        stored(frame(spark, schemas.STAGED_REACTIONS, entries)),
+    )
+
+
+@pytest.mark.parametrize("block_rows, shuffles", [(100, 2), (1, 4)])
+def test_entries_and_versions_are_each_shuffled_once_unless_a_block_is_hot(
+    spark, warehouse, monkeypatch, block_rows, shuffles
+):
+    monkeypatch.setattr(id_blocks, "_MAX_BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(id_blocks, "_MAX_TASK_ROWS", 2)
+    staged = two_versions(spark)
+    reports = staged.reports.union(frame(spark, schemas.STAGED_REPORTS, [("3000000",)]))
+    release = Release(warehouse, current_versions(reports))
+    for clean, entries in [(clean_drugs, staged.drugs), (clean_reactions, staged.reactions)]:
+        cleaned = release.cleaned(clean, entries)
+        assert plan_of(cleaned).count("Exchange") == shuffles
+        assert [row[:2] for row in rows(cleaned)] == [(1, "zol")]
