@@ -2,10 +2,10 @@
 
 import math
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from casemill.runtime import run_together
 from casemill.sources.folder import Folder
@@ -14,6 +14,9 @@ from casemill.sources.warehouse import ALL_TABLES, Warehouse
 
 DEFAULT_FILE_BYTES = 128 << 20
 
+_CHECKSUM_BUCKETS = 1024
+_SIZING_ATTEMPTS = 4
+
 
 class CompactionError(RuntimeError):
     """A table's compacted copy does not hold the same rows, so the table was left as it is."""
@@ -31,45 +34,75 @@ def compact(warehouse: Warehouse, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row with ``changed_rows``: how many whole rows were lost or gained, repeats counted."""
-    signed = before.selectExpr("struct(*) AS row", "-1 AS sign").union(
-        after.selectExpr("struct(*) AS row", "1 AS sign")
-    )
-    balances = signed.groupBy("row").agg(F.abs(F.sum("sign")).alias("balance"))
+    """One row with ``changed_rows``: how many whole rows were lost or gained, repeats counted.
+
+    Every row adds its 128-bit hash to the checksum of a bucket. Only the rows of buckets whose
+    checksums differ are shuffled, to be counted one by one.
+    """
+    signed = _hashed(before, -1).union(_hashed(after, 1))
+    halves = [half for name in ("a", "b") for half in (f"{name} >> 32", f"{name} & {2**32 - 1}")]
+    differs = " OR ".join(f"sum(sign * ({part})) <> 0" for part in ["1", *halves])
+    unequal = signed.groupBy("bucket").agg(F.expr(differs).alias("differs")).where("differs")
+    suspects = signed.join(F.broadcast(unequal), "bucket")
+    balances = suspects.groupBy("row").agg(F.abs(F.sum("sign")).alias("balance"))
     return balances.selectExpr("coalesce(sum(balance), 0) AS changed_rows")
 
 
+def _hashed(rows: DataFrame, sign: int) -> DataFrame:
+    # The hash passes over nulls, so where they stand is hashed too.
+    values = [F.isnull(name) for name in rows.columns] + [
+        F.col(field.name) if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+        for field in rows.schema
+    ]
+    hashes = [F.xxhash64(F.lit(name), *values).alias(name) for name in ("a", "b")]
+    hashed = rows.select(F.struct("*").alias("row"), F.lit(sign).alias("sign"), *hashes)
+    return hashed.withColumn("bucket", F.pmod("a", F.lit(_CHECKSUM_BUCKETS)))
+
+
 def _compact_table(table: PartitionedTable, file_bytes: int) -> None:
-    def is_ragged(part: int) -> bool:
-        sizes = table.files(part).values()
-        small = sum(4 * size < file_bytes for size in sizes)
-        return small > 1 or any(size > 2 * file_bytes for size in sizes)
+    def is_oversized(part: int) -> bool:
+        return any(size > 2 * file_bytes for size in table.files(part).values())
 
-    parts = list(filter(is_ragged, table.partitions()))
+    def is_ragged(part: int) -> bool:
+        small = sum(4 * size < file_bytes for size in table.files(part).values())
+        return small > 1 or is_oversized(part)
+
+    def files_for(source: PartitionedTable, part: int) -> int:
+        return max(1, math.ceil(sum(source.files(part).values()) / file_bytes))
+
+    def copy_out(part: int) -> None:
+        rows, files = table.read([part]), files_for(table, part)
+        folded = _deal(rows, files) if is_oversized(part) else rows.coalesce(files)
+        copy.overwrite_partition(folded, part)
+
+    def write_back(part: int) -> None:
+        rows, files = copy.read([part]), files_for(copy, part)
+        # Rows compress differently once they are dealt out, so the first guess can be off.
+        for _ in range(_SIZING_ATTEMPTS):
+            sized = _deal(rows, files) if files > 1 else rows.coalesce(1)
+            table.overwrite_partition(sized, part)
+            if not is_ragged(part):
+                return
+            files = files_for(table, part)
+
+    spark, parts = table.folder.spark, list(filter(is_ragged, table.partitions()))
     if not parts:
         return
-    scratch = Folder.for_work(table.folder.spark, None)
-    copy = PartitionedTable(scratch, table.schema, table.partitioning)
-    copy.overwrite(_lay_out(table, parts, file_bytes), laid_out=True)
-    if changed := changed_rows(table.read(parts), copy.read()).first()[0]:
+    copy = PartitionedTable(Folder.for_work(spark, None), table.schema, table.partitioning)
+    run_together(spark, *[partial(copy_out, part) for part in parts])
+    if changed := changed_rows(table.read(parts), copy.read(parts)).first()[0]:
         raise CompactionError(f"Compacting {table.folder.uri} would change {changed} rows.")
-    table.overwrite(_lay_out(copy, copy.partitions(), file_bytes), parts, laid_out=True)
+    run_together(spark, *[partial(write_back, part) for part in parts])
 
 
-def _lay_out(table: PartitionedTable, parts: list[int], file_bytes: int) -> DataFrame:
-    """The partitions' rows, dealt evenly to one task for each file that their size calls for.
+def _deal(rows: DataFrame, files: int) -> DataFrame:
+    """A partition's rows, dealt evenly to one task for each file.
 
     Rows are dealt by their place in the old files, so a hot key or repeated row is spread too.
     """
-    counts = [max(1, math.ceil(sum(table.files(part).values()) / file_bytes)) for part in parts]
-    layout = zip(parts, accumulate(counts), counts, strict=True)
-    entries = ", ".join(f"{part}L, array({stop - count}, {count})" for part, stop, count in layout)
-    files = F.expr(f"map({entries})[{table.partitioning.value}]")
     place = F.expr("_metadata.row_index + hash(_metadata.file_name)")
-    leading = "source_file" if "source_file" in table.schema.names else table.schema.names[0]
     return (
-        table.read(parts)
-        .withColumn("file_no", (files[0] + F.pmod(place, files[1])).cast("int"))
-        .repartitionById(sum(counts), "file_no")
-        .sortWithinPartitions(F.expr(f"bigint({table.partitioning.value})"), leading)
+        rows.withColumn("file_no", F.pmod(place, F.lit(files)).cast("int"))
+        .repartitionById(files, "file_no")
+        .sortWithinPartitions("source_file" if "source_file" in rows.columns else rows.columns[0])
     )

@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, StructType
 
 T = TypeVar("T")
 
+_MAX_STEPS_AT_ONCE = 20
+
 _tables_to_release: ContextVar[list[str]] = ContextVar("tables_to_release")
 
 SESSION_SETTINGS = {
@@ -184,7 +186,7 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     All steps have ended when this returns or raises, so no write outlives a failed run.
     """
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(steps), _MAX_STEPS_AT_ONCE)) as pool:
         in_session = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, in_session(step)) for step in steps]
         return [step.result() for step in running]

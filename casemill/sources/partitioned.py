@@ -105,6 +105,13 @@ class PartitionedTable:
                 self._clear(part)
         self._ensure_readable()
 
+    def overwrite_partition(self, rows: DataFrame, part: int) -> None:
+        """Make each task's rows one file of this partition; others may be written meanwhile."""
+        before = self.files(part)
+        self._write(self._placed(rows), "overwrite")
+        if before.keys() & self.files(part).keys():
+            self._clear(part)
+
     def replace(self, keys: DataFrame, rows: DataFrame, parts: Collection[int]) -> None:
         """Drop the rows that match ``keys`` and add ``rows``, all within the given partitions.
 

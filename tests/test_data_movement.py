@@ -10,7 +10,7 @@ from casemill.analytics.published import published_reports
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.versions import current_versions
-from casemill.plans import backlog, single_table
+from casemill.plans import backlog, compaction, single_table
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
 from casemill.schemas import Staging
@@ -127,3 +127,27 @@ def test_entries_and_versions_are_each_shuffled_once_unless_a_block_is_hot(
         cleaned = release.cleaned(clean, entries)
         assert plan_of(cleaned).count("Exchange") == shuffles
         assert [row[:2] for row in rows(cleaned)] == [(1, "zol")]
+
+
+def test_small_files_are_folded_without_a_shuffle(spark, warehouse, plans):
+    table = warehouse[tables.EVENT_FACT]
+    events = spark.range(0, 12, numPartitions=3).selectExpr("id % 2 * 1000000 AS id")
+    table.overwrite(events.to(schemas.EVENTS), laid_out=True)
+    compaction.compact(warehouse)
+    assert len(table.file_sizes()) == 2 and rows(table.read(), "id") == rows(events)
+    assert not [plan for plan in plans if "Exchange" in plan]
+
+
+@pytest.mark.parametrize(
+    "after, changed",
+    [
+        ([("b", "c", ["d"]), ("a", None), ("a", None)], 0),
+        ([("b", "c", ["d"])], 2),
+        ([("b", "c", ["d"]), ("a", None), (None, "a")], 2),
+        ([("b", "c", [None, "d"]), ("a", None)], 3),
+    ],
+)
+def test_changed_rows_counts_repeats_and_moved_nulls(spark, after, changed):
+    schema = "a string, b string, c array<string>"
+    before = frame(spark, schema, [("a", None), ("a", None), ("b", "c", ["d"])])
+    assert rows(compaction.changed_rows(before, frame(spark, schema, after))) == [(changed,)]
