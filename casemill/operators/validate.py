@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.functions.file_names import file_order
 from casemill.functions.parsing import parse_compact_date, parse_number, parse_report_id
 from casemill.runtime import built_once
 
@@ -17,10 +18,13 @@ _OPTIONAL_FIELD_PARSERS = {
 class InvalidReportsError(ValueError):
     """Raised in strict mode, before any of a batch is written, if it holds an invalid report."""
 
-    def __init__(self, reports: int, invalid_reports: int, example: str):
+    def __init__(
+        self, reports: int, invalid_reports: int, example: str, first_file: str | None = None
+    ):
         super().__init__(f"{invalid_reports} of {reports} reports are invalid, such as {example}.")
         self.reports = reports
         self.invalid_reports = invalid_reports
+        self.first_file = first_file
 
 
 @built_once
@@ -79,6 +83,8 @@ def invalid_fields(reports: DataFrame) -> DataFrame:
 def require_valid(reports: DataFrame) -> None:
     """Raise :class:`InvalidReportsError` unless every row is valid."""
     place = F.when(~is_valid(), F.format_string("report %d of %s", "report_pos", "source_file"))
-    total, invalid, example = reports.agg(F.count("*"), F.count(place), F.min(place)).first()
+    earliest = F.min(F.when(~is_valid(), file_order(F.col("source_file"))))["name"]
+    found = reports.agg(F.count("*"), F.count(place), F.min(place), earliest)
+    total, invalid, example, first_file = found.first()
     if invalid:
-        raise InvalidReportsError(total, invalid, example)
+        raise InvalidReportsError(total, invalid, example, first_file)

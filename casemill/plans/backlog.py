@@ -18,7 +18,7 @@ from casemill.operators.manifest import (
 from casemill.operators.validate import InvalidReportsError
 from casemill.plans.ingest import DEFAULT_FIRST_DAY, ingest
 from casemill.plans.load import load_pages, load_unseen
-from casemill.runtime import checkpointed, stored
+from casemill.runtime import checkpointed, shuffled, stored
 from casemill.sources import warehouse as tables
 from casemill.sources.folder import Folder
 from casemill.sources.pages import page_files, read_pages
@@ -45,7 +45,8 @@ def drain_backlog(
     The cursor is saved only once its batch is published. If batches that were taken together fail,
     they are tried again in halves, so an error in batch n is raised with all earlier batches
     published and the cursor on batch n - 1. Call this again to go on from there; it opens no file
-    of a finished batch. In ``strict`` mode an invalid report is such an error.
+    of a finished batch. In ``strict`` mode an invalid report is such an error; it names its batch,
+    so no halving is needed.
 
     Unless ``batches_at_once`` fixes their number, the larger the facts are, the more batches are
     taken together.
@@ -71,6 +72,13 @@ def _batches_worth_a_merge(warehouse: Warehouse) -> int:
     return max(DEFAULT_BATCHES_AT_ONCE, fact_bytes // _FACT_BYTES_PER_BATCH)
 
 
+def _invalid_batch(files: DataFrame, error: Exception) -> int | None:
+    """The first of these files' batches with an invalid report, if the error names one."""
+    if not isinstance(error, InvalidReportsError):
+        return None
+    return files.where(F.col("file_name") == error.first_file).agg(F.min("batch_no")).first()[0]
+
+
 def _drain(
     warehouse: Warehouse,
     landing: Folder,
@@ -80,9 +88,11 @@ def _drain(
 ) -> int:
     if batches_at_once is not None and batches_at_once < 1:
         raise ValueError(f"At least 1 batch must be taken at once, not {batches_at_once}.")
-    done, at_once = 0, batches_at_once
+    done, at_once, invalid_batch = 0, batches_at_once, None
     while True:
         stop = done + (at_once or _batches_worth_a_merge(warehouse))
+        if invalid_batch is not None and done < invalid_batch:
+            stop = min(stop, max(done + 1, invalid_batch - 1))
         files = backlog.where(F.col("batch_no").between(done + 1, stop))
         last, cursor = files.selectExpr("max(batch_no)", "max(order).name").first()
         if last is None:
@@ -93,8 +103,10 @@ def _drain(
         except Exception as error:
             if last == done + 1:
                 raise
-            at_once = (last - done) // 2
-            _log.warning("Trying %d batches at once after %s", at_once, type(error).__name__)
+            invalid_batch = _invalid_batch(files, error)
+            if invalid_batch is None:
+                at_once = (last - done) // 2
+                _log.warning("Trying %d batches at once after %s", at_once, type(error).__name__)
         else:
             warehouse.save_progress(cursor=cursor)
             done = last
@@ -121,7 +133,7 @@ def drain_strictly(
         failed_reports, failed_invalid = error.reports, error.invalid_reports
 
     def per_batch(per_file: DataFrame, name: str) -> DataFrame:
-        counted = files.join(per_file.toDF("file_name", name), "file_name")
+        counted = files.join(shuffled(per_file.toDF("file_name", name)), "file_name")
         return counted.groupBy("batch_no").agg(F.sum(name).alias(name))
 
     staged = warehouse.read(tables.LOADED_FILES).select("source_file", "reports")

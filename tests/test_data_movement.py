@@ -151,3 +151,14 @@ def test_changed_rows_counts_repeats_and_moved_nulls(spark, after, changed):
     schema = "a string, b string, c array<string>"
     before = frame(spark, schema, [("a", None), ("a", None), ("b", "c", ["d"])])
     assert rows(compaction.changed_rows(before, frame(spark, schema, after))) == [(changed,)]
+
+
+def test_a_strict_load_goes_straight_to_the_first_invalid_batch(
+    warehouse, landing, landing_dir, monkeypatch
+):
+    invalid = {f"2024-01-05_{no}.json": page(report("x")) for no in (7, 10)}
+    land(landing_dir, single_reports(16) | invalid)
+    monkeypatch.setattr(backlog, "load_pages", load := Mock(wraps=backlog.load_pages))
+    outcome = rows(backlog.drain_strictly(warehouse, landing, batch_size=1), "batch_no", "status")
+    assert [status for _, status in outcome] == ["loaded"] * 7 + ["failed"] + ["not_run"] * 8
+    assert load.call_count == 3
