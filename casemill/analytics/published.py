@@ -23,12 +23,10 @@ def published_reports(warehouse: Warehouse, loaded_only: bool = False) -> DataFr
         )
     drugs = (
         star.drugs.join(star.ingredients.withColumnRenamed("id", "drug_id"), "drug_id", "left")
-        .groupBy("event_id", "active_substance")
-        .count()
         .groupBy(F.col("event_id").alias("id"))
         .agg(
-            F.sum("count").alias("drug_rows"),
-            F.count("active_substance").alias("substances"),
+            F.count("*").alias("drug_rows"),
+            F.count_distinct("active_substance").alias("substances"),
             F.min("active_substance").alias("first_substance"),
         )
     )

@@ -44,7 +44,7 @@ def adopt(
         warehouse.save_progress(staging_pending=True)
     if cursor is not None:
         warehouse.save_progress(cursor=cursor)
-    copies = [partial(warehouse[t].overwrite, rows.to(t.schema)) for t, rows in standing.items()]
+    copies = [partial(warehouse[t].copy_from, rows.to(t.schema)) for t, rows in standing.items()]
     run_together(warehouse.spark, *copies)
 
 

@@ -19,6 +19,7 @@ from casemill.sources.folder import Folder
 _OPEN_FILES_PER_TASK = 16
 _SMALL_FILE_BYTES = 32 << 20
 _SMALL_FILES_PER_PARTITION = 16
+_ROWS_WORTH_A_FILE = 100_000
 
 
 class Partitioning(NamedTuple):
@@ -105,6 +106,17 @@ class PartitionedTable:
                 self._clear(part)
         self._ensure_readable()
 
+    def copy_from(self, rows: DataFrame) -> None:
+        """Make another table's rows the content, shuffling them only to avoid many small files."""
+        part = self.partitioning.value
+        places = rows.selectExpr("spark_partition_id() AS task", f"{part} AS part")
+        files = places.groupBy("task", "part").agg(F.count("*").alias("size"))
+        affordable = (
+            f"2 * (max(task) + 1 + size(collect_set(part))) + sum(size) DIV {_ROWS_WORTH_A_FILE}"
+        )
+        lie_together = files.selectExpr(f"count(*) <= {affordable}").first()[0]
+        self.overwrite(rows, laid_out=bool(lie_together))
+
     def overwrite_partition(self, rows: DataFrame, part: int) -> None:
         """Make each task's rows one file of this partition; others may be written meanwhile."""
         before = self.files(part)

@@ -11,6 +11,7 @@ from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.versions import current_versions
 from casemill.plans import backlog, compaction, single_table
+from casemill.plans.load import adopt
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
 from casemill.schemas import Staging
@@ -162,3 +163,14 @@ def test_a_strict_load_goes_straight_to_the_first_invalid_batch(
     outcome = rows(backlog.drain_strictly(warehouse, landing, batch_size=1), "batch_no", "status")
     assert [status for _, status in outcome] == ["loaded"] * 7 + ["failed"] + ["not_run"] * 8
     assert load.call_count == 3
+
+
+@pytest.mark.parametrize("id_range, shuffles", [("id DIV 8", False), ("id % 8", True)])
+def test_an_adopted_table_is_shuffled_only_if_its_rows_are_scattered(
+    spark, warehouse, plans, id_range, shuffles
+):
+    events = spark.range(0, 64, numPartitions=8).selectExpr(f"({id_range}) * 1000000 AS id")
+    adopt(warehouse, {tables.EVENT_FACT: events})
+    assert ("Exchange" in plans[-1]) == shuffles
+    assert len(warehouse[tables.EVENT_FACT].file_sizes()) == 8
+    assert rows(warehouse.star().events, "id") == rows(events)
