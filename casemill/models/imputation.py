@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemill.functions.names import UNKNOWN
 from casemill.operators.clean import drug_name_counts
 from casemill.operators.spelling import one_edit_groups
-from casemill.runtime import stored
+from casemill.runtime import shuffled, stored
 
 
 def impute_missing_substance(drugs: DataFrame) -> DataFrame:
@@ -44,6 +44,26 @@ def _elect(ballots: DataFrame) -> DataFrame:
     )
 
 
+def _neighbours(products: DataFrame) -> DataFrame:
+    """Each product with every ``neighbour`` that is one typing error away.
+
+    A name has two keys per character. A number stands for it under each, since the name itself
+    would make the shuffle grow with the square of its length.
+    """
+    number = F.monotonically_increasing_id().alias("n")
+    numbered = stored(products.select("medicinal_product", number))
+    return (
+        one_edit_groups(numbered, "medicinal_product", member="n")
+        .selectExpr("members", "explode(members) AS n")
+        .selectExpr("n", "explode(members) AS other")
+        .where("n <> other")
+        .distinct()
+        .join(shuffled(numbered), "n")
+        .join(shuffled(numbered.toDF("neighbour", "other")), "other")
+        .select("medicinal_product", "neighbour")
+    )
+
+
 def _borrow_from_neighbours(products: DataFrame, labels: DataFrame) -> DataFrame:
     """Suggestions for the products without labels.
 
@@ -51,13 +71,7 @@ def _borrow_from_neighbours(products: DataFrame, labels: DataFrame) -> DataFrame
     another product. So the confidence is measured: it is how often as many votes are right about
     the products with just one label, which are the most like those with none.
     """
-    neighbours = (
-        one_edit_groups(products, "medicinal_product", member="medicinal_product")
-        .selectExpr("members", "explode(members) AS medicinal_product")
-        .selectExpr("medicinal_product", "explode(members) AS neighbour")
-        .where("neighbour <> medicinal_product")
-        .distinct()
-    )
+    neighbours = _neighbours(products)
     ballots = neighbours.join(labels.toDF("neighbour", "active_substance", "entries"), "neighbour")
     guesses = stored(
         _elect(ballots)

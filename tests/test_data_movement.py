@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from casemill import schemas
 from casemill.analytics.published import published_reports
+from casemill.models import imputation
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.versions import current_versions
@@ -174,3 +175,18 @@ def test_an_adopted_table_is_shuffled_only_if_its_rows_are_scattered(
     assert ("Exchange" in plans[-1]) == shuffles
     assert len(warehouse[tables.EVENT_FACT].file_sizes()) == 8
     assert rows(warehouse.star().events, "id") == rows(events)
+
+
+def test_long_names_do_not_travel_with_each_of_their_keys(spark, monkeypatch):
+    group, member_types = imputation.one_edit_groups, []
+
+    def noting(*arguments, **options) -> DataFrame:
+        groups = group(*arguments, **options)
+        member_types.append(groups.dtypes)
+        return groups
+
+    monkeypatch.setattr(imputation, "one_edit_groups", noting)
+    name = "zolvex" * 300
+    drugs = frame(spark, schemas.STAGED_DRUGS, [("1", name, "zolamide"), ("2", name + "x")])
+    assert rows(imputation.impute_missing_substance(drugs)) == [(name + "x", 1, 0, "zolamide", 0.5)]
+    assert member_types == [[("members", "array<bigint>")]]
