@@ -5,6 +5,7 @@ from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casemill.functions.names import NameRules
 from casemill.operators.clean import clean_drugs, clean_events, clean_reactions
@@ -13,11 +14,13 @@ from casemill.operators.id_blocks import TASK, deal, plan_tasks
 from casemill.operators.id_sets import id_bitmap, without_ids
 from casemill.operators.validate import report_id
 from casemill.operators.versions import entries_of
-from casemill.runtime import run_together, stored
+from casemill.runtime import allows_broadcasts, run_together, shuffled, stored
 from casemill.schemas import VERSION_KEY, Staging
 from casemill.sources import warehouse as tables
 from casemill.sources.warehouse import Table, Warehouse
 
+_MAX_BROADCAST_DIMENSION_BYTES = 16 << 20
+
 
 class Release:
     """One valid staged version for each of some reports, to take the place of their stored rows.
@@ -92,9 +95,8 @@ class Release:
 
         def drugs() -> None:
             cleaned = stored(self.cleaned(clean_drugs, staged.drugs))
-            anew = tables.DRUG_DIMENSION in self._anew
-            dimension = extend_dimension(self._warehouse, cleaned, anew)
-            facts = tables.DRUG_FACT.partitioning.gather(drug_facts(cleaned, dimension))
+            extend_dimension(self._warehouse, cleaned, anew=tables.DRUG_DIMENSION in self._anew)
+            facts = gathered_drug_facts(self._warehouse, cleaned)
             put_all({tables.CLEANED_DRUGS: cleaned, tables.DRUG_FACT: facts})
 
         def reactions() -> None:
@@ -109,6 +111,18 @@ class Release:
         self.put(tables.REPORT_VERSIONS, self.events)
 
 
+def gathered_drug_facts(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:
+    """The facts of cleaned drugs, gathered by id range as those are.
+
+    They stay in their tasks while the dimension's files are small enough to broadcast it.
+    """
+    dimension = warehouse[tables.DRUG_DIMENSION]
+    is_small = sum(dimension.file_sizes()) <= _MAX_BROADCAST_DIMENSION_BYTES
+    if is_small and allows_broadcasts(warehouse.spark):
+        return drug_facts(cleaned, F.broadcast(dimension.read()))
+    return tables.DRUG_FACT.partitioning.gather(drug_facts(cleaned, shuffled(dimension.read())))
+
+
 def extend_dimension(warehouse: Warehouse, names: DataFrame, anew: bool = False) -> DataFrame:
     """Store ids for the unseen pairs among cleaned drug ``names``; return the whole dimension."""
     dimension = warehouse[tables.DRUG_DIMENSION]

@@ -11,7 +11,7 @@ from casemill.models import imputation
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.versions import current_versions
-from casemill.plans import backlog, compaction, single_table
+from casemill.plans import backlog, compaction, maintenance, publish, single_table
 from casemill.plans.load import adopt
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
@@ -190,3 +190,17 @@ def test_long_names_do_not_travel_with_each_of_their_keys(spark, monkeypatch):
     drugs = frame(spark, schemas.STAGED_DRUGS, [("1", name, "zolamide"), ("2", name + "x")])
     assert rows(imputation.impute_missing_substance(drugs)) == [(name + "x", 1, 0, "zolamide", 0.5)]
     assert member_types == [[("members", "array<bigint>")]]
+
+
+def gatherings(plans: list[str]) -> int:
+    return sum(plan.count("Exchange hashpartitioning(id_range") for plan in plans)
+
+
+@pytest.mark.parametrize("dimension_bytes, expected", [(1 << 20, 1), (0, 2)])
+def test_a_rebuild_gathers_drug_facts_again_only_after_a_large_dimension(
+    spark, warehouse, plans, monkeypatch, dimension_bytes, expected
+):
+    monkeypatch.setattr(publish, "_MAX_BROADCAST_DIMENSION_BYTES", dimension_bytes)
+    maintenance.rebuild(warehouse, two_versions(spark))
+    assert gatherings(plans) == expected
+    assert rows(warehouse.star().drugs, "event_id", "drug_id") == [(1, 1)]
