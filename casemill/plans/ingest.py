@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemill.functions.file_names import page_file_name
 from casemill.functions.parsing import parse_compact_date
 from casemill.operators.numbering import number_rows
-from casemill.runtime import stored_with
+from casemill.runtime import shuffled, stored_with
 from casemill.schemas import NESTED_REPORT
 from casemill.sources.folder import Folder
 
@@ -58,7 +58,7 @@ def render_pages(feed: DataFrame, assignment: DataFrame) -> DataFrame:
     entry = F.struct("feed_seq", F.to_json(F.struct(*NESTED_REPORT.names)).alias("json"))
     reports = F.array_join(F.sort_array(F.collect_list(entry))["json"], ",")
     return (
-        feed.join(assignment, "feed_seq")
+        feed.join(shuffled(assignment), "feed_seq")
         .groupBy("day", "page")
         .agg(F.concat(F.lit('{"results":['), reports, F.lit("]}")).alias("body"))
         .select(page_file_name(F.col("day"), F.col("page")).alias("file_name"), "body")

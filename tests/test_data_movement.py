@@ -11,7 +11,7 @@ from casemill.models import imputation
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.versions import current_versions
-from casemill.plans import backlog, compaction, maintenance, publish, single_table
+from casemill.plans import backlog, compaction, ingest, maintenance, publish, single_table
 from casemill.plans.load import adopt
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
@@ -204,3 +204,9 @@ def test_a_rebuild_gathers_drug_facts_again_only_after_a_large_dimension(
     maintenance.rebuild(warehouse, two_versions(spark))
     assert gatherings(plans) == expected
     assert rows(warehouse.star().drugs, "event_id", "drug_id") == [(1, 1)]
+
+
+def test_ingestion_broadcasts_no_deliveries(spark):
+    feed = stored(frame(spark, schemas.FEED, [report(1, feed_seq=1)]))
+    assignment = stored(feed.selectExpr("feed_seq", "DATE '2024-01-05' AS day", "0L AS page"))
+    assert "Broadcast" not in plan_of(ingest.render_pages(feed, assignment))
