@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemill.operators.numbering import number_rows
+from casemill.runtime import shuffled
 from casemill.schemas import DRUG_FACTS, DRUG_NAMES
 
 
@@ -12,7 +13,7 @@ def new_ingredients(drugs: DataFrame, dimension: DataFrame) -> DataFrame:
 
     They are numbered in name order after the greatest id in use.
     """
-    unseen = drugs.select(DRUG_NAMES).distinct().join(dimension, DRUG_NAMES, "left_anti")
+    unseen = drugs.select(DRUG_NAMES).distinct().join(shuffled(dimension), DRUG_NAMES, "left_anti")
     numbered = number_rows(unseen, DRUG_NAMES, "place", start=1)
     last_id = dimension.selectExpr("coalesce(max(id), 0)").scalar()
     return numbered.select((last_id + F.col("place")).alias("id"), *DRUG_NAMES)

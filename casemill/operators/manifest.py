@@ -11,6 +11,7 @@ from casemill.functions.file_names import (
     page_number,
 )
 from casemill.operators.numbering import number_rows
+from casemill.runtime import shuffled
 
 DEFAULT_BATCH_SIZE = 50
 
@@ -71,7 +72,7 @@ def summarize_batches(batched_files: DataFrame) -> DataFrame:
 
 def unseen_files(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """The page files that are no ``source_file`` of the ``loaded`` ones. Only the name counts."""
-    names = loaded.selectExpr("source_file AS file_name")
+    names = shuffled(loaded.selectExpr("source_file AS file_name"))
     return files.where(is_page_file(F.col("file_name"))).join(names, "file_name", "left_anti")
 
 

@@ -83,7 +83,7 @@ def newer_versions(reports: DataFrame, published: DataFrame) -> DataFrame:
         F.col("id").alias("published_id"), file_order(F.col("source_file")).alias("published_file")
     )
     is_earlier = file_order(F.col("source_file")) < F.col("published_file")
-    return versions.join(rivals, F.expr("id = published_id") & is_earlier, "left_anti")
+    return versions.join(shuffled(rivals), F.expr("id = published_id") & is_earlier, "left_anti")
 
 
 def version_summary(reports: DataFrame) -> DataFrame:

@@ -149,7 +149,7 @@ def _extent(warehouse: Warehouse, reports: DataFrame) -> tuple[list[int], list[i
     month, id_range = BY_FILE_MONTH.value, tables.EVENT_FACT.partitioning.value
     return (
         reports.select("source_file", report_id().alias("id"))
-        .join(loaded, "source_file", "left")
+        .join(shuffled(loaded), "source_file", "left")
         .selectExpr(
             f"collect_set({month})",
             f"collect_set({id_range}) FILTER (WHERE id IS NOT NULL)",

@@ -10,7 +10,9 @@ from casemill.analytics.published import published_reports
 from casemill.models import imputation
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
-from casemill.operators.versions import current_versions
+from casemill.operators.dimension import new_ingredients
+from casemill.operators.manifest import unseen_files
+from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans import backlog, compaction, ingest, maintenance, publish, single_table
 from casemill.plans.load import adopt
 from casemill.plans.publish import Release
@@ -210,3 +212,13 @@ def test_ingestion_broadcasts_no_deliveries(spark):
     feed = stored(frame(spark, schemas.FEED, [report(1, feed_seq=1)]))
     assignment = stored(feed.selectExpr("feed_seq", "DATE '2024-01-05' AS day", "0L AS page"))
     assert "Broadcast" not in plan_of(ingest.render_pages(feed, assignment))
+
+
+def test_a_later_batch_broadcasts_no_earlier_files_versions_or_names(spark, plans):
+    versions = stored(frame(spark, schemas.REPORT_VERSIONS, [(1, "2024-01-05_0.json")]))
+    names = stored(frame(spark, schemas.INGREDIENTS, [(1, "zol", "zolamide")]))
+    files = versions.selectExpr("source_file AS file_name")
+    assert "Broadcast" not in plan_of(unseen_files(files, versions))
+    assert "Broadcast" not in plan_of(newer_versions(two_versions(spark).reports, versions))
+    assert rows(new_ingredients(names, names)) == []
+    assert not [plan for plan in plans if "Broadcast" in plan]
