@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casemill.runtime import splittable
+from casemill.runtime import shuffled, splittable
 
 INSERTED, UPDATED, IGNORED = "inserted", "updated", "ignored"
 
@@ -26,7 +26,7 @@ def upsert(
     """
     equals = "<=>" if nulls_match else "="
     same_key = F.expr(" AND ".join(f"standing.{name} {equals} incoming.{name}" for name in key))
-    keys = splittable(incoming.select(key).distinct()).alias("incoming")
+    keys = shuffled(splittable(incoming.select(key).distinct())).alias("incoming")
     return standing.alias("standing").join(keys, same_key, "left_anti").unionByName(incoming)
 
 

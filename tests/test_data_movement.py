@@ -12,6 +12,7 @@ from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
 from casemill.operators.dimension import new_ingredients
 from casemill.operators.manifest import unseen_files
+from casemill.operators.merge import upsert
 from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans import backlog, compaction, ingest, maintenance, publish, single_table
 from casemill.plans.load import adopt
@@ -222,3 +223,10 @@ def test_a_later_batch_broadcasts_no_earlier_files_versions_or_names(spark, plan
     assert "Broadcast" not in plan_of(newer_versions(two_versions(spark).reports, versions))
     assert rows(new_ingredients(names, names)) == []
     assert not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_an_upsert_broadcasts_no_incoming_keys(spark):
+    drugs = two_versions(spark).drugs
+    merged = upsert(drugs, drugs, ["safetyreportid", "medicinalproduct"], nulls_match=True)
+    assert rows(merged) == rows(drugs)
+    assert "Broadcast" not in plan_of(merged)
