@@ -123,11 +123,10 @@ def gathered_drug_facts(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:
     return tables.DRUG_FACT.partitioning.gather(drug_facts(cleaned, shuffled(dimension.read())))
 
 
-def extend_dimension(warehouse: Warehouse, names: DataFrame, anew: bool = False) -> DataFrame:
-    """Store ids for the unseen pairs among cleaned drug ``names``; return the whole dimension."""
+def extend_dimension(warehouse: Warehouse, names: DataFrame, anew: bool = False) -> None:
+    """Store ids for the unseen pairs among cleaned drug ``names``."""
     dimension = warehouse[tables.DRUG_DIMENSION]
     if anew:
         dimension.overwrite(new_ingredients(names, dimension.read([])))
     else:
         dimension.append(new_ingredients(names, dimension.read()))
-    return dimension.read()

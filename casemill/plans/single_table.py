@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from casemill.functions.names import NameRules
 from casemill.operators import clean, flatten, validate
-from casemill.operators.dimension import drug_facts
 from casemill.operators.manifest import unseen_files
 from casemill.operators.merge import IGNORED, guard_against_backfill, upsert
-from casemill.operators.versions import current_versions, entries_of
-from casemill.plans.publish import Release, extend_dimension
+from casemill.operators.versions import current_versions
+from casemill.plans.publish import Release, extend_dimension, gathered_drug_facts
 from casemill.runtime import run_together, stored
 from casemill.schemas import Staging
 from casemill.sources import warehouse as tables
@@ -143,13 +142,12 @@ def merge_drug_fact(warehouse: Warehouse, staged: Staging) -> None:
         lambda: Release(warehouse, current_versions(staged.reports)),
         lambda: _spellings(warehouse, staged.drugs),
     )
-    cleaned = clean.clean_drugs(entries_of(staged.drugs, release.events), release.rules)
-    facts = drug_facts(cleaned, extend_dimension(warehouse, spellings))
-    release.put(tables.DRUG_FACT, tables.DRUG_FACT.partitioning.gather(facts))
+    extend_dimension(warehouse, spellings)
+    cleaned = release.cleaned(clean.clean_drugs, staged.drugs)
+    release.put(tables.DRUG_FACT, gathered_drug_facts(warehouse, cleaned))
 
 
 def merge_reaction_fact(warehouse: Warehouse, staged: Staging) -> None:
     """Replace the reaction rows of every staged report with those of its current version."""
     release = Release(warehouse, current_versions(staged.reports))
-    cleaned = clean.clean_reactions(entries_of(staged.reactions, release.events), release.rules)
-    release.put(tables.REACTION_FACT, tables.REACTION_FACT.partitioning.gather(cleaned))
+    release.put(tables.REACTION_FACT, release.cleaned(clean.clean_reactions, staged.reactions))

@@ -230,3 +230,11 @@ def test_an_upsert_broadcasts_no_incoming_keys(spark):
     merged = upsert(drugs, drugs, ["safetyreportid", "medicinalproduct"], nulls_match=True)
     assert rows(merged) == rows(drugs)
     assert "Broadcast" not in plan_of(merged)
+
+
+@pytest.mark.parametrize("merge", [single_table.merge_drug_fact, single_table.merge_reaction_fact])
+def test_merging_a_child_fact_gathers_only_the_reports(spark, warehouse, plans, merge):
+    merge(warehouse, two_versions(spark))
+    assert gatherings(plans) == 1
+    star = warehouse.star()
+    assert rows(star.drugs, "event_id") + rows(star.reactions, "event_id") == [(1,)]
