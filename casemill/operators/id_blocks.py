@@ -5,29 +5,42 @@ shuffle, as long as joins and groups have ``TASK`` among their keys.
 """
 
 import json
+from collections import Counter
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casemill.operators.merge import union_all
+
 TASK = "task_no"
 
+# The task for each block, or None if a block is too much for one task.
+TaskPlan = list[int] | None
+
 # Four blocks make one id range of the warehouse, and their numbers wrap around with the ranges.
 _BLOCK_IDS, _BLOCKS = 250_000, 16_384
 _MIN_TASK_ROWS, _MAX_TASK_ROWS = 50_000, 500_000
 _MAX_BLOCK_ROWS = 2_000_000
 
 
-def plan_tasks(ids: DataFrame) -> list[int] | None:
-    """A task for each block of the rows' ``id``, or None if a block is too much for one task."""
-    sizes = dict(ids.groupBy(_block("id")).count().collect())
-    sizes.pop(None, None)
-    if max(sizes.values(), default=0) > _MAX_BLOCK_ROWS:
-        return None
-    share = sum(sizes.values()) // ids.sparkSession.sparkContext.defaultParallelism
-    per_task = min(max(_MIN_TASK_ROWS, share), _MAX_TASK_ROWS)
-    earlier_sizes = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
-    return [rows_before // per_task for rows_before in accumulate(earlier_sizes, initial=0)]
+def plan_tasks(reports: DataFrame, *entries: DataFrame) -> list[TaskPlan]:
+    """For each table of ``entries``, a plan for dealing it by ``id`` together with the ``reports``.
+
+    One pass counts all the tables, so the reports are read once however many plans they are in.
+    """
+    counted = (reports, *entries)
+    blocks = union_all(
+        rows.select(F.lit(no).alias("table_no"), _block("id").alias("block"))
+        for no, rows in enumerate(counted)
+    )
+    sizes = [Counter() for _ in counted]
+    for no, block, size in blocks.groupBy("table_no", "block").count().collect():
+        if block is not None:
+            sizes[no][block] = size
+    report_sizes, *entry_sizes = sizes
+    cores = reports.sparkSession.sparkContext.defaultParallelism
+    return [_share_out(report_sizes + own, cores) for own in entry_sizes]
 
 
 def deal(rows: DataFrame, key: str, tasks: list[int]) -> DataFrame:
@@ -36,5 +49,13 @@ def deal(rows: DataFrame, key: str, tasks: list[int]) -> DataFrame:
     return rows.withColumn(TASK, F.coalesce(task, F.lit(0))).repartitionById(tasks[-1] + 1, TASK)
 
 
+def _share_out(sizes: Counter[int], cores: int) -> TaskPlan:
+    if max(sizes.values(), default=0) > _MAX_BLOCK_ROWS:
+        return None
+    per_task = min(max(_MIN_TASK_ROWS, sizes.total() // cores), _MAX_TASK_ROWS)
+    earlier_sizes = (sizes[block] for block in range(max(sizes, default=0)))
+    return [rows_before // per_task for rows_before in accumulate(earlier_sizes, initial=0)]
+
+
 def _block(key: str) -> Column:
     return F.expr(f"int(pmod({key} DIV {_BLOCK_IDS}, {_BLOCKS}))")

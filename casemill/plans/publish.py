@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casemill.functions.names import NameRules
 from casemill.operators.clean import clean_drugs, clean_events, clean_reactions
 from casemill.operators.dimension import drug_facts, new_ingredients
-from casemill.operators.id_blocks import TASK, deal, plan_tasks
+from casemill.operators.id_blocks import TASK, TaskPlan, deal, plan_tasks
 from casemill.operators.id_sets import id_bitmap, without_ids
 from casemill.operators.validate import report_id
 from casemill.operators.versions import entries_of
@@ -54,8 +54,15 @@ class Release:
         One shuffle serves to pick, deduplicate and gather them. Where a few ids hold too many
         entries for that, each step has its own shuffle, in which Spark splits the hot keys.
         """
-        tasks = plan_tasks(entries.select(report_id().alias("id")).union(self.events.select("id")))
+        (tasks,) = self._plan(entries)
+        return self._cleaned(clean, entries, tasks)
 
+    def _plan(self, *entries: DataFrame) -> list[TaskPlan]:
+        return plan_tasks(self.events, *[rows.select(report_id().alias("id")) for rows in entries])
+
+    def _cleaned(
+        self, clean: Callable[..., DataFrame], entries: DataFrame, tasks: TaskPlan
+    ) -> DataFrame:
         def pick(typed: DataFrame) -> DataFrame:
             if tasks is None:
                 return entries_of(typed, self.events)
@@ -76,7 +83,7 @@ class Release:
         if table in self._anew:
             target.overwrite(rows, laid_out=True)
             return
-        if {*ranges} & {*target.partitions()}:
+        if self._merges_into(table):
             with self._bitmap_lock:
                 bitmap = self._bitmap
             if bitmap is None or target.is_fragmented(ranges):
@@ -91,24 +98,44 @@ class Release:
 
         The versions are recorded last, so one counts as published only if all three facts hold it.
         """
-        spark = self._warehouse.spark
-
-        def drugs() -> None:
-            cleaned = stored(self.cleaned(clean_drugs, staged.drugs))
-            extend_dimension(self._warehouse, cleaned, anew=tables.DRUG_DIMENSION in self._anew)
-            facts = gathered_drug_facts(self._warehouse, cleaned)
-            put_all({tables.CLEANED_DRUGS: cleaned, tables.DRUG_FACT: facts})
+        drug_tasks, reaction_tasks = self._plan(staged.drugs, staged.reactions)
+        drugs = self._cleaned(clean_drugs, staged.drugs, drug_tasks)
+        reactions = self._cleaned(clean_reactions, staged.reactions, reaction_tasks)
+        put_reaction_facts = partial(self.put, tables.REACTION_FACT)
+        run_together(
+            self._warehouse.spark,
+            partial(self._put_entries, tables.CLEANED_DRUGS, drugs, self._put_drug_facts),
+            partial(self._put_entries, tables.CLEANED_REACTIONS, reactions, put_reaction_facts),
+            partial(self.put, tables.CLEANED_EVENTS, self.events),
+            partial(self.put, tables.EVENT_FACT, self.events),
+        )
+        self.put(tables.REPORT_VERSIONS, self.events)
 
-        def reactions() -> None:
-            cleaned = stored(self.cleaned(clean_reactions, staged.reactions))
-            put_all({tables.CLEANED_REACTIONS: cleaned, tables.REACTION_FACT: cleaned})
+    def _merges_into(self, table: Table) -> bool:
+        """Whether the table may have rows to keep in these id ranges."""
+        if table in self._anew:
+            return False
+        return bool({*self._ranges} & {*self._warehouse[table].partitions()})
 
-        def put_all(rows: dict[Table, DataFrame]) -> None:
-            run_together(spark, *[partial(self.put, *table_rows) for table_rows in rows.items()])
+    def _put_entries(
+        self, table: Table, cleaned: DataFrame, put_facts: Callable[[DataFrame], None]
+    ) -> None:
+        """Compute ``cleaned`` once, for its cleaned table and for its fact.
 
-        events = {tables.CLEANED_EVENTS: self.events, tables.EVENT_FACT: self.events}
-        run_together(spark, drugs, reactions, partial(put_all, events))
-        self.put(tables.REPORT_VERSIONS, self.events)
+        If the table keeps no other rows in these ranges, the fact is made from the table itself.
+        Otherwise a scratch copy saves reading those other rows again.
+        """
+        if self._merges_into(table):
+            rows = stored(cleaned)
+            writes = partial(self.put, table, rows), partial(put_facts, rows)
+            run_together(self._warehouse.spark, *writes)
+        else:
+            self.put(table, cleaned)
+            put_facts(self._warehouse[table].read(self._ranges))
+
+    def _put_drug_facts(self, cleaned: DataFrame) -> None:
+        extend_dimension(self._warehouse, cleaned, anew=tables.DRUG_DIMENSION in self._anew)
+        self.put(tables.DRUG_FACT, gathered_drug_facts(self._warehouse, cleaned))
 
 
 def gathered_drug_facts(warehouse: Warehouse, cleaned: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from casemill.operators.manifest import unseen_files
 from casemill.operators.merge import upsert
 from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans import backlog, compaction, ingest, maintenance, publish, single_table
-from casemill.plans.load import adopt
+from casemill.plans.load import adopt, publish_pending
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
 from casemill.schemas import Staging
@@ -238,3 +238,51 @@ def test_merging_a_child_fact_gathers_only_the_reports(spark, warehouse, plans,
     assert gatherings(plans) == 1
     star = warehouse.star()
     assert rows(star.drugs, "event_id") + rows(star.reactions, "event_id") == [(1,)]
+
+
+def odd_staging(spark) -> dict[tables.Table, DataFrame]:
+    """Two versions, and in another id range a report without entries and one with nameless ones."""
+    empty, nameless, no_id = (
+        {"safetyreportid": no, "source_file": "2024-01-05_1.json", "report_pos": place}
+        for place, no in enumerate(["3000000", "3000001", None])
+    )
+    added = [empty, nameless, no_id], [nameless, nameless, no_id], [nameless, nameless, no_id]
+    return {
+        table: staged.union(frame(spark, table.schema, records))
+        for table, staged, records in zip(tables.STAGING_TABLES, two_versions(spark), added)
+    }
+
+
+@pytest.mark.parametrize("standing_id, scratch_tables", [(5_000_000, 1), (None, 1), (2, 3)])
+def test_cleaned_entries_get_a_scratch_copy_only_if_their_ranges_hold_other_rows(
+    spark, warehouse, monkeypatch, standing_id, scratch_tables
+):
+    standing = {
+        table: frame(spark, table.schema, [(standing_id, "kept")])
+        for table in (tables.CLEANED_DRUGS, tables.CLEANED_REACTIONS)
+    }
+    adopt(warehouse, odd_staging(spark) | standing)
+    monkeypatch.setattr(publish, "stored", store := Mock(wraps=stored))
+    monkeypatch.setattr(publish, "plan_tasks", plan := Mock(wraps=id_blocks.plan_tasks))
+    publish_pending(warehouse)
+
+    star = warehouse.star()
+    assert rows(star.events, "id") == [(1,), (3_000_000,), (3_000_001,)]
+    assert rows(star.ingredients) == [(1, "unknown", "unknown"), (2, "zol", "unknown")]
+    assert rows(star.drugs, "event_id", "drug_id") == [(1, 2), (3_000_001, 1)]
+    assert rows(star.reactions, "event_id", "reaction_name") == [(1, "zol"), (3_000_001, None)]
+    for table, no_name in zip(standing, ["unknown", None]):
+        cleaned = [row[:2] for row in rows(warehouse.read(table))]
+        cleaned.remove((standing_id, "kept"))
+        assert cleaned == [(1, "zol"), (3_000_001, no_name)]
+    assert (store.call_count, plan.call_count) == (scratch_tables, 1)
+
+
+def test_tables_that_are_counted_together_each_get_their_own_plan(spark, monkeypatch):
+    monkeypatch.setattr(id_blocks, "_MAX_BLOCK_ROWS", 4)
+    monkeypatch.setattr(id_blocks, "_MAX_TASK_ROWS", 2)
+    reports, hot, even, empty = (
+        frame(spark, "id long", [(no,) for no in ids])
+        for ids in ([1, 250_000, 500_000], [1] * 4, [1, 250_000] + [None] * 5, [])
+    )
+    assert id_blocks.plan_tasks(reports, hot, even, empty) == [None, [0, 1, 2], [0, 0, 1]]
