Choose the winning versions of late files only once

Symptom: load_late_files compared the late reports with all published versions twice, once to name each action and once to publish. It also rewrote id ranges in which every late version had lost.
Evidence: On the large input the late step read 20.2 million rows in 81 stages for about 3,000 reports, with two scans of report_versions of 0.97 million rows each.
Fix: Choose the winners once, and use them for both the actions and the load. Look up and rewrite only the id ranges that hold a winner.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 6148 -> 4734 s, shuffle 7.05 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 7.25 GB, longest task 80 -> 51 s, peak JVM execution memory of a task 1355 -> 1288 MB; at 6 GB of input CPU 23446 -> 18194 s, shuffle 53.27 -> 53.03 GB, spill 18.72 -> 18.72 GB, read 46.21 -> 43.42 GB, longest task 155 -> 173 s, peak JVM execution memory of a task 1050 -> 1050 MB; with hot keys, at 1 GB of input CPU 5126 -> 3716 s, shuffle 7.95 -> 7.91 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 7.21 GB, longest task 38 -> 27 s, peak JVM execution memory of a task 1423 -> 1423 MB.

@@ -49,7 +49,9 @@ def adopt(
 
 
 @releasing_scratch()
-def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) -> None:
+def load_pages(
+    warehouse: Warehouse, pages: DataFrame, strict: bool = False, release: Release | None = None
+) -> None:
     """Load parsed pages as one batch, together with any staged rows that are still unpublished.
 
     Pages may come in any order: a report's version is published unless an earlier load published
@@ -59,6 +61,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) ->
 
     The files are recorded as loaded last of all. After a failure they are still unseen, and loading
     them again ends with the same tables as if nothing had happened.
+
+    A caller that has just chosen these pages' winning versions can hand them over as ``release``.
     """
     details = [name for name in _FILE_DETAILS if name in pages.columns]
     # All tables share one pass over the JSON, and each reads only its own columns of the result.
@@ -82,6 +86,8 @@ def load_pages(warehouse: Warehouse, pages: DataFrame, strict: bool = False) ->
     if pending:
         run_together(warehouse.spark, *staging)
         publish_pending(warehouse)
+    elif release is not None:
+        run_together(warehouse.spark, partial(release.publish, arrived), *staging)
     else:
         run_together(warehouse.spark, partial(_publish_newer, warehouse, arrived, ranges), *staging)
     warehouse[tables.LOADED_FILES].append(_file_records(reports))
@@ -125,8 +131,9 @@ def load_late(warehouse: Warehouse, landing: Folder) -> DataFrame:
     late = checkpointed(unseen.where(~is_after(warehouse.progress().cursor)))
     pages = checkpointed(read_pages(landing, late).drop("body"))
     reports = flatten_reports(page_reports(pages))
-    newer = newer_versions(reports, warehouse.read(tables.REPORT_VERSIONS)).select("id")
-    known = newer.join(shuffled(warehouse.read(tables.EVENT_FACT).select("id")), "id", "semi")
+    # One choice serves the actions and the load, which leaves id ranges without a winner alone.
+    release = Release(warehouse, newer_versions(reports, warehouse.read(tables.REPORT_VERSIONS)))
+    newer, known = release.events, release.held_by(tables.EVENT_FACT)
     action = F.when(F.isnull("newer"), IGNORED).when(F.col("known"), UPDATED).otherwise(INSERTED)
     actions = stored(
         current_versions(reports)
@@ -134,7 +141,7 @@ def load_late(warehouse: Warehouse, landing: Folder) -> DataFrame:
         .join(shuffled(known.selectExpr("id", "true AS known")), "id", "left")
         .select("id", action.alias("late_action"))
     )
-    load_pages(warehouse, pages)
+    load_pages(warehouse, pages, release=release)
     return actions
 
 

@@ -72,6 +72,11 @@ class Release:
         rows = clean(entries, self.rules, pick)
         return tables.DRUG_FACT.partitioning.gather(rows) if tasks is None else rows
 
+    def held_by(self, table: Table) -> DataFrame:
+        """The ``id`` of each of these reports for which the table has rows at present."""
+        standing = self._warehouse[table].read(self._ranges).selectExpr(f"{table.report_key} AS id")
+        return self.events.select("id").join(shuffled(standing), "id", "semi")
+
     def put(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` all that the table holds for these reports.
 

@@ -1,6 +1,7 @@
 """Loads, their recovery from failures, and maintenance of the warehouse."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -11,7 +12,7 @@ from casemill.functions.names import NameRules
 from casemill.jobs.catalog import all_jobs
 from casemill.jobs.cross_checks import cross_check_sql
 from casemill.operators.validate import InvalidReportsError
-from casemill.plans import compaction, maintenance, single_table
+from casemill.plans import compaction, load, maintenance, single_table
 from casemill.plans.backlog import drain_backlog, drain_strictly, ingest_and_load
 from casemill.plans.load import adopt, load_late, load_unseen
 from casemill.quality.checks import quality_report
@@ -233,6 +234,38 @@ def test_late_files_win_only_against_earlier_ones(warehouse, landing, landing_di
     assert warehouse.progress().cursor == THIRD
 
 
+def test_late_versions_are_chosen_once_and_rewrite_only_the_ranges_where_they_win(
+    spark, warehouse, landing, landing_dir, monkeypatch
+):
+    history = frame(spark, schemas.EVENTS, [event(1), event(1), event(None)])
+    adopt(warehouse, {tables.EVENT_FACT: history})
+    land(landing_dir, {THIRD: page(report(5_000_000))})
+    drain_backlog(warehouse, landing)
+    untouched = warehouse[tables.EVENT_FACT].files(5)
+    late = [report(no, [], [(None,)]) for no in (1, "01", 2, 2, 5_000_000, "x")]
+    late += [report(3, receivedate="soon"), report(4, safetyreportid=None)]
+    land(landing_dir, {SECOND: page(*late), FIRST: page()})
+    monkeypatch.setattr(load, "newer_versions", choose := Mock(wraps=load.newer_versions))
+
+    actions = load_late(warehouse, landing)
+    assert rows(actions) == [(1, "updated"), (2, "inserted"), (5_000_000, "ignored")]
+    assert rows(warehouse.star().events, "id") == [(None,), (1,), (2,), (5_000_000,)]
+    assert rows(warehouse.star().reactions, "event_id", "reaction_name") == [(1, None), (2, None)]
+    assert warehouse.read(tables.REJECTED_REPORTS).count() == 3
+    assert (choose.call_count, warehouse[tables.EVENT_FACT].files(5)) == (1, untouched)
+
+
+def test_a_late_file_without_a_winner_is_still_staged_once(warehouse, landing, landing_dir):
+    land(landing_dir, {THIRD: page(report(1, [("Zol",)], [("Itch",)]))})
+    drain_backlog(warehouse, landing)
+    published = [rows(table) for table in warehouse.star()]
+    land(landing_dir, {FIRST: page(report(1, [("Kor",)], [("Late",)]))})
+    assert rows(load_late(warehouse, landing)) == [(1, "ignored")]
+    assert rows(load_late(warehouse, landing)) == []
+    assert staged_per_file(warehouse) == {FIRST: 1, THIRD: 1}
+    assert [rows(table) for table in warehouse.star()] == published
+
+
 def test_neither_a_late_older_version_nor_a_rerun_changes_rows(warehouse, landing, landing_dir):
     for name in (SECOND, FIRST):
         land(landing_dir, {name: FILES[name]})
