Let a refresh reuse the versions that were just published

Symptom: refresh_warehouse validated all staged reports, chose their current versions and sized their tasks twice in one run, although name rules bear on none of that.
Evidence: On the large input it read 105,433,264 rows in 90 Parquet scans and 133 stages. The repeated steps read 11.8 million of those rows and shuffled about 120 MB.
Fix: publish_pending returns its release if that holds every current version, and refresh reuses it while staging has the same files. Drugs and reactions are still cleaned again from their raw rows, and all three cleaned tables and facts are replaced. A refresh on its own works as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4378 -> 2565 s, shuffle 8.71 -> 7.43 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.10 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 19000 -> 11889 s, shuffle 69.00 -> 61.25 GB, spill 37.38 -> 33.94 GB, read 39.23 -> 30.93 GB, longest task 94 -> 60 s, peak JVM execution memory of a task 1007 -> 1041 MB; with hot keys, at 1 GB of input CPU 3168 -> 2619 s, shuffle 10.47 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 4.99 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -169,9 +169,9 @@ def refresh_warehouse(
         counts = count_by(star.drugs, ["drug_id"], name).withColumnRenamed("drug_id", "id")
         return star.ingredients.join(shuffled(counts), "id", "left").fillna(0, name)
 
-    publish_pending(warehouse)
+    published = publish_pending(warehouse)
     before = stored(usage("drug_rows_before").select("id", "drug_rows_before"))
-    maintenance.refresh(warehouse, rules)
+    maintenance.refresh(warehouse, rules, published)
     return (
         usage("drug_rows_after")
         .join(shuffled(before), "id", "left")

@@ -94,16 +94,22 @@ def load_pages(
     warehouse.save_progress(unfinished_months=[])
 
 
-def publish_pending(warehouse: Warehouse) -> None:
-    """Publish adopted staging, unless a load has done so already."""
-    if warehouse.progress().staging_pending:
-        staged = warehouse.staging()
-        run_together(
-            warehouse.spark,
-            lambda: _publish_newer(warehouse, staged),
-            lambda: warehouse[tables.REJECTED_REPORTS].overwrite(rejected_reports(staged.reports)),
-        )
-        warehouse.save_progress(staging_pending=False)
+def publish_pending(warehouse: Warehouse) -> Release | None:
+    """Publish adopted staging, unless a load has done so already.
+
+    If no version was published before, the release holds all current versions of staging. It is
+    then returned, so that a refresh which follows need not choose them again.
+    """
+    if not warehouse.progress().staging_pending:
+        return None
+    staged, is_first = warehouse.staging(), not warehouse.holds(tables.REPORT_VERSIONS)
+    release, _ = run_together(
+        warehouse.spark,
+        lambda: _publish_newer(warehouse, staged),
+        lambda: warehouse[tables.REJECTED_REPORTS].overwrite(rejected_reports(staged.reports)),
+    )
+    warehouse.save_progress(staging_pending=False)
+    return release if is_first else None
 
 
 def load_unseen(
@@ -145,9 +151,13 @@ def load_late(warehouse: Warehouse, landing: Folder) -> DataFrame:
     return actions
 
 
-def _publish_newer(warehouse: Warehouse, staged: Staging, ranges: list[int] | None = None) -> None:
+def _publish_newer(
+    warehouse: Warehouse, staged: Staging, ranges: list[int] | None = None
+) -> Release:
     published = warehouse[tables.REPORT_VERSIONS].read(ranges)
-    Release(warehouse, newer_versions(staged.reports, published), ranges).publish(staged)
+    release = Release(warehouse, newer_versions(staged.reports, published), ranges)
+    release.publish(staged)
+    return release
 
 
 def _extent(warehouse: Warehouse, reports: DataFrame) -> tuple[list[int], list[int], list[int]]:

@@ -31,17 +31,25 @@ def rebuild(warehouse: Warehouse, staged: Staging | None = None) -> None:
     _republish(warehouse, staged or warehouse.staging(), anew)
 
 
-def refresh(warehouse: Warehouse, rules: NameRules) -> None:
+def refresh(warehouse: Warehouse, rules: NameRules, published: Release | None = None) -> None:
     """Clean all of staging again under new ``rules`` and publish it; later loads follow them too.
 
     Unlike a rebuild, this keeps every drug id and the reports that staging does not hold.
+
+    ``published`` is what :func:`casemill.plans.load.publish_pending` has just returned. Its choice
+    of versions is reused, unless staging has changed since.
     """
     rules.check(warehouse.spark)
     warehouse.save_progress(removals=asdict(rules))
-    _republish(warehouse, warehouse.staging(), tables.CLEANED_TABLES)
+    _republish(warehouse, warehouse.staging(), tables.CLEANED_TABLES, published)
 
 
-def _republish(warehouse: Warehouse, staged: Staging, anew: tuple[Table, ...]) -> None:
+def _republish(
+    warehouse: Warehouse, staged: Staging, anew: tuple[Table, ...], published: Release | None = None
+) -> None:
+    if published is not None and published.was_published_from(staged):
+        published.republish(anew)
+        return
     run_together(
         warehouse.spark,
         lambda: Release(warehouse, current_versions(staged.reports), anew=anew).publish(staged),

@@ -43,6 +43,8 @@ class Release:
         self._ranges = tables.EVENT_FACT.partitioning.of(self.events) if ranges is None else ranges
         self._anew = anew
         self._bitmap_lock = Lock()
+        self._staged: Staging | None = None
+        self._tasks: list[TaskPlan] = []
 
     @cached_property
     def _bitmap(self) -> DataFrame | None:
@@ -103,9 +105,30 @@ class Release:
 
         The versions are recorded last, so one counts as published only if all three facts hold it.
         """
-        drug_tasks, reaction_tasks = self._plan(staged.drugs, staged.reactions)
-        drugs = self._cleaned(clean_drugs, staged.drugs, drug_tasks)
-        reactions = self._cleaned(clean_reactions, staged.reactions, reaction_tasks)
+        self._staged, self._tasks = staged, self._plan(staged.drugs, staged.reactions)
+        self._put_cleaned_and_facts()
+        self.put(tables.REPORT_VERSIONS, self.events)
+
+    def was_published_from(self, staged: Staging) -> bool:
+        """Whether :meth:`publish` read the very files that the stored tables ``staged`` have."""
+        return self._staged is not None and all(
+            {*then.inputFiles()} == {*now.inputFiles()}
+            for then, now in zip(self._staged, staged, strict=True)
+        )
+
+    def republish(self, anew: tuple[Table, ...]) -> None:
+        """After :meth:`publish`, clean the same raw entries again under the rules now in force.
+
+        All cleaned tables and facts are written again. No rule bears on which versions are valid
+        and current, on their event rows or on the size of their tasks, so those are reused.
+        """
+        self.rules, self._anew = NameRules(**self._warehouse.progress().removals), anew
+        self._put_cleaned_and_facts()
+
+    def _put_cleaned_and_facts(self) -> None:
+        drug_tasks, reaction_tasks = self._tasks
+        drugs = self._cleaned(clean_drugs, self._staged.drugs, drug_tasks)
+        reactions = self._cleaned(clean_reactions, self._staged.reactions, reaction_tasks)
         put_reaction_facts = partial(self.put, tables.REACTION_FACT)
         run_together(
             self._warehouse.spark,
@@ -114,7 +137,6 @@ class Release:
             partial(self.put, tables.CLEANED_EVENTS, self.events),
             partial(self.put, tables.EVENT_FACT, self.events),
         )
-        self.put(tables.REPORT_VERSIONS, self.events)
 
     def _merges_into(self, table: Table) -> bool:
         """Whether the table may have rows to keep in these id ranges."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 
 from casemill import schemas
 from casemill.analytics.published import published_reports
+from casemill.functions.names import NameRules
+from casemill.jobs import loads
 from casemill.models import imputation
 from casemill.operators import id_blocks, id_sets
 from casemill.operators.clean import clean_drugs, clean_reactions
@@ -15,7 +17,7 @@ from casemill.operators.manifest import unseen_files
 from casemill.operators.merge import upsert
 from casemill.operators.versions import current_versions, newer_versions
 from casemill.plans import backlog, compaction, ingest, maintenance, publish, single_table
-from casemill.plans.load import adopt, publish_pending
+from casemill.plans.load import adopt, load_unseen, publish_pending
 from casemill.plans.publish import Release
 from casemill.runtime import shuffle_width, stored
 from casemill.schemas import Staging
@@ -286,3 +288,44 @@ def test_tables_that_are_counted_together_each_get_their_own_plan(spark, monkeyp
         for ids in ([1, 250_000, 500_000], [1] * 4, [1, 250_000] + [None] * 5, [])
     )
     assert id_blocks.plan_tasks(reports, hot, even, empty) == [None, [0, 1, 2], [0, 0, 1]]
+
+
+def test_publishing_and_refreshing_choose_and_count_the_versions_once(
+    spark, data_root, plans, monkeypatch
+):
+    monkeypatch.setattr(publish, "plan_tasks", plan_tasks := Mock(wraps=id_blocks.plan_tasks))
+    loads.refresh_warehouse(spark, str(data_root / "sf0.001"))
+    assert (sum("max_by" in plan for plan in plans), plan_tasks.call_count) == (1, 1)
+
+
+def test_a_refresh_that_reuses_versions_leaves_the_same_tables(spark, warehouse):
+    history = {
+        tables.EVENT_FACT: frame(spark, schemas.EVENTS, [event(no) for no in (1, 1, 7, 7, None)]),
+        tables.CLEANED_DRUGS: frame(spark, schemas.CLEANED_DRUGS, [(7, "stale")]),
+    }
+    standing, rules = odd_staging(spark) | history, NameRules(product="l$", reaction="^z")
+    afresh = tables.Warehouse(warehouse.folder.child("afresh"))
+    for target in (warehouse, afresh):
+        adopt(target, standing)
+        published = publish_pending(target)
+        maintenance.refresh(target, rules, None if target is afresh else published)
+    assert rows(warehouse.star().drugs, "event_id", "drug_id") == [(1, 3), (3_000_001, 1)]
+    assert rows(warehouse.star().reactions, "reaction_name") == [(None,), ("ol",)]
+    for table in tables.ALL_TABLES:
+        assert rows(warehouse.read(table)) == rows(afresh.read(table)), table.full_name
+
+
+def test_a_refresh_chooses_again_once_staging_has_changed(spark, warehouse, landing, landing_dir):
+    adopt(warehouse, dict(zip(tables.STAGING_TABLES, two_versions(spark))))
+    published = publish_pending(warehouse)
+    land(landing_dir, {"2024-01-06_0.json": page(report(1, [], [("Mild itch",)]))})
+    load_unseen(warehouse, landing)
+    maintenance.refresh(warehouse, NameRules(reaction="mild "), published)
+    assert rows(warehouse.star().reactions, "event_id", "reaction_name") == [(1, "itch")]
+
+
+def test_a_release_that_may_lack_staged_versions_is_not_offered_for_reuse(spark, warehouse):
+    later = frame(spark, schemas.REPORT_VERSIONS, [(1, "2024-02-01_0.json", 0)])
+    staged = two_versions(spark).reports
+    adopt(warehouse, {tables.STAGED_REPORTS: staged, tables.REPORT_VERSIONS: later})
+    assert publish_pending(warehouse) is None
